@@ -235,3 +235,5 @@ PAGE_SCORE_TABLE = statement(
     root_scores(9),
     select="FROM ranks JOIN trusts USING (id) JOIN roots USING (id)",
 )
+
+PAGERANK_RESUME_AFTER_STOP = statement(WEB_GRAPH, ranks(30), select="FROM ranks")

@@ -7,58 +7,69 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from linkrank.sources.crawl import SCHEMAS
 
+Rows = DataFrame | pa.Table
+
+
+def for_query(query):
+    """Give a test the ``result`` of a query, once per crawl."""
+    return pytest.mark.parametrize("query", [query])
+
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a DuckDB statement over the tables of a crawl folder."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
         for table in SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
-            database.read_parquet(str(path)).create_view(table)
+            database.read_parquet(str(Path(data_dir, f"{table}.parquet"))).create_view(table)
         return pa.table(database.sql(sql))
 
 
-def tuples(table: DataFrame | pa.Table) -> list[tuple]:
+def tuples(rows: Rows) -> list[tuple]:
     """All rows, in the order in which they come."""
-    if isinstance(table, DataFrame):
-        table = table.toArrow()
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def by_id(rows: DataFrame, column: str) -> dict:
-    """One column by ``id``, which must not repeat."""
-    pairs = tuples(rows.select("id", column))
-    assert len(dict(pairs)) == len(pairs), "an id comes twice"
-    return dict(pairs)
+def keyed(rows: Rows, key: str | Sequence[str], column: str) -> dict:
+    """One column by a key, which must not repeat."""
+    single = isinstance(key, str)
+    selected = tuples(rows.select([key, column] if single else [*key, column]))
+    values = {row[0] if single else row[:-1]: row[-1] for row in selected}
+    assert len(values) == len(selected), "a key comes twice"
+    return values
 
 
-def assert_rows(
-    actual: DataFrame | pa.Table, expected: Iterable[tuple], rel: float = 1e-9, margin: float = 0.0
-) -> None:
-    """The same rows in any order; floats may differ by ``rel`` of their size or by ``margin``."""
+def by_id(rows: Rows, column: str) -> dict:
+    """One column by ``id``."""
+    return keyed(rows, "id", column)
+
+
+def assert_rows(actual: Rows, expected: Iterable[tuple], margin: float = 0.0) -> None:
+    """The same rows in any order; floats may differ in the tenth digit or by ``margin``."""
     found, wanted = sorted(tuples(actual), key=_order), sorted(expected, key=_order)
-    assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
+    assert len(found) == len(wanted)
     for row, other in zip(found, wanted):
-        agree = (_same(a, b, rel, margin) for a, b in zip(row, other, strict=True))
-        assert all(agree), f"{row} instead of {other}"
+        agree = all(_same(a, b, margin) for a, b in zip(row, other, strict=True))
+        assert agree, f"{row} instead of {other}"
 
 
 def assert_matches_sql(
-    actual: DataFrame, data_dir: str, sql: str, ignore: Sequence[str] = (), **tolerance: float
+    found: pa.Table, data_dir: str, sql: str, ignore: Sequence[str] = (), margin: float = 0.0
 ) -> None:
     """The same columns, types and rows as a DuckDB statement, apart from ``ignore``."""
-    found, wanted = actual.toArrow(), run_sql(data_dir, sql)
+    wanted = run_sql(data_dir, sql)
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in wanted.schema]
-    assert_rows(found.drop_columns(ignore), tuples(wanted.drop_columns(ignore)), **tolerance)
+    assert_rows(found.drop_columns(ignore), tuples(wanted.drop_columns(ignore)), margin)
 
 
-def _same(a: object, b: object, rel: float, margin: float) -> bool:
+def _same(a: object, b: object, margin: float) -> bool:
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=rel, abs_tol=margin)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=margin)
     return a == b
 
 
