@@ -1,8 +1,9 @@
-"""Small helpers for building select lists."""
+"""Small helpers for building select lists and unions."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,3 +26,8 @@ def fan_out(*rows: Mapping[str, object]) -> Column:
         F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows
     ]
     return F.inline(F.array(*structs))
+
+
+def stacked(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all tables, matched by column name, with null where a table lacks a column."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)

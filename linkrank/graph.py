@@ -167,7 +167,8 @@ class Graph:
             if values:
                 edges = self.edges.withColumn("id", F.col(sender))
                 sent = salted_join(edges, self.vertices, "id").select(
-                    F.col(receiver).alias("id"), *named(values)
+                    F.col(receiver).alias("id"),
+                    *named({name: value * self.copies for name, value in values.items()}),
                 )
                 messages = sent if messages is None else messages.unionByName(sent, True)
         return messages.groupBy("id").agg(*(F.sum(c).alias(c) for c in messages.columns[1:]))

@@ -15,7 +15,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.functions.columns import fan_out, named, or_else
+from linkrank.functions.columns import named, or_else, stacked
 from linkrank.functions.numeric import fast_uniform
 from linkrank.graph import Graph
 from linkrank.learning.logistic import LogisticModel
@@ -61,12 +61,12 @@ def suggest_links(
 ) -> DataFrame:
     """``src, position, dst, score``: the ``k`` best new targets of every page with a link."""
     pages, described = _describe(stage(graph.simple_links()))
-    evidence = (
-        _nearby_evidence(described, directory_degree)
-        .unionByName(_directory_evidence(described, directory_degree, k), allowMissingColumns=True)
-        .unionByName(_most_popular(pages, k), allowMissingColumns=True)
-    )
-    candidates = _candidates(evidence, F.max("listing").alias("listing"))
+    evidence = [
+        _nearby_evidence(described, directory_degree),
+        _directory_evidence(described, directory_degree, k),
+        _most_popular(pages, k),
+    ]
+    candidates = _candidates(stacked(evidence), F.max("listing").alias("listing"))
     nearby = model.probability(_features(F.col("paths"), F.col("flow"), F.col("links_back")))
     listed = model.probability(_features(F.lit(1), F.col("listing"), F.lit(False)))
     return _best(candidates.withColumn("score", F.greatest(nearby, listed)), k)
@@ -106,16 +106,17 @@ def _describe(links: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _nearby_evidence(links: DataFrame, directory_degree: int) -> DataFrame:
     """One row per existing link, per link turned around, and per path via an ordinary page."""
     src, dst = F.col("src"), F.col("dst")
-    direct = links.select(
-        fan_out(
-            {"src": src, "dst": dst, "exists": True, "popularity": F.col("dst_in_degree")},
-            {"src": dst, "dst": src, "exists": False, "popularity": F.col("src_in_degree")},
-        )
+    existing = links.select(src, dst, F.lit(True).alias("exists"))
+    returning = links.where(F.col("dst_out_degree") > 0).select(
+        dst.alias("src"),
+        src.alias("dst"),
+        F.col("src_in_degree").alias("popularity"),
+        F.lit(True).alias("links_back"),
     )
     arrivals = links.where(F.col("dst_out_degree") <= directory_degree)
     onward = _onward(links.where(F.col("src_out_degree") <= directory_degree))
     paths = expanding_join(arrivals.select("src", dst.alias("via")), onward, "via", BLOCK_ROWS)
-    return direct.unionByName(paths.drop("via"), allowMissingColumns=True)
+    return stacked([existing, returning, paths.drop("via")])
 
 
 def _directory_evidence(links: DataFrame, directory_degree: int, k: int) -> DataFrame:
@@ -160,7 +161,7 @@ def _candidates(evidence: DataFrame, *further: Column) -> DataFrame:
     return pairs.agg(
         F.count("flow").alias("paths"),
         or_else(F.sum("flow"), 0.0).alias("flow"),
-        or_else(F.bool_or(~F.col("exists")), False).alias("links_back"),
+        or_else(F.bool_or("links_back"), False).alias("links_back"),
         or_else(F.bool_or("exists"), False).alias("exists"),
         F.max("popularity").alias("popularity"),
         *further,

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from linkrank.functions.columns import fan_out, or_else
 from linkrank.graph import Graph
 from linkrank.operators.skew import Salting, as_end, hot_key_rows
-from linkrank.scratch import checkpoint, checkpoint_measuring
+from linkrank.scratch import checkpoint, checkpoint_measuring, stage
 from linkrank.session import temporary_settings
 
 CHECKPOINT_INTERVAL = 10
@@ -164,7 +164,11 @@ def open_routes(graph: Graph, both_ways: bool = False, load: float = 1) -> Itera
     partitions = _partition_count(spark, (size["vertices"] + size["edges"] * len(ways)) * load)
     settings = {**LOOP_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
     with temporary_settings(spark, settings):
-        lists = checkpoint(_adjacency_lists(graph, degrees, ways, senders)).persist()
+        # A lost cache block is rebuilt from the staged table. A checkpoint would not do here:
+        # Spark fails to match a partitioned one with its cache when a plan uses it repeatedly.
+        lists = stage(_adjacency_lists(graph, degrees, ways, senders))
+        lists = lists.repartition(*senders.join_keys).sortWithinPartitions(*senders.join_keys)
+        lists.persist()
         try:
             yield Routes(lists, senders, size["vertices"], size["edges"], size["max_in_degree"])
         finally:
@@ -216,25 +220,24 @@ def blocks(iterations: int | None, size: int) -> Iterator[int]:
 def _adjacency_lists(
     graph: Graph, degrees: DataFrame, ways: Sequence[Way], senders: Salting
 ) -> DataFrame:
-    ends = {Way.FORWARD: ("src", "dst"), Way.BACKWARD: ("dst", "src"), Way.STAY: ("id", "id")}
-
-    def arc(way: Way, copies: object) -> dict[str, object]:
-        sender, receiver = ends[way]
-        return {"id": F.col(sender), "to": F.col(receiver), "way": way.value, "copies": copies}
-
-    arcs = graph.edges.select(fan_out(*(arc(way, graph.copies) for way in ways)))
+    src, dst = F.col("src"), F.col("dst")
+    ends = {Way.FORWARD: {"id": src, "to": dst}, Way.BACKWARD: {"id": dst, "to": src}}
+    arcs = graph.edges.select(
+        fan_out(*({**ends[way], "way": way.value, "copies": graph.copies} for way in ways))
+    )
     if senders.hot_keys is not None:
         # Copies of one edge would all land in the same shard.
         arcs = arcs.groupBy("id", "to", "way").agg(F.sum("copies").alias("copies"))
-    arcs = arcs.unionByName(degrees.select(fan_out(arc(Way.STAY, 1))))
     keys = senders.join_keys
-    lists = (
+    to_neighbors = (
         senders.split(arcs, "to")
         .repartition(*keys)
         .groupBy(*keys, "way", "copies")
         .agg(F.collect_list("to").alias("targets"))
+        .join(senders.replicate(degrees), keys)
     )
-    return lists.join(senders.replicate(degrees), keys)
+    to_itself = {"way": F.lit(Way.STAY.value), "copies": F.lit(1), "targets": F.array("id")}
+    return to_neighbors.unionByName(senders.split(degrees, "id").withColumns(to_itself))
 
 
 def _partition_count(spark: SparkSession, n_messages: float) -> int:

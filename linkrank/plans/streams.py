@@ -14,7 +14,7 @@ from linkrank.scratch import scratch_path
 from linkrank.sources.archive import replay_events, replay_text
 from linkrank.sources.crawl import Crawl
 from linkrank.streaming import ingest, live_graph, monitors
-from linkrank.streaming.base import StreamJob, stream_lines, stream_link_events
+from linkrank.streaming.base import StreamJob
 
 DELIVERIES = 3
 
@@ -23,11 +23,11 @@ JobFactory = Callable[[SparkSession, str], StreamJob]
 
 def _backfill(crawl: Crawl, table: str, new_job: JobFactory) -> DataFrame:
     spark = crawl.spark
-    is_feed = table == "link_events"
-    replay, stream = (replay_events, stream_link_events) if is_feed else (replay_text, stream_lines)
+    replay = replay_events if table == "link_events" else replay_text
     inbox, path = scratch_path(spark, "inbox"), scratch_path(spark, "stream")
     for _ in replay(crawl.table(table), inbox, DELIVERIES):
-        new_job(spark, path).catch_up(stream(spark, inbox))
+        job = new_job(spark, path)
+        job.catch_up(job.source(spark, inbox))
     return new_job(spark, path).result()
 
 

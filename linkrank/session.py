@@ -3,11 +3,12 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Rows of ids compress so well that the default of 1 MB would leave most cores idle.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Long loops leave a trail of checkpoints; Spark drops each once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column slows down plans that are built in loops.
@@ -24,11 +25,10 @@ def build_session(
 
     The library works with any session; this is only a convenience.
     """
-    conf = SparkConf().setAppName("linkrank")
-    conf.setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
+    builder = SparkSession.builder.appName("linkrank")
     if master is not None:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+        builder = builder.master(master)
+    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager

@@ -12,12 +12,13 @@ logger = logging.getLogger(__name__)
 
 METRICS_SCHEMA = "metric string, value double"
 
-# Standard CSV quoting, with spaces and line breaks in page names kept as they are.
+# Standard CSV quoting. Page names keep their spaces and line breaks, and empty differs from null.
 CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
+    "nullValue": "\\N",
 }
 
 

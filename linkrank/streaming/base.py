@@ -42,8 +42,12 @@ class StreamJob(ABC):
 
     A job started on the same path carries on where the last one stopped. Spark then repeats the
     batch that was under way, so ``write_batch`` must be safe to repeat.
+
+    ``source`` opens a folder as the job's input. Any other stream with its columns works too.
     """
 
+    source = staticmethod(stream_link_events)
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path

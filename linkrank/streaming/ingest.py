@@ -13,7 +13,7 @@ from linkrank.sources.text import (
     parse_edge_list,
     parse_tagged,
 )
-from linkrank.streaming.base import StreamJob
+from linkrank.streaming.base import StreamJob, stream_lines
 from linkrank.streaming.sinks import AppendTable
 
 QUARANTINE_SCHEMA = "file_name string, line string"
@@ -22,6 +22,8 @@ QUARANTINE_SCHEMA = "file_name string, line string"
 class EdgeListIngest(StreamJob):
     """Appends the links of arriving edge lists to ``edges``, each line exactly once."""
 
+    source = staticmethod(stream_lines)
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.edges = AppendTable(spark, f"{path}/edges", "src long, dst long, label string")
@@ -45,6 +47,8 @@ class GraphExport(StreamJob):
     A link waits until both its ends are declared, which may happen in a much later file.
     """
 
+    source = staticmethod(stream_lines)
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.store = GraphStore(spark, f"{path}/store")

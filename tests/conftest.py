@@ -36,6 +36,13 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
         "spark.log.level": "ERROR",
+        # Tiny jobs are over before the optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
+        # Lets all sessions share generated code.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "5000",
     }
     session = build_session("local[*]", settings)
     yield session

@@ -1,6 +1,7 @@
 """Small crawls that the tests build. All pages, names and broken lines here are made up."""
 
 import random
+from collections.abc import Iterable
 from datetime import datetime, timedelta, timezone
 from itertools import pairwise
 from pathlib import Path
@@ -87,13 +88,17 @@ ODD_TAGGED_LINES = [
 ]
 
 
+def arrow_table(ddl: str, rows: Iterable[tuple]) -> pa.Table:
+    """Rows under a schema such as ``"id long, name string"``."""
+    fields = (column.split() for column in ddl.split(","))
+    schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in fields])
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
 def write_crawl(folder: Path, tables: dict[str, list[tuple]]) -> str:
     """Write a crawl folder; tables that are not given are empty."""
     for name, ddl in SCHEMAS.items():
-        fields = (column.split() for column in ddl.split(","))
-        schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in fields])
-        rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(ddl, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -108,7 +113,7 @@ def tricky_tables() -> dict[str, list[tuple]]:
     scores = [None, float("nan"), -0.1, 0.0, 1.0, float("inf")] + [rng.random() for _ in range(90)]
     verdicts = ["good", "good", "good", "spam", "unsure", "GOOD", None]
     updates = [
-        (n, rng.choice(ids[:20] + [950, 951]), rng.choice(ODD_NAMES), n % 4 == 0, _at(hours=n % 3))
+        (n, rng.choice(ids[:20] + [950, 951]), rng.choice(ODD_NAMES), n % 4 == 0, at(hours=n % 3))
         for n in range(60)
     ]
     tagged = [f"e {src} {dst}" for src, dst in edges] + [f"n {i} page {i}" for i in ids if i % 7]
@@ -145,13 +150,13 @@ def _tricky_events(rng: random.Random, edges: list[tuple[int, int]]) -> list[tup
     kinds = ["add"] * 6 + ["remove"] * 3 + ["ADD", "probe", None]
     ends = [None, *range(12), 700, 701]
     links = [(rng.choice(ends), rng.choice(ends)) for _ in range(250)] + rng.sample(edges, 120)
-    reports = [(*link, rng.choice(kinds), _at(hours=6 * rng.randrange(30))) for link in links]
-    reports += [(src, 702, "add", _at(minutes=3 * (src % 25))) for src in range(660, 720)]
+    reports = [(*link, rng.choice(kinds), at(hours=6 * rng.randrange(30))) for link in links]
+    reports += [(src, 702, "add", at(minutes=3 * (src % 25))) for src in range(660, 720)]
     reports += [
-        (710, 711, "add", _at(hours=5)),
-        (711, 710, "add", _at(hours=29)),
-        (712, 713, "add", _at(hours=5)),
-        (713, 712, "add", _at(hours=29, microseconds=1)),
+        (710, 711, "add", at(hours=5)),
+        (711, 710, "add", at(hours=29)),
+        (712, 713, "add", at(hours=5)),
+        (713, 712, "add", at(hours=29, microseconds=1)),
     ]
     delays = [timedelta(0), timedelta(hours=1), timedelta(hours=1, microseconds=1), timedelta(days=9)]
     events = [(n, *report, report[-1] + rng.choice(delays)) for n, report in enumerate(reports)]
@@ -162,5 +167,5 @@ def _files(lines: list[str]) -> list[tuple[str, int, str]]:
     return [(f"part-{n // 200}.txt", n % 200 + 1, line) for n, line in enumerate(lines)]
 
 
-def _at(**offset: float) -> datetime:
+def at(**offset: float) -> datetime:
     return START + timedelta(**offset)

@@ -247,6 +247,7 @@ def test_link_suggestions(result, data_dir):
         assert dst != src and dst not in graph.targets[src] and hit == ((src, dst) in added)
         assert position == len(lists[src]) + 1 and score <= min(lists[src], default=1)
         lists[src].append(score)
+    assert lists.keys() <= {src for src, _ in graph.edges}
     for src in {src for src, _ in graph.edges}:
         taken = graph.targets[src] | {src}
         popular = [page for page in chart[: len(taken) + 10] if page not in taken][:10]
