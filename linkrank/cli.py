@@ -19,7 +19,7 @@ from linkrank.plans import (
     structure,
     text_files,
 )
-from linkrank.scratch import clear_scratch
+from linkrank.scratch import scratch_scope
 from linkrank.session import build_session
 from linkrank.sources.audit import audit_lines, read_numbered_lines
 from linkrank.sources.crawl import Crawl
@@ -105,13 +105,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("linkrank").setLevel(logging.INFO)
     spark = build_session()
     try:
-        args.run(spark, args)
+        with scratch_scope(spark):
+            args.run(spark, args)
     except UsageError as error:
         parser.error(str(error))
     except (MalformedInputError, UnknownNodeError) as error:
         parser.exit(1, f"linkrank: {error}\n")
     finally:
-        clear_scratch(spark)
         spark.stop()
 
 
@@ -134,11 +134,11 @@ def build_parser() -> argparse.ArgumentParser:
     for run, choices in ((_score, SCORERS), (_report, REPORTS)):
         options = command(run, _listing(choices))
         options.add_argument("name", choices=choices, metavar="name", help="see below")
-        _add_text_options(options)
+        _add_text_options(options, list(LOADERS))
         for name, (kind, meaning) in TUNING_OPTIONS.items():
             options.add_argument(_flag(name), type=kind, help=meaning)
-    _add_text_options(command(_load))
-    _add_text_options(command(_export), formats=["tagged"])
+    _add_text_options(command(_load), list(LOADERS))
+    _add_text_options(command(_export), ["tagged"])
 
     options = command(_audit)
     options.add_argument("input", help="text file, folder or glob")
@@ -159,7 +159,7 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_text_options(options: argparse.ArgumentParser, formats: Sequence[str] = (*LOADERS,)) -> None:
+def _add_text_options(options: argparse.ArgumentParser, formats: Sequence[str]) -> None:
     options.add_argument("input", help="text file, folder or glob")
     options.add_argument("output", help="folder to write to")
     options.add_argument("--format", choices=formats, default=formats[0])
@@ -252,5 +252,5 @@ def _flag(name: str) -> str:
 
 
 def _listing(choices: dict[str, Callable]) -> str:
-    summaries = {name: job.__doc__.splitlines()[0].replace("``", "") for name, job in choices.items()}
-    return "names:\n" + "\n".join(f"  {name}\n      {text}" for name, text in summaries.items())
+    entries = (f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in choices.items())
+    return "\n".join(["names:", *entries]).replace("``", "")

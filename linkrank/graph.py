@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.functions.columns import fan_out, named, or_else
+from linkrank.functions.columns import fan_out, named, or_else, stacked
 from linkrank.operators.skew import join_both_ends, salted_join
 
 # What loaded graphs carry where their files give no vertex name and no edge label.
@@ -38,10 +38,10 @@ class Graph:
         each column. An endpoint that ``pages`` lacks gets nulls, and ``declared`` false.
         """
         edges = complete_links(links)
-        pages = pages.dropna(subset=["id"])
+        pages = pages.drop("declared").where(F.col("id").isNotNull())
         values = [F.min(name).alias(name) for name in pages.columns if name != "id"]
-        declared = pages.groupBy("id").agg(*values, F.lit(True).alias("declared"))
-        vertices = declared.join(endpoints(edges), "id", "full").fillna({"declared": False})
+        mentions = stacked([pages.withColumn("_listed", F.lit(True)), endpoints(edges)])
+        vertices = mentions.groupBy("id").agg(*values, (F.count("_listed") > 0).alias("declared"))
         return cls(vertices, edges, pages.select("id"))
 
     @classmethod
@@ -76,6 +76,12 @@ class Graph:
         )
         return replace(self, edges=ordered).simple_links()
 
+    def undirected_links(self) -> DataFrame:
+        """``src, dst``: the ``neighbor_pairs``, once in each direction."""
+        src, dst = F.col("src"), F.col("dst")
+        both_ways = fan_out({"src": src, "dst": dst}, {"src": dst, "dst": src})
+        return self.neighbor_pairs().select(both_ways)
+
     def triplets(self) -> DataFrame:
         """The edges with the values of both their ends, as ``src_*`` and ``dst_*``."""
         return join_both_ends(self.edges, self.vertices)
@@ -136,7 +142,7 @@ class Graph:
         )
         ids = self.vertices.select("id") if self.listed_ids is None else self.listed_ids
         sums = [or_else(F.sum(name), 0).alias(name) for name in ("out_degree", "in_degree")]
-        return ends.unionByName(ids, allowMissingColumns=True).groupBy("id").agg(*sums)
+        return stacked([ends, ids]).groupBy("id").agg(*sums)
 
     def linked_vertices(self) -> DataFrame:
         """The vertices that something links to, with their ``in_degree``."""
@@ -162,17 +168,15 @@ class Graph:
         """
         if not to_dst and not to_src:
             raise ValueError("give at least one value to send")
-        messages = None
-        for values, sender, receiver in ((to_dst, "src", "dst"), (to_src, "dst", "src")):
-            if values:
-                edges = self.edges.withColumn("id", F.col(sender))
-                sent = salted_join(edges, self.vertices, "id").select(
-                    F.col(receiver).alias("id"),
-                    *named({name: value * self.copies for name, value in values.items()}),
-                )
-                messages = sent if messages is None else messages.unionByName(sent, True)
+        directions = ((to_dst, "src", "dst"), (to_src, "dst", "src"))
+        messages = stacked(self._messages(*direction) for direction in directions if direction[0])
         return messages.groupBy("id").agg(*(F.sum(c).alias(c) for c in messages.columns[1:]))
 
+    def _messages(self, values: Mapping[str, Column], sender: str, receiver: str) -> DataFrame:
+        sent = salted_join(self.edges.withColumn("id", F.col(sender)), self.vertices, "id")
+        amounts = {name: value * self.copies for name, value in values.items()}
+        return sent.select(F.col(receiver).alias("id"), *named(amounts))
+
 
 def complete_links(links: DataFrame) -> DataFrame:
     """The links of which both ends are known."""

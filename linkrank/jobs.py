@@ -107,7 +107,9 @@ def report_authority(graph: Graph, report_path: str, iteration_limit: int = 10)
     return _report_histogram(scores, "authority", AUTHORITY_BUCKET_WIDTH, report_path)
 
 
-def report_top_pages(graph: Graph, report_path: str, iterations: int = 30, k: int = 10) -> DataFrame:
+def report_top_pages(
+    graph: Graph, report_path: str, iterations: int = 30, k: int = 10
+) -> DataFrame:
     """Append ``id, rank`` of the ``k`` pages of highest PageRank to a report, highest first."""
     best = checkpoint(top_scores(pagerank(graph, iterations), "rank", k))
     append_report(best.select("id", "rank"), report_path)

@@ -20,13 +20,13 @@ from linkrank.functions.numeric import fast_uniform
 from linkrank.graph import Graph
 from linkrank.learning.logistic import LogisticModel
 from linkrank.operators.ordering import top_per_group, with_group_positions, with_positions
-from linkrank.operators.skew import expanding_join, join_both_ends, salted_join
+from linkrank.operators.skew import expanding_join, join_both_ends, salted_join, spread
 from linkrank.scratch import stage, stage_measuring
 
 HIDDEN_SHARE = 0.1
 REGULARIZATION = 1e-5
 
-# In-links of one page that a task extends to two-click paths.
+# The share of one page's in-links, or of one long list, that a task expands.
 BLOCK_ROWS = 5000
 
 
@@ -123,21 +123,30 @@ def _directory_evidence(links: DataFrame, directory_degree: int, k: int) -> Data
     entries = _onward(links.where(F.col("src_out_degree") > directory_degree))
     entries = with_group_positions(entries, "via", [F.desc("popularity"), "dst"])
     depth = F.least(_head_length(F.col("src_out_degree"), k), F.col("dst_out_degree"))
-    wanted = links.where(F.col("dst_out_degree") > directory_degree).select(
-        "src", F.col("dst").alias("via"), F.explode(F.sequence(F.lit(1), depth)).alias("position")
+    readers = links.where(F.col("dst_out_degree") > directory_degree).select(
+        "src", F.col("dst").alias("via"), depth.alias("depth")
     )
-    found = salted_join(wanted, entries, ["via", "position"])
+    found = salted_join(_positions_to_depth(readers), entries, ["via", "position"])
     return found.select("src", "dst", "popularity", F.col("flow").alias("listing"))
 
 
 def _most_popular(pages: DataFrame, k: int) -> DataFrame:
     targets = pages.select(F.col("id").alias("dst"), F.col("in_degree").alias("popularity"))
     chart = with_positions(targets, [F.desc("popularity"), "dst"])
-    positions = F.sequence(F.lit(1), _head_length(F.col("out_degree"), k))
-    wanted = pages.where(F.col("out_degree") > 0).select(
-        F.col("id").alias("src"), F.explode(positions).alias("position")
+    readers = pages.where(F.col("out_degree") > 0).select(
+        F.col("id").alias("src"), _head_length(F.col("out_degree"), k).alias("depth")
     )
-    return salted_join(wanted, chart, "position").drop("position")
+    return salted_join(_positions_to_depth(readers), chart, "position").drop("position")
+
+
+def _positions_to_depth(readers: DataFrame) -> DataFrame:
+    """Repeat each row for every ``position`` up to its ``depth``; long runs span many tasks."""
+    depth, first = F.col("depth"), F.col("first")
+    further = F.sequence(F.lit(BLOCK_ROWS + 1), depth, F.lit(BLOCK_ROWS))
+    later_blocks = readers.where(depth > BLOCK_ROWS).withColumn("first", F.explode(further))
+    blocks = stacked([readers.withColumn("first", F.lit(1)), spread(later_blocks, "src", "first")])
+    positions = F.sequence(first, F.least(depth, first + BLOCK_ROWS - 1))
+    return blocks.withColumn("position", F.explode(positions)).drop("depth", "first")
 
 
 def _head_length(out_degree: Column, k: int) -> Column:

@@ -3,6 +3,9 @@
 This is the Louvain method (Blondel et al., 2008) with simultaneous moves: vertices join the
 neighbouring community that raises modularity most, then communities become the vertices of the
 next level. Direction, repeats and self-loops of the links are ignored.
+
+The volume of a vertex or community is its share of all ends of neighbour pairs. The edges of a
+level are ``src, src_volume, dst, dst_volume`` and the number of ``pairs`` that each stands for.
 """
 
 from typing import NamedTuple
@@ -10,15 +13,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.functions.columns import fan_out, or_else
+from linkrank.functions.columns import or_else
 from linkrank.functions.numeric import fast_uniform
 from linkrank.graph import Graph
-from linkrank.operators.skew import find_hot_keys, join_both_ends, salted_join
-from linkrank.scratch import stage, stage_counting, stage_measuring
+from linkrank.operators.skew import Salting, as_end, find_hot_keys, join_both_ends, salted_join
+from linkrank.scratch import checkpoint, stage, stage_counting, stage_measuring
 
 # If all vertices moved at once, neighbours would keep swapping places.
 MOVING_SHARE = 0.7
 
+# Gains are counted in pairs. This much decides ties: for staying, else by a hash.
+TIE_BREAK = 1e-6
+
 
 class Communities(NamedTuple):
     """``id, community`` rows, a community being named by its smallest id, and their modularity."""
@@ -35,87 +41,90 @@ def find_communities(
     Each level makes ``sweeps`` passes of moves. Levels go on until one adds less than
     ``min_gain`` to the modularity.
     """
-    pairs, n_pairs = stage_counting(graph.neighbor_pairs().withColumn("weight", F.lit(1)))
-    ends = pairs.select(F.explode(F.array("src", "dst")).alias("id"))
-    # A vertex's volume is its share of all ends of pairs.
-    volumes = ends.groupBy("id").agg((F.count("*") / (2 * max(n_pairs, 1))).alias("volume"))
-    volumes, chance = _stage_volumes(volumes)
-    levels, modularity = [volumes.select("id", F.col("id").alias("community"))], -chance
-
-    n_between, gain = n_pairs, min_gain
+    if sweeps < 1 or min_gain <= 0:
+        raise ValueError("communities need at least one sweep and a positive minimum gain")
+    ends, n_ends = stage_counting(graph.undirected_links().withColumn("pairs", F.lit(1)))
+    volume = (F.count("*") / max(n_ends, 1)).alias("volume")
+    volumes, found = stage_measuring(
+        ends.groupBy(F.col("src").alias("id")).agg(volume),
+        by_chance=or_else(F.sum(F.col("volume") ** 2), 0.0),
+    )
+    edges = stage(join_both_ends(ends, volumes))
+
+    levels, modularity, n_between, gain = [], 0.0 - found["by_chance"], n_ends, min_gain
     while n_between and gain >= min_gain:
-        moved = _move_vertices(pairs, volumes, n_pairs, sweeps, seed + len(levels))
-        pairs, n_between = _pairs_between(pairs, moved.select("id", "community"))
-        merged = moved.groupBy(F.col("community").alias("id")).agg(F.sum("volume").alias("volume"))
-        volumes, chance = _stage_volumes(merged)
-        gain = 1 - n_between / n_pairs - chance - modularity
+        placed, by_chance = _place(edges, n_ends, sweeps, seed + sweeps * len(levels))
+        edges, n_left = _edges_between(edges, placed)
+        gain, n_between = (n_between - n_left) / n_ends - by_chance, n_left
         if gain > 0:
-            levels.append(moved.select("id", "community"))
+            levels.append(placed.select("id", "community"))
             modularity += gain
 
-    return Communities(_top_level_members(levels[1:] or levels), modularity)
-
+    alone = volumes.select("id", F.col("id").alias("community"))
+    return Communities(_top_level_members(levels or [alone]), modularity)
 
-def _stage_volumes(volumes: DataFrame) -> tuple[DataFrame, float]:
-    """Also return the share of pairs that chance alone would put inside these groups."""
-    staged, found = stage_measuring(volumes, chance=or_else(F.sum(F.col("volume") ** 2), 0.0))
-    return staged, found["chance"]
-
-
-def _pairs_between(pairs: DataFrame, members: DataFrame) -> tuple[DataFrame, int]:
-    ends = ["src_community", "dst_community"]
-    between = (
-        join_both_ends(pairs, members)
-        .where(F.col("src_community") != F.col("dst_community"))
-        .groupBy(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst"))
-        .agg(F.sum("weight").alias("weight"))
-    )
-    staged, found = stage_measuring(between, weight=or_else(F.sum("weight"), 0))
-    return staged, found["weight"]
 
+def _place(edges: DataFrame, n_ends: int, sweeps: int, seed: int) -> tuple[DataFrame, float]:
+    """Move vertices from singletons into communities.
 
-def _move_vertices(
-    pairs: DataFrame, volumes: DataFrame, n_pairs: int, sweeps: int, seed: int
-) -> DataFrame:
-    """``id, volume, community`` after some sweeps that start from singletons."""
-    src, dst, weight = F.col("src"), F.col("dst"), F.col("weight")
-    arcs = pairs.select(
-        fan_out({"id": src, "to": dst, "weight": weight}, {"id": dst, "to": src, "weight": weight})
+    Returns ``id, volume, community`` with the community's ``total`` volume, and the share of
+    pairs that these moves would bring inside communities by chance alone.
+    """
+    popular = find_hot_keys(edges, "src")
+    vertices, n_vertices = stage_counting(edges.select("src", "src_volume").distinct())
+    placed = vertices.toDF("id", "volume").withColumns(
+        {"community": F.col("id"), "total": F.col("volume")}
     )
-    popular = find_hot_keys(arcs, "id")
-    state = volumes.withColumn("community", F.col("id"))
     for sweep in range(sweeps):
-        totals = state.groupBy("community").agg(F.sum("volume").alias("total"))
-        placed = salted_join(state, totals, "community")
-        offers = popular.join(arcs, placed.drop("volume")).select(
-            F.col("to").alias("id"), "community", "total", "weight"
+        moved = checkpoint(_best_communities(edges, popular, placed, n_ends, seed + sweep))
+        totals = moved.groupBy("community").agg(F.sum("volume").alias("total"))
+        placed, found = stage_measuring(
+            salted_join(moved, totals, "community", max_rows=n_vertices),
+            by_chance=F.sum(F.col("volume") * (F.col("total") - F.col("volume"))),
         )
-        state = stage(_best_offers(offers, placed, popular.join, n_pairs, seed * sweeps + sweep))
-    return state
+    return placed, found["by_chance"]
 
 
-def _best_offers(offers: DataFrame, placed: DataFrame, join, n_pairs: int, seed: int) -> DataFrame:
-    staying = placed.select("id", "community", "total", F.lit(0).alias("weight"))
+def _best_communities(
+    edges: DataFrame, popular: Salting, placed: DataFrame, n_ends: int, seed: int
+) -> DataFrame:
+    to_movers = edges.where(fast_uniform("dst", seed=seed) < MOVING_SHARE)
+    offers = (
+        popular.join(to_movers, as_end(placed.drop("volume"), "src"))
+        .select("dst", "dst_volume", "src_community", "src_total", "pairs", F.lit(False))
+        .toDF("id", "volume", "community", "total", "pairs", "at_home")
+    )
     options = (
-        offers.unionByName(staying)
-        .groupBy("id", "community")
-        .agg(F.sum("weight").alias("weight"), F.max("total").alias("total"))
+        offers.unionByName(placed.withColumns({"pairs": F.lit(0), "at_home": F.lit(True)}))
+        .groupBy("id", "volume", "community", "total")
+        .agg(F.sum("pairs").alias("pairs"), F.bool_or("at_home").alias("at_home"))
     )
-    options = join(options, placed.select("id", "volume", F.col("community").alias("home")))
-
-    at_home, volume = F.col("community") == F.col("home"), F.col("volume")
+    volume, at_home = F.col("volume"), F.col("at_home")
     others = F.col("total") - F.when(at_home, volume).otherwise(0.0)
-    gain = F.col("weight") / (2 * n_pairs) - volume * others
-    allowed = options.where(at_home | (fast_uniform("id", seed=seed) < MOVING_SHARE))
-    best = F.max_by("community", F.struct(gain, at_home, F.xxhash64("community")))
-    return allowed.groupBy("id", "volume").agg(best.alias("community"))
+    liking = F.when(at_home, 1.0).otherwise(fast_uniform("community", seed=seed))
+    gain = F.col("pairs") - n_ends * volume * others + TIE_BREAK * liking
+    return options.groupBy("id", "volume").agg(F.max_by("community", gain).alias("community"))
+
+
+def _edges_between(edges: DataFrame, placed: DataFrame) -> tuple[DataFrame, int]:
+    """The edges of the next level, and the sum of their ``pairs``."""
+    between = (
+        join_both_ends(edges, placed.drop("volume"))
+        .where(F.col("src_community") != F.col("dst_community"))
+        .groupBy("src_community", "src_total", "dst_community", "dst_total")
+        .sum("pairs")
+        .toDF("src", "src_volume", "dst", "dst_volume", "pairs")
+    )
+    staged, found = stage_measuring(between, pairs=or_else(F.sum("pairs"), 0))
+    return staged, found["pairs"]
 
 
 def _top_level_members(levels: list[DataFrame]) -> DataFrame:
     members = levels[-1]
     for level in reversed(levels[:-1]):
-        above = members.toDF("community", "parent")
-        members = salted_join(level, above, "community").select("id", "parent").toDF(*level.columns)
+        # A community without edges to others took no part in the later levels.
+        joined = salted_join(level, members.toDF("community", "parent"), "community", "left")
+        members = joined.select("id", F.coalesce("parent", "community").alias("community"))
     members = stage(members)
     names = members.groupBy("community").agg(F.min("id").alias("name"))
     return salted_join(members, names, "community").select("id", F.col("name").alias("community"))

@@ -103,18 +103,19 @@ def _components(graph: Graph, phase: Phase) -> DataFrame:
             between = routes.triplets(groups).where(matters)
             ends = [F.col(f"{end}_group").alias(end) for end in ("src", "dst")]
             edges, n_edges = stage_counting(Graph.from_edges(between.select(*ends)).simple_links())
-        merges.append(groups.select("id", "group"))
+        merges.append((groups.select("id", "group"), routes.n_vertices))
         if not n_edges:
             return _name_by_smallest_member(_final_groups(merges))
         graph = Graph.from_edges(edges)
 
 
-def _final_groups(merges: list[DataFrame]) -> DataFrame:
+def _final_groups(merges: list[tuple[DataFrame, int]]) -> DataFrame:
     """``id, phase, group``: where each vertex ended up. The small late phases are joined first."""
-    final = merges[-1].withColumn("phase", F.lit(len(merges) - 1))
-    for phase in reversed(range(len(merges) - 1)):
+    *earlier, (last, _) = merges
+    final = last.withColumn("phase", F.lit(len(earlier)))
+    for phase, (groups, n_vertices) in reversed(list(enumerate(earlier))):
         later = final.toDF("group", "later_group", "later_phase")
-        final = salted_join(merges[phase], later, "group", "left").select(
+        final = salted_join(groups, later, "group", "left", max_rows=n_vertices).select(
             "id",
             F.coalesce("later_group", "group").alias("group"),
             or_else("later_phase", phase).alias("phase"),

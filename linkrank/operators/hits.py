@@ -105,7 +105,8 @@ def topic_hits(graph: Graph, roots: DataFrame, iterations: int = 10) -> DataFram
             raw = checkpoint(repeat(scores, step, length)).withColumn("topic", F.col("id.topic"))
             norms = raw.groupBy("topic").agg(*(n.alias(f"{s}_norm") for s, n in _norms().items()))
             scaled = [(F.col(s) / F.col(f"{s}_norm")).alias(s) for s in _norms()]
-            scores = salted_join(raw, norms, "topic").select("id", *scaled)
+            with_norms = salted_join(raw, norms, "topic", max_rows=routes.n_vertices)
+            scores = with_norms.select("id", *scaled)
     return scores.select("id.topic", F.col("id.page").alias("id"), "authority", "hub")
 
 

@@ -61,16 +61,24 @@ def find_link_farms(
 def _candidate_members(links: DataFrame, hosts: DataFrame, min_boosters: int) -> DataFrame:
     """``id, target, returned``: each page backs at most one target, which backs itself.
 
-    A link suggests common ownership if it is returned or stays on one host. A page backs the one
-    among those it so links to that has the most such links; camouflage links to popular pages
-    thus do not count.
+    A link suggests common ownership if it stays on one host or, less so, if it is returned. A page
+    backs the target that gets the most such links, so camouflage links to popular pages are
+    ignored.
     """
-    owned = F.col("mutual") | (F.col("src_host") == F.col("dst_host"))
-    backing = stage(join_both_ends(links, hosts, "left").where(owned).select("src", "dst", "mutual"))
-    support = backing.groupBy("dst").count().where(F.col("count") >= min_boosters)
-    choice = F.max(F.struct("count", F.col("dst").alias("target"), F.col("mutual").alias("returned")))
-    choices = salted_join(backing, support, "dst").groupBy(F.col("src").alias("id"))
-    choices = stage(choices.agg(choice.alias("best")).select("id", "best.target", "best.returned"))
+    same_host = or_else(F.col("src_host") == F.col("dst_host"), False)
+    backing = stage(
+        join_both_ends(links, hosts, "left")
+        .where(same_host | F.col("mutual"))
+        .select("src", "dst", "mutual", same_host)
+        .toDF("id", "target", "returned", "same_host")
+    )
+    support = backing.groupBy("target").count().where(F.col("count") >= min_boosters)
+    choices = stage(
+        salted_join(backing, support, "target")
+        .groupBy("id")
+        .agg(F.max(F.struct("same_host", "count", "target", "returned")).alias("best"))
+        .select("id", "best.target", "best.returned")
+    )
 
     targets = choices.groupBy("target").count().where(F.col("count") >= min_boosters)
     targets = targets.select(F.col("target").alias("id"), "target")

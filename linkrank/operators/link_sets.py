@@ -54,7 +54,8 @@ def _grouped_by_targets(links: DataFrame, min_targets: int) -> DataFrame:
     """Group pages by the size and a 128-bit order-free fingerprint of their link set."""
     halves = ["first_half", "second_half"]
     fingerprint = [F.bit_xor(F.xxhash64("dst", F.lit(half))).alias(half) for half in halves]
-    sets = links.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("n_targets"), *fingerprint)
+    by_source = links.groupBy(F.col("src").alias("id"))
+    sets = by_source.agg(F.count("*").alias("n_targets"), *fingerprint)
     sets = stage(sets.where(F.col("n_targets") >= min_targets))
     key = ["n_targets", *halves]
     groups = sets.groupBy(*key).agg(F.min("id").alias("leader"), F.count("*").alias("group_size"))
@@ -100,7 +101,8 @@ def _candidates(ordered: DataFrame, threshold: float) -> DataFrame:
     overlap_share = threshold / (1 + threshold)
     total_size = F.col("small_size") + F.col("large_size")
     in_order = F.array("small_size", "small") < F.array("large_size", "large")
-    enough_left = F.least("small_remaining", "large_remaining") >= at_least(overlap_share * total_size)
+    needed = at_least(overlap_share * total_size)
+    enough_left = F.least("small_remaining", "large_remaining") >= needed
     met = expanding_join(
         rarest("large", threshold), rarest("small", 2 * overlap_share), "dst", BLOCK_ROWS
     )

@@ -1,11 +1,9 @@
 """Searches that follow paths of any length."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.functions.columns import or_else
+from linkrank.functions.columns import or_else, stacked
 from linkrank.graph import Graph
 from linkrank.operators.routes import (
     Routes,
@@ -42,7 +40,7 @@ def click_distances(graph: Graph, origins: DataFrame) -> DataFrame:
             reached, deepest, finished = _search(routes, frontier.join(routes.ids, "id"))
         parts.append(reached.where(F.col("distance") > depth))
         if finished:
-            return reduce(DataFrame.unionByName, parts).drop("fresh")
+            return stacked(parts).drop("fresh")
         settled = reached.select(F.col("id").alias("dst"))
         unused = salted_join(graph.edges.select("src", "dst"), settled, "dst", "left_anti")
         graph, frontier, depth = Graph.from_edges(stage(unused)), reached.where("fresh"), deepest

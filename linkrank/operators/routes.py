@@ -28,16 +28,21 @@ from linkrank.session import temporary_settings
 
 CHECKPOINT_INTERVAL = 10
 
+TASK_SIZE_SETTING = "spark.linkrank.maxMessagesPerTask"
+DEFAULT_MAX_MESSAGES_PER_TASK = 8_000_000
 MIN_MESSAGES_PER_TASK = 50_000
-MAX_MESSAGES_PER_TASK = 8_000_000
 
 LOOP_SETTINGS = {
     # Adaptive plans forget their partitioning at a checkpoint, which would reshuffle the edges.
     "spark.sql.adaptive.enabled": "false",
-    # Size estimates mean nothing after a few iterations, so nothing is broadcast on their word.
+    # Size estimates mean nothing after a few iterations, so no plan may be chosen on their word.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
+    # Shuffle files are freed at each checkpoint instead of piling up until a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # All iterations then share one generated class, compiled and warmed up once.
     "spark.sql.codegen.useIdInClassName": "false",
+    # There are no filters to infer, and looking for them slows down the planning of long chains.
     "spark.sql.constraintPropagation.enabled": "false",
 }
 
@@ -122,7 +127,7 @@ class Routes:
         return advance
 
     def send(self, rows: DataFrame, way: Way = Way.FORWARD) -> DataFrame:
-        """Repeat rows keyed by ``id`` for each edge of that vertex, adding ``to`` and ``copies``."""
+        """Repeat rows keyed by ``id`` per edge of that vertex, adding ``to`` and ``copies``."""
         attached = self._attach(rows, "merge").where(going(way))
         return attached.select(*rows.columns, "copies", F.explode("targets").alias("to"))
 
@@ -243,7 +248,8 @@ def _adjacency_lists(
 def _partition_count(spark: SparkSession, n_messages: float) -> int:
     """Use every core that has enough to do, and more partitions where memory demands it."""
     worthwhile = min(spark.sparkContext.defaultParallelism, n_messages / MIN_MESSAGES_PER_TASK)
-    return math.ceil(max(2, worthwhile, n_messages / MAX_MESSAGES_PER_TASK))
+    task_size = int(spark.conf.get(TASK_SIZE_SETTING, str(DEFAULT_MAX_MESSAGES_PER_TASK)))
+    return math.ceil(max(2, worthwhile, n_messages / task_size))
 
 
 def _column(value: Column | str) -> Column:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.functions.columns import or_else
+from linkrank.functions.columns import fan_out, or_else
 from linkrank.scratch import checkpoint_measuring
 
 HOT_KEY_SETTING = "spark.linkrank.hotKeyRows"
@@ -87,21 +87,35 @@ def find_hot_keys(
 
 
 def salted_join(
-    rows: DataFrame, partners: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    partners: DataFrame,
+    on: str | list[str],
+    how: str = "inner",
+    max_rows: int | None = None,
 ) -> DataFrame:
-    """``rows.join(partners, on, how)`` for ``rows`` that may be skewed. Reads ``rows`` twice."""
+    """``rows.join(partners, on, how)`` for ``rows`` that may be skewed.
+
+    Finding the hot keys takes a pass over ``rows``. A caller that knows a bound on the rows per
+    key can give it as ``max_rows``, which saves that pass when no key can be hot.
+    """
+    if max_rows is not None and max_rows <= hot_key_rows(rows.sparkSession):
+        return rows.join(partners, on, how)
     return find_hot_keys(rows, on).join(rows, partners, how)
 
 
-def expanding_join(rows: DataFrame, partners: DataFrame, on: str, shard_rows: int) -> DataFrame:
-    """A salted inner join whose output is far larger than its input.
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are about to multiply.
 
     Adaptive execution sizes tasks by their input and would leave most cores idle, so the number
     of partitions is pinned.
     """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def expanding_join(rows: DataFrame, partners: DataFrame, on: str, shard_rows: int) -> DataFrame:
+    """A salted inner join whose output is far larger than its input."""
     salting = find_hot_keys(rows, on, shard_rows)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = salting.split(rows, *rows.columns).repartition(partitions, *salting.join_keys)
+    shards = spread(salting.split(rows, *rows.columns), *salting.join_keys)
     return shards.join(salting.replicate(partners).hint("merge"), salting.join_keys).drop("_shard")
 
 
@@ -110,11 +124,15 @@ def as_end(table: DataFrame, end: str) -> DataFrame:
     return table.toDF(*(end if name == "id" else f"{end}_{name}" for name in table.columns))
 
 
-def join_both_ends(
-    pairs: DataFrame, table: DataFrame, how: str = "inner", ends: Sequence[str] = ("src", "dst")
-) -> DataFrame:
-    """Join a table keyed by ``id`` to both ends of ``pairs``, as ``src_*`` and ``dst_*``."""
-    joined = pairs
+def join_both_ends(edges: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+    """Join a table keyed by ``id`` to both ends of ``edges``, as ``src_*`` and ``dst_*``."""
+    ends = ("src", "dst")
+    mentions = edges.select(fan_out(*({"end": end, "id": F.col(end)} for end in ends)))
+    hot = find_hot_keys(mentions, ["end", "id"]).hot_keys
     for end in ends:
-        joined = find_hot_keys(pairs, end).join(joined, as_end(table, end), how)
-    return joined
+        salting = Salting((end,))
+        if hot is not None:
+            at_end = hot.where(F.col("end") == end).select(F.col("id").alias(end), "_shards")
+            salting = Salting((end,), at_end)
+        edges = salting.join(edges, as_end(table, end), how)
+    return edges

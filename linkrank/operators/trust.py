@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.functions.columns import or_else
 from linkrank.functions.numeric import portable_uniform
 from linkrank.graph import Graph
 from linkrank.operators.pagerank import RESET_PROB, damped_inflow, damping, next_rank, pagerank

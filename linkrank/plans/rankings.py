@@ -84,7 +84,8 @@ def host_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_personalized_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every page, where a surfer who starts there is likeliest to stop."""
-    return personalized_pagerank(Crawl(spark, data_dir).link_graph(), max_error=0.02, min_score=0.01)
+    graph = Crawl(spark, data_dir).link_graph()
+    return personalized_pagerank(graph, max_error=0.02, min_score=0.01)
 
 
 def random_scores(spark: SparkSession, data_dir: str) -> DataFrame:

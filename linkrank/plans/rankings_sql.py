@@ -169,7 +169,9 @@ SPAM_MASS = statement(
     VERDICTS,
     ranks(10),
     "bases AS MATERIALIZED (SELECT id, if(id IN (FROM trusted), 0, 0.15e0) AS base FROM vertices)",
-    recurrence("outside", "untrusted_rank", "base", "base + 0.85e0 * coalesce(inflow, 0)", 10, "bases"),
+    recurrence(
+        "outside", "untrusted_rank", "base", "base + 0.85e0 * coalesce(inflow, 0)", 10, "bases"
+    ),
     select="SELECT *, untrusted_rank / rank AS spam_mass FROM ranks JOIN outside USING (id)",
 )
 

@@ -7,6 +7,9 @@ pruned, and Spark sees their true size rather than an estimate compounded over m
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,7 +20,7 @@ from linkrank.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_RUN_FOLDER = f"linkrank-{uuid.uuid4().hex}"
+_scratch_folder = ContextVar("scratch_folder", default="linkrank")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -33,7 +36,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused location in the shared folder."""
-    return f"{checkpoint_root(spark)}/{_RUN_FOLDER}/{label}-{uuid.uuid4().hex}"
+    return f"{checkpoint_root(spark)}/{_scratch_folder.get()}/{label}-{uuid.uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, parent: str | None, name: str) -> str:
@@ -41,9 +44,20 @@ def output_folder(spark: SparkSession, parent: str | None, name: str) -> str:
     return scratch_path(spark, name) if parent is None else f"{parent}/{name}"
 
 
-def clear_scratch(spark: SparkSession) -> None:
-    """Remove the tables that this process staged. Results built on them become unreadable."""
-    files.remove(spark, f"{checkpoint_root(spark)}/{_RUN_FOLDER}")
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give a block a scratch folder of its own, and remove that folder when the block ends.
+
+    Results may rest on scratch tables, so write them out inside the block. Outside any scope,
+    scratch tables stay where they are.
+    """
+    name = f"linkrank-{uuid.uuid4().hex}"
+    token = _scratch_folder.set(name)
+    try:
+        yield
+    finally:
+        _scratch_folder.reset(token)
+        files.remove(spark, f"{checkpoint_root(spark)}/{name}")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

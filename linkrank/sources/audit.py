@@ -1,11 +1,11 @@
 """Checking text input before a long run."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkrank.functions.columns import stacked
 from linkrank.operators.skew import salted_join
 from linkrank.scratch import stage
 from linkrank.sources.snapshots import SnapshotTable
@@ -48,7 +48,7 @@ def audit_lines(inputs: Mapping[str, DataFrame], malformed: SnapshotTable) -> Da
         for name, lines in inputs.items()
     )
     bad = F.col("status") == MALFORMED
-    checked = reduce(DataFrame.unionByName, parts)
+    checked = stacked(parts)
     checked = stage(checked.withColumn("line", F.when(bad, F.col("line"))))
     malformed.publish(checked.where(bad).select(*place))
     return checked.groupBy("format", "file_name", "status").agg(

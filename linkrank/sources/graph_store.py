@@ -21,6 +21,11 @@ class UnknownNodeError(ValueError):
     """A strict merge met links with an end that is not a node."""
 
 
+def with_text_ids(links: DataFrame) -> DataFrame:
+    """``src, dst`` as plain decimal text, the way the store holds them."""
+    return links.select(F.col("src").cast("string"), F.col("dst").cast("string"))
+
+
 @dataclass(frozen=True)
 class GraphStore:
     """The Parquet folders ``nodes`` and ``links`` under ``path``, with ids as text.
@@ -70,7 +75,7 @@ class GraphStore:
 
         With ``strict``, an unknown end fails the merge before anything is written.
         """
-        offered = complete_links(links).select(F.col("src").cast("string"), F.col("dst").cast("string"))
+        offered = with_text_ids(complete_links(links))
         missing = stage(offered.distinct().join(self.links(), ["src", "dst"], "left_anti"))
         ids = self.nodes().select("id").distinct().withColumn("known", F.lit(True))
         known = F.col("src_known").isNotNull() & F.col("dst_known").isNotNull()
@@ -85,7 +90,7 @@ class GraphStore:
         return unknown
 
     def contents(self) -> DataFrame:
-        """``kind, id, title, dst``: nodes and links in one listing; a link's ``id`` is its source."""
+        """``kind, id, title, dst``: nodes and links together; a link's ``id`` is its source."""
         nodes = self.nodes().select(F.col("label").alias("kind"), "id", "title")
         links = self.links().withColumnsRenamed({"link_type": "kind", "src": "id"})
         return nodes.unionByName(links, allowMissingColumns=True)

@@ -52,11 +52,11 @@ def parse_edge_list(
 ) -> DataFrame:
     """Add ``src``, ``dst`` and a ``status`` to a table or stream with a ``line`` column."""
     fields = F.split("line", _literal_pattern(separator), 3)
-    parsed = lines.withColumns({"src": parse_id(F.get(fields, 0)), "dst": parse_id(F.get(fields, 1))})
+    ends = {"src": parse_id(F.get(fields, 0)), "dst": parse_id(F.get(fields, 1))}
     is_comment = F.col("line").startswith(comment) if comment else F.lit(False)
     is_edge = F.col("src").isNotNull() & F.col("dst").isNotNull()
     status = F.when(is_comment, SKIPPED).when(is_edge, EDGE).otherwise(MALFORMED)
-    return parsed.withColumn("status", status)
+    return lines.withColumns(ends).withColumn("status", status)
 
 
 def parse_tagged(lines: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def parse_tagged(lines: DataFrame) -> DataFrame:
 
 def with_file_names(text: DataFrame) -> DataFrame:
     """``file_name, line`` of a batch or streaming text source."""
-    return text.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+    return text.select("_metadata.file_path", "value").toDF("file_name", "line")
 
 
 def declared_pages(parsed: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from linkrank.scratch import scratch_scope
 from linkrank.session import temporary_settings
 from linkrank.sources.crawl import SCHEMAS
 from linkrank.sources.text import with_file_names
@@ -72,12 +73,17 @@ class StreamJob(ABC):
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .trigger(**trigger)
-            .foreachBatch(self.write_batch)
+            .foreachBatch(self._write_and_tidy_up)
         )
-        chosen = {key: self.spark.conf.get(key, value) for key, value in STATE_STORE_DEFAULTS.items()}
+        conf = self.spark.conf
+        chosen = {key: conf.get(key, default) for key, default in STATE_STORE_DEFAULTS.items()}
         with temporary_settings(self.spark, chosen):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all input that has arrived, then stop."""
         self.start(stream).awaitTermination()
+
+    def _write_and_tidy_up(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.spark):
+            self.write_batch(batch, batch_id)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.scratch import checkpoint
-from linkrank.sources.graph_store import GraphStore
+from linkrank.sources.graph_store import GraphStore, with_text_ids
 from linkrank.sources.snapshots import SnapshotTable
 from linkrank.sources.text import (
     declared_links,
@@ -62,7 +62,7 @@ class GraphExport(StreamJob):
         parsed = checkpoint(batch)
         self.quarantine.append(malformed_lines(parsed), batch_id)
         self.store.merge_nodes(declared_pages(parsed))
-        links = declared_links(parsed).select(F.col("src").cast("string"), F.col("dst").cast("string"))
+        links = with_text_ids(declared_links(parsed))
         if batch_id > 0:
             links = self.waiting.read(batch_id - 1).unionByName(links)
         self.waiting.publish(self.store.insert_links(links), batch_id)

@@ -14,7 +14,6 @@ from linkrank.operators.updates import (
     link_changes,
     link_states,
 )
-from linkrank.scratch import stage
 from linkrank.sources.snapshots import SnapshotTable
 from linkrank.streaming.base import StreamJob
 from linkrank.streaming.sinks import UpsertTable
@@ -110,11 +109,14 @@ class PageRankRefresh(_ChangingGraphJob):
         self._pages = pages
         self._iterations = iterations
         self._states = UpsertTable(spark, f"{path}/links", "src long, dst long, live boolean", LINK)
+        self.edges = SnapshotTable(spark, f"{path}/edges", keep=2)
         self.ranks = SnapshotTable(spark, f"{path}/ranks")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._states.upsert(batch, batch_id)
-        edges = stage(apply_link_states(self._base_pairs(), self._states.read()))
+        self.edges.publish(apply_link_states(self._base_pairs(), self._states.read()), batch_id)
+        # Ranking tunes its session, so it runs in the stream's own copy and not in the caller's.
+        edges = SnapshotTable(batch.sparkSession, self.edges.path).read(batch_id)
         graph = Graph.from_tables(self._pages, edges)
         self.ranks.publish(pagerank(graph, self._iterations), batch_id)
 

@@ -12,10 +12,10 @@ from linkrank.sources.snapshots import SnapshotTable
 class AppendTable:
     """The rows of all batches; batch ``n`` is version ``n`` of a ``SnapshotTable``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keep: int | None = None):
         self._spark = spark
         self._schema = schema
-        self._batches = SnapshotTable(spark, path, keep=None)
+        self._batches = SnapshotTable(spark, path, keep)
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch and return it as stored, which is cheap to read more than once."""
@@ -51,7 +51,9 @@ class UpsertTable:
     ):
         self._key = key
         self._compact_every = compact_every
-        self._changes = AppendTable(spark, f"{path}/changes", f"{schema}, batch_id long")
+        self._changes = AppendTable(
+            spark, f"{path}/changes", f"{schema}, batch_id long", keep=2 * compact_every
+        )
         self._compacted = SnapshotTable(spark, f"{path}/compacted")
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:

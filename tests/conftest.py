@@ -80,8 +80,11 @@ def running_queries(request, spark, crawl_folder):
             session.conf.set(HOT_KEY_SETTING, crawls.TRICKY_HOT_KEY_ROWS)
         return query(session, crawl_folder(crawl)).toArrow()
 
-    tests = [item.callspec.params for item in request.session.items if "result" in item.fixturenames]
-    wanted = dict.fromkeys((params["query"], params["crawl"]) for params in tests)
+    wanted = dict.fromkeys(
+        (test.callspec.params["query"], test.callspec.params["crawl"])
+        for test in request.session.items
+        if "result" in test.fixturenames
+    )
     pool = ThreadPoolExecutor(CONCURRENT_QUERIES)
     yield {key: pool.submit(run, *key) for key in wanted}
     pool.shutdown(cancel_futures=True)

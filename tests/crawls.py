@@ -124,8 +124,10 @@ def tricky_tables() -> dict[str, list[tuple]]:
         "trust_priors": [(rng.choice(ids + [990]), score) for score in scores * 2],
         "link_events": _tricky_events(rng, edges),
         "page_updates": updates + updates[:7],
-        "page_reviews": [(n, rng.choice(ids + [991]), rng.choice(verdicts), START) for n in range(90)],
-        "topic_roots": [("a", PORTAL), ("a", PORTAL), ("a", 5), ("A", 5), ("b", 200), ("lost", 992)],
+        "page_reviews": [
+            (n, rng.choice(ids + [991]), rng.choice(verdicts), START) for n in range(90)
+        ],
+        "topic_roots": [("a", PORTAL)] * 2 + [("a", 5), ("A", 5), ("b", 200), ("lost", 992)],
         "edge_list_lines": _files([f"{src}\t{dst}" for src, dst in edges] + ODD_EDGE_LINES * 2),
         "tagged_lines": _files(tagged + ODD_TAGGED_LINES * 2),
         "store_nodes": [("2", "page 2 ", "Page"), ("2", "page 2", "Page"), ("14", "", "Page")],
@@ -140,8 +142,8 @@ def _tricky_edges(rng: random.Random) -> list[tuple[int, int]]:
     edges += [(copy, page) for copy in range(92, 96) for page in range(20, 27)]
     chain_out, chain_in = [3, *range(100, 113)], [*range(132, 120, -1), 4]
     closed_ring, island = [6, *range(200, 205), 200], [LOWEST, -5, HIGHEST, LOWEST]
-    tendril, lone_loop = [125, 300, 301, 300], [400, 400]
-    for path in (chain_out, chain_in, closed_ring, island, tendril, lone_loop, [7, 7, 7], [8, 401, 401]):
+    tendril, self_loops = [125, 300, 301, 300], [[400, 400], [7, 7, 7], [8, 401, 401]]
+    for path in (chain_out, chain_in, closed_ring, island, tendril, *self_loops):
         edges += pairwise(path)
     return edges
 
@@ -158,7 +160,7 @@ def _tricky_events(rng: random.Random, edges: list[tuple[int, int]]) -> list[tup
         (712, 713, "add", at(hours=5)),
         (713, 712, "add", at(hours=29, microseconds=1)),
     ]
-    delays = [timedelta(0), timedelta(hours=1), timedelta(hours=1, microseconds=1), timedelta(days=9)]
+    delays = [timedelta(seconds=seconds) for seconds in (0, 3600, 3600.000001, 9 * 86400)]
     events = [(n, *report, report[-1] + rng.choice(delays)) for n, report in enumerate(reports)]
     return events + rng.sample(events, 30) + events[-1:] * 100
 

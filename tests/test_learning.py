@@ -106,10 +106,9 @@ def test_planted_farms_are_found_and_honest_sites_are_not(spark):
             edges += [(page, home), (home, page), (page, rng.randrange(5))]
             if host in ("reported", "honest"):
                 edges += [(rng.randrange(200), page) for _ in range(3)]
-    labels = [(1203, True), (1300, False), (1301, False)]
+    labels = table(spark, LABELS, [(1203, True), (1300, False), (1301, False)])
+    page_hosts = table(spark, "id long, host string", hosts)
 
-    farms = find_link_farms(
-        graph_of(spark, edges), table(spark, "id long, host string", hosts), table(spark, LABELS, labels)
-    ).toArrow()
+    farms = find_link_farms(graph_of(spark, edges), page_hosts, labels).toArrow()
     assert by_id(farms, "target") == {t + n: t for t in (1000, 1100, 1200) for n in range(9)}
     assert Counter(by_id(farms, "alliance").values()) == {1000: 18, 1200: 9}

@@ -215,7 +215,8 @@ def test_harmonic_centrality(result, data_dir):
 
 @for_query(models.link_communities)
 def test_communities(result, data_dir, crawl):
-    graph, community = SmallGraph.load(data_dir, common_sql.SIMPLE_GRAPH), by_id(result, "community")
+    graph = SmallGraph.load(data_dir, common_sql.SIMPLE_GRAPH)
+    community = by_id(result, "community")
     piece = {page: name for page, name, _ in component_rows(graph.weak_components())}
     assert sorted(community) == graph.ids
     for page, name in community.items():

@@ -33,7 +33,8 @@ MIXED_SCORES = {
     "gated": [1.354876563, 1.139339583, 2.532002604, 0.3, 0.92995625, 0.3, 0.4275],
     "trust": [0.152660156, 0.105632292, 0.366941927, 0.33, 0.106715625, 0.42, 0.21975],
     "authority": [0.262621216, 0.224027215, 0.232734686, 0.224027215] + [0.288675135] * 3,
-    "hub": [0.181319725, 0.199909624, 0.312996239, 0.288675135, 0.141357451, 0.288675135, 0.158511657],
+    "hub": [0.181319725, 0.199909624, 0.312996239, 0.288675135]
+    + [0.141357451, 0.288675135, 0.158511657],
 }
 
 

@@ -17,8 +17,9 @@ from linkrank.operators.ordering import (
 from linkrank.operators.pagerank import next_rank, pagerank
 from linkrank.operators.routes import LOOP_SETTINGS, iterate, open_routes, repeat
 from linkrank.operators.skew import HOT_KEY_SETTING, find_hot_keys, salted_join
-from linkrank.scratch import checkpoint_root, stage
+from linkrank.scratch import checkpoint_root, scratch_scope, stage
 from linkrank.session import temporary_settings
+from linkrank.sources import files
 from linkrank.sources.crawl import Crawl
 from tests.brute_force import SmallGraph
 from tests.comparison import assert_rows, by_id, tuples
@@ -136,6 +137,13 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert checkpoint_root(spark).partition(":")[2] in file
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    (outside,) = stage(spark.range(3, numPartitions=1)).inputFiles()
+    with scratch_scope(spark):
+        (inside,) = stage(spark.range(3, numPartitions=1)).inputFiles()
+    assert files.exists(spark, outside) and not files.exists(spark, inside)
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -69,7 +69,7 @@ def test_cocitation_under_mirrored_directories_does_not_pair_their_targets(spark
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_similar_link_sets_misses_no_pair(spark, salting, threshold):
     edges = [(100 + src, dst % (6 + src % 9)) for src, dst in random_edges(4, 70, 900)]
-    sets = {page: targets for page, targets in SmallGraph(edges).targets.items() if len(targets) > 2}
+    sets = {page: links for page, links in SmallGraph(edges).targets.items() if len(links) > 2}
     pairs = [
         (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
         for a, b in combinations(sorted(sets), 2)
@@ -79,7 +79,8 @@ def test_similar_link_sets_misses_no_pair(spark, salting, threshold):
 
 
 def test_pages_that_share_only_their_template_are_not_paired(spark):
-    links = spark.range(400_000).selectExpr("id div 8 AS src", "-1 - if(id % 8 = 0, id, id % 8) AS dst")
+    one_own_and_seven_shared = "-1 - if(id % 8 = 0, id, id % 8) AS dst"
+    links = spark.range(400_000).selectExpr("id div 8 AS src", one_own_and_seven_shared)
     assert similar_link_sets(Graph.from_edges(links)).isEmpty()
 
 
