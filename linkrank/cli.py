@@ -103,7 +103,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("linkrank").setLevel(logging.INFO)
-    spark = build_session()
+    spark = build_session(settings=dict(args.conf))
     try:
         with scratch_scope(spark):
             args.run(spark, args)
@@ -118,6 +118,14 @@ def main(argv: Sequence[str] | None = None) -> None:
 def build_parser() -> argparse.ArgumentParser:
     """The parser; ``args.run(spark, args)`` carries out what it has parsed."""
     parser = argparse.ArgumentParser(prog="linkrank", description=__doc__)
+    parser.add_argument(
+        "--conf",
+        action="append",
+        default=[],
+        type=_setting,
+        metavar="KEY=VALUE",
+        help="a Spark setting; wins over the recommended ones",
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable, epilog: str | None = None) -> argparse.ArgumentParser:
@@ -247,6 +255,13 @@ def _takes(job: Callable, parameter: str) -> bool:
     return parameter in inspect.signature(job).parameters
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
+    return key, value
+
+
 def _flag(name: str) -> str:
     return "--" + name.replace("_", "-")
 

@@ -144,6 +144,13 @@ class Graph:
         sums = [or_else(F.sum(name), 0).alias(name) for name in ("out_degree", "in_degree")]
         return stacked([ends, ids]).groupBy("id").agg(*sums)
 
+    def fingerprint(self) -> str:
+        """A short text that depends on the vertex ids and the edges, but not on row order."""
+        ids = self.vertices.select(F.xxhash64("id").cast("decimal(20)").alias("part"))
+        edge_hash = F.xxhash64("src", "dst").cast("decimal(20)")
+        parts = ids.union(self.edges.select(edge_hash * self.copies))
+        return f"{int(parts.agg(F.sum('part')).first()[0] or 0) % 2**64:016x}"
+
     def linked_vertices(self) -> DataFrame:
         """The vertices that something links to, with their ``in_degree``."""
         return self.vertices.join(self.in_degrees(), "id")

@@ -26,6 +26,9 @@ from linkrank.scratch import stage, stage_measuring
 HIDDEN_SHARE = 0.1
 REGULARIZATION = 1e-5
 
+# Flows on this grid add up exactly in any order, so equal candidates tie the same way every run.
+FLOW_STEPS = float(2**40)
+
 # The share of one page's in-links, or of one long list, that a task expands.
 BLOCK_ROWS = 5000
 
@@ -160,7 +163,7 @@ def _onward(links: DataFrame) -> DataFrame:
         F.col("src").alias("via"),
         "dst",
         F.col("dst_in_degree").alias("popularity"),
-        (1 / F.col("src_out_degree")).alias("flow"),
+        (F.rint(FLOW_STEPS / F.col("src_out_degree")) / FLOW_STEPS).alias("flow"),
     )
 
 

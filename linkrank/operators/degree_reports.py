@@ -5,8 +5,9 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.functions.columns import fan_out, named, or_else
+from linkrank.functions.columns import fan_out, named, or_else, stacked
 from linkrank.graph import Graph
+from linkrank.session import parallelism
 
 DIRECTIONS = ("in", "out")
 
@@ -36,7 +37,7 @@ def graph_counts(graph: Graph) -> DataFrame:
 
 def merge_counts(left: DataFrame, right: DataFrame) -> DataFrame:
     """Put two single rows of counts side by side, with 0 for null."""
-    both = left.unionByName(right, allowMissingColumns=True)
+    both = stacked([left, right])
     return both.agg(*(or_else(F.sum(name), 0).alias(name) for name in both.columns))
 
 
@@ -82,7 +83,7 @@ def power_law_fit(graph: Graph, tail_start: int = 10) -> DataFrame:
     empty = graph.edges.sparkSession.range(1).select(
         fan_out(*({"direction": direction} for direction in DIRECTIONS))
     )
-    points = _degree_histogram(graph).where(degree > 0).unionByName(empty, allowMissingColumns=True)
+    points = stacked([_degree_histogram(graph).where(degree > 0), empty])
     return points.groupBy("direction").agg(*named(fits))
 
 
@@ -101,7 +102,7 @@ def heavy_pages(edges: DataFrame, share: float = 0.001) -> DataFrame:
         for direction, end in zip(DIRECTIONS, ("dst", "src"))
     }
     # One sketch per core, not per file split, keeps the final merge small.
-    per_core = edges.coalesce(edges.sparkSession.sparkContext.defaultParallelism)
+    per_core = edges.coalesce(parallelism(edges.sparkSession))
     summary = per_core.agg(F.count("*").alias("n_edges"), *named(sketches))
     lists = summary.unpivot("n_edges", list(DIRECTIONS), "direction", "pages")
     pages = lists.select("direction", "n_edges", F.inline("pages").alias("id", "degree"))

@@ -15,44 +15,50 @@ from linkrank.operators.local_structure import marked_mutual
 from linkrank.operators.skew import join_both_ends, salted_join
 from linkrank.scratch import stage
 
+# A group is closed if its target links back to this share of the boosters, and this share of the
+# links to boosters comes from within. Small honest sites can be closed too.
+MIN_RETURNED_SHARE = 0.4
+MIN_INSULARITY = 0.75
+
 
 def find_link_farms(
-    graph: Graph,
-    hosts: DataFrame,
-    labels: DataFrame,
-    min_boosters: int = 5,
-    min_returned_share: float = 0.4,
-    min_insularity: float = 0.75,
+    graph: Graph, hosts: DataFrame, labels: DataFrame, min_boosters: int = 5, min_evidence: int = 2
 ) -> DataFrame:
     """One row per member of a farm.
 
-    Candidates are found from links and ``hosts`` alone. The ``labels`` (``id, is_spam``) of a
-    candidate's members then vote, and its shape adds one vote against it if both
-    ``returned_share`` and ``insularity`` reach their minimum.
+    Candidates are found from links and ``hosts`` alone. A candidate gets a point of evidence for
+    being closed, one for exchanging links with another closed one, and one per member that the
+    ``labels`` (``id, is_spam``) call spam. It loses one per member that they call good.
 
     Columns:
         id, role: The member, a ``target`` or a ``booster``.
         target: The farm's target.
-        alliance: The smallest target among the farms joined by links between their targets.
+        alliance: The smallest target among the farms joined by exchanges between their targets.
         n_boosters: The size of the farm, without its target.
         returned_share: The share of the boosters that the target links back to.
         insularity: The share of the links to boosters that come from within the farm.
         n_spam, n_good: The members labelled spam and good.
+        evidence: The farm's points.
     """
     links = stage(marked_mutual(graph))
     members = stage(_candidate_members(links, hosts, min_boosters))
-    suspicious = (F.col("returned_share") >= min_returned_share) & (
-        F.col("insularity") >= min_insularity
+    candidates = stage(_describe(links, members, labels).where(F.col("n_boosters") >= min_boosters))
+
+    returns_rank = F.col("returned_share") >= MIN_RETURNED_SHARE
+    closed = returns_rank & (F.col("insularity") >= MIN_INSULARITY)
+    shapes = candidates.select(F.col("target").alias("id"), closed.alias("closed"))
+    exchanges = stage(join_both_ends(links.where("mutual"), shapes))
+    allied = exchanges.groupBy("src").agg(F.bool_or("dst_closed")).toDF("target", "allied")
+    signs = closed.cast("int") + or_else("allied", False).cast("int")
+    farms = stage(
+        candidates.join(allied, "target", "left")
+        .select(*candidates.columns, (signs + F.col("n_spam") - F.col("n_good")).alias("evidence"))
+        .where(F.col("evidence") >= min_evidence)
     )
-    convicted = F.col("n_spam") + suspicious.cast("int") > F.col("n_good")
-    evidence = _evidence(links, members, labels)
-    farms = stage(evidence.where((F.col("n_boosters") >= min_boosters) & convicted))
 
     targets = farms.select(F.col("target").alias("id"))
-    pacts = stage(join_both_ends(links.select("src", "dst"), targets, "left_semi"))
-    alliances = weak_components(Graph(targets, pacts)).select(
-        F.col("id").alias("target"), F.col("component").alias("alliance")
-    )
+    pacts = Graph(targets, stage(join_both_ends(exchanges, targets, "left_semi")))
+    alliances = weak_components(pacts).select("id", "component").toDF("target", "alliance")
     role = F.when(F.col("id") == F.col("target"), "target").otherwise("booster")
     listed = salted_join(members, alliances.join(farms, "target"), "target")
     return listed.select("id", role.alias("role"), "target", "alliance", *farms.columns[1:])
@@ -86,7 +92,7 @@ def _candidate_members(links: DataFrame, hosts: DataFrame, min_boosters: int) ->
     return boosters.join(targets, "id", "left_anti").unionByName(targets, allowMissingColumns=True)
 
 
-def _evidence(links: DataFrame, members: DataFrame, labels: DataFrame) -> DataFrame:
+def _describe(links: DataFrame, members: DataFrame, labels: DataFrame) -> DataFrame:
     votes = (
         members.join(labels, "id", "left")
         .groupBy("target")

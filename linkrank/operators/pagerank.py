@@ -115,13 +115,15 @@ def converged_pagerank(
         first = routes.step(first_rank.alias("rank"), (first_rank - own("rank")).alias("unsent"))
 
         slack = tolerance / (1 + tolerance) / _error_growth(routes.n_vertices, reset_prob)
-        due = F.abs("unsent") > slack * F.col("rank")
+        too_large = F.abs("unsent") > slack * F.col("rank")
+        # Sending a little early keeps late trickles from tipping one vertex after another over.
+        due = F.abs("unsent") > slack / 4 * F.col("rank")
         step = routes.step(
             (own("rank") + gain).alias("rank"),
             (own(F.when(due, 0.0).otherwise(F.col("unsent"))) + gain).alias("unsent"),
             sending=due,
         )
-        state, converged = iterate_while(first(guess), step, due, max_iterations - 1)
+        state, converged = iterate_while(first(guess), step, too_large, max_iterations - 1)
     if not converged:
         message = f"PageRank is not within {tolerance} after {max_iterations} iterations"
         warnings.warn(message, NotConvergedWarning, stacklevel=2)
@@ -205,20 +207,22 @@ def convergence_trace(
 
 def resumable_pagerank(
     graph: Graph,
-    progress: SnapshotTable,
+    progress_path: str,
     iterations: int,
     reset_prob: float = RESET_PROB,
     stop_after: int | None = None,
 ) -> DataFrame | None:
     """``id, rank`` as from ``pagerank``, in a run that can be stopped and started again.
 
-    Ranks are saved to ``progress`` every few iterations, under their iteration number, and a new
-    run continues from the last complete save. Use one ``progress`` table per graph and reset
-    probability. ``stop_after`` ends the run at that iteration; an unfinished run returns None.
+    Ranks are saved under ``progress_path`` every few iterations, with their iteration number. A
+    new run continues from the last complete save for the same graph and reset probability.
+    ``stop_after`` ends the run at that iteration; an unfinished run returns None.
     """
+    update = next_rank(reset_prob)
+    folder = f"{progress_path}/graph-{graph.fingerprint()}-reset-{reset_prob}"
+    progress = SnapshotTable(graph.edges.sparkSession, folder)
     goal = iterations if stop_after is None else min(stop_after, iterations)
     done = max((saved for saved in progress.versions() if saved <= goal), default=0)
-    update = next_rank(reset_prob)
     with open_routes(graph) as routes:
         start = routes.ids.withColumn("rank", F.lit(float(reset_prob)))
         ranks = progress.read(done) if done else start

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.columns import or_else, stacked
-from linkrank.graph import Graph
+from linkrank.graph import Graph, endpoints
+from linkrank.operators.local_structure import marked_mutual
 from linkrank.operators.routes import (
     Routes,
     Way,
@@ -19,6 +20,7 @@ from linkrank.operators.skew import join_both_ends, salted_join
 from linkrank.scratch import checkpoint_measuring, stage
 
 HOPS_PER_CHECKPOINT = 6
+PASSES_BEFORE_SHRINKING = 30
 
 # Below this many edges, laying out a smaller graph costs more than it saves.
 MIN_EDGES_TO_SHRINK = 2_000_000
@@ -70,21 +72,38 @@ def _search(routes: Routes, reached: DataFrame) -> tuple[DataFrame, int, bool]:
 def dead_end_layers(graph: Graph) -> DataFrame:
     """``id, layer``: the pass, from 1, in which stripping dead ends removes a vertex.
 
-    ``layer`` is null for the vertices that survive, which are those that reach a cycle. A vertex
-    sends once, when it is removed, to lower the count of ways out of those that link to it.
+    ``layer`` is null for the vertices that survive, which are those that reach a cycle. If long
+    chains keep the stripping going, it moves on without the vertices that reach a self-loop or a
+    returned link. Those are sure to survive, and are most of a web graph.
     """
+    state, finished = _strip(graph, max_passes=PASSES_BEFORE_SHRINKING)
+    if finished:
+        return state.select("id", "layer")
+    loops = graph.edges.where(F.col("src") == F.col("dst"))
+    on_cycles = endpoints(stacked([loops, marked_mutual(graph).where("mutual")]))
+    safe = stage(click_distances(graph.reversed(), on_cycles).select("id"))
+    state = stage(state.join(safe, "id", "left_anti"))
+    edges = stage(salted_join(graph.edges, safe.toDF("src"), "src", "left_anti"))
+    state, _ = _strip(Graph(state, edges), start=state)
+    return stacked([state.select("id", "layer"), safe])
+
+
+def _strip(
+    graph: Graph, start: DataFrame | None = None, max_passes: int | None = None
+) -> tuple[DataFrame, bool]:
+    """A vertex sends once, when it is removed, to lower the ``exits`` of those that link to it."""
     exits = own("exits") - or_else(neighbor_sum(F.lit(1)), 0)
     fresh = own("layer").isNull() & (exits == 0)
     layer = F.when(fresh, F.max("layer") + 1).otherwise(own("layer"))
     with open_routes(graph.reversed()) as routes:
-        dead_end = F.col("exits") == 0
-        start = routes.degrees.select("id", F.col("in_degree").alias("exits"))
-        start = start.withColumns({"layer": F.when(dead_end, 1), "fresh": dead_end})
+        if start is None:
+            dead_end = F.col("exits") == 0
+            start = routes.degrees.select("id", F.col("in_degree").alias("exits"))
+            start = start.withColumns({"layer": F.when(dead_end, 1), "fresh": dead_end})
         step = routes.step(
             exits.alias("exits"), layer.alias("layer"), fresh.alias("fresh"), sending=F.col("fresh")
         )
-        layers, _ = iterate_while(start, step, F.col("fresh"))
-    return layers.select("id", "layer")
+        return iterate_while(start, step, F.col("fresh"), max_passes)
 
 
 def without_dead_ends(graph: Graph, layers: DataFrame) -> Graph:

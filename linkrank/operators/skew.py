@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.columns import fan_out, or_else
 from linkrank.scratch import checkpoint_measuring
+from linkrank.session import parallelism
 
 HOT_KEY_SETTING = "spark.linkrank.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
@@ -109,7 +110,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution sizes tasks by their input and would leave most cores idle, so the number
     of partitions is pinned.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(parallelism(rows.sparkSession), *keys)
 
 
 def expanding_join(rows: DataFrame, partners: DataFrame, on: str, shard_rows: int) -> DataFrame:

@@ -18,7 +18,7 @@ def bow_tie(graph: Graph) -> DataFrame:
     a ``tendril`` is attached in any other way, and the rest is ``disconnected``.
     """
     members = stage(strong_components(graph))
-    core = members.orderBy(F.desc("component_size"), "component").limit(1)
+    core = stage(members.orderBy(F.desc("component_size"), "component").limit(1))
     condensed = _edges_with_components(graph, members).select(
         F.col("src_component").alias("src"), F.col("dst_component").alias("dst")
     )
@@ -47,7 +47,7 @@ def _search_from_core(links: DataFrame, core: DataFrame) -> DataFrame:
         for start, end in ways
     ]
     origins = core.select(fan_out(*({"id": copy_of(search, "component")} for search in searches)))
-    reached = click_distances(Graph.from_edges(links.select(fan_out(*edges))), origins)
+    reached = click_distances(Graph.from_tables(origins, links.select(fan_out(*edges))), origins)
     found = [F.bool_or(F.col("search") == search).alias(search) for search in searches]
     return reached.select("id.*").groupBy("component").agg(*found)
 

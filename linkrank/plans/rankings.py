@@ -53,8 +53,8 @@ def pagerank_resume_after_stop(
 ) -> DataFrame:
     """Publish PageRank after 30 iterations, computed in two runs that meet at the twelfth."""
     graph, progress = Crawl(spark, data_dir).graph(), output_folder(spark, out, "progress")
-    pagerank.resumable_pagerank(graph, SnapshotTable(spark, progress), iterations=30, stop_after=12)
-    ranks = pagerank.resumable_pagerank(graph, SnapshotTable(spark, progress), iterations=30)
+    pagerank.resumable_pagerank(graph, progress, iterations=30, stop_after=12)
+    ranks = pagerank.resumable_pagerank(graph, progress, iterations=30)
     return SnapshotTable(spark, output_folder(spark, out, "ranks")).publish(ranks)
 
 

@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 
 from linkrank.scratch import scratch_path
+from linkrank.session import parallelism
 from linkrank.sources import files
 
 
@@ -39,7 +40,7 @@ def _replay(
     """Write all files in one pass and then move them in, so no stream sees half a file."""
     spark = rows.sparkSession
     waiting = scratch_path(spark, "replay")
-    n_files = max(deliveries, spark.sparkContext.defaultParallelism)
+    n_files = max(deliveries, parallelism(spark))
     rows.repartitionByRange(n_files, *order).select(*columns).write.save(waiting, file_format)
     names = files.list_names(spark, waiting)
     for delivery in range(deliveries):

@@ -2,6 +2,7 @@
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
@@ -10,8 +11,14 @@ from linkrank.operators.skew import HOT_KEY_SETTING
 from linkrank.session import temporary_settings
 from tests import crawls
 
-BUILT_CRAWLS = {"tricky": crawls.tricky_tables, "empty": dict}
-DEFAULT_CRAWLS = ["sf0.001", *BUILT_CRAWLS]
+BUILT_CRAWLS = {
+    "tricky": crawls.tricky_tables,
+    "empty": dict,
+    "unlinked": partial(crawls.plain_tables, []),
+    "loop": partial(crawls.plain_tables, [(2, 2)]),
+    "ring": partial(crawls.plain_tables, [(page, page % 60 + 1) for page in range(1, 61)]),
+}
+DEFAULT_CRAWLS = ["sf0.001", "tricky", "empty"]
 
 # On crawls this small a query mostly waits for planning, so several run side by side.
 CONCURRENT_QUERIES = 6
@@ -42,7 +49,6 @@ def spark():
         ),
         # Lets all sessions share generated code.
         "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "5000",
     }
     session = build_session("local[*]", settings)
     yield session

@@ -102,6 +102,19 @@ def write_crawl(folder: Path, tables: dict[str, list[tuple]]) -> str:
     return str(folder)
 
 
+def plain_tables(edges: list[tuple[int, int]]) -> dict[str, list[tuple]]:
+    """A crawl of the pages 0 to 2 and the given edges, for degenerate shapes."""
+    return {
+        "web_links": [(*edge, "link") for edge in edges],
+        "web_pages": [(page, f"http://site{page}.example/") for page in range(3)],
+        "page_reviews": [(1, 1, "good", START), (2, 2, "spam", START)],
+        "topic_roots": [("a", 2)],
+        "link_events": [(1, None, 1, "add", START, START)],
+        "edge_list_lines": _files(["# no edge"] + [f"{src}\t{dst}" for src, dst in edges]),
+        "tagged_lines": _files(["n 2 two"] + [f"e {src} {dst}" for src, dst in edges]),
+    }
+
+
 def tricky_tables() -> dict[str, list[tuple]]:
     """A crawl with hot keys, extreme ids, nulls, repeats, rings, chains and broken lines."""
     rng = random.Random(7)

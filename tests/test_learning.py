@@ -98,15 +98,17 @@ def test_embeddings_predict_held_out_links(spark):
 
 def test_planted_farms_are_found_and_honest_sites_are_not(spark):
     rng = random.Random(9)
-    homes = {"allied": 1000, "partner": 1100, "reported": 1200, "cleared": 1300, "honest": 1400}
-    edges, hosts = random_edges(9, 200, 900) + [(1000, 1100), (1100, 1000)], []
+    sites = ["allied", "partner", "reported", "cleared", "honest", "small"]
+    homes = dict(zip(sites, range(1000, 1600, 100)))
+    exchanges = [(1000, 1100), (1100, 1000), (1100, 1300), (1300, 1100)]
+    edges, hosts = random_edges(9, 200, 900) + exchanges, []
     for host, home in homes.items():
         hosts += [(page, host) for page in range(home, home + 9)]
         for page in range(home + 1, home + 9):
             edges += [(page, home), (home, page), (page, rng.randrange(5))]
             if host in ("reported", "honest"):
                 edges += [(rng.randrange(200), page) for _ in range(3)]
-    labels = table(spark, LABELS, [(1203, True), (1300, False), (1301, False)])
+    labels = table(spark, LABELS, [(1203, True), (1204, True), (1300, False)])
     page_hosts = table(spark, "id long, host string", hosts)
 
     farms = find_link_farms(graph_of(spark, edges), page_hosts, labels).toArrow()

@@ -221,7 +221,7 @@ def test_communities(result, data_dir, crawl):
     assert sorted(community) == graph.ids
     for page, name in community.items():
         assert name <= page and community[name] == name and piece[name] == piece[page]
-    if crawl != "empty":
+    if graph.edges:
         assert graph.modularity(community) >= (0.2 if crawl == "tricky" else 0.5)
 
 

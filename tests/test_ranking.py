@@ -1,7 +1,5 @@
 """The scorers on graphs small enough to work out by hand."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -134,18 +132,25 @@ def test_stored_ranks_of_an_unchanged_graph_converge_at_once(spark):
 
 
 def test_resumed_run_ignores_half_written_progress(spark, tmp_path):
-    graph, path = graph_of(spark, MIXED_EDGES), str(tmp_path)
-    assert resumable_pagerank(graph, SnapshotTable(spark, path), 5, stop_after=2) is None
+    graph = graph_of(spark, MIXED_EDGES)
+    assert resumable_pagerank(graph, str(tmp_path), 5, stop_after=2) is None
+    (progress,) = tmp_path.iterdir()
     # A made-up save that died before it was marked complete.
-    torn = Path(path, "version-0000000005-dead")
+    torn = progress / "version-0000000005-dead"
     torn.mkdir()
     (torn / "part-0.parquet").write_text("torn")
 
-    ranks = resumable_pagerank(graph, SnapshotTable(spark, path), 5)
+    ranks = resumable_pagerank(graph, str(tmp_path), 5)
     assert_rows(ranks, SmallGraph(MIXED_EDGES).pagerank(5).items())
 
 
-def test_resumed_run_builds_on_the_saved_ranks(spark, tmp_path):
-    progress = SnapshotTable(spark, str(tmp_path))
-    progress.publish(ids_of(spark, 1, 2, 3).withColumn("rank", F.lit(3.0)), version=7)
-    assert_scores(resumable_pagerank(graph_of(spark, CYCLE), progress, 8), "rank", [2.7] * 3)
+def test_resumed_run_builds_on_the_saved_ranks_of_the_same_graph_only(spark, tmp_path):
+    def run(edges, **options):
+        return resumable_pagerank(graph_of(spark, edges), str(tmp_path), 3, **options)
+
+    run(CYCLE, stop_after=1)
+    (progress,) = tmp_path.iterdir()
+    marked = ids_of(spark, 1, 2, 3).withColumn("rank", F.lit(3.0))
+    SnapshotTable(spark, str(progress)).publish(marked, version=2)
+    assert_scores(run(reversed(CYCLE)), "rank", [2.7] * 3)
+    assert_scores(run(edge[::-1] for edge in CYCLE), "rank", [1 - 0.85**4] * 3)

@@ -11,6 +11,7 @@ from linkrank.functions.sketches import BitmapSketch
 from linkrank.operators import cocitation, reachability
 from linkrank.operators.components import strong_components, weak_components
 from linkrank.operators.link_sets import similar_link_sets
+from linkrank.operators.web_structure import bow_tie
 from tests.brute_force import SmallGraph, component_rows
 from tests.comparison import assert_rows, by_id, tuples
 from tests.graphs import graph_of, ids_of, random_edges
@@ -29,6 +30,11 @@ def test_strong_components_without_a_giant(spark):
     assert_rows(strong_components(graph_of(spark, edges)), expected)
 
 
+def test_core_without_outside_links_and_with_an_equal_rival(spark):
+    regions = by_id(bow_tie(graph_of(spark, [(4, 3), (3, 4), (2, 9), (9, 2)])), "region")
+    assert regions == {2: "core", 9: "core", 3: "disconnected", 4: "disconnected"}
+
+
 def test_search_that_moves_on_to_smaller_graphs(spark, monkeypatch, salting):
     monkeypatch.setattr(reachability, "MIN_EDGES_TO_SHRINK", 0)
     edges = random_edges(2, 60, 200) + list(pairwise([9, *range(100, 116), 3])) + [(200, 110)]
@@ -38,6 +44,14 @@ def test_search_that_moves_on_to_smaller_graphs(spark, monkeypatch, salting):
     assert_rows(reachability.click_distances(graph_of(spark, edges), origins), expected)
 
 
+def test_stripping_that_moves_on_without_the_sure_survivors(spark, monkeypatch):
+    monkeypatch.setattr(reachability, "PASSES_BEFORE_SHRINKING", 2)
+    paths = [[1, 2, 1, *range(10, 18)], [20, 21, 22, 20, 12], [30, 13], [30, 1], [31, 31, 14]]
+    edges = [edge for path in paths for edge in pairwise(path)] + [(40, 17), (40, 11), (40, 11)]
+    layers = reachability.dead_end_layers(graph_of(spark, edges))
+    assert by_id(layers, "layer") == SmallGraph(edges).dead_end_layers()
+
+
 def test_pruned_graph_keeps_the_edges_between_survivors(spark):
     surviving = [(1, 2), (1, 2), (2, 1), (0, 1), (7, 7)]
     graph = graph_of(spark, surviving + [(2, 3), (3, 4), (3, 4), (3, 5), (4, 5)])
