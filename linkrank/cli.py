@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from linkrank import jobs
@@ -23,14 +24,8 @@ from linkrank.scratch import scratch_scope
 from linkrank.session import build_session
 from linkrank.sources.audit import audit_lines, read_numbered_lines
 from linkrank.sources.crawl import Crawl
-from linkrank.sources.graph_store import UnknownNodeError
 from linkrank.sources.snapshots import SnapshotTable
-from linkrank.sources.text import (
-    MalformedInputError,
-    TextInput,
-    load_edge_list_graph,
-    load_tagged_graph,
-)
+from linkrank.sources.text import TextInput, load_edge_list_graph, load_tagged_graph
 from linkrank.streaming import ingest, live_graph, monitors
 
 logger = logging.getLogger(__name__)
@@ -109,7 +104,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             args.run(spark, args)
     except UsageError as error:
         parser.error(str(error))
-    except (MalformedInputError, UnknownNodeError) as error:
+    except (ValueError, AnalysisException) as error:
         parser.exit(1, f"linkrank: {error}\n")
     finally:
         spark.stop()

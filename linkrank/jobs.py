@@ -67,13 +67,16 @@ def score_edge_list_trustrank(
 
 
 def named_hits(graph: Graph, iteration_limit: int = 10) -> DataFrame:
-    """``id, name, authority, hub``. Names are joined last, so they never travel in the loop."""
+    """Square-root authority and hub scores: ``id, name, authority, hub``.
+
+    Names are joined last, so they never travel in the loop.
+    """
     names = graph.vertices.select("id", "name")
     return names.join(square_root_hits(graph, iteration_limit), "id")
 
 
 def rank_by_authority(graph: Graph, iteration_limit: int = 20) -> DataFrame:
-    """``id, name, authority, hub, position`` of all pages, highest authority first."""
+    """All pages by descending square-root authority: ``id, name, authority, hub, position``."""
     return ranking(named_hits(graph, iteration_limit), "authority")
 
 

@@ -78,7 +78,7 @@ def _below(iteration_limit: int) -> int:
 
 
 def mutual_hits(graph: Graph, iterations: int = 20) -> DataFrame:
-    """``id, authority, hub`` as published by Kleinberg (1999).
+    """Hubs and authorities as published by Kleinberg (1999): ``id, authority, hub``.
 
     Authority sums the hubs that link to a page, hub sums the new authorities that it links to,
     and both are scaled to unit length.
@@ -125,7 +125,7 @@ def _base_set_graph(graph: Graph, roots: DataFrame) -> Graph:
 
 
 def salsa(graph: Graph, iterations: int = 10) -> DataFrame:
-    """``id, authority, hub`` of a walk that goes alternately against and along distinct links.
+    """Scores of a walk that goes in turn against and along distinct links: ``id, authority, hub``.
 
     See Lempel and Moran (2000). Each score sums to 1; pages on no such link have no row.
     """

@@ -53,7 +53,10 @@ def next_rank(reset_prob: float = RESET_PROB, column: str = "rank") -> Column:
 
 
 def pagerank(graph: Graph, iterations: int = 10, reset_prob: float = RESET_PROB) -> DataFrame:
-    """``id, rank``: ranks start at ``p`` and become ``p + (1 - p) * in(rank)``."""
+    """PageRank for a fixed number of iterations: ``id, rank``.
+
+    Ranks start at ``p`` and become ``p + (1 - p) * in(rank)``.
+    """
     update = next_rank(reset_prob)
     with open_routes(graph) as routes:
         start = routes.ids.withColumn("rank", F.lit(float(reset_prob)))
@@ -63,9 +66,10 @@ def pagerank(graph: Graph, iterations: int = 10, reset_prob: float = RESET_PROB)
 def cumulative_pagerank(
     graph: Graph, iterations: int = 10, reset_prob: float = RESET_PROB
 ) -> DataFrame:
-    """``id, rank``: ranks start at ``2p`` and grow by ``(1 - p) * in(rank)``.
+    """PageRank that adds each iteration's inflow to the rank so far: ``id, rank``.
 
-    Whole ranks are sent every time, so on a cycle they grow without bound.
+    Ranks start at ``2p`` and grow by ``(1 - p) * in(rank)``. Whole ranks are sent every time, so
+    on a cycle they grow without bound.
     """
     update = (own("rank") + damped_inflow("rank", reset_prob)).alias("rank")
     with open_routes(graph) as routes:
@@ -76,7 +80,7 @@ def cumulative_pagerank(
 def gated_pagerank(
     graph: Graph, iterations: int = 10, reset_prob: float = RESET_PROB, threshold: float = 0.1
 ) -> DataFrame:
-    """``id, rank``: the cumulative form in which a vertex sends only if it just received rank.
+    """Cumulative PageRank in which a vertex sends only if it just received rank: ``id, rank``.
 
     All vertices may send in the first iteration. A rank must also exceed ``threshold`` to be
     sent. The run ends early once nobody sends.
@@ -97,7 +101,7 @@ def converged_pagerank(
     start_from: DataFrame | None = None,
     max_iterations: int = 1000,
 ) -> DataFrame:
-    """``id, rank``, every rank within a relative ``tolerance`` of the fixed point.
+    """PageRank to within a relative ``tolerance`` of its fixed point: ``id, rank``.
 
     Only changes travel, and a vertex holds its change back until it is large enough to matter,
     so settled parts of the graph cause no traffic. ``start_from`` (``id, rank``) may hold the
@@ -143,7 +147,7 @@ def _error_growth(n_vertices: int, reset_prob: float) -> float:
 def normalized_pagerank(
     graph: Graph, iterations: int = 30, reset_prob: float = RESET_PROB
 ) -> DataFrame:
-    """``id, rank`` as a probability distribution: dead ends hand their rank to all vertices."""
+    """PageRank that sums to 1, as dead ends hand their rank to all vertices: ``id, rank``."""
     dead_end = (own("out_degree") == 0).alias("dead_end")
     stranded = or_else(F.sum(F.when(F.col("dead_end"), F.col("rank"))), 0.0)
     received = damped_inflow("rank", reset_prob)

@@ -57,11 +57,12 @@ def next_trust() -> list[Column]:
 def trustrank(
     graph: Graph, iterations: int = 100, priors: DataFrame | None = None, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """``id, prior, trust``: trust starts at ``p`` and becomes ``p * prior + (1 - p) * in(trust)``.
+    """Trust that every vertex feeds in according to its prior: ``id, prior, trust``.
 
-    A vertex without in-edges keeps its previous trust in place of the second term, so it grows
-    steadily and passes that on. ``priors`` has one ``id, prior`` row per id, with 0 for missing
-    ones; without it the priors are drawn at random from ``seed``.
+    Trust starts at ``p`` and becomes ``p * prior + (1 - p) * in(trust)``. A vertex without
+    in-edges keeps its previous trust in place of the second term, so it grows steadily and passes
+    that on. ``priors`` has at most one ``id, prior`` row per id, and missing ones count as 0.
+    Without it the priors are drawn at random from ``seed``.
     """
     with open_routes(graph) as routes:
         start = starting_trust(routes.ids, priors, seed)
