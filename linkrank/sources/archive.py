@@ -42,10 +42,10 @@ def _replay(
     waiting = scratch_path(spark, "replay")
     n_files = max(deliveries, parallelism(spark))
     rows.repartitionByRange(n_files, *order).select(*columns).write.save(waiting, file_format)
-    names = files.list_names(spark, waiting)
+    written = files.matching(spark, f"{waiting}/part-*")
     for delivery in range(deliveries):
-        start, end = (len(names) * part // deliveries for part in (delivery, delivery + 1))
-        for name in names[start:end]:
-            files.move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
+        start, end = (len(written) * part // deliveries for part in (delivery, delivery + 1))
+        for file in written[start:end]:
+            files.move(spark, file, inbox)
         if end > start:
             yield delivery

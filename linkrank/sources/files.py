@@ -1,30 +1,34 @@
 """The few file-system calls that DataFrame readers and writers do not offer."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is there."""
-    system, location = _locate(spark, path)
-    return system.exists(location)
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match a glob; a plain path matches itself if it exists."""
+    system, location = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, without those that Spark hides; none if it is missing."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+def read_folders(
+    spark: SparkSession, folders: Sequence[str], schema: StructType | str
+) -> DataFrame:
+    """The rows of some Parquet folders, of which there may be none."""
+    if not folders:
+        # The limit tells the optimiser that the table is empty, so joins to it cost nothing.
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(*folders)
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Move a file within its file system, creating the folder that it goes to."""
-    system, origin = _locate(spark, source)
-    _, destination = _locate(spark, target)
+def move(spark: SparkSession, file: str, folder: str) -> None:
+    """Move a file into a folder of the same file system, creating that if need be."""
+    system, origin = _locate(spark, file)
+    _, destination = _locate(spark, f"{folder}/{origin.getName()}")
     system.mkdirs(destination.getParent())
     if not system.rename(origin, destination):
-        raise OSError(f"could not move {source} to {target}")
+        raise OSError(f"could not move {file} to {folder}")
 
 
 def remove(spark: SparkSession, folder: str) -> None:

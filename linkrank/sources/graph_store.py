@@ -96,9 +96,8 @@ class GraphStore:
         return nodes.unionByName(links, allowMissingColumns=True)
 
     def _read(self, table: str) -> DataFrame:
-        folder = f"{self.path}/{table}"
-        folders = [folder] if files.exists(self.spark, folder) else []
-        return self.spark.read.schema(SCHEMAS[f"store_{table}"]).parquet(*folders)
+        folders = files.matching(self.spark, f"{self.path}/{table}")
+        return files.read_folders(self.spark, folders, SCHEMAS[f"store_{table}"])
 
     def _append(self, table: str, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(f"{self.path}/{table}")

@@ -5,14 +5,13 @@ input. Here every write goes to a folder of its own and counts only once Spark h
 complete, which needs no atomic rename and so also holds on object stores.
 """
 
-import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.sources import files
 
-_FOLDER_NAME = re.compile(r"version-(\d+)-[0-9a-f]+")
+MARKER = "_SUCCESS"
 
 
 class SnapshotTable:
@@ -28,38 +27,39 @@ class SnapshotTable:
         self.path = path
         self._keep = keep
         self._written: list[str] = []
-        self._complete: set[str] = set()
 
     def versions(self) -> dict[int, str]:
         """The folder of every completely written version, by ascending number."""
-        found = {}
-        for name in files.list_names(self.spark, self.path):
-            match, folder = _FOLDER_NAME.fullmatch(name), f"{self.path}/{name}"
-            if match and (name in self._complete or files.exists(self.spark, f"{folder}/_SUCCESS")):
-                self._complete.add(name)
-                found[int(match[1])] = folder
-        return found
+        return {int(folder.rsplit("-", 2)[1]): folder for folder in self._complete("[0-9]*")}
+
+    def folder_of(self, version: int) -> str | None:
+        """The folder of one version, if that is completely written."""
+        return max(self._complete(f"{version:010d}"), default=None)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of one version, by default the latest."""
-        versions = self.versions()
-        version = max(versions, default=None) if version is None else version
-        if version not in versions:
+        folder = self.folder_of(max(self.versions(), default=0) if version is None else version)
+        if folder is None:
             raise FileNotFoundError(f"no complete version of the table at {self.path}")
-        return self.spark.read.parquet(versions[version])
+        return self.spark.read.parquet(folder)
 
     def publish(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Write ``rows`` as a version, by default the next one, and return them as stored.
 
         A version that is already complete stays as it is, so repeating a write is harmless.
         """
-        versions = self.versions()
-        version = max(versions, default=-1) + 1 if version is None else version
-        if version not in versions:
-            versions[version] = f"{self.path}/version-{version:010d}-{uuid.uuid4().hex}"
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(versions[version])
-            self._written.append(versions[version])
-            if self._keep is not None and len(self._written) > self._keep:
-                files.remove(self.spark, self._written.pop(0))
-        return self.spark.read.schema(rows.schema).parquet(versions[version])
+        version = max(self.versions(), default=-1) + 1 if version is None else version
+        folder = self.folder_of(version) or self._write(rows, version)
+        return files.read_folders(self.spark, [folder], rows.schema)
+
+    def _write(self, rows: DataFrame, version: int) -> str:
+        folder = f"{self.path}/version-{version:010d}-{uuid.uuid4().hex}"
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        self._written.append(folder)
+        if self._keep is not None and len(self._written) > self._keep:
+            files.remove(self.spark, self._written.pop(0))
+        return folder
+
+    def _complete(self, number: str) -> list[str]:
+        markers = files.matching(self.spark, f"{self.path}/version-{number}-*/{MARKER}")
+        return [marker.removesuffix(f"/{MARKER}") for marker in markers]

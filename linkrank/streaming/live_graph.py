@@ -14,6 +14,7 @@ from linkrank.operators.updates import (
     link_changes,
     link_states,
 )
+from linkrank.scratch import stage
 from linkrank.sources.snapshots import SnapshotTable
 from linkrank.streaming.base import StreamJob
 from linkrank.streaming.sinks import UpsertTable
@@ -80,9 +81,11 @@ class InDegreeReport(_ChangingGraphJob):
         self.report = SnapshotTable(spark, f"{path}/report")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        pairs = self._base_pairs()
+        pairs, states = self._base_pairs(), stage(batch)
+        # Spark sees the size of a staged batch, and spares the base a shuffle if it is small.
+        before = pairs.join(states, LINK, "left_semi")
         change = (copies_after_change() - or_else("copies", 0)).alias("change")
-        self._changes.upsert(batch.join(pairs, LINK, "left").select(*LINK, change), batch_id)
+        self._changes.upsert(states.join(before, LINK, "left").select(*LINK, change), batch_id)
 
         base = self._stored_once("base_degrees", Graph.from_edges(pairs).in_degrees())
         changes = self._changes.read().select("dst", "change").toDF(*base.columns)

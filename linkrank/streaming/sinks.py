@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators.ordering import top_per_group
+from linkrank.sources.files import read_folders
 from linkrank.sources.snapshots import SnapshotTable
 
 
@@ -19,19 +20,16 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch and return it as stored, which is cheap to read more than once."""
-        if batch_id in self._batches.versions():
+        if self._batches.folder_of(batch_id):
             # Spark commits the state behind a batch only when all its rows have been read.
             rows.write.format("noop").mode("append").save()
-        self._batches.publish(rows, batch_id)
-        return self._load([self._batches.versions()[batch_id]])
+        return self._batches.publish(rows, batch_id)
 
     def read(self, after: int = -1) -> DataFrame:
         """The rows of the batches later than ``after``; by default of all."""
         versions = self._batches.versions()
-        return self._load([folder for batch_id, folder in versions.items() if batch_id > after])
-
-    def _load(self, folders: list[str]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*folders)
+        folders = [folder for batch_id, folder in versions.items() if batch_id > after]
+        return read_folders(self._spark, folders, self._schema)
 
 
 class UpsertTable:

@@ -141,7 +141,7 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     (outside,) = stage(spark.range(3, numPartitions=1)).inputFiles()
     with scratch_scope(spark):
         (inside,) = stage(spark.range(3, numPartitions=1)).inputFiles()
-    assert files.exists(spark, outside) and not files.exists(spark, inside)
+    assert files.matching(spark, outside) and not files.matching(spark, inside)
 
 
 def test_a_cluster_must_name_its_checkpoint_folder():
