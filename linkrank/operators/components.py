@@ -3,27 +3,44 @@
 Each phase spreads the smallest of a set of scrambled labels for a few iterations, merges the
 vertices that are thereby proven to belong together, and hands the much smaller graph between the
 merged groups to the next phase. Labels are scrambled afresh in every phase, so sorted ids along a
-chain cannot slow it down.
+chain cannot slow it down. Vertex ids must be integers.
 """
 
+import math
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.functions.columns import or_else
+from linkrank.functions.columns import or_else, stacked
 from linkrank.graph import Graph
-from linkrank.operators.routes import Routes, Way, going, iterate, open_routes, own, repeat
+from linkrank.operators.routes import Routes, Way, blocks, going, iterate, open_routes, own, repeat
 from linkrank.operators.skew import Salting, salted_join
 from linkrank.scratch import checkpoint_measuring, stage, stage_counting
 
 WEAK_HOPS_PER_PHASE = 6
+STRONG_HOPS_PER_PHASE = 30
 STRONG_HOPS_PER_CHECKPOINT = 5
 
+# A phase ends early once this share of its vertices would be gone from the next.
+SETTLED_SHARE = 0.8
+
 SMALLEST_LONG = -(2**63)
 
-# Returns ``id, group`` and whatever else it needs, and a test for the edges that still matter.
-Phase = Callable[[Routes], tuple[DataFrame, Column]]
+
+class _Phase(NamedTuple):
+    """What one phase found.
+
+    Attributes:
+        groups: ``id, group`` and the columns that ``matters`` needs.
+        matters: Whether an edge, with those columns at both ends, can still join two groups.
+        stalled: The labels were still creeping along long one-way paths.
+    """
+
+    groups: DataFrame
+    matters: Column
+    stalled: bool = False
 
 
 def weak_components(graph: Graph) -> DataFrame:
@@ -44,13 +61,13 @@ def _label(vertex: Column) -> Column:
     return F.xxhash64(vertex.cast("long"))
 
 
-def _weak_phase(routes: Routes) -> tuple[DataFrame, Column]:
+def _weak_phase(routes: Routes) -> _Phase:
     start = routes.ids.withColumn("group", _label(F.col("id")))
     step = routes.step(F.min("group").alias("group"))
-    return iterate(start, step, WEAK_HOPS_PER_PHASE), F.lit(True)
+    return _Phase(iterate(start, step, WEAK_HOPS_PER_PHASE), F.lit(True))
 
 
-def _strong_phase(routes: Routes) -> tuple[DataFrame, Column]:
+def _strong_phase(routes: Routes) -> _Phase:
     """Spread labels both ways, while trimming vertices that lie on no cycle.
 
     A vertex that gets the same label from ``upstream`` and ``downstream`` is on a cycle with the
@@ -66,26 +83,31 @@ def _strong_phase(routes: Routes) -> tuple[DataFrame, Column]:
         upstream.alias("upstream"),
         downstream.alias("downstream"),
         alive.alias("alive"),
-        (own("alive") & (relabelled | ~alive)).alias("changed"),
+        (own("alive") & relabelled).alias("relabelled"),
+        (own("alive") & ~alive).alias("trimmed"),
         sending=F.col("alive"),
     )
 
     merged = F.col("upstream") == F.col("downstream")
     state = routes.ids.withColumns({"upstream": label, "downstream": label, "alive": F.lit(True)})
-    stable = mostly_settled = False
-    while not (stable or mostly_settled):
+    for hops in blocks(STRONG_HOPS_PER_PHASE, STRONG_HOPS_PER_CHECKPOINT):
         state, found = checkpoint_measuring(
-            repeat(state, step, STRONG_HOPS_PER_CHECKPOINT),
-            changed=F.count_if("changed"),
+            repeat(state, step, hops),
+            relabelled=F.count_if("relabelled"),
+            trimmed=F.count_if("trimmed"),
             leaving=F.count_if(~F.col("alive") | (merged & (F.col("upstream") != label))),
         )
-        stable, mostly_settled = not found["changed"], found["leaving"] > 0.8 * routes.n_vertices
+        stable = not found["relabelled"]
+        mostly_settled = found["leaving"] > SETTLED_SHARE * routes.n_vertices
+        if mostly_settled or (stable and not found["trimmed"]):
+            break
 
     matters = F.col("src_alive") & F.col("dst_alive")
     if stable:
         for side in ("upstream", "downstream"):
             matters &= F.col(f"src_{side}") == F.col(f"dst_{side}")
-    return state.withColumn("group", F.when(merged, F.col("upstream")).otherwise(label)), matters
+    groups = state.withColumn("group", F.when(merged, F.col("upstream")).otherwise(label))
+    return _Phase(groups, matters, stalled=not (stable or mostly_settled))
 
 
 def _label_favoring(degrees: DataFrame) -> Column:
@@ -95,18 +117,30 @@ def _label_favoring(degrees: DataFrame) -> Column:
     return _label(F.col("id")).bitwiseXOR(F.lit(mask).cast("long"))
 
 
-def _components(graph: Graph, phase: Phase) -> DataFrame:
+def _components(graph: Graph, run_phase: Callable[[Routes], _Phase]) -> DataFrame:
     merges = []
     while True:
         with open_routes(graph, both_ways=True) as routes:
-            groups, matters = phase(routes)
+            groups, matters, stalled = run_phase(routes)
             between = routes.triplets(groups).where(matters)
             ends = [F.col(f"{end}_group").alias(end) for end in ("src", "dst")]
             edges, n_edges = stage_counting(Graph.from_edges(between.select(*ends)).simple_links())
         merges.append((groups.select("id", "group"), routes.n_vertices))
         if not n_edges:
             return _name_by_smallest_member(_final_groups(merges))
-        graph = Graph.from_edges(edges)
+        graph = Graph.from_edges(_with_shortcuts(edges, routes.n_vertices) if stalled else edges)
+
+
+def _with_shortcuts(edges: DataFrame, n_vertices: int) -> DataFrame:
+    """Add edges that leap 2, 4, 8, ... links ahead along one path from each vertex.
+
+    What reaches what stays the same, but a chain or ring is crossed in logarithmically many hops.
+    """
+    leaps = [edges.groupBy("src").agg(F.min("dst").alias("dst"))]
+    for _ in range(math.ceil(math.log2(n_vertices))):
+        first, second = leaps[-1].toDF("src", "via"), leaps[-1].toDF("via", "dst")
+        leaps.append(stage(salted_join(first, second, "via", max_rows=n_vertices).drop("via")))
+    return stage(Graph.from_edges(stacked([edges, *leaps[1:]])).simple_links())
 
 
 def _final_groups(merges: list[tuple[DataFrame, int]]) -> DataFrame:

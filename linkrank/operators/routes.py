@@ -20,7 +20,7 @@ from enum import IntEnum
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.functions.columns import fan_out, or_else
+from linkrank.functions.columns import or_else, stacked
 from linkrank.graph import Graph
 from linkrank.operators.skew import Salting, as_end, hot_key_rows
 from linkrank.scratch import checkpoint, checkpoint_measuring, stage
@@ -225,24 +225,28 @@ def blocks(iterations: int | None, size: int) -> Iterator[int]:
 def _adjacency_lists(
     graph: Graph, degrees: DataFrame, ways: Sequence[Way], senders: Salting
 ) -> DataFrame:
-    src, dst = F.col("src"), F.col("dst")
-    ends = {Way.FORWARD: {"id": src, "to": dst}, Way.BACKWARD: {"id": dst, "to": src}}
-    arcs = graph.edges.select(
-        fan_out(*({**ends[way], "way": way.value, "copies": graph.copies} for way in ways))
-    )
-    if senders.hot_keys is not None:
-        # Copies of one edge would all land in the same shard.
-        arcs = arcs.groupBy("id", "to", "way").agg(F.sum("copies").alias("copies"))
-    keys = senders.join_keys
-    to_neighbors = (
-        senders.split(arcs, "to")
-        .repartition(*keys)
-        .groupBy(*keys, "way", "copies")
-        .agg(F.collect_list("to").alias("targets"))
-        .join(senders.replicate(degrees), keys)
-    )
-    to_itself = {"way": F.lit(Way.STAY.value), "copies": F.lit(1), "targets": F.array("id")}
-    return to_neighbors.unionByName(senders.split(degrees, "id").withColumns(to_itself))
+    to_itself = {"copies": F.lit(1), "targets": F.array("id")}
+    lists = {Way.STAY: senders.split(degrees, "id").withColumns(to_itself)}
+    for way in ways:
+        edges = (graph if way is Way.FORWARD else graph.reversed()).edges
+        arcs = edges.select("src", "dst", graph.copies).toDF("id", "to", "copies")
+        lists[way] = _neighbor_lists(arcs, degrees, senders)
+    return stacked(rows.withColumn("way", F.lit(way.value)) for way, rows in lists.items())
+
+
+def _neighbor_lists(arcs: DataFrame, degrees: DataFrame, senders: Salting) -> DataFrame:
+    def gather(rows: DataFrame, *keys: str) -> DataFrame:
+        grouped = rows.repartition(*keys).groupBy(*keys, "copies")
+        return grouped.agg(F.collect_list("to").alias("targets"))
+
+    if senders.hot_keys is None:
+        return gather(arcs, "id").join(degrees, "id")
+    ordinary = gather(senders.cold(arcs), "id").join(degrees, "id")
+    # Copies of one edge would all land in the same shard, so they are counted first.
+    pairs = senders.hot(arcs).groupBy("id", "to").agg(F.sum("copies").alias("copies"))
+    shards = gather(senders.split(pairs, "to"), *senders.join_keys)
+    shards = shards.join(senders.replicate(senders.hot(degrees)), senders.join_keys)
+    return senders.split(ordinary, "id").unionByName(shards)
 
 
 def _partition_count(spark: SparkSession, n_messages: float) -> int:

@@ -30,7 +30,7 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Salting:
-    """How many shards each hot key gets. Without hot keys every method changes nothing."""
+    """How many shards each hot key gets. Without hot keys, ``join`` is a plain join."""
 
     on: tuple[str, ...]
     hot_keys: DataFrame | None = None
@@ -54,6 +54,14 @@ class Salting:
     def join_keys(self) -> list[str]:
         return list(self.on) if self.hot_keys is None else [*self.on, "_shard"]
 
+    def hot(self, rows: DataFrame) -> DataFrame:
+        """The rows of the hot keys, of which there must be some."""
+        return rows.join(F.broadcast(self.hot_keys), list(self.on), "left_semi")
+
+    def cold(self, rows: DataFrame) -> DataFrame:
+        """The rows that ``hot`` leaves out."""
+        return rows.join(F.broadcast(self.hot_keys), list(self.on), "left_anti")
+
     def split(self, rows: DataFrame, *spread_by: Column | str) -> DataFrame:
         """Assign every row to one shard of its key, by a hash of ``spread_by``."""
         if self.hot_keys is None:

@@ -53,6 +53,20 @@ class SmallGraph:
                     queue.append(other)
         return found
 
+    def supporters_by_hop(self) -> list[dict[int, int]]:
+        """Item ``h`` counts the other pages within ``h`` links upstream; the last is final."""
+        near = {page: 1 << bit for bit, page in enumerate(self.ids)}
+        counts, grown = [dict.fromkeys(self.ids, 0)], set(self.ids)
+        while grown:
+            wider = {}
+            for src in grown:
+                for dst in self.targets[src]:
+                    wider[dst] = wider.get(dst, near[dst]) | near[src]
+            grown = {page for page in wider if wider[page] != near[page]}
+            near |= wider
+            counts.append(counts[-1] | {page: near[page].bit_count() - 1 for page in grown})
+        return counts
+
     def weak_components(self) -> list[set[int]]:
         seen, groups = set(), []
         for page in self.ids:

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -27,7 +28,7 @@ from tests.comparison import assert_rows, by_id, for_query, keyed, run_sql, tupl
 
 
 def some_of(pages, graph):
-    """Pages to check with one search each: all of a small graph, fewer of a large one."""
+    """Pages to check one by one: all of a small graph, fewer of a large one."""
     pages = sorted(pages)
     affordable = 40_000_000 // max(len(graph.edges), 1)
     return random.Random(1).sample(pages, min(len(pages), affordable))
@@ -179,23 +180,21 @@ def test_supporters(result, data_dir):
     found, linked = keyed(result, ["id", "hops"], "supporters"), {dst for _, dst in graph.edges}
     assert found.keys() == {(page, hops) for page in linked for hops in (1, 2, 3, 4)}
     assert all(found.get((page, hops - 1), 0) <= n for (page, hops), n in found.items())
-    rings = {p: Counter(graph.distances(p, graph.sources).values()) for p in some_of(linked, graph)}
+    counts = graph.supporters_by_hop()
     for hops in (1, 2, 3, 4):
-        true = {page: sum(ring[h + 1] for h in range(hops)) for page, ring in rings.items()}
-        assert mostly(near(found[page, hops], n, 0.2, 2) for page, n in true.items())
+        true = counts[: hops + 1][-1]
+        assert mostly(near(found[page, hops], true[page], 0.2, 2) for page in linked)
 
 
 @for_query(structure.approx_reach_curve)
 def test_reach_curve(result, data_dir):
     graph = SmallGraph.load(data_dir, common_sql.SIMPLE_GRAPH)
-    starts = some_of(graph.ids, graph)
-    rings = Counter(h for page in starts for h in graph.distances(page, graph.targets).values())
+    counts = graph.supporters_by_hop()
     curve = keyed(result, "hops", "reachable_pairs")
     assert list(curve) == list(range(1, 21))
     assert list(curve.values()) == sorted(curve.values())
     for hops, estimate in curve.items():
-        true = sum(rings[h + 1] for h in range(hops)) * len(graph.ids) / max(len(starts), 1)
-        assert near(estimate, true, 0.2, 2)
+        assert near(estimate, sum(counts[: hops + 1][-1].values()), 0.2, 2)
     diameter = min(hops for hops, estimate in curve.items() if estimate >= 0.9 * curve[20])
     assert set(result["effective_diameter"].to_pylist()) == {diameter}
 
@@ -206,9 +205,10 @@ def test_harmonic_centrality(result, data_dir):
     reached = {dst for src, dst in graph.edges if src != dst}
     assert sorted(found) == graph.ids
     assert all(found[page] == 0 for page in set(graph.ids) - reached)
+    steps = list(enumerate(pairwise(graph.supporters_by_hop()), 1))
     true = {
-        page: sum(1 / hops for hops in graph.distances(page, graph.sources).values() if hops)
-        for page in some_of(reached, graph)
+        page: sum((after[page] - before[page]) / hops for hops, (before, after) in steps)
+        for page in reached
     }
     assert mostly(near(found[page], value, 0.2) for page, value in true.items())
 

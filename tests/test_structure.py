@@ -30,6 +30,12 @@ def test_strong_components_without_a_giant(spark):
     assert_rows(strong_components(graph_of(spark, edges)), expected)
 
 
+def test_strong_components_of_a_ring_that_needs_shortcuts(spark):
+    edges = [*pairwise([*range(3000), 0]), *pairwise(range(2999, 3080))]
+    expected = component_rows(SmallGraph(edges).strong_components())
+    assert_rows(strong_components(graph_of(spark, edges)), expected)
+
+
 def test_core_without_outside_links_and_with_an_equal_rival(spark):
     regions = by_id(bow_tie(graph_of(spark, [(4, 3), (3, 4), (2, 9), (9, 2)])), "region")
     assert regions == {2: "core", 9: "core", 3: "disconnected", 4: "disconnected"}
