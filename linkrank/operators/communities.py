@@ -4,7 +4,7 @@ This is the Louvain method (Blondel et al., 2008) with simultaneous moves: verti
 neighbouring community that raises modularity most, then communities become the vertices of the
 next level. Direction, repeats and self-loops of the links are ignored.
 
-The volume of a vertex or community is its share of all ends of neighbour pairs. The edges of a
+The volume of a vertex or community is its number of ends of neighbour pairs. The edges of a
 level are ``src, src_volume, dst, dst_volume`` and the number of ``pairs`` that each stands for.
 """
 
@@ -44,10 +44,9 @@ def find_communities(
     if sweeps < 1 or min_gain <= 0:
         raise ValueError("communities need at least one sweep and a positive minimum gain")
     ends, n_ends = stage_counting(graph.undirected_links().withColumn("pairs", F.lit(1)))
-    volume = (F.count("*") / max(n_ends, 1)).alias("volume")
     volumes, found = stage_measuring(
-        ends.groupBy(F.col("src").alias("id")).agg(volume),
-        by_chance=or_else(F.sum(F.col("volume") ** 2), 0.0),
+        ends.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("volume")),
+        by_chance=or_else(F.sum((F.col("volume") / max(n_ends, 1)) ** 2), 0.0),
     )
     edges = stage(join_both_ends(ends, volumes))
 
@@ -72,15 +71,14 @@ def _place(edges: DataFrame, n_ends: int, sweeps: int, seed: int) -> tuple[DataF
     """
     popular = find_hot_keys(edges, "src")
     vertices, n_vertices = stage_counting(edges.select("src", "src_volume").distinct())
-    placed = vertices.toDF("id", "volume").withColumns(
-        {"community": F.col("id"), "total": F.col("volume")}
-    )
+    volume = F.col("volume")
+    placed = vertices.toDF("id", "volume").withColumns({"community": F.col("id"), "total": volume})
     for sweep in range(sweeps):
         moved = checkpoint(_best_communities(edges, popular, placed, n_ends, seed + sweep))
         totals = moved.groupBy("community").agg(F.sum("volume").alias("total"))
         placed, found = stage_measuring(
             salted_join(moved, totals, "community", max_rows=n_vertices),
-            by_chance=F.sum(F.col("volume") * (F.col("total") - F.col("volume"))),
+            by_chance=F.sum(volume / n_ends * (F.col("total") - volume) / n_ends),
         )
     return placed, found["by_chance"]
 
@@ -102,7 +100,7 @@ def _best_communities(
     volume, at_home = F.col("volume"), F.col("at_home")
     others = F.col("total") - F.when(at_home, volume).otherwise(0.0)
     liking = F.when(at_home, 1.0).otherwise(fast_uniform("community", seed=seed))
-    gain = F.col("pairs") - n_ends * volume * others + TIE_BREAK * liking
+    gain = F.col("pairs") - volume * others / n_ends + TIE_BREAK * liking
     return options.groupBy("id", "volume").agg(F.max_by("community", gain).alias("community"))
 
 

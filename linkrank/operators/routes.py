@@ -102,9 +102,7 @@ class Routes:
         """``id`` of all vertices."""
         return self.degrees.select("id")
 
-    def step(
-        self, *values: Column, sending: Column | None = None, per: Sequence[str] = ()
-    ) -> Step:
+    def step(self, *values: Column, sending: Column | None = None, per: Sequence[str] = ()) -> Step:
         """A function that takes a vertex state one iteration further.
 
         Args:
@@ -126,18 +124,18 @@ class Routes:
 
         return advance
 
-    def send(self, rows: DataFrame, way: Way = Way.FORWARD) -> DataFrame:
-        """Repeat rows keyed by ``id`` per edge of that vertex, adding ``to`` and ``copies``."""
-        attached = self._attach(rows, "merge").where(going(way))
-        return attached.select(*rows.columns, "copies", F.explode("targets").alias("to"))
-
     def triplets(self, state: DataFrame) -> DataFrame:
         """The edges between vertices of ``state``, with its columns as ``src_*`` and ``dst_*``."""
         receivers = Salting(("dst",))
         if self.max_in_degree > hot_key_rows(state.sparkSession):
             sizes = self.degrees.withColumnRenamed("id", "dst")
             receivers = Salting.from_sizes(sizes, ["dst"], F.col("in_degree"))
-        sent = self.send(state).toDF(*as_end(state, "src").columns, "copies", "dst")
+        sent = (
+            self._attach(state, "shuffle_hash")
+            .where(going(Way.FORWARD))
+            .select(*state.columns, "copies", F.explode("targets"))
+            .toDF(*as_end(state, "src").columns, "copies", "dst")
+        )
         return receivers.join(sent, as_end(state, "dst"))
 
     def _attach(self, rows: DataFrame, strategy: str) -> DataFrame:
@@ -195,17 +193,13 @@ def iterate(state: DataFrame, step: Step, iterations: int) -> DataFrame:
 
 
 def iterate_while(
-    state: DataFrame,
-    step: Step,
-    busy: Column,
-    max_iterations: int | None = None,
-    interval: int = CHECKPOINT_INTERVAL,
+    state: DataFrame, step: Step, busy: Column, max_iterations: int | None = None
 ) -> tuple[DataFrame, bool]:
     """Run ``step`` until no row is ``busy``; also return whether that point was reached.
 
-    The test is made at each checkpoint, so ``step`` must leave an idle state as it is.
+    The test is made at each checkpoint, so a few further steps must do no harm.
     """
-    for length in blocks(max_iterations, interval):
+    for length in blocks(max_iterations, CHECKPOINT_INTERVAL):
         state, found = checkpoint_measuring(repeat(state, step, length), busy=F.count_if(busy))
         if not found["busy"]:
             return state, True

@@ -75,7 +75,11 @@ class Salting:
         return self._with_shard(rows, F.explode(F.sequence(F.lit(0), or_else("_shards", 1) - 1)))
 
     def join(self, rows: DataFrame, partners: DataFrame, how: str = "inner") -> DataFrame:
-        """Join the skewed ``rows`` to ``partners``."""
+        """Join the skewed ``rows`` to ``partners``.
+
+        A row's values choose its shard, so a retried task must yield the same ones: stage rows
+        that hold floating-point sums first.
+        """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join would repeat the unmatched partners of hot keys")
         # The partition number also spreads rows that are exact copies of each other.
