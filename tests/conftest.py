@@ -37,6 +37,11 @@ def pytest_generate_tests(metafunc):
         metafunc.parametrize("crawl", metafunc.config.getoption("crawl") or DEFAULT_CRAWLS)
 
 
+def pytest_collection_modifyitems(items):
+    """Unit tests go first, while the queries run. Those that patch the library wait for them."""
+    items.sort(key=lambda test: ("monkeypatch" in test.fixturenames, "result" in test.fixturenames))
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {
@@ -76,7 +81,7 @@ def data_dir(crawl_folder, crawl):
     return crawl_folder(crawl)
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def running_queries(request, spark, crawl_folder):
     """Start the queries of all selected tests, each in a session of its own."""
 
