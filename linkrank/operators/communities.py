@@ -10,7 +10,7 @@ level are ``src, src_volume, dst, dst_volume`` and the number of ``pairs`` that
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.columns import or_else
@@ -19,7 +19,6 @@ from linkrank.graph import Graph
 from linkrank.operators.skew import Salting, as_end, find_hot_keys, join_both_ends, salted_join
 from linkrank.scratch import checkpoint, stage, stage_counting, stage_measuring
 
-# If all vertices moved at once, neighbours would keep swapping places.
 MOVING_SHARE = 0.7
 
 # Gains are counted in pairs. This much decides ties: for staying, else by a hash.
@@ -74,7 +73,8 @@ def _place(edges: DataFrame, n_ends: int, sweeps: int, seed: int) -> tuple[DataF
     volume = F.col("volume")
     placed = vertices.toDF("id", "volume").withColumns({"community": F.col("id"), "total": volume})
     for sweep in range(sweeps):
-        moved = checkpoint(_best_communities(edges, popular, placed, n_ends, seed + sweep))
+        to_movers = edges.where(_may_follow(sweep, seed + sweep))
+        moved = checkpoint(_best_communities(to_movers, popular, placed, n_ends, seed + sweep))
         totals = moved.groupBy("community").agg(F.sum("volume").alias("total"))
         placed, found = stage_measuring(
             salted_join(moved, totals, "community", max_rows=n_vertices),
@@ -83,12 +83,21 @@ def _place(edges: DataFrame, n_ends: int, sweeps: int, seed: int) -> tuple[DataF
     return placed, found["by_chance"]
 
 
+def _may_follow(sweep: int, seed: int) -> Column:
+    """Whether an edge's ``dst`` may join the community of its ``src`` in this sweep.
+
+    If all could, neighbours would keep swapping places. At first only one of any two neighbours
+    may follow the other; later a random share of the vertices is free to move.
+    """
+    draw = fast_uniform("dst", seed=seed)
+    return draw > fast_uniform("src", seed=seed) if sweep == 0 else draw < MOVING_SHARE
+
+
 def _best_communities(
     edges: DataFrame, popular: Salting, placed: DataFrame, n_ends: int, seed: int
 ) -> DataFrame:
-    to_movers = edges.where(fast_uniform("dst", seed=seed) < MOVING_SHARE)
     offers = (
-        popular.join(to_movers, as_end(placed.drop("volume"), "src"))
+        popular.join(edges, as_end(placed.drop("volume"), "src"))
         .select("dst", "dst_volume", "src_community", "src_total", "pairs", F.lit(False))
         .toDF("id", "volume", "community", "total", "pairs", "at_home")
     )

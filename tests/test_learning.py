@@ -84,6 +84,11 @@ def test_planted_communities_are_found_despite_a_portal(spark):
     assert found.modularity >= 0.95 * graph.modularity({page: page // 20 for page in graph.ids})
 
 
+def test_lone_pairs_merge_instead_of_swapping_places(spark):
+    found = find_communities(graph_of(spark, [(page, page + 1) for page in range(0, 80, 2)]))
+    assert by_id(found.members, "community") == {page: page - page % 2 for page in range(80)}
+
+
 def test_embeddings_predict_held_out_links(spark):
     edges = clustered_edges(n_clusters=10, size=30, degree=6)
     hidden = set(edges[::7])
