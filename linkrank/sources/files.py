@@ -1,6 +1,7 @@
 """The few file-system calls that DataFrame readers and writers do not offer."""
 
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,6 +23,13 @@ def read_folders(
     return spark.read.schema(schema).parquet(*folders)
 
 
+def create(spark: SparkSession, file: str, content: bytes) -> None:
+    """Write a small file, which must not exist yet."""
+    system, location = _locate(spark, file)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def move(spark: SparkSession, file: str, folder: str) -> None:
     """Move a file into a folder of the same file system, creating that if need be."""
     system, origin = _locate(spark, file)
