@@ -24,7 +24,7 @@ from linkrank.functions.columns import or_else, stacked
 from linkrank.graph import Graph
 from linkrank.operators.skew import Salting, as_end, hot_key_rows
 from linkrank.scratch import checkpoint, checkpoint_measuring, stage
-from linkrank.session import temporary_settings
+from linkrank.session import SHUFFLE_CLEANUP, temporary_settings
 
 CHECKPOINT_INTERVAL = 10
 
@@ -39,7 +39,7 @@ LOOP_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
     # Shuffle files are freed at each checkpoint instead of piling up until a garbage collection.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    **SHUFFLE_CLEANUP,
     # All iterations then share one generated class, compiled and warmed up once.
     "spark.sql.codegen.useIdInClassName": "false",
     # There are no filters to infer, and looking for them slows down the planning of long chains.

@@ -3,9 +3,11 @@
 from collections.abc import Sequence
 from contextlib import closing
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+MARKER = "_SUCCESS"
+
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob; a plain path matches itself if it exists."""
@@ -13,6 +15,16 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def marking_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that marks its folder as complete, whatever the cluster's default."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
+
+def complete_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted folders that match a glob and that a ``marking_writer`` has finished."""
+    return [path.removesuffix(f"/{MARKER}") for path in matching(spark, f"{pattern}/{MARKER}")]
+
+
 def read_folders(
     spark: SparkSession, folders: Sequence[str], schema: StructType | str
 ) -> DataFrame:

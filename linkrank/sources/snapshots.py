@@ -11,8 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.sources import files
 
-MARKER = "_SUCCESS"
-
 
 class SnapshotTable:
     """The numbered versions of a table under ``path``. One writer at a time.
@@ -54,12 +52,11 @@ class SnapshotTable:
 
     def _write(self, rows: DataFrame, version: int) -> str:
         folder = f"{self.path}/version-{version:010d}-{uuid.uuid4().hex}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        files.marking_writer(rows).parquet(folder)
         self._written.append(folder)
         if self._keep is not None and len(self._written) > self._keep:
             files.remove(self.spark, self._written.pop(0))
         return folder
 
     def _complete(self, number: str) -> list[str]:
-        markers = files.matching(self.spark, f"{self.path}/version-{number}-*/{MARKER}")
-        return [marker.removesuffix(f"/{MARKER}") for marker in markers]
+        return files.complete_folders(self.spark, f"{self.path}/version-{number}-*")
