@@ -5,12 +5,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import tokens
-from linkrank.llm.corpus import read_table, whole_text
+from linkrank.llm import mixing, quality, tokens, toxicity
+from linkrank.llm.corpus import held_out, read_table, whole_text
+from linkrank.llm.digest_index import DigestIndex, exact_duplicates
+from linkrank.llm.near_duplicates import Resemblance, near_duplicate_groups
+from linkrank.llm.repeats import remove_repeats
 from linkrank.llm.vocabulary import Vocabulary
+from linkrank.scratch import output_folder
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
+MIN_QUALITY = 0.3
+MIN_TOXICITY = 0.5
 
 
 def standard_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
@@ -21,6 +27,16 @@ def standard_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     return Vocabulary.load(os.path.join(folder, VOCABULARY_FILE))
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that models may learn from: all but the held-out fifth."""
+    return read_table(spark, data_dir, "labels").where(~held_out())
+
+
+def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``doc_id`` of the documents that the training labels call good."""
+    return training_labels(spark, data_dir).where("quality = 1").select("doc_id")
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The bytes and tokens of every document, and whether it exceeds a 512-token context."""
     docs = read_table(spark, data_dir, "documents")
@@ -45,3 +61,57 @@ def bpe_round_trip(
         F.sha2(listed, 256).alias("ids_sha256"),
         F.sha2(tokens.decoded_text("token_ids", vocabulary), 256).alias("decoded_sha256"),
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is good, learned from trusted ones and the rest unlabelled."""
+    docs = read_table(spark, data_dir, "documents")
+    measured = quality.measure_documents(docs, trusted_documents(spark, data_dir))
+    scored = measured.withColumn("score", quality.fit(measured).score_measured())
+    return _predictions(scored, MIN_QUALITY)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calibrated chance that each document is toxic."""
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity.fit(docs, training_labels(spark, data_dir))
+    return _predictions(model.with_scores(docs), MIN_TOXICITY)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when all repeats of 200 bytes or more are cut out of the corpus."""
+    return remove_repeats(read_table(spark, data_dir, "documents"), min_bytes=200).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def exact_copies(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Which document stays for each text, by way of a digest index that is kept under ``out``.
+
+    The newer half of the ids is loaded first and the older half is checked against it.
+    """
+    index = DigestIndex(spark, output_folder(spark, out, "digest_index"))
+    verdicts = exact_duplicates(read_table(spark, data_dir, "documents"), index, increments=2)
+    text_sha256 = F.lower(F.hex("digest")).alias("text_sha256")
+    return verdicts.select("doc_id", "keep_id", "group_size", "kept", text_sha256)
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that share at least 80% of their word pairs."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicate_groups(docs, Resemblance(shingle_words=2, min_percent=80))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A shuffled epoch as large as the corpus, with sources weighted by the root of their size."""
+    docs = read_table(spark, data_dir, "documents")
+    return mixing.mix(docs, mixing.repetition_rates(docs))
+
+
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted)
