@@ -33,6 +33,22 @@ STRENGTHS = (0.4, 0.6, 0.8, 0.95)
 
 NEARBY_WORDS = 5
 
+WORD_SIGNALS = (
+    "strength",
+    *(f"strength_{level}" for level in STRENGTHS),
+    "near_second_person",
+    "second_person",
+    "shouted",
+    "obfuscated",
+)
+NAMES = (
+    "strongest_word",
+    *(f"{signal}_{measure}" for measure in ("count", "density") for signal in WORD_SIGNALS),
+    "capitals",
+    "exclamations",
+    "masking_symbols",
+)
+
 LETTERS = string.ascii_letters.encode() + bytes(range(0x80, 0x100))
 SIGNS = string.digits.encode() + b"@$*"
 
@@ -72,7 +88,7 @@ class Words:
 
 
 def features(texts: Ragged, lexicon: Lexicon, versions: np.ndarray) -> np.ndarray:
-    """One row of features per text, using the version of the lexicon that is given for it."""
+    """One row of ``NAMES`` per text, using the version of the lexicon that is given for it."""
     words = Words.of(texts)
     rows = Ragged(words.terms[0], words.runs.offsets)
     owners = rows.row_numbers
