@@ -12,15 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.functions.columns import fan_out, or_else
-from linkrank.scratch import checkpoint_measuring
+from linkrank.scratch import stage_counting
 from linkrank.session import parallelism
 
 HOT_KEY_SETTING = "spark.linkrank.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
-# Bounds the broadcast list of hot keys. A key that misses the list holds at most 0.001% of the
-# rows and is joined unsalted.
-MAX_HOT_KEYS = 100_000
+# So many of the hottest keys are looked up by broadcast. Each further one holds at most 0.001% of
+# the rows, so those can be looked up in an evenly loaded shuffle join.
+BROADCAST_KEYS = 100_000
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -30,10 +30,11 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Salting:
-    """How many shards each hot key gets. Without hot keys, ``join`` is a plain join."""
+    """How many ``_shards`` each of ``n_keys`` hot keys gets. Without any, ``join`` is plain."""
 
     on: tuple[str, ...]
     hot_keys: DataFrame | None = None
+    n_keys: int = 0
 
     @classmethod
     def from_sizes(
@@ -41,14 +42,9 @@ class Salting:
     ) -> "Salting":
         """Plan shards of about ``shard_rows`` rows from a table with one row per key."""
         shard_rows = shard_rows or hot_key_rows(sizes.sparkSession)
-        hottest = (
-            sizes.where(size > shard_rows)
-            .select(*on, F.ceil(size / shard_rows).alias("_shards"))
-            .orderBy(F.desc("_shards"), *on)
-            .limit(MAX_HOT_KEYS)
-        )
-        hottest, found = checkpoint_measuring(hottest, n_keys=F.count("*"))
-        return cls(tuple(on), hottest if found["n_keys"] else None)
+        hot = sizes.where(size > shard_rows).select(*on, F.ceil(size / shard_rows).alias("_shards"))
+        hot, n_keys = stage_counting(hot)
+        return cls(tuple(on), hot if n_keys else None, n_keys)
 
     @property
     def join_keys(self) -> list[str]:
@@ -56,11 +52,11 @@ class Salting:
 
     def hot(self, rows: DataFrame) -> DataFrame:
         """The rows of the hot keys, of which there must be some."""
-        return rows.join(F.broadcast(self.hot_keys), list(self.on), "left_semi")
+        return self._marked(rows).where(F.col("_shards").isNotNull()).drop("_shards")
 
     def cold(self, rows: DataFrame) -> DataFrame:
         """The rows that ``hot`` leaves out."""
-        return rows.join(F.broadcast(self.hot_keys), list(self.on), "left_anti")
+        return self._marked(rows).where(F.col("_shards").isNull()).drop("_shards")
 
     def split(self, rows: DataFrame, *spread_by: Column | str) -> DataFrame:
         """Assign every row to one shard of its key, by a hash of ``spread_by``."""
@@ -87,8 +83,23 @@ class Salting:
         return shards.join(self.replicate(partners), self.join_keys, how).drop("_shard")
 
     def _with_shard(self, rows: DataFrame, shard: Column) -> DataFrame:
-        marked = rows.join(F.broadcast(self.hot_keys), list(self.on), "left")
-        return marked.withColumn("_shard", shard).drop("_shards")
+        return self._marked(rows).withColumn("_shard", shard).drop("_shards")
+
+    def _marked(self, rows: DataFrame) -> DataFrame:
+        """Add ``_shards``, which is null for the rows of other keys."""
+        on = list(self.on)
+        if self.n_keys <= BROADCAST_KEYS:
+            return rows.join(F.broadcast(self.hot_keys), on, "left")
+        hottest = self.hot_keys.orderBy(F.desc("_shards"), *on).limit(BROADCAST_KEYS)
+        # Rows that have their answer pass the second join in a lane per input partition.
+        lane = F.when(F.col("_known").isNull(), -1).otherwise(F.spark_partition_id())
+        return (
+            rows.join(F.broadcast(hottest.withColumnRenamed("_shards", "_known")), on, "left")
+            .withColumn("_lane", lane)
+            .join(self.hot_keys.withColumn("_lane", F.lit(-1)), [*on, "_lane"], "left")
+            .withColumn("_shards", F.coalesce("_known", "_shards"))
+            .drop("_known", "_lane")
+        )
 
 
 def find_hot_keys(
@@ -141,11 +152,11 @@ def join_both_ends(edges: DataFrame, table: DataFrame, how: str = "inner") -> Da
     """Join a table keyed by ``id`` to both ends of ``edges``, as ``src_*`` and ``dst_*``."""
     ends = ("src", "dst")
     mentions = edges.select(fan_out(*({"end": end, "id": F.col(end)} for end in ends)))
-    hot = find_hot_keys(mentions, ["end", "id"]).hot_keys
+    hot = find_hot_keys(mentions, ["end", "id"])
     for end in ends:
         salting = Salting((end,))
-        if hot is not None:
-            at_end = hot.where(F.col("end") == end).select(F.col("id").alias(end), "_shards")
-            salting = Salting((end,), at_end)
+        if hot.n_keys:
+            at_end = hot.hot_keys.where(F.col("end") == end)
+            salting = Salting((end,), at_end.select(F.col("id").alias(end), "_shards"), hot.n_keys)
         edges = salting.join(edges, as_end(table, end), how)
     return edges
