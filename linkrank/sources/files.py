@@ -15,6 +15,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of a path. The catalog would take a relative one to lie in the warehouse."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def marking_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that marks its folder as complete, whatever the cluster's default."""
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)

@@ -1,21 +1,22 @@
 """Node and link tables in the shape that graph databases import in bulk."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.graph import complete_links
 from linkrank.operators.skew import join_both_ends
 from linkrank.scratch import stage
-from linkrank.sources import files
 from linkrank.sources.crawl import SCHEMAS
+from linkrank.sources.segments import SegmentedTable
 from linkrank.sources.snapshots import SnapshotTable
 
 # The label of every node and the type of every relation.
 NODE_LABEL = "Page"
 LINK_TYPE = "LINK"
 
+NODE_KEY = ["id", "title"]
+LINK_KEY = ["src", "dst"]
+
 
 class UnknownNodeError(ValueError):
     """A strict merge met links with an end that is not a node."""
@@ -26,25 +27,30 @@ def with_text_ids(links: DataFrame) -> DataFrame:
     return links.select(F.col("src").cast("string"), F.col("dst").cast("string"))
 
 
-@dataclass(frozen=True)
 class GraphStore:
-    """The Parquet folders ``nodes`` and ``links`` under ``path``, with ids as text.
+    """The tables ``nodes`` and ``links`` under ``path``, with ids as text.
 
-    A merge appends only the rows that are missing and never changes or deletes one. So it can be
-    repeated, and a merge that was stopped part-way is finished by running it again. One writer
-    at a time.
+    A merge appends only the rows that are missing, as a segment that counts once it is complete,
+    and never changes or deletes one. So it can be repeated, and a merge that was killed part-way
+    is finished by running it again. Both tables are bucketed, so a merge shuffles only what it is
+    offered. One writer at a time.
     """
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+        self.spark = spark
+        self.path = path
+        self._nodes, self._links = (
+            SegmentedTable(spark, f"{path}/{table}", SCHEMAS[f"store_{table}"], key, buckets)
+            for table, key in (("nodes", ["id"]), ("links", LINK_KEY))
+        )
 
     def nodes(self) -> DataFrame:
         """``id, title, label``."""
-        return self._read("nodes")
+        return self._nodes.read()
 
     def links(self) -> DataFrame:
         """``src, dst, link_type``."""
-        return self._read("links")
+        return self._links.read()
 
     def rejected_links(self) -> SnapshotTable:
         """``src, dst`` of the links that each ``merge_links`` turned away."""
@@ -52,19 +58,24 @@ class GraphStore:
 
     def restore(self, nodes: DataFrame, links: DataFrame | None = None) -> None:
         """Take over the tables of an existing store as they are."""
-        self._append("nodes", nodes.join(self.nodes(), ["id", "title"], "left_anti"))
+        _append_missing(self._nodes, nodes, NODE_KEY)
         if links is not None:
-            self._append("links", links.join(self.links(), ["src", "dst"], "left_anti"))
+            _append_missing(self._links, links, LINK_KEY)
 
     def merge_nodes(self, pages: DataFrame) -> None:
         """Insert pages (``id, name``). A known id under a new title is a further node.
 
-        A page without a name gets the empty title.
+        A page gets the empty title only if neither ``pages`` nor the store has a name for it.
         """
-        title = F.coalesce("name", F.lit("")).alias("title")
-        offered = pages.select(F.col("id").cast("string"), title).dropna().distinct()
-        missing = offered.join(self.nodes(), ["id", "title"], "left_anti")
-        self._append("nodes", missing.withColumn("label", F.lit(NODE_LABEL)))
+        pages = pages.select(F.col("id").cast("string"), F.col("name").alias("title"))
+        named = pages.dropna()
+        with self._nodes.bucketed() as stored:
+            nameless = pages.where(F.col("title").isNull()).dropna(subset="id").distinct()
+            nameless = nameless.join(stored, "id", "left_anti")
+            nameless = nameless.join(named.select("id").distinct(), "id", "left_anti")
+            offered = named.union(nameless.fillna("")).distinct()
+            missing = offered.join(stored, NODE_KEY, "left_anti")
+            self._nodes.append(missing.withColumn("label", F.lit(NODE_LABEL)))
 
     def merge_links(self, links: DataFrame, strict: bool = False) -> DataFrame:
         """Like ``insert_links``, and publish what it turns away to ``rejected_links``."""
@@ -75,18 +86,19 @@ class GraphStore:
 
         With ``strict``, an unknown end fails the merge before anything is written.
         """
-        offered = with_text_ids(complete_links(links))
-        missing = stage(offered.distinct().join(self.links(), ["src", "dst"], "left_anti"))
-        ids = self.nodes().select("id").distinct().withColumn("known", F.lit(True))
+        offered = with_text_ids(complete_links(links)).distinct()
+        with self._links.bucketed() as stored:
+            missing = stage(offered.join(stored, LINK_KEY, "left_anti"))
         known = F.col("src_known").isNotNull() & F.col("dst_known").isNotNull()
-        checked = join_both_ends(missing, ids, "left").select("src", "dst", known.alias("known"))
-        checked = stage(checked)
+        with self._nodes.bucketed() as nodes:
+            ids = nodes.select("id").distinct().withColumn("known", F.lit(True))
+            checked = stage(join_both_ends(missing, ids, "left").withColumn("known", known))
 
         unknown = checked.where(~F.col("known")).select("src", "dst")
         if strict and (example := unknown.first()):
             raise UnknownNodeError(f"the link {example.src} -> {example.dst} has an unknown end")
         accepted = checked.where("known").select("src", "dst", F.lit(LINK_TYPE).alias("link_type"))
-        self._append("links", accepted)
+        self._links.append(accepted)
         return unknown
 
     def contents(self) -> DataFrame:
@@ -95,9 +107,7 @@ class GraphStore:
         links = self.links().withColumnsRenamed({"link_type": "kind", "src": "id"})
         return nodes.unionByName(links, allowMissingColumns=True)
 
-    def _read(self, table: str) -> DataFrame:
-        folders = files.matching(self.spark, f"{self.path}/{table}")
-        return files.read_folders(self.spark, folders, SCHEMAS[f"store_{table}"])
 
-    def _append(self, table: str, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(f"{self.path}/{table}")
+def _append_missing(table: SegmentedTable, rows: DataFrame, key: list[str]) -> None:
+    with table.bucketed() as stored:
+        table.append(rows.join(stored, key, "left_anti"))

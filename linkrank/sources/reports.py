@@ -1,4 +1,8 @@
-"""Report folders that every run adds to."""
+"""Report folders that every run adds to.
+
+Each run writes a subfolder of its own, which counts once it is complete. Spark's append mode would
+instead publish the finished tasks of a killed run along with the next one.
+"""
 
 import logging
 
@@ -7,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linkrank.functions.columns import fan_out
+from linkrank.sources.snapshots import SnapshotTable
 
 logger = logging.getLogger(__name__)
 
@@ -26,7 +31,8 @@ def append_report(
     report: DataFrame, path: str, file_format: str = "csv", header: bool = False
 ) -> None:
     """Add the rows as new files, leaving earlier runs intact. A sorted report stays in order."""
-    report.write.format(file_format).options(header=header, **CSV_OPTIONS).mode("append").save(path)
+    runs = SnapshotTable(report.sparkSession, path, keep=None)
+    runs.publish_files(report, file_format, header=header, **CSV_OPTIONS)
 
 
 def append_metrics(spark: SparkSession, path: str, **metrics: float | None) -> None:
@@ -43,6 +49,6 @@ def read_report(
     file_format: str = "csv",
     header: bool = False,
 ) -> DataFrame:
-    """The rows of all runs so far."""
+    """The rows of all complete runs so far."""
     reader = spark.read.format(file_format).options(header=header, mode="FAILFAST", **CSV_OPTIONS)
-    return reader.schema(schema).load(path)
+    return reader.schema(schema).load(list(SnapshotTable(spark, path).versions().values()))

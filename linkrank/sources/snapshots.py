@@ -1,4 +1,4 @@
-"""Parquet tables that are replaced by writing a new version beside the old one.
+"""Tables that are replaced by writing a new version beside the old one.
 
 Overwriting in place leaves readers with nothing if the job dies, and cannot take the old table as
 input. Here every write goes to a folder of its own and counts only once Spark has marked it
@@ -46,13 +46,18 @@ class SnapshotTable:
 
         A version that is already complete stays as it is, so repeating a write is harmless.
         """
-        version = max(self.versions(), default=-1) + 1 if version is None else version
-        folder = self.folder_of(version) or self._write(rows, version)
+        folder = self.publish_files(rows, "parquet", version)
         return files.read_folders(self.spark, [folder], rows.schema)
 
-    def _write(self, rows: DataFrame, version: int) -> str:
+    def publish_files(
+        self, rows: DataFrame, file_format: str, version: int | None = None, **options: object
+    ) -> str:
+        """Like ``publish`` for any file format; return the version's folder."""
+        version = max(self.versions(), default=-1) + 1 if version is None else version
+        if folder := self.folder_of(version):
+            return folder
         folder = f"{self.path}/version-{version:010d}-{uuid.uuid4().hex}"
-        files.marking_writer(rows).parquet(folder)
+        files.marking_writer(rows).save(folder, file_format, **options)
         self._written.append(folder)
         if self._keep is not None and len(self._written) > self._keep:
             files.remove(self.spark, self._written.pop(0))
