@@ -1,21 +1,22 @@
 """Suggestions for the links that each page is likely to add.
 
-A logistic model rates a target by the two-click paths that lead to it, by whether it already
-links back, and by its popularity. It is trained by hiding some links and predicting them from the
-rest.
-
-Paths through ordinary pages add up. A path through a directory, a page with very many links, is
-rated on its own, and a target gets the better of the two ratings. Within one directory, and among
-the targets without any path, the rating depends on popularity alone. So only the head of those
-long lists can hold a page's best targets, and reading just the head loses nothing.
+A page can come upon a target by three kinds of route: out of the blue, because the target links
+to it, or over any two-click path. A logistic model rates a single route by its kind, by the
+target's popularity and, for a path, by the number of links on the page in between. A target is
+rated by its best route. The model is trained by hiding some links and predicting them.
+
+No step multiplies a page's in-links by its out-links. In training, routes are counted from the
+degrees. In scoring, the routes through one page differ in popularity alone, so only the head of
+its list can hold anybody's best targets, and reading just the head loses nothing.
 """
 
-from dataclasses import replace
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.functions.columns import named, or_else, stacked
+from linkrank.functions.columns import named, stacked
 from linkrank.functions.numeric import fast_uniform
 from linkrank.graph import Graph
 from linkrank.learning.logistic import LogisticModel
@@ -24,63 +25,98 @@ from linkrank.operators.skew import expanding_join, join_both_ends, salted_join,
 from linkrank.scratch import stage, stage_measuring
 
 HIDDEN_SHARE = 0.1
-REGULARIZATION = 1e-5
 
-# Flows on this grid add up exactly in any order, so equal candidates tie the same way every run.
-FLOW_STEPS = float(2**40)
-
-# The share of one page's in-links, or of one long list, that a task expands.
+# The share of one page's links, or of one long list, that a task expands.
 BLOCK_ROWS = 5000
 
+# The ``via`` of the two kinds of route that pass no page. For a path it is that page's out-degree.
+OUT_OF_THE_BLUE, LINK_BACK = 0, -1
 
-def train_link_model(graph: Graph, directory_degree: int = 25, seed: int = 42) -> LogisticModel:
-    """Learn to tell hidden links from other candidates.
 
-    Examples with the same features, to the nearest quarter, are counted as one weighted row. The
-    training table is thus small, though every candidate of every page is in it.
-    """
-    links = stage(graph.simple_links())
+@dataclass(frozen=True)
+class LinkTables:
+    """Distinct ``links`` between different pages, and tables that are derived from them once."""
+
+    links: DataFrame
+
+    @classmethod
+    def of(cls, graph: Graph) -> "LinkTables":
+        return cls(stage(graph.simple_links()))
+
+    @cached_property
+    def pages(self) -> DataFrame:
+        """``id, out_degree, in_degree``."""
+        return stage(Graph.from_edges(self.links).degrees())
+
+    @cached_property
+    def described(self) -> DataFrame:
+        """The links with the degrees of both ends."""
+        return stage(join_both_ends(self.links, self.pages))
+
+    @cached_property
+    def most_popular(self) -> DataFrame:
+        """The chart by falling popularity, which the baseline and the model share."""
+        return self.chart(F.desc("popularity"))
+
+    def chart(self, order: Column) -> DataFrame:
+        """``dst, popularity, position`` of all pages."""
+        targets = self.pages.select("id", "in_degree").toDF("dst", "popularity")
+        return with_positions(targets, [order, "dst"])
+
+
+def train_link_model(tables: LinkTables, seed: int = 42) -> LogisticModel:
+    """Learn to tell the routes to hidden links from all other routes."""
     hidden = fast_uniform("src", "dst", seed=seed) < HIDDEN_SHARE
-    _, described = _describe(links.where(~hidden))
-    answers = links.where(hidden).withColumn("label", F.lit(True))
-    candidates = _candidates(_nearby_evidence(described, directory_degree))
-    features = _features(F.col("paths"), F.col("flow"), F.col("links_back"))
-    examples = (
-        candidates.join(answers, ["src", "dst"], "left")
-        .groupBy(
-            *named({name: F.rint(4 * value) / 4 for name, value in features.items()}),
-            or_else("label", False).alias("label"),
-        )
-        .count()
-    )
-    model = LogisticModel.fit(examples, list(features), REGULARIZATION)
-    # Lists are read most popular first, so popularity must never count against a target.
-    weights = {**model.weights, "log_popularity": max(model.weights["log_popularity"], 0.0)}
-    return replace(model, weights=weights)
-
-
-def suggest_links(
-    graph: Graph, model: LogisticModel, k: int = 10, directory_degree: int = 25
-) -> DataFrame:
+    routes = count_routes(LinkTables(tables.links.where(~hidden)), tables.links.where(hidden))
+    # Logarithms of degrees, to the nearest quarter, take a bounded number of values.
+    features = {name: F.rint(4 * value) / 4 for name, value in _features().items()}
+    cells = routes.groupBy(*named(features)).agg(F.sum("routes"), F.sum("taken"))
+    return LogisticModel.fit_counts(cells.toDF(*features, "trials", "successes").toArrow())
+
+
+def count_routes(known: LinkTables, answers: DataFrame) -> DataFrame:
+    """``via, popularity, routes, taken``: all routes to new targets, and those to ``answers``.
+
+    Every route is counted from the degrees. Only those that end at the page itself, at one of its
+    targets or at an answer are looked up, to be taken out or marked.
+    """
+    links, sources = known.described, known.pages.where(F.col("out_degree") > 0)
+    everything = [
+        known.pages.select(F.lit(OUT_OF_THE_BLUE), "in_degree", F.lit(sources.count())),
+        links.where("dst_out_degree > 0").select(F.lit(LINK_BACK), "src_in_degree", F.lit(1)),
+        links.select("src_out_degree", "dst_in_degree", "src_in_degree"),
+    ]
+    ineligible = stacked([known.links, sources.select("id", "id").toDF("src", "dst")])
+    pairs = [
+        ineligible.withColumns({"routes": F.lit(-1), "taken": F.lit(0)}),
+        answers.withColumns({"routes": F.lit(0), "taken": F.lit(1)}),
+    ]
+    pairs = stage(join_both_ends(stacked(pairs), known.pages).where("src_out_degree > 0"))
+    counts = [rows.toDF("via", "popularity", "routes") for rows in everything]
+    counts = stacked([*counts, _routes_between(pairs, links)]).fillna({"taken": 0})
+    totals = (F.sum(F.col(name).cast("double")).alias(name) for name in ("routes", "taken"))
+    return counts.groupBy("via", "popularity").agg(*totals)
+
+
+def suggest_links(tables: LinkTables, model: LogisticModel, k: int = 10) -> DataFrame:
     """``src, position, dst, score``: the ``k`` best new targets of every page with a link."""
-    pages, described = _describe(stage(graph.simple_links()))
-    evidence = [
-        _nearby_evidence(described, directory_degree),
-        _directory_evidence(described, directory_degree, k),
-        _most_popular(pages, k),
+    most, least = F.desc("popularity"), F.asc("popularity")
+    chart = tables.most_popular if model.weights["blue_popularity"] >= 0 else tables.chart(least)
+    order = most if model.weights["path_popularity"] >= 0 else least
+    links = tables.described
+    links_back = links.where("dst_out_degree > 0").select("dst", "src", "src_in_degree")
+    routes = [
+        _head_of_chart(tables, chart, k).withColumn("via", F.lit(OUT_OF_THE_BLUE)),
+        links_back.toDF("src", "dst", "popularity").withColumn("via", F.lit(LINK_BACK)),
+        _heads_of_lists(links, order, k),
     ]
-    candidates = _candidates(stacked(evidence), F.max("listing").alias("listing"))
-    nearby = model.probability(_features(F.col("paths"), F.col("flow"), F.col("links_back")))
-    listed = model.probability(_features(F.lit(1), F.col("listing"), F.lit(False)))
-    return _best(candidates.withColumn("score", F.greatest(nearby, listed)), k)
+    return _best_new_targets(stacked(routes), model.probability(_features()), tables, k)
 
 
-def suggest_popular(graph: Graph, k: int = 10) -> DataFrame:
+def suggest_popular(tables: LinkTables, k: int = 10) -> DataFrame:
     """The baseline for ``suggest_links``: the ``k`` new targets with the most in-links."""
-    links = stage(graph.simple_links())
-    offers = _most_popular(stage(Graph.from_edges(links).degrees()), k)
-    eligible = offers.where(F.col("src") != F.col("dst")).join(links, ["src", "dst"], "left_anti")
-    return _best(eligible.withColumn("score", F.col("popularity").cast("double")), k)
+    offers = _head_of_chart(tables, tables.most_popular, k)
+    return _best_new_targets(offers, F.col("popularity").cast("double"), tables, k)
 
 
 def mark_hits(suggestions: DataFrame, added: DataFrame) -> tuple[DataFrame, int]:
@@ -91,55 +127,60 @@ def mark_hits(suggestions: DataFrame, added: DataFrame) -> tuple[DataFrame, int]
     return marked, found["n"]
 
 
-def _features(paths: Column, flow: Column, links_back: Column) -> dict[str, Column]:
+def _features() -> dict[str, Column]:
+    via, popularity = F.col("via"), F.log1p("popularity")
+    kinds = via == OUT_OF_THE_BLUE, via == LINK_BACK, via > 0
+    blue, back, path = (kind.cast("double") for kind in kinds)
     return {
-        "log_paths": F.log1p(paths),
-        "log_flow": F.ln(flow + 0.01),
-        "links_back": links_back.cast("double"),
-        "log_popularity": F.log1p("popularity"),
+        "blue_popularity": blue * popularity,
+        "back": back,
+        "back_popularity": back * popularity,
+        "path": path,
+        "path_popularity": path * popularity,
+        "path_width": F.ln(F.greatest(via, F.lit(1))),
     }
 
 
-def _describe(links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The degrees of all pages, and the links with the degrees of both ends."""
-    pages = stage(Graph.from_edges(links).degrees())
-    return pages, stage(join_both_ends(links, pages))
-
-
-def _nearby_evidence(links: DataFrame, directory_degree: int) -> DataFrame:
-    """One row per existing link, per link turned around, and per path via an ordinary page."""
-    src, dst = F.col("src"), F.col("dst")
-    existing = links.select(src, dst, F.lit(True).alias("exists"))
-    returning = links.where(F.col("dst_out_degree") > 0).select(
-        dst.alias("src"),
-        src.alias("dst"),
-        F.col("src_in_degree").alias("popularity"),
-        F.lit(True).alias("links_back"),
-    )
-    arrivals = links.where(F.col("dst_out_degree") <= directory_degree)
-    onward = _onward(links.where(F.col("src_out_degree") <= directory_degree))
-    paths = expanding_join(arrivals.select("src", dst.alias("via")), onward, "via", BLOCK_ROWS)
-    return stacked([existing, returning, paths.drop("via")])
-
+def _routes_between(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """``via, popularity, routes, taken`` of every route between the given pairs.
 
-def _directory_evidence(links: DataFrame, directory_degree: int, k: int) -> DataFrame:
-    entries = _onward(links.where(F.col("src_out_degree") > directory_degree))
-    entries = with_group_positions(entries, "via", [F.desc("popularity"), "dst"])
+    Paths are sought from the end that has fewer links to try, and confirmed at the other.
+    """
+    values = [F.col("dst_in_degree").alias("popularity"), "routes", "taken"]
+    turned = links.select("dst", "src").toDF("src", "dst")
+    returned = pairs.join(turned, ["src", "dst"], "left_semi")
+    routes = [
+        pairs.select(*values, F.lit(OUT_OF_THE_BLUE).alias("via")),
+        returned.select(*values, F.lit(LINK_BACK).alias("via")),
+    ]
+    clicks = {
+        "src": links.select("src", "dst", "dst_out_degree").toDF("src", "page", "via"),
+        "dst": links.select("dst", "src", "src_out_degree").toDF("dst", "page", "via"),
+    }
+    forward = F.col("src_out_degree") <= F.col("dst_in_degree")
+    for near, far, chosen in (("src", "dst", forward), ("dst", "src", ~forward)):
+        ends = pairs.where(chosen).select("src", "dst", *values)
+        tried = expanding_join(ends, clicks[near], near, BLOCK_ROWS)
+        routes.append(tried.join(clicks[far], [far, "page"], "left_semi"))
+    return stacked(routes).select("via", "popularity", "routes", "taken")
+
+
+def _heads_of_lists(links: DataFrame, order: Column, k: int) -> DataFrame:
+    entries = links.select("src", "dst", "dst_in_degree", "src_out_degree")
+    entries = entries.toDF("page", "dst", "popularity", "via")
+    entries = with_group_positions(entries, "page", [order, "dst"])
     depth = F.least(_head_length(F.col("src_out_degree"), k), F.col("dst_out_degree"))
-    readers = links.where(F.col("dst_out_degree") > directory_degree).select(
-        "src", F.col("dst").alias("via"), depth.alias("depth")
-    )
-    found = salted_join(_positions_to_depth(readers), entries, ["via", "position"])
-    return found.select("src", "dst", "popularity", F.col("flow").alias("listing"))
+    readers = links.where("dst_out_degree > 0").select("src", "dst", depth)
+    wanted = _positions_to_depth(readers.toDF("src", "page", "depth"))
+    found = salted_join(wanted, entries, ["page", "position"])
+    return found.drop("page", "position")
 
 
-def _most_popular(pages: DataFrame, k: int) -> DataFrame:
-    targets = pages.select(F.col("id").alias("dst"), F.col("in_degree").alias("popularity"))
-    chart = with_positions(targets, [F.desc("popularity"), "dst"])
-    readers = pages.where(F.col("out_degree") > 0).select(
-        F.col("id").alias("src"), _head_length(F.col("out_degree"), k).alias("depth")
-    )
-    return salted_join(_positions_to_depth(readers), chart, "position").drop("position")
+def _head_of_chart(tables: LinkTables, chart: DataFrame, k: int) -> DataFrame:
+    depth = _head_length(F.col("out_degree"), k)
+    readers = tables.pages.where("out_degree > 0").select("id", depth)
+    wanted = _positions_to_depth(readers.toDF("src", "depth"))
+    return salted_join(wanted, chart, "position").drop("position")
 
 
 def _positions_to_depth(readers: DataFrame) -> DataFrame:
@@ -157,29 +198,9 @@ def _head_length(out_degree: Column, k: int) -> Column:
     return out_degree + k + 1
 
 
-def _onward(links: DataFrame) -> DataFrame:
-    """Links as the second click of a path; ``flow`` is the chance of taking that click."""
-    return links.select(
-        F.col("src").alias("via"),
-        "dst",
-        F.col("dst_in_degree").alias("popularity"),
-        (F.rint(FLOW_STEPS / F.col("src_out_degree")) / FLOW_STEPS).alias("flow"),
-    )
-
-
-def _candidates(evidence: DataFrame, *further: Column) -> DataFrame:
-    """Sum up the evidence per pair, and keep the pairs that could become a new link."""
-    pairs = evidence.where(F.col("src") != F.col("dst")).groupBy("src", "dst")
-    return pairs.agg(
-        F.count("flow").alias("paths"),
-        or_else(F.sum("flow"), 0.0).alias("flow"),
-        or_else(F.bool_or("links_back"), False).alias("links_back"),
-        or_else(F.bool_or("exists"), False).alias("exists"),
-        F.max("popularity").alias("popularity"),
-        *further,
-    ).where(~F.col("exists"))
-
-
-def _best(scored: DataFrame, k: int) -> DataFrame:
+def _best_new_targets(routes: DataFrame, rating: Column, tables: LinkTables, k: int) -> DataFrame:
+    targets = routes.where("src != dst").groupBy("src", "dst")
+    targets = targets.agg(F.max(rating).alias("score"), F.max("popularity").alias("popularity"))
+    eligible = targets.join(tables.links, ["src", "dst"], "left_anti")
     order = [F.desc("score"), F.desc("popularity"), "dst"]
-    return top_per_group(scored, ["src"], order, k).select("src", "position", "dst", "score")
+    return top_per_group(eligible, ["src"], order, k).select("src", "position", "dst", "score")

@@ -2,18 +2,29 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from linkrank.learning.embeddings import embed_pages
 from linkrank.learning.logistic import LogisticModel, area_under_roc
 from linkrank.learning.spam import score_spam, train_spam_classifier
-from linkrank.learning.suggestions import suggest_links, suggest_popular
+from linkrank.learning.suggestions import (
+    LINK_BACK,
+    OUT_OF_THE_BLUE,
+    LinkTables,
+    count_routes,
+    suggest_links,
+    suggest_popular,
+)
 from linkrank.operators.communities import find_communities
+from linkrank.operators.hosts import page_hosts
 from linkrank.operators.link_farms import find_link_farms
+from linkrank.operators.trust import review_labels
+from linkrank.sources.crawl import Crawl
 from linkrank.sources.snapshots import SnapshotTable
 from tests.brute_force import SmallGraph, chance_to_outscore
 from tests.comparison import assert_rows, by_id, tuples
@@ -51,30 +62,60 @@ def test_spam_model_ignores_held_out_labels_and_can_be_reloaded(spark, tmp_path)
     assert_rows(again, tuples(trained.scores.drop("held_out")))
 
 
-def test_suggestions_are_the_best_of_all_eligible_targets(spark):
-    weights = {"log_paths": 1.1, "log_flow": 0.4, "links_back": 0.9, "log_popularity": 0.7}
+def with_directories():
     edges = random_edges(6, 80, 200) + [(hub, p) for hub in (1, 2) for p in range(hub, 80, hub)]
-    graph = SmallGraph({(src, dst) for src, dst in edges if src != dst})
+    edges += [(page, 1) for page in range(2, 80, 3)]
+    return SmallGraph({(src, dst) for src, dst in edges if src != dst})
 
-    def rating(dst, flows, links_back):
-        values = [math.log1p(len(flows)), math.log(sum(flows) + 0.01), links_back]
-        values.append(math.log1p(len(graph.sources[dst])))
-        return 1 / (1 + math.exp(3 - np.dot(list(weights.values()), values)))
 
-    best, popular = [], []
+def all_routes(graph):
+    """``src, dst, via`` of every route to an eligible target, one by one."""
     for src in {src for src, _ in graph.edges}:
-        eligible, ratings = set(graph.ids) - graph.targets[src] - {src}, []
-        for dst in eligible:
-            sizes = [len(graph.targets[via]) for via in graph.targets[src] & graph.sources[dst]]
-            nearby = rating(dst, [1 / n for n in sizes if n <= 5], src in graph.targets[dst])
-            ratings.append(max([nearby] + [rating(dst, [1 / n], False) for n in sizes if n > 5]))
-        best += [(src, *ranked) for ranked in enumerate(sorted(ratings, reverse=True)[:4], 1)]
-        chart = sorted(eligible, key=lambda page: (-len(graph.sources[page]), page))
-        popular += [(src, *ranked) for ranked in enumerate(chart[:4], 1)]
+        for dst in set(graph.ids) - graph.targets[src] - {src}:
+            vias = [len(graph.targets[page]) for page in graph.targets[src] & graph.sources[dst]]
+            vias += [OUT_OF_THE_BLUE] + [LINK_BACK] * (src in graph.targets[dst])
+            yield from ((src, dst, via) for via in vias)
+
+
+def test_training_counts_every_route_without_listing_them(spark):
+    graph = with_directories()
+    answers = {(src, dst) for src, dst in random_edges(7, 80, 150) if src != dst} - set(graph.edges)
+    routes, taken = Counter(), Counter()
+    for src, dst, via in all_routes(graph):
+        routes[via, len(graph.sources[dst])] += 1
+        taken[via, len(graph.sources[dst])] += (src, dst) in answers
+    known = LinkTables.of(graph_of(spark, graph.edges))
+    found = count_routes(known, graph_of(spark, answers).edges)
+    expected = [(*cell, float(n), float(taken[cell])) for cell, n in routes.items()]
+    assert_rows(found.where("routes != 0"), expected)
+
+
+def test_counts_give_back_the_weights_that_made_them():
+    x = np.arange(8.0)
+    cells = {"x": x, "trials": np.full(8, 1e13), "successes": 1e13 / (1 + np.exp(20 - 1.5 * x))}
+    model = LogisticModel.fit_counts(pa.table(cells))
+    assert (model.intercept, model.weights["x"]) == pytest.approx((-20, 1.5), abs=1e-3)
+
+
+@pytest.mark.parametrize("sign", [1, -1])
+def test_suggestions_are_the_best_of_all_eligible_targets(spark, sign):
+    weights = {"blue_popularity": 0.7 * sign, "back": 0.9, "back_popularity": -0.1}
+    weights |= {"path": 2.0, "path_popularity": 0.3 * sign, "path_width": -0.2}
+    graph, ratings = with_directories(), defaultdict(dict)
+    for src, dst, via in all_routes(graph):
+        kind = {OUT_OF_THE_BLUE: "blue", LINK_BACK: "back"}.get(via, "path")
+        logit = weights.get(kind, 0) + weights["path_width"] * math.log(max(via, 1))
+        logit += weights[f"{kind}_popularity"] * math.log1p(len(graph.sources[dst]))
+        ratings[src][dst] = max(ratings[src].get(dst, 0), 1 / (1 + math.exp(3 - logit)))
 
-    model = LogisticModel(-3.0, weights)
-    assert_rows(suggest_links(graph_of(spark, edges), model, 4, 5).drop("dst"), best)
-    assert_rows(suggest_popular(graph_of(spark, edges), 4).drop("score"), popular)
+    best, popular = [], []
+    for src, rated in ratings.items():
+        best += [(src, *ranked) for ranked in enumerate(sorted(rated.values())[::-1][:4], 1)]
+        chart = sorted(rated, key=lambda page: (-len(graph.sources[page]), page))
+        popular += [(src, *ranked) for ranked in enumerate(chart[:4], 1)]
+    links = LinkTables.of(graph_of(spark, graph.edges))
+    assert_rows(suggest_links(links, LogisticModel(-3.0, weights), 4).drop("dst"), best)
+    assert_rows(suggest_popular(links, 4).drop("score"), popular)
 
 
 def test_planted_communities_are_found_despite_a_portal(spark):
@@ -114,8 +155,17 @@ def test_planted_farms_are_found_and_honest_sites_are_not(spark):
             if host in ("reported", "honest"):
                 edges += [(rng.randrange(200), page) for _ in range(3)]
     labels = table(spark, LABELS, [(1203, True), (1204, True), (1300, False)])
-    page_hosts = table(spark, "id long, host string", hosts)
+    hosts = table(spark, "id long, host string", hosts)
 
-    farms = find_link_farms(graph_of(spark, edges), page_hosts, labels).toArrow()
+    farms = find_link_farms(graph_of(spark, edges), hosts, labels).toArrow()
     assert by_id(farms, "target") == {t + n: t for t in (1000, 1100, 1200) for n in range(9)}
     assert Counter(by_id(farms, "alliance").values()) == {1000: 18, 1200: 9}
+
+
+def test_farms_hold_most_held_out_spam_and_hardly_any_good_pages(spark, crawl_folder):
+    crawl = Crawl(spark, crawl_folder("sf0.01"))
+    labels, hosts = review_labels(crawl.table("page_reviews")), page_hosts(crawl.table("web_pages"))
+    farms = by_id(find_link_farms(crawl.link_graph(), hosts, labels.where("id % 5 != 0")), "target")
+    held_out = by_id(labels.where("id % 5 = 0"), "is_spam")
+    assert np.mean([page in farms for page, is_spam in held_out.items() if is_spam]) > 0.75
+    assert np.mean([page in farms for page, is_spam in held_out.items() if not is_spam]) < 0.02
