@@ -1,14 +1,15 @@
 """Related pages: those that many of the same sources link to.
 
-The result is exact, yet the targets of a hub, a source with many links, are never paired up.
-Two pages either share an ordinary source or share only hubs:
+The result is exact, yet the targets of a hub, a source with many links, are not paired up. Each
+page carries a short list of its largest hubs; all its other in-links are *direct*.
 
-* Pairs under ordinary sources are few enough to count. Each page carries the list of its hubs,
-  so the hubs that a pair shares are added by intersecting two lists.
-* If two pages share only hubs, take the smallest of those. Their count depends only on which
-  hubs of at least that size link to each. All pages under a hub that agree in this are
+* A direct link is paired with the other links of its source. The listed hubs that such a pair
+  shares are added by intersecting two lists.
+* Other pairs matter only if they share two listed hubs; take the two smallest. Their count
+  depends only on which larger hubs link to each. All pages under the two that agree in this are
   interchangeable, so they are compared as one class, and only its smallest ids can win a place.
-  The largest hub has one class, the second at most two, the third at most four, and so on.
+  Hubs that overlap by chance have few pages in common, and those that mirror each other few
+  classes. A page skips the classes that are too short to reach its k-th best count so far.
 """
 
 from pyspark.sql import DataFrame
@@ -16,86 +17,97 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.columns import fan_out, or_else
 from linkrank.graph import Graph
-from linkrank.operators.ordering import top_per_group, top_rows
+from linkrank.operators.ordering import top_per_group
 from linkrank.operators.skew import expanding_join, salted_join
 from linkrank.scratch import stage
 
 MIN_SHARED_SOURCES = 2
 
-# Bounds the broadcast of hubs and each page's list of them. Further sources count as ordinary.
-MAX_HUBS = 4096
-
 # Rows of one key that a task compares with all the others.
 BLOCK_ROWS = 500
 
 
-def cocited_pages(graph: Graph, k: int = 5, hub_degree: int = 64) -> DataFrame:
+def cocited_pages(
+    graph: Graph, k: int = 5, hub_degree: int = 64, listed_hubs: int = 32
+) -> DataFrame:
     """``id, related_id, shared_sources, position``: each page's ``k`` most related pages.
 
     Ties go to the smaller id. ``hub_degree``, the number of targets above which a source is a
-    hub, affects only the running time.
+    hub, and the length of the lists affect only the running time.
     """
     links = stage(graph.simple_links().withColumnRenamed("dst", "id"))
-    large = links.groupBy("src").count().where(F.col("count") > hub_degree)
-    hubs = stage(top_rows(large, [F.desc("count"), "src"], MAX_HUBS).select("src", "position"))
-    hub_lists = stage(
-        links.join(F.broadcast(hubs), "src")
-        .groupBy("id")
-        .agg(F.sort_array(F.collect_list("position")).alias("hubs"))
-    )
-    ordinary = links.join(F.broadcast(hubs), "src", "left_anti")
+    lists = stage(hub_lists(links, hub_degree, listed_hubs))
 
     def best(candidates: DataFrame) -> DataFrame:
         return top_per_group(candidates, ["id"], [F.desc("shared_sources"), "related_id"], k)
 
-    counted = best(_under_ordinary_sources(ordinary, hub_lists)).drop("position")
+    counted = stage(best(_with_a_direct_link(links, lists)))
+    floors = counted.where(F.col("position") == k).selectExpr("id", "shared_sources AS floor")
     # Counts from the hub classes are lower bounds; each winner's true count is among them.
-    candidates = counted.unionByName(_under_hubs_only(hub_lists, k))
+    candidates = counted.drop("position").unionByName(_under_listed_hubs(lists, floors, k))
     shared = F.max("shared_sources").alias("shared_sources")
     return best(candidates.groupBy("id", "related_id").agg(shared))
 
 
-def _under_ordinary_sources(links: DataFrame, hub_lists: DataFrame) -> DataFrame:
-    cited = stage(salted_join(links, hub_lists, "id", "left").select("src", "id", "hubs"))
-    others = cited.toDF("src", "related_id", "related_hubs")
-    low, high, shared = F.col("id"), F.col("related_id"), F.col("shared_sources")
+def hub_lists(links: DataFrame, hub_degree: int, length: int) -> DataFrame:
+    """``id, hubs``: the largest hubs among each page's sources in ``src, id``, largest first."""
+    sizes = stage(links.groupBy("src").count().where(F.col("count") > hub_degree))
+    order = [F.desc("count"), "src"]
+    largest = top_per_group(salted_join(links, sizes, "src"), ["id"], order, length)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "src")))["src"]
+    return largest.groupBy("id").agg(in_order.alias("hubs"))
+
+
+def class_members(lists: DataFrame) -> DataFrame:
+    """``id, class``: for each two hubs of a page, its list up to the first, and the second."""
+    return (
+        lists.select("id", "hubs", F.posexplode("hubs").alias("n_larger", "smallest"))
+        .where(F.col("n_larger") > 0)
+        .withColumn("length", F.explode(F.sequence(F.lit(1), "n_larger")))
+        .select("id", F.array_append(F.slice("hubs", 1, F.col("length")), F.col("smallest")))
+        .toDF("id", "class")
+    )
+
+
+def class_meetings(asking: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """Each asking ``class`` with every ``other_class`` under the same two hubs, and its leaders."""
+    two_hubs = F.slice("class", -MIN_SHARED_SOURCES, MIN_SHARED_SOURCES)
+    # One more than k, because a page may meet itself among the leaders.
+    leaders = top_per_group(members, ["class"], ["id"], k + 1)
+    others = leaders.groupBy("class").agg(F.collect_list("id").alias("leaders"))
+    others = others.withColumn("under", two_hubs).withColumnRenamed("class", "other_class")
+    classes = stage(asking.select("class").distinct().withColumn("under", two_hubs))
+    return expanding_join(classes, others, "under", BLOCK_ROWS)
+
+
+def _with_a_direct_link(links: DataFrame, lists: DataFrame) -> DataFrame:
+    listed = or_else(F.array_contains("hubs", F.col("src")), False).alias("listed")
+    cited = stage(salted_join(links, lists, "id", "left").select("src", "id", "hubs", listed))
+    direct = cited.where(~F.col("listed")).drop("listed").toDF("src", "related_id", "related_hubs")
+    one, other, shared = F.col("id"), F.col("related_id"), F.col("shared_sources")
     shared_hubs = or_else(F.array_size(F.array_intersect("hubs", "related_hubs")), 0)
     pairs = (
-        expanding_join(cited, others, "src", BLOCK_ROWS)
-        .where(low < high)
-        .groupBy(low, high)
+        expanding_join(cited, direct, "src", BLOCK_ROWS)
+        .where(F.col("listed") | (one < other))
+        .groupBy(F.least(one, other).alias("id"), F.greatest(one, other).alias("related_id"))
         .agg((F.count("*") + F.max(shared_hubs)).alias("shared_sources"))
         .where(shared >= MIN_SHARED_SOURCES)
     )
     return pairs.select(
         fan_out(
-            {"id": low, "related_id": high, "shared_sources": shared},
-            {"id": high, "related_id": low, "shared_sources": shared},
+            {"id": one, "related_id": other, "shared_sources": shared},
+            {"id": other, "related_id": one, "shared_sources": shared},
         )
     )
 
 
-def _under_hubs_only(hub_lists: DataFrame, k: int) -> DataFrame:
-    # Hubs are numbered by falling size, so a page's class under a hub is its list up to there.
-    lengths = F.sequence(F.lit(MIN_SHARED_SOURCES), F.array_size("hubs"))
-    memberships = (
-        hub_lists.where(F.array_size("hubs") >= MIN_SHARED_SOURCES)
-        .withColumn("length", F.explode(lengths))
-        .select("id", F.slice("hubs", 1, F.col("length")).alias("class"))
-    )
-    # One more than k, because a page may meet itself among the leaders.
-    leaders = top_per_group(memberships, ["class"], ["id"], k + 1)
-    classes = leaders.groupBy("class").agg(F.collect_list("id").alias("leaders"))
-    classes = stage(classes.withColumn("hub", F.element_at("class", -1)))
-
-    others = classes.withColumnRenamed("class", "other_class")
+def _under_listed_hubs(lists: DataFrame, floors: DataFrame, k: int) -> DataFrame:
+    members = class_members(lists)
+    long_enough = F.array_size("class") >= or_else("floor", 0)
+    asking = stage(members.join(floors, "id", "left").where(long_enough).drop("floor"))
     shared = F.array_size(F.array_intersect("class", "other_class")).cast("long")
-    compared = (
-        expanding_join(classes.drop("leaders"), others, "hub", BLOCK_ROWS)
-        .select("class", "leaders", shared.alias("shared_sources"))
-        .where(F.col("shared_sources") >= MIN_SHARED_SOURCES)
-        .select("class", F.explode("leaders").alias("related_id"), "shared_sources")
-    )
+    compared = class_meetings(asking, members, k).withColumn("shared_sources", shared)
+    compared = compared.select("class", F.explode("leaders").alias("related_id"), "shared_sources")
     offers = top_per_group(compared, ["class"], [F.desc("shared_sources"), "related_id"], k + 1)
-    related = salted_join(memberships, offers, "class").where(F.col("id") != F.col("related_id"))
+    related = salted_join(asking, offers, "class").where(F.col("id") != F.col("related_id"))
     return related.select("id", "related_id", "shared_sources")
