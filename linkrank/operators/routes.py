@@ -164,18 +164,29 @@ def open_routes(graph: Graph, both_ways: bool = False, load: float = 1) -> Itera
     if size["max_sent"] > hot_key_rows(spark):
         senders = Salting.from_sizes(degrees, ["id"], n_sent)
 
-    partitions = _partition_count(spark, (size["vertices"] + size["edges"] * len(ways)) * load)
+    n_messages = (size["vertices"] + size["edges"] * len(ways)) * load
+    lists = _adjacency_lists(graph, degrees, ways, senders)
+    with laid_out(lists, senders.join_keys, n_messages) as lists:
+        yield Routes(lists, senders, size["vertices"], size["edges"], size["max_in_degree"])
+
+
+@contextmanager
+def laid_out(rows: DataFrame, keys: Sequence[str], n_messages: float) -> Iterator[DataFrame]:
+    """Cache ``rows`` so that joins on ``keys`` within the block do not move them.
+
+    ``n_messages``, the traffic of one iteration, sets the number of partitions.
+    """
+    spark = rows.sparkSession
+    partitions = _partition_count(spark, n_messages)
     settings = {**LOOP_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
     with temporary_settings(spark, settings):
         # A lost cache block is rebuilt from the staged table. A checkpoint would not do here:
         # Spark fails to match a partitioned one with its cache when a plan uses it repeatedly.
-        lists = stage(_adjacency_lists(graph, degrees, ways, senders))
-        lists = lists.repartition(*senders.join_keys).sortWithinPartitions(*senders.join_keys)
-        lists.persist()
+        cached = stage(rows).repartition(*keys).sortWithinPartitions(*keys).persist()
         try:
-            yield Routes(lists, senders, size["vertices"], size["edges"], size["max_in_degree"])
+            yield cached
         finally:
-            lists.unpersist()
+            cached.unpersist()
 
 
 def repeat(state: DataFrame, step: Step, times: int) -> DataFrame:
