@@ -1,13 +1,18 @@
-"""Searches that follow paths of any length."""
+"""Searches that follow paths of any length.
+
+Web graphs are mostly covered within a few clicks and then trail off in long chains. So a search
+goes link by link at first, and then moves on to the unsettled rest of the graph, where it crosses
+chains in leaps that double in length.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.functions.columns import or_else, stacked
+from linkrank.functions.columns import named, or_else, stacked
 from linkrank.graph import Graph, endpoints
 from linkrank.operators.local_structure import marked_mutual
+from linkrank.operators.ordering import top_per_group
 from linkrank.operators.routes import (
-    Routes,
     Way,
     going,
     iterate_while,
@@ -16,57 +21,92 @@ from linkrank.operators.routes import (
     own,
     repeat,
 )
-from linkrank.operators.skew import join_both_ends, salted_join
-from linkrank.scratch import checkpoint_measuring, stage
+from linkrank.operators.skew import find_hot_keys, join_both_ends, salted_join
+from linkrank.scratch import checkpoint_measuring, stage, stage_counting, stage_measuring
 
 HOPS_PER_CHECKPOINT = 6
-PASSES_BEFORE_SHRINKING = 30
+PASSES_BETWEEN_LEAPS = 10
+
+# A search sheds the settled vertices once its frontier is at most this share of them.
+THIN_FRONTIER = 0.1
 
-# Below this many edges, laying out a smaller graph costs more than it saves.
-MIN_EDGES_TO_SHRINK = 2_000_000
+# Two leaps from each vertex follow a chain in both directions.
+LEAPS_PER_VERTEX = 2
 
 
 def click_distances(graph: Graph, origins: DataFrame) -> DataFrame:
     """``id, distance, origin`` of the vertices that a path from one of ``origins`` reaches.
 
-    ``origin`` is the smallest of the nearest origins. Only newly reached vertices send. Web
-    graphs are mostly reached within a few clicks and then trail off in long chains, so each time
-    half of the graph is settled the search moves on to the edges into the rest.
+    ``origin`` is the smallest of the nearest origins. Only newly reached vertices send.
     """
-    frontier = origins.select("id").distinct()
-    frontier = frontier.withColumns({"distance": F.lit(0), "origin": F.col("id")})
-    frontier = frontier.withColumn("fresh", F.lit(True))
-    parts, depth = [], -1
-    while True:
-        with open_routes(graph) as routes:
-            reached, deepest, finished = _search(routes, frontier.join(routes.ids, "id"))
-        parts.append(reached.where(F.col("distance") > depth))
-        if finished:
-            return stacked(parts).drop("fresh")
-        settled = reached.select(F.col("id").alias("dst"))
-        unused = salted_join(graph.edges.select("src", "dst"), settled, "dst", "left_anti")
-        graph, frontier, depth = Graph.from_edges(stage(unused)), reached.where("fresh"), deepest
-
-
-def _search(routes: Routes, reached: DataFrame) -> tuple[DataFrame, int, bool]:
-    """Search until finished or worth shrinking; return the state, its depth and which it was."""
-    hop = F.when(going(Way.STAY), 0).otherwise(1)
-    step = routes.step(
-        F.min(F.col("distance") + hop).alias("distance"),
-        F.coalesce(own("origin"), F.min("origin")).alias("origin"),
-        own("distance").isNull().alias("fresh"),
-        sending=F.col("fresh"),
-    )
+    start = {"distance": F.lit(0), "origin": F.col("id"), "fresh": F.lit(True)}
+    with open_routes(graph) as routes:
+        step = routes.step(
+            F.min(F.col("distance") + F.when(going(Way.STAY), 0).otherwise(1)).alias("distance"),
+            F.coalesce(own("origin"), F.min("origin")).alias("origin"),
+            own("distance").isNull().alias("fresh"),
+            sending=F.col("fresh"),
+        )
+        reached = origins.select("id").distinct().join(routes.ids, "id").withColumns(start)
+        while True:
+            reached, found = checkpoint_measuring(
+                repeat(reached, step, HOPS_PER_CHECKPOINT),
+                vertices=F.count("*"),
+                fresh=F.count_if("fresh"),
+            )
+            if found["fresh"] <= THIN_FRONTIER * found["vertices"]:
+                break
+    if not found["fresh"]:
+        return reached.drop("fresh")
+    settled = reached.select(F.col("id").alias("dst"))
+    unused = salted_join(graph.edges.select("src", "dst"), settled, "dst", "left_anti")
+    rest = _search_by_leaps(Graph.from_edges(unused).simple_links(), reached.where("fresh"))
+    return stacked([reached.where(~F.col("fresh")), rest]).drop("fresh")
+
+
+def _search_by_leaps(links: DataFrame, frontier: DataFrame) -> DataFrame:
+    """Lower distances along all links and along leaps of 2, 4, 8, ... links until none falls.
+
+    A leap is a real path but need not be a shortest one. Whatever it overrates is put right over
+    the links, so leaps change only how soon the search ends.
+    """
+    links, n_links = stage_counting(links)
+    senders = find_hot_keys(links, "src")
+    n_onward = links.groupBy("src").count().toDF("dst", "n_onward")
+    first_leaps = stage(_most_promising(salted_join(links, n_onward, "dst", max_rows=n_links)))
+
+    best, leaps, length = stage(frontier), first_leaps, 1
     while True:
-        reached, found = checkpoint_measuring(
-            repeat(reached, step, HOPS_PER_CHECKPOINT),
-            vertices=F.count("*"),
+        known = best.withColumnRenamed("id", "src")
+        offers = [
+            best.withColumn("fresh", F.lit(False)),
+            _arriving(senders.join(links, known.where("fresh")), 1),
+            _arriving(leaps.join(known, "src"), length),
+        ]
+        nearest = F.min(F.struct("distance", "origin", "fresh")).alias("nearest")
+        best, found = stage_measuring(
+            stacked(offers).groupBy("id").agg(nearest).select("id", "nearest.*"),
             fresh=F.count_if("fresh"),
-            depth=F.max("distance"),
         )
-        mostly_settled = 2 * found["vertices"] >= routes.n_vertices
-        if not found["fresh"] or (mostly_settled and routes.n_edges >= MIN_EDGES_TO_SHRINK):
-            return reached, found["depth"], not found["fresh"]
+        if not found["fresh"]:
+            return best
+        first, second = leaps.selectExpr("src", "dst AS via"), leaps.withColumnRenamed("src", "via")
+        doubled = salted_join(first, second, "via", max_rows=n_links).drop("via").distinct()
+        leaps, n_leaps = stage_counting(_most_promising(doubled.where("src != dst")))
+        length *= 2
+        if not n_leaps or length > min(n_links, 2**24):
+            leaps, length = first_leaps, 1
+
+
+def _most_promising(leaps: DataFrame) -> DataFrame:
+    """The leaps to the vertices with the most links onward, which keeps out of side branches."""
+    order = [F.desc("n_onward"), "dst"]
+    return top_per_group(leaps, ["src"], order, LEAPS_PER_VERTEX).select("src", "dst", "n_onward")
+
+
+def _arriving(sent: DataFrame, length: int) -> DataFrame:
+    distance = (F.col("distance") + length).alias("distance")
+    return sent.select(F.col("dst").alias("id"), distance, "origin", F.lit(True).alias("fresh"))
 
 
 def dead_end_layers(graph: Graph) -> DataFrame:
@@ -76,34 +116,73 @@ def dead_end_layers(graph: Graph) -> DataFrame:
     chains keep the stripping going, it moves on without the vertices that reach a self-loop or a
     returned link. Those are sure to survive, and are most of a web graph.
     """
-    state, finished = _strip(graph, max_passes=PASSES_BEFORE_SHRINKING)
+    state, finished = _strip(graph)
     if finished:
         return state.select("id", "layer")
     loops = graph.edges.where(F.col("src") == F.col("dst"))
     on_cycles = endpoints(stacked([loops, marked_mutual(graph).where("mutual")]))
-    safe = stage(click_distances(graph.reversed(), on_cycles).select("id"))
-    state = stage(state.join(safe, "id", "left_anti"))
-    edges = stage(salted_join(graph.edges, safe.toDF("src"), "src", "left_anti"))
-    state, _ = _strip(Graph(state, edges), start=state)
-    return stacked([state.select("id", "layer"), safe])
+    decided = [stage(click_distances(graph.reversed(), on_cycles).select("id"))]
+    state, edges = state.join(decided[0], "id", "left_anti"), graph.pairs()
+
+    involved = F.col("layer").isNull() | F.col("fresh")
+    while not finished:
+        state = stage(state)
+        decided.append(state.where(~involved))
+        state = state.where(involved)
+        edges = stage(join_both_ends(edges, state.select("id"), "left_semi"))
+        state, finished = _strip(Graph(state, edges), _remove_chains(state, edges))
+    return stacked([state, *decided]).select("id", "layer")
+
 
+def _strip(graph: Graph, start: DataFrame | None = None) -> tuple[DataFrame, bool]:
+    """A few passes, and whether they were enough.
 
-def _strip(
-    graph: Graph, start: DataFrame | None = None, max_passes: int | None = None
-) -> tuple[DataFrame, bool]:
-    """A vertex sends once, when it is removed, to lower the ``exits`` of those that link to it."""
+    A vertex sends once, when it is ``fresh``ly removed, to those that link to it. They lose one of
+    their ``exits`` and note the ``deepest`` layer that they have heard of.
+    """
     exits = own("exits") - or_else(neighbor_sum(F.lit(1)), 0)
+    deepest = F.greatest(own("deepest"), F.max("layer"))
     fresh = own("layer").isNull() & (exits == 0)
-    layer = F.when(fresh, F.max("layer") + 1).otherwise(own("layer"))
+    layer = F.when(fresh, deepest + 1).otherwise(own("layer"))
     with open_routes(graph.reversed()) as routes:
         if start is None:
             dead_end = F.col("exits") == 0
-            start = routes.degrees.select("id", F.col("in_degree").alias("exits"))
-            start = start.withColumns({"layer": F.when(dead_end, 1), "fresh": dead_end})
-        step = routes.step(
-            exits.alias("exits"), layer.alias("layer"), fresh.alias("fresh"), sending=F.col("fresh")
+            start = routes.degrees.select("id", F.col("in_degree").alias("exits")).withColumns(
+                {"deepest": F.lit(0), "layer": F.when(dead_end, 1), "fresh": dead_end}
+            )
+        values = named({"exits": exits, "deepest": deepest, "layer": layer, "fresh": fresh})
+        step = routes.step(*values, sending=F.col("fresh"))
+        return iterate_while(start, step, F.col("fresh"), PASSES_BETWEEN_LEAPS)
+
+
+def _remove_chains(state: DataFrame, edges: DataFrame) -> DataFrame:
+    """Remove at once all vertices whose only way onward leads to a freshly removed one.
+
+    Such a vertex goes in the layer ``max(floor, layer of next + length)``. Putting in the same
+    rule for ``next`` doubles the length, until ``next`` is null and the floor is the answer.
+    """
+    only_exits = edges.groupBy("src").agg(F.min("dst"), F.count("*"))
+    only_exits = only_exits.toDF("id", "next", "n_targets")
+    floor = F.coalesce("layer", F.col("deepest") + 1).alias("floor")
+    rules = state.join(only_exits, "id", "left").where(F.col("fresh") | (F.col("n_targets") == 1))
+    rules, n_solved = rules.select("id", "next", F.lit(1).alias("length"), floor), None
+    while True:
+        solved = F.count_if(F.col("next").isNull())
+        rules, found = stage_measuring(rules, size=F.count("*"), solved=solved)
+        if found["solved"] == n_solved:
+            break
+        n_solved = found["solved"]
+        onward = rules.toDF("next", "further", "further_length", "further_floor")
+        doubled = salted_join(rules.dropna(), onward, "next", max_rows=found["size"]).select(
+            "id",
+            F.col("further").alias("next"),
+            (F.col("length") + F.col("further_length")).alias("length"),
+            F.greatest("floor", F.col("further_floor") + F.col("length")).alias("floor"),
         )
-        return iterate_while(start, step, F.col("fresh"), max_passes)
+        rules = doubled.union(rules.where(F.col("next").isNull()))
+    layers = rules.where(F.col("next").isNull()).select("id", F.col("floor").alias("layer"))
+    removed = state.drop("layer").join(layers, "id", "left")
+    return stage(removed.withColumn("fresh", F.col("layer").isNotNull()))
 
 
 def without_dead_ends(graph: Graph, layers: DataFrame) -> Graph:

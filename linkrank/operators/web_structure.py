@@ -1,11 +1,11 @@
 """The large-scale shape of a web graph, derived from its strong components."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.functions.columns import fan_out
+from linkrank.functions.columns import fan_out, or_else, stacked
 from linkrank.graph import Graph
-from linkrank.operators.components import strong_components
+from linkrank.operators.components import strong_components, weak_components
 from linkrank.operators.reachability import click_distances
 from linkrank.operators.skew import join_both_ends, salted_join
 from linkrank.scratch import stage
@@ -22,34 +22,21 @@ def bow_tie(graph: Graph) -> DataFrame:
     condensed = _edges_with_components(graph, members).select(
         F.col("src_component").alias("src"), F.col("dst_component").alias("dst")
     )
-    reached = _search_from_core(stage(Graph.from_edges(condensed).simple_links()), core)
-    region = (
-        F.when(F.col("forward") & F.col("backward"), "core")
-        .when(F.col("backward"), "in")
-        .when(F.col("forward"), "out")
-        .when(F.col("either"), "tendril")
-        .otherwise("disconnected")
-    )
-    return salted_join(members, reached, "component", "left").select("id", region.alias("region"))
-
-
-def _search_from_core(links: DataFrame, core: DataFrame) -> DataFrame:
-    """``component, forward, backward, either``: three searches, run as one on three copies."""
-    along, against = ("src", "dst"), ("dst", "src")
-    searches = {"forward": [along], "backward": [against], "either": [along, against]}
-
-    def copy_of(search: str, column: str) -> Column:
-        return F.struct(F.lit(search).alias("search"), F.col(column).alias("component"))
-
-    edges = [
-        {"src": copy_of(search, start), "dst": copy_of(search, end)}
-        for search, ways in searches.items()
-        for start, end in ways
-    ]
-    origins = core.select(fan_out(*({"id": copy_of(search, "component")} for search in searches)))
-    reached = click_distances(Graph.from_tables(origins, links.select(fan_out(*edges))), origins)
-    found = [F.bool_or(F.col("search") == search).alias(search) for search in searches]
-    return reached.select("id.*").groupBy("component").agg(*found)
+    core = core.select(F.col("component").alias("id"))
+    condensed = Graph.from_tables(core, stage(Graph.from_edges(condensed).simple_links()))
+    pieces = stage(weak_components(condensed))
+    core_piece = pieces.join(F.broadcast(core), "id").select("component")
+    regions = {
+        "core": core,
+        "in": click_distances(condensed.reversed(), core),
+        "out": click_distances(condensed, core),
+        "tendril": pieces.join(F.broadcast(core_piece), "component"),
+    }
+    # The names sort as they are listed, so the minimum is the first region that applies.
+    claims = stacked(ids.select("id", F.lit(name).alias("region")) for name, ids in regions.items())
+    placed = claims.groupBy("id").agg(F.min("region")).toDF("component", "region")
+    pages = salted_join(members, placed, "component", "left")
+    return pages.select("id", or_else("region", "disconnected").alias("region"))
 
 
 def rank_sinks(graph: Graph, ranks: DataFrame) -> DataFrame:
@@ -80,5 +67,4 @@ def rank_sinks(graph: Graph, ranks: DataFrame) -> DataFrame:
 
 
 def _edges_with_components(graph: Graph, members: DataFrame) -> DataFrame:
-    edges = graph.edges.select("src", "dst", graph.copies.alias("copies"))
-    return join_both_ends(edges, members.select("id", "component"))
+    return join_both_ends(stage(graph.pairs()), members.select("id", "component"))
