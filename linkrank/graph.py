@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.columns import fan_out, named, or_else, stacked
 from linkrank.operators.skew import join_both_ends, salted_join
+from linkrank.scratch import stage
 
 # What loaded graphs carry where their files give no vertex name and no edge label.
 DEFAULT_NAME = "defaultProperty"
@@ -176,7 +177,9 @@ class Graph:
         if not to_dst and not to_src:
             raise ValueError("give at least one value to send")
         directions = ((to_dst, "src", "dst"), (to_src, "dst", "src"))
-        messages = stacked(self._messages(*direction) for direction in directions if direction[0])
+        alike = self.edges.groupBy(*self.edges.drop("copies").columns)
+        graph = replace(self, edges=stage(alike.agg(F.sum(self.copies).alias("copies"))))
+        messages = stacked(graph._messages(*direction) for direction in directions if direction[0])
         return messages.groupBy("id").agg(*(F.sum(c).alias(c) for c in messages.columns[1:]))
 
     def _messages(self, values: Mapping[str, Column], sender: str, receiver: str) -> DataFrame:

@@ -112,7 +112,7 @@ def topic_hits(graph: Graph, roots: DataFrame, iterations: int = 10) -> DataFram
 
 def _base_set_graph(graph: Graph, roots: DataFrame) -> Graph:
     """The links within each topic's base set, between vertices ``(topic, page)``."""
-    links = graph.edges.where(F.col("src") != F.col("dst")).select("src", "dst")
+    links = stage(graph.simple_links())
     ends = F.array("src", "dst")
     touching = links.select(fan_out(*({"id": F.col(end), "ends": ends} for end in ("src", "dst"))))
     at_roots = salted_join(touching, roots.select("topic", "id").distinct(), "id")
@@ -121,7 +121,7 @@ def _base_set_graph(graph: Graph, roots: DataFrame) -> Graph:
     leaving = salted_join(links, members.withColumnRenamed("id", "src"), "src")
     inside = salted_join(leaving, members.withColumnRenamed("id", "dst"), ["topic", "dst"])
     vertices = [F.struct("topic", F.col(end).alias("page")).alias(end) for end in ("src", "dst")]
-    return Graph.from_edges(stage(inside.distinct()).select(*vertices))
+    return Graph.from_edges(stage(inside).select(*vertices))
 
 
 def salsa(graph: Graph, iterations: int = 10) -> DataFrame:

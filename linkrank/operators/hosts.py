@@ -23,7 +23,7 @@ def page_hosts(pages: DataFrame) -> DataFrame:
 def host_links(graph: Graph, hosts: DataFrame) -> DataFrame:
     """``src_host, dst_host, n_edges, n_src_pages, n_dst_pages``, a host with itself included."""
     return (
-        _edges_with_hosts(graph, hosts)
+        edges_with_hosts(graph, hosts)
         .groupBy("src_host", "dst_host")
         .agg(
             F.sum("copies").alias("n_edges"),
@@ -36,7 +36,7 @@ def host_links(graph: Graph, hosts: DataFrame) -> DataFrame:
 def host_pagerank(graph: Graph, hosts: DataFrame, iterations: int = 10) -> DataFrame:
     """``host, rank``: PageRank over the links between hosts; internal links earn nothing."""
     between = (
-        _edges_with_hosts(graph, hosts)
+        edges_with_hosts(graph, hosts)
         .where(F.col("src_host") != F.col("dst_host"))
         .groupBy(F.col("src_host").alias("src"), F.col("dst_host").alias("dst"))
         .agg(F.sum("copies").alias("copies"))
@@ -59,13 +59,13 @@ def host_referrers(graph: Graph, hosts: DataFrame) -> DataFrame:
     outside = F.col("dst_host").isNotNull() & ~F.col("dst_host").eqNullSafe(F.col("src_host"))
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("src", REFERRER_SKETCH_BITS))
     return (
-        _edges_with_hosts(graph, hosts, "left")
+        edges_with_hosts(graph, hosts, "left")
         .where(outside)
         .groupBy(F.col("dst_host").alias("host"))
         .agg(estimate.alias("referrers"))
     )
 
 
-def _edges_with_hosts(graph: Graph, hosts: DataFrame, how: str = "inner") -> DataFrame:
-    edges = graph.edges.select("src", "dst", graph.copies.alias("copies"))
-    return join_both_ends(edges, hosts, how)
+def edges_with_hosts(graph: Graph, hosts: DataFrame, how: str = "inner") -> DataFrame:
+    """Parallel edges are collapsed first; no salt could spread the copies of one link evenly."""
+    return join_both_ends(stage(graph.pairs()), hosts, how)
