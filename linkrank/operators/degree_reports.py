@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions.columns import fan_out, named, or_else, stacked
@@ -41,15 +41,16 @@ def merge_counts(left: DataFrame, right: DataFrame) -> DataFrame:
     return both.agg(*(or_else(F.sum(name), 0).alias(name) for name in both.columns))
 
 
-def in_degree_distribution(in_degrees: DataFrame) -> DataFrame:
+def in_degree_distribution(in_degrees: DataFrame, weight: Column | int = 1) -> DataFrame:
     """``in_degree, n_vertices, log_degree, log_count`` by ascending degree, from 1 up.
 
-    The logarithms are to base 10; a power law shows as a straight line.
+    The logarithms are to base 10; a power law shows as a straight line. ``weight`` is the number
+    of vertices that a row adds to its degree, or takes from it.
     """
     linked = in_degrees.where(F.col("in_degree") > 0)
-    counts = linked.groupBy("in_degree").agg(F.count("*").alias("n_vertices"))
+    counts = linked.groupBy("in_degree").agg(F.sum(F.lit(weight)).alias("n_vertices"))
     logs = {"log_degree": F.log10("in_degree"), "log_count": F.log10("n_vertices")}
-    return counts.withColumns(logs).orderBy("in_degree")
+    return counts.where(F.col("n_vertices") > 0).withColumns(logs).orderBy("in_degree")
 
 
 def degree_distributions(graph: Graph) -> DataFrame:

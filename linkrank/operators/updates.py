@@ -7,8 +7,10 @@ and their arrival order do not matter, and applying a feed twice changes nothing
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.functions.columns import or_else
+from linkrank.functions.columns import or_else, stacked
 from linkrank.graph import complete_links
+from linkrank.operators.ordering import with_group_positions, with_positions
+from linkrank.scratch import stage
 
 
 def page_names(pages: DataFrame) -> DataFrame:
@@ -67,6 +69,38 @@ def apply_link_states(pairs: DataFrame, states: DataFrame) -> DataFrame:
 
     A removed link loses all its parallel edges. An added one keeps those it has, or gets one.
     """
-    merged = pairs.join(states, ["src", "dst"], "full")
-    changed = merged.select("src", "dst", copies_after_change().alias("copies"))
-    return changed.where(F.col("copies") > 0)
+    link = ["src", "dst"]
+    # Unlike a full join, these spare the stored pairs a shuffle when Spark sees few states.
+    reported = states.join(pairs.join(states, link, "left_semi"), link, "left")
+    changed = reported.select(*link, copies_after_change().alias("copies"))
+    return pairs.join(states, link, "left_anti").unionByName(changed.where(F.col("copies") > 0))
+
+
+def link_history(links: DataFrame, events: DataFrame) -> DataFrame:
+    """``src, dst, period_no, valid_from, valid_to``: the periods in which each link existed.
+
+    The ``links`` are there from the start, so their first ``valid_from`` is null; ``valid_to`` is
+    null while a link lasts. Of a link's events at one time only the last counts. Events are
+    ordered by a global sort rather than a window, so those of a flapping link span many tasks.
+    """
+    link = F.struct("src", "dst").alias("link")
+    last = F.max_by(F.col("kind") == "add", "event_id").alias("live")
+    reports = stage(link_changes(events).groupBy("src", "dst", "seen_at").agg(last))
+    reported = reports.select("src", "dst", F.lit(True).alias("reported")).distinct()
+    original = complete_links(links).select("src", "dst").distinct()
+    original = stage(original.join(reported, ["src", "dst"], "left"))
+
+    states = stacked([reports, original.where("reported").toDF("src", "dst", "live")])
+    states = with_positions(states.select(link, "seen_at", "live"), ["link", "seen_at"])
+    before = states.selectExpr("link", "position + 1 AS position", "live AS was_live")
+    switches = states.join(before, ["link", "position"], "left")
+    switches = switches.where(F.col("live") != or_else("was_live", False))
+    # A link's switches alternate and begin with an opening, so each two make a period.
+    switches = with_group_positions(switches.select("link", "seen_at", "live"), "link", ["seen_at"])
+    number = F.ceil(F.col("position") / 2).cast("int").alias("period_no")
+    periods = switches.groupBy("link.src", "link.dst", number).agg(
+        F.max(F.when(F.col("live"), F.col("seen_at"))).alias("valid_from"),
+        F.max(F.when(~F.col("live"), F.col("seen_at"))).alias("valid_to"),
+    )
+    unchanged = original.where(F.col("reported").isNull())
+    return stacked([periods, unchanged.select("src", "dst", F.lit(1).alias("period_no"))])

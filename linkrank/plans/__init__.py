@@ -1,6 +1,6 @@
 """Ready-made queries over a crawl folder.
 
-Each takes ``(spark, data_dir)`` and returns a DataFrame. Batch queries that also write tables or
+Each takes ``(spark, data_dir)`` and returns a DataFrame. Queries that also write tables or
 reports take a folder ``out`` for them, and use scratch space without it. The ``*_sql`` modules
 state the same results in plain DuckDB SQL; the tests hold the queries to them.
 """

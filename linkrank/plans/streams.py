@@ -1,7 +1,8 @@
 """Queries that backfill a streaming job from a crawl's archive.
 
 The archive is replayed in a few deliveries. For each one the job is started afresh from its
-checkpoint, works off what has arrived and stops, as it would under a scheduler.
+checkpoint, works off what has arrived and stops, as it would under a scheduler. The job's tables,
+quarantine and checkpoint stay under ``out``, where a second run only finishes what the first left.
 """
 
 from collections.abc import Callable
@@ -10,8 +11,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.graph import Graph
-from linkrank.scratch import scratch_path
-from linkrank.sources.archive import replay_events, replay_text
+from linkrank.scratch import output_folder
+from linkrank.sources.archive import INBOX, replay_events, replay_text
 from linkrank.sources.crawl import Crawl
 from linkrank.streaming import ingest, live_graph, monitors
 from linkrank.streaming.base import StreamJob
@@ -21,71 +22,79 @@ DELIVERIES = 3
 JobFactory = Callable[[SparkSession, str], StreamJob]
 
 
-def _backfill(crawl: Crawl, table: str, new_job: JobFactory) -> DataFrame:
+def _backfill(crawl: Crawl, table: str, new_job: JobFactory, out: str | None) -> DataFrame:
     spark = crawl.spark
     replay = replay_events if table == "link_events" else replay_text
-    inbox, path = scratch_path(spark, "inbox"), scratch_path(spark, "stream")
-    for _ in replay(crawl.table(table), inbox, DELIVERIES):
+    path = output_folder(spark, out, "stream")
+    for _ in replay(crawl.table(table), path, DELIVERIES):
         job = new_job(spark, path)
-        job.catch_up(job.source(spark, inbox))
+        job.catch_up(job.source(spark, f"{path}/{INBOX}"))
     return new_job(spark, path).result()
 
 
-def stream_edge_list_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_edge_list_ingest(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """Ingest the edge lists as they land, and count the copies of every stored link."""
-    edges = _backfill(Crawl(spark, data_dir), "edge_list_lines", ingest.EdgeListIngest)
+    edges = _backfill(Crawl(spark, data_dir), "edge_list_lines", ingest.EdgeListIngest, out)
     return Graph.from_edges(edges).pairs()
 
 
-def stream_graph_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_graph_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Fill a graph store from arriving tagged files; show which links are stored or waiting."""
-    return _backfill(Crawl(spark, data_dir), "tagged_lines", ingest.GraphExport)
+    return _backfill(Crawl(spark, data_dir), "tagged_lines", ingest.GraphExport, out)
 
 
-def stream_link_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_link_state(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The current state of every reported link."""
-    return _backfill(Crawl(spark, data_dir), "link_events", live_graph.LinkState)
+    return _backfill(Crawl(spark, data_dir), "link_events", live_graph.LinkState, out)
 
 
-def stream_in_degree_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_in_degree_report(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """The in-degree distribution, kept current while links are added and removed."""
     crawl = Crawl(spark, data_dir)
     job = partial(live_graph.InDegreeReport, links=crawl.table("web_links"))
-    return _backfill(crawl, "link_events", job)
+    return _backfill(crawl, "link_events", job, out)
 
 
-def stream_pagerank_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_pagerank_refresh(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """PageRank after 10 iterations, kept fresh while links are added and removed."""
     crawl = Crawl(spark, data_dir)
     links, pages = crawl.table("web_links"), crawl.table("web_pages")
     job = partial(live_graph.PageRankRefresh, links=links, pages=pages, iterations=10)
-    return _backfill(crawl, "link_events", job)
+    return _backfill(crawl, "link_events", job, out)
 
 
-def stream_link_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_link_churn(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The links added and removed per hour, and how many reports came late."""
-    return _backfill(Crawl(spark, data_dir), "link_events", monitors.LinkChurn)
+    return _backfill(Crawl(spark, data_dir), "link_events", monitors.LinkChurn, out)
 
 
-def stream_link_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_link_bursts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The pages that gained links from ten or more sources within an hour."""
-    return _backfill(Crawl(spark, data_dir), "link_events", monitors.LinkBursts)
+    return _backfill(Crawl(spark, data_dir), "link_events", monitors.LinkBursts, out)
 
 
-def stream_link_exchanges(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_link_exchanges(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The pairs of pages that added links to each other within a day."""
-    return _backfill(Crawl(spark, data_dir), "link_events", monitors.LinkExchanges)
+    return _backfill(Crawl(spark, data_dir), "link_events", monitors.LinkExchanges, out)
 
 
-def stream_new_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_pages(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The unfetched pages that the link feed reveals."""
     crawl = Crawl(spark, data_dir)
     job = partial(monitors.NewPages, pages=crawl.table("web_pages"))
-    return _backfill(crawl, "link_events", job)
+    return _backfill(crawl, "link_events", job, out)
 
 
-def stream_trust_leak_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trust_leak_alerts(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """The events in which a trusted page added a link to known spam."""
     crawl = Crawl(spark, data_dir)
     job = partial(monitors.TrustLeakAlerts, reviews=crawl.table("page_reviews"))
-    return _backfill(crawl, "link_events", job)
+    return _backfill(crawl, "link_events", job, out)

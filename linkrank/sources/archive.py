@@ -8,44 +8,53 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
-from linkrank.scratch import scratch_path
 from linkrank.session import parallelism
 from linkrank.sources import files
+from linkrank.sources.snapshots import SnapshotTable
+
+INBOX = "inbox"
 
 
 def restore_text(lines: DataFrame, folder: str) -> None:
-    """Write archived lines as text files. No job depends on line order or file boundaries."""
-    lines.select("line").write.text(folder)
+    """Write archived lines as text, in a subfolder ``file_name=...`` per original file.
+
+    No job depends on line order or on how the lines of one original are spread over files.
+    """
+    lines.select("file_name", "line").write.partitionBy("file_name").text(folder)
+
 
+def replay_text(lines: DataFrame, folder: str, deliveries: int) -> Iterator[int]:
+    """Let archived lines land in the folder's ``INBOX`` as text, pausing after each delivery."""
+    ordered = _in_ranges(lines, ["file_name", "line_no"], deliveries).select("file_name", "line")
+    return _replay(ordered, folder, deliveries, "text", "file_name")
 
-def replay_text(lines: DataFrame, inbox: str, deliveries: int) -> Iterator[int]:
-    """Let archived lines land in ``inbox`` as text files, pausing after each delivery."""
-    return _replay(lines, ["file_name", "line_no"], ["line"], "text", inbox, deliveries)
 
+def replay_events(events: DataFrame, folder: str, deliveries: int) -> Iterator[int]:
+    """Let archived events land in the ``INBOX`` in order of arrival, pausing in the same way."""
+    ordered = _in_ranges(events, ["received_at", "event_id"], deliveries)
+    return _replay(ordered, folder, deliveries, "parquet")
 
-def replay_events(events: DataFrame, inbox: str, deliveries: int) -> Iterator[int]:
-    """Let archived events land in ``inbox`` in order of arrival, pausing after each delivery."""
-    order = ["received_at", "event_id"]
-    return _replay(events, order, events.columns, "parquet", inbox, deliveries)
+
+def _in_ranges(rows: DataFrame, order: list[str], deliveries: int) -> DataFrame:
+    return rows.repartitionByRange(max(deliveries, parallelism(rows.sparkSession)), *order)
 
 
 def _replay(
-    rows: DataFrame,
-    order: list[str],
-    columns: list[str],
-    file_format: str,
-    inbox: str,
-    deliveries: int,
+    rows: DataFrame, folder: str, deliveries: int, file_format: str, *subfolders: str
 ) -> Iterator[int]:
-    """Write all files in one pass and then move them in, so no stream sees half a file."""
+    """Write all files once and then move them in, so no stream sees half a file or a row twice.
+
+    A replay into the same folder goes on with the files that an earlier one has not moved.
+    """
     spark = rows.sparkSession
-    waiting = scratch_path(spark, "replay")
-    n_files = max(deliveries, parallelism(spark))
-    rows.repartitionByRange(n_files, *order).select(*columns).write.save(waiting, file_format)
-    written = files.matching(spark, f"{waiting}/part-*")
+    outbox = SnapshotTable(spark, f"{folder}/outbox")
+    waiting = outbox.publish_files(rows, file_format, version=0, partitionBy=list(subfolders))
+    written = files.matching(spark, "/".join([waiting, *(f"{c}=*" for c in subfolders), "part-*"]))
     for delivery in range(deliveries):
         start, end = (len(written) * part // deliveries for part in (delivery, delivery + 1))
         for file in written[start:end]:
-            files.move(spark, file, inbox)
-        if end > start:
+            subfolder = file.split("/")[-1 - len(subfolders) : -1]
+            files.move(spark, file, "/".join([folder, INBOX, *subfolder]))
+        resumed = not written and not delivery and files.matching(spark, f"{folder}/{INBOX}")
+        if end > start or resumed:
             yield delivery

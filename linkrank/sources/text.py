@@ -84,8 +84,12 @@ def parse_tagged(lines: DataFrame) -> DataFrame:
 
 
 def with_file_names(text: DataFrame) -> DataFrame:
-    """``file_name, line`` of a batch or streaming text source."""
-    return text.select("_metadata.file_path", "value").toDF("file_name", "line")
+    """``file_name, line`` of a batch or streaming text source.
+
+    Files in folders ``file_name=...`` are parts of one original and go by that name.
+    """
+    name = F.col("file_name" if "file_name" in text.columns else "_metadata.file_path")
+    return text.select(name.cast("string"), "value").toDF("file_name", "line")
 
 
 def declared_pages(parsed: DataFrame) -> DataFrame:
@@ -126,6 +130,18 @@ def load_tagged_graph(spark: SparkSession, source: TextInput) -> Graph:
     return Graph.from_tables(*read_tagged(spark, source))
 
 
+def edge_list_lines(links: DataFrame) -> DataFrame:
+    """One ``line`` of an edge list per row of ``src, dst``."""
+    return links.select(F.concat_ws("\t", "src", "dst").alias("line"))
+
+
+def tagged_lines(pages: DataFrame, links: DataFrame) -> DataFrame:
+    """One ``line`` of a tagged file per page and per link. Line breaks in names become spaces."""
+    name = F.nullif(F.translate("name", "\r\n", "  "), F.lit(""))
+    declarations = pages.select(F.concat_ws(" ", F.lit("n"), "id", name).alias("line"))
+    return declarations.union(links.select(F.concat_ws(" ", F.lit("e"), "src", "dst")))
+
+
 def _screen(parsed: DataFrame, source: TextInput) -> DataFrame:
     """Parse the text once into a columnar table, and deal with the malformed lines."""
     malformed = F.col("status") == MALFORMED

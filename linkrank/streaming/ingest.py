@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.scratch import checkpoint
+from linkrank.operators.skew import join_both_ends
+from linkrank.scratch import checkpoint, stage
 from linkrank.sources.graph_store import GraphStore, with_text_ids
 from linkrank.sources.snapshots import SnapshotTable
 from linkrank.sources.text import (
@@ -44,7 +45,8 @@ class EdgeListIngest(StreamJob):
 class GraphExport(StreamJob):
     """Fills a ``GraphStore`` from arriving tagged files.
 
-    A link waits until both its ends are declared, which may happen in a much later file.
+    A link waits until both its ends are declared, which may happen in a much later file. It is
+    tried again only in a batch that declares one of them.
     """
 
     source = staticmethod(stream_lines)
@@ -61,11 +63,19 @@ class GraphExport(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         parsed = checkpoint(batch)
         self.quarantine.append(malformed_lines(parsed), batch_id)
-        self.store.merge_nodes(declared_pages(parsed))
+        # A merge changes a setting of its session, so it runs in the stream's own copy.
+        store, pages = GraphStore(batch.sparkSession, self.store.path), declared_pages(parsed)
+        store.merge_nodes(pages)
         links = with_text_ids(declared_links(parsed))
-        if batch_id > 0:
-            links = self.waiting.read(batch_id - 1).unionByName(links)
-        self.waiting.publish(self.store.insert_links(links), batch_id)
+        if batch_id == 0:
+            self.waiting.publish(store.insert_links(links), batch_id)
+            return
+        declared = stage(pages.selectExpr("string(id) AS id", "true AS new").distinct())
+        waiting = join_both_ends(self.waiting.read(batch_id - 1), declared, "left")
+        retry = F.coalesce("src_new", "dst_new", F.lit(False))
+        refused = store.insert_links(links.union(waiting.where(retry).select("src", "dst")))
+        untried = waiting.where(~retry).join(refused, ["src", "dst"], "left_anti")
+        self.waiting.publish(refused.union(untried.select("src", "dst")), batch_id)
 
     def result(self) -> DataFrame:
         """``src, dst, status`` of all distinct links so far: ``stored`` or ``waiting``."""

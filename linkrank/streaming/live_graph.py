@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.functions.columns import or_else
+from linkrank.functions.columns import or_else, stacked
 from linkrank.graph import Graph
 from linkrank.operators.degree_reports import in_degree_distribution
 from linkrank.operators.pagerank import pagerank
@@ -60,18 +60,19 @@ class _ChangingGraphJob(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return link_states(stream)
 
-    def _stored_once(self, name: str, rows: DataFrame) -> DataFrame:
-        return SnapshotTable(self.spark, f"{self.path}/{name}").publish(rows, version=0)
+    def _stored_once(self, session: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+        return SnapshotTable(session, f"{self.path}/{name}").publish(rows, version=0)
 
-    def _base_pairs(self) -> DataFrame:
-        return self._stored_once("base_pairs", Graph.from_edges(self._links).pairs())
+    def _base_pairs(self, session: SparkSession) -> DataFrame:
+        return self._stored_once(session, "base_pairs", Graph.from_edges(self._links).pairs())
 
 
 class InDegreeReport(_ChangingGraphJob):
     """Publishes the in-degree distribution after every batch.
 
-    Only the links that a batch changed are looked up in the base graph; degrees are the stored
-    base degrees plus what each reported link adds or takes away.
+    A batch looks up only the links and targets that it touches, and moves those targets from
+    their old place in the previous report to their new one. A target's degree is its stored base
+    degree plus what each reported link adds or takes away.
     """
 
     def __init__(self, spark: SparkSession, path: str, links: DataFrame):
@@ -81,16 +82,29 @@ class InDegreeReport(_ChangingGraphJob):
         self.report = SnapshotTable(spark, f"{path}/report")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        pairs, states = self._base_pairs(), stage(batch)
+        pairs, states = self._base_pairs(self.spark), stage(batch)
         # Spark sees the size of a staged batch, and spares the base a shuffle if it is small.
         before = pairs.join(states, LINK, "left_semi")
         change = (copies_after_change() - or_else("copies", 0)).alias("change")
         self._changes.upsert(states.join(before, LINK, "left").select(*LINK, change), batch_id)
 
-        base = self._stored_once("base_degrees", Graph.from_edges(pairs).in_degrees())
-        changes = self._changes.read().select("dst", "change").toDF(*base.columns)
-        degrees = base.unionByName(changes).groupBy("id").agg(F.sum("in_degree").alias("in_degree"))
-        self.report.publish(in_degree_distribution(degrees), batch_id)
+        touched = stage(states.select("dst").distinct())
+        base = self._stored_once(self.spark, "base_degrees", Graph.from_edges(pairs).in_degrees())
+        previous = self.report.read(batch_id - 1) if batch_id else in_degree_distribution(base)
+        base = base.toDF("dst", "change").join(touched, "dst", "left_semi")
+
+        def histogram(changes: DataFrame, sign: int) -> DataFrame:
+            in_degree = F.sum("change").alias("in_degree")
+            degrees = stacked([base, changes]).groupBy("dst").agg(in_degree)
+            return degrees.withColumn("n_vertices", F.lit(sign))
+
+        moves = [
+            previous,
+            histogram(self._changes.read(batch_id, touched), -1),
+            histogram(self._changes.read(among=touched), 1),
+        ]
+        report = in_degree_distribution(stacked(moves), weight=F.col("n_vertices"))
+        self.report.publish(report, batch_id)
 
     def result(self) -> DataFrame:
         """``in_degree, n_vertices, log_degree, log_count``."""
@@ -112,15 +126,13 @@ class PageRankRefresh(_ChangingGraphJob):
         self._pages = pages
         self._iterations = iterations
         self._states = UpsertTable(spark, f"{path}/links", "src long, dst long, live boolean", LINK)
-        self.edges = SnapshotTable(spark, f"{path}/edges", keep=2)
         self.ranks = SnapshotTable(spark, f"{path}/ranks")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._states.upsert(batch, batch_id)
-        self.edges.publish(apply_link_states(self._base_pairs(), self._states.read()), batch_id)
         # Ranking tunes its session, so it runs in the stream's own copy and not in the caller's.
-        edges = SnapshotTable(batch.sparkSession, self.edges.path).read(batch_id)
-        graph = Graph.from_tables(self._pages, edges)
+        base = self._base_pairs(batch.sparkSession)
+        graph = Graph.from_tables(self._pages, apply_link_states(base, stage(self._states.read())))
         self.ranks.publish(pagerank(graph, self._iterations), batch_id)
 
     def result(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """Tables that take one write per micro-batch, and ignore a batch that they already have."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,10 +26,10 @@ class AppendTable:
             rows.write.format("noop").mode("append").save()
         return self._batches.publish(rows, batch_id)
 
-    def read(self, after: int = -1) -> DataFrame:
-        """The rows of the batches later than ``after``; by default of all."""
+    def read(self, after: int = -1, before: float = math.inf) -> DataFrame:
+        """The rows of the batches between the two; by default of all."""
         versions = self._batches.versions()
-        folders = [folder for batch_id, folder in versions.items() if batch_id > after]
+        folders = [folder for batch_id, folder in versions.items() if after < batch_id < before]
         return read_folders(self._spark, folders, self._schema)
 
 
@@ -62,13 +63,18 @@ class UpsertTable:
             self._compacted.publish(self._latest_rows(), batch_id)
         return stored.drop("batch_id")
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._latest_rows().drop("batch_id")
+    def read(self, before: float = math.inf, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those from ``before`` a batch.
 
-    def _latest_rows(self) -> DataFrame:
-        folded = max(self._compacted.versions(), default=-1)
-        rows = self._changes.read(after=folded)
+        ``among`` has some of the key columns and limits the work to the keys that match its rows.
+        """
+        return self._latest_rows(before, among).drop("batch_id")
+
+    def _latest_rows(self, before: float = math.inf, among: DataFrame | None = None) -> DataFrame:
+        folded = max((done for done in self._compacted.versions() if done < before), default=-1)
+        rows = self._changes.read(folded, before)
         if folded >= 0:
             rows = rows.unionByName(self._compacted.read(folded))
+        if among is not None:
+            rows = rows.join(among, among.columns, "left_semi")
         return top_per_group(rows, self._key, [F.desc("batch_id")], 1).drop("position")
