@@ -177,7 +177,7 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     scorer = SCORERS[args.name]
     tuning = _tuning(scorer, args)
     graph = _graph(spark, args)
-    with jobs.timed(args.name):
+    with jobs.timed(spark, args.name):
         scores = scorer(graph, **tuning)
     _publish(scores, args.output)
 

@@ -1,16 +1,17 @@
 """Batch jobs from text files to scores, reports and tables. Each returns what it computed."""
 
-import logging
+import sys
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.graph import DEFAULT_NAME, Graph
 from linkrank.operators.degree_reports import in_degree_distribution
 from linkrank.operators.hits import square_root_authority, square_root_hits
+from linkrank.operators.ordering import with_positions
 from linkrank.operators.pagerank import RESET_PROB, converged_pagerank, pagerank
 from linkrank.operators.score_reports import (
     AUTHORITY_BUCKET_WIDTH,
@@ -18,54 +19,86 @@ from linkrank.operators.score_reports import (
     ranking,
     score_distribution,
     top_scores,
+    verdicts_by_tier,
 )
-from linkrank.operators.trust import DEFAULT_SEED, trustrank
+from linkrank.operators.skew import join_both_ends
+from linkrank.operators.trust import DEFAULT_SEED, rank_and_trust, trustrank
 from linkrank.operators.updates import apply_link_states, link_states
 from linkrank.scratch import checkpoint, stage
 from linkrank.sources.graph_store import GraphStore
-from linkrank.sources.reports import append_report
+from linkrank.sources.reports import append_metrics, append_report
 from linkrank.sources.snapshots import SnapshotTable
-from linkrank.sources.text import TextInput, load_edge_list_graph, read_tagged
-
-logger = logging.getLogger(__name__)
+from linkrank.sources.text import (
+    TextInput,
+    edge_list_lines,
+    load_edge_list_graph,
+    read_tagged,
+    tagged_lines,
+)
 
 
 @contextmanager
-def timed(task: str) -> Iterator[None]:
-    """Log how long a block took. The scorers compute their result before they return."""
+def timed(spark: SparkSession, task: str, report_path: str | None = None) -> Iterator[None]:
+    """Say on standard error how long a block took, and append that to a report if one is given.
+
+    The scorers compute their result before they return, so their whole work is timed.
+    """
     started = time.perf_counter()
     yield
-    logger.info("%s took %.0f ms", task, 1000 * (time.perf_counter() - started))
+    seconds = time.perf_counter() - started
+    print(f"{task} took {seconds:.3f} s", file=sys.stderr)
+    if report_path is not None:
+        append_metrics(spark, report_path, **{f"{task}_seconds": seconds})
 
 
 def score_edge_list_hits(
-    spark: SparkSession, source: TextInput, iteration_limit: int = 100
+    spark: SparkSession, source: TextInput, iteration_limit: int = 100, timings: str | None = None
 ) -> DataFrame:
     """``id, name, authority, hub`` of an edge list; a limit of 100 means 99 iterations."""
     graph = load_edge_list_graph(spark, source)
-    with timed("HITS"):
+    with timed(spark, "hits", timings):
         scores = square_root_hits(graph, iteration_limit)
     return scores.select("id", F.lit(DEFAULT_NAME).alias("name"), "authority", "hub")
 
 
 def score_edge_list_pagerank(
-    spark: SparkSession, source: TextInput, iterations: int = 10, reset_prob: float = RESET_PROB
+    spark: SparkSession,
+    source: TextInput,
+    iterations: int = 10,
+    reset_prob: float = RESET_PROB,
+    timings: str | None = None,
 ) -> DataFrame:
     """``id, rank`` of an edge list."""
     graph = load_edge_list_graph(spark, source)
-    with timed("PageRank"):
+    with timed(spark, "pagerank", timings):
         return pagerank(graph, iterations, reset_prob)
 
 
 def score_edge_list_trustrank(
-    spark: SparkSession, source: TextInput, iterations: int = 100, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    source: TextInput,
+    iterations: int = 100,
+    seed: int = DEFAULT_SEED,
+    timings: str | None = None,
 ) -> DataFrame:
     """``id, prior, trust`` of an edge list, from random priors."""
     graph = load_edge_list_graph(spark, source)
-    with timed("TrustRank"):
+    with timed(spark, "trustrank", timings):
         return trustrank(graph, iterations, seed=seed)
 
 
+def compare_spam_demotion(
+    graph: Graph, labels: DataFrame, held_out: Column, timings: str | None = None
+) -> DataFrame:
+    """``verdicts_by_tier`` of the held-out labels under PageRank and TrustRank.
+
+    Trust spreads from the good pages among the other ``labels`` (``id, is_spam``).
+    """
+    with timed(graph.edges.sparkSession, "scoring", timings):
+        scores = rank_and_trust(graph, labels.where(~held_out & ~F.col("is_spam")))
+    return verdicts_by_tier(scores, ["pagerank", "trustrank"], labels.where(held_out))
+
+
 def named_hits(graph: Graph, iteration_limit: int = 10) -> DataFrame:
     """Square-root authority and hub scores: ``id, name, authority, hub``.
 
@@ -147,6 +180,27 @@ def publish_graph(graph: Graph, path: str) -> Graph:
     )
 
 
+def write_graph_files(graph: Graph, path: str) -> DataFrame:
+    """Publish the graph in both text formats, and return the tagged ``line``s as read back.
+
+    Pages are numbered from 0 by ascending id. Under ``path``, the tables ``tagged``, ``edge_list``
+    and ``numbers`` (``id, number``) each get a new version, all with the same version number.
+    """
+    spark = graph.edges.sparkSession
+    pages = with_positions(graph.vertices.select("id", "name"), ["id"])
+    pages = pages.withColumn("number", F.col("position") - 1)
+    numbers, tagged, edge_list = (
+        SnapshotTable(spark, f"{path}/{name}") for name in ("numbers", "tagged", "edge_list")
+    )
+    stored = numbers.publish(pages.select("id", "number"))
+    version = max(numbers.versions())
+    edges = join_both_ends(graph.edges.select("src", "dst"), stored)
+    edges = stage(edges.select("src_number", "dst_number").toDF("src", "dst"))
+    edge_list.publish_files(edge_list_lines(edges), "text", version)
+    lines = tagged_lines(pages.select("number", "name").toDF("id", "name"), edges)
+    return spark.read.text(tagged.publish_files(lines, "text", version)).toDF("line")
+
+
 def export_tagged_files(spark: SparkSession, source: TextInput, store_path: str) -> GraphStore:
     """Merge tagged files into a graph store: all nodes first, then the links between them.
 

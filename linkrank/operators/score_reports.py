@@ -6,7 +6,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.functions.columns import fan_out
+from linkrank.functions.columns import fan_out, named, or_else, stacked
 from linkrank.functions.numeric import bucket_of
 from linkrank.graph import Graph
 from linkrank.operators.ordering import top_per_group, top_rows, with_positions, with_running_totals
@@ -86,9 +86,7 @@ def rank_correlations(scores: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
     pairs = list(combinations(sorted(columns), 2))
-    spearman = [
-        F.try_divide(F.covar_pop(a, b), F.sqrt(F.var_pop(a) * F.var_pop(b))) for a, b in pairs
-    ]
+    spearman = [_correlation(a, b) for a, b in pairs]
     rows = (
         {"score_a": a, "score_b": b, "spearman": F.col("spearman")[i]}
         for i, (a, b) in enumerate(pairs)
@@ -96,6 +94,39 @@ def rank_correlations(scores: DataFrame, columns: Sequence[str]) -> DataFrame:
     return per_vertex.agg(F.array(*spearman).alias("spearman")).select(fan_out(*rows))
 
 
+def _correlation(a: str, b: str) -> Column:
+    """Aggregate. Rounding can leave a constant column a tiny variance, so its range decides."""
+    both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+    return F.when(both_vary, F.try_divide(F.covar_pop(a, b), F.sqrt(F.var_pop(a) * F.var_pop(b))))
+
+
+def verdicts_by_tier(
+    scores: DataFrame, columns: Sequence[str], labels: DataFrame, n_tiers: int = 20
+) -> DataFrame:
+    """``ranking, tier, n_vertices, n_spam, n_good``: where each score puts the labelled pages.
+
+    Tier 1 is the best of ``n_tiers`` equal parts. Tied pages all go to the best tier that one of
+    them would get, so tiers can be empty; they have a row all the same.
+    """
+    pages = scores.join(labels, "id", "left").unpivot("is_spam", list(columns), "ranking", "score")
+    counts = {
+        "n_vertices": F.count("*"),
+        "n_spam": F.count_if("is_spam"),
+        "n_good": F.count_if(~F.col("is_spam")),
+    }
+    ties = pages.groupBy("ranking", "score").agg(*named(counts))
+    order = ["ranking", F.desc("score")]
+    ties, totals = with_running_totals(ties, order, so_far=F.col("n_vertices"))
+    # The rankings are numbered in one sequence, and each has all pages.
+    n_pages = max(totals["so_far"] // len(columns), 1)
+    higher = (F.col("so_far") - F.col("n_vertices")) % n_pages
+    tier = 1 + F.call_function("div", n_tiers * higher, F.lit(n_pages)).cast("int")
+    grid = ({"ranking": name, "tier": n} for name in columns for n in range(1, n_tiers + 1))
+    every_tier = scores.sparkSession.range(1).select(fan_out(*grid))
+    tiers = stacked([ties.withColumn("tier", tier), every_tier])
+    return tiers.groupBy("ranking", "tier").agg(*(or_else(F.sum(c), 0).alias(c) for c in counts))
+
+
 def top_contributors(
     graph: Graph, ranks: DataFrame, k: int = 3, reset_prob: float = RESET_PROB
 ) -> DataFrame:

@@ -111,6 +111,23 @@ def spam_mass(
     return ranks.select("id", "rank", "untrusted_rank", mass.alias("spam_mass"))
 
 
+def rank_and_trust(
+    graph: Graph, seeds: DataFrame, iterations: int = 20, reset_prob: float = RESET_PROB
+) -> DataFrame:
+    """``id, pagerank, trustrank``: one walk from 1 on every page, one from 1 on the ``seeds``."""
+    trust = reset_prob * own("is_seed").cast("double") + damped_inflow("trustrank", reset_prob)
+    with open_routes(graph) as routes:
+        start = _mark(routes.ids, seeds, "is_seed").withColumns(
+            {"pagerank": F.lit(1.0), "trustrank": F.col("is_seed").cast("double")}
+        )
+        step = routes.step(
+            own("is_seed").alias("is_seed"),
+            next_rank(reset_prob, "pagerank"),
+            trust.alias("trustrank"),
+        )
+        return iterate(start, step, iterations).drop("is_seed")
+
+
 def review_candidates(
     graph: Graph, reviewed: DataFrame, k: int = 100, iterations: int = 10
 ) -> DataFrame:

@@ -114,6 +114,13 @@ def apply_link_events(spark: SparkSession, data_dir: str, out: str | None = None
     return SnapshotTable(spark, output_folder(spark, out, "edges")).publish(merged)
 
 
+def link_history_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Publish the periods in which each link existed, from which any past graph can be read."""
+    crawl = Crawl(spark, data_dir)
+    history = updates.link_history(crawl.table("web_links"), crawl.table("link_events"))
+    return SnapshotTable(spark, output_folder(spark, out, "history")).publish(history)
+
+
 def export_nodes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Export the fetched pages to a graph store and list its nodes."""
     store = GraphStore(spark, output_folder(spark, out, "store"))

@@ -4,6 +4,7 @@ from linkrank.plans.common_sql import (
     CHANGED_EDGES,
     IN_DEGREE_HISTOGRAM,
     LINK_GRAPH,
+    LINK_STATES,
     PAGE_HOSTS,
     PAGE_NAMES,
     STORED_PRIORS,
@@ -114,7 +115,8 @@ APPLY_LINK_EVENTS = statement(
 )
 
 EXPORT_NODES = """
-SELECT DISTINCT id::VARCHAR AS id, coalesce(name, '') AS title, 'Page' AS label FROM web_pages"""
+SELECT DISTINCT id::VARCHAR AS id, coalesce(name, '') AS title, 'Page' AS label FROM web_pages
+QUALIFY name IS NOT NULL OR count(name) OVER (PARTITION BY id) = 0"""
 
 EXPORT_LINKS = """
 SELECT DISTINCT l.src::VARCHAR AS src, l.dst::VARCHAR AS dst, 'LINK' AS link_type FROM web_links l
@@ -168,3 +170,23 @@ SELECT d.host, count(DISTINCT src) AS referrers
 FROM edges JOIN hosts d ON d.id = dst LEFT JOIN hosts s ON s.id = src
 WHERE s.host IS DISTINCT FROM d.host GROUP BY ALL""",
 )
+
+LINK_HISTORY_JOB = statement(
+    WEB_EDGES,
+    LINK_STATES,
+    """
+timeline AS (
+    SELECT DISTINCT src, dst, NULL::TIMESTAMPTZ AS seen_at, true AS live FROM edges
+    UNION ALL
+    SELECT src, dst, seen_at, arg_max(kind, event_id) = 'add' FROM changes GROUP BY ALL),
+switches AS (
+    FROM timeline
+    WINDOW in_time AS (PARTITION BY src, dst ORDER BY seen_at NULLS FIRST)
+    QUALIFY live <> lag(live, 1, false) OVER in_time)""",
+    select="""
+SELECT src, dst, (count_if(live) OVER in_time)::INT AS period_no,
+       seen_at AS valid_from, lead(seen_at) OVER in_time AS valid_to
+FROM switches
+WINDOW in_time AS (PARTITION BY src, dst ORDER BY seen_at NULLS FIRST)
+QUALIFY live""",
+)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linkrank.operators import (
     cocitation,
     components,
+    cores,
     link_sets,
     local_structure,
     neighborhoods,
@@ -67,6 +68,11 @@ def link_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_structure.clustering(Crawl(spark, data_dir).link_graph())
 
 
+def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The densest k-core that holds each page, which links from throwaway pages hardly raise."""
+    return cores.core_numbers(Crawl(spark, data_dir).link_graph())
+
+
 def cocited_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's five most related pages, by how many pages link to both."""
     return cocitation.cocited_pages(Crawl(spark, data_dir).link_graph(), k=5)

@@ -59,19 +59,22 @@ def audit_input_lines(spark: SparkSession, data_dir: str, out: str | None = None
 
 def edge_list_hits_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Square-root authority and hub scores of the edge lists after 99 iterations."""
-    return jobs.score_edge_list_hits(spark, _edge_lists(spark, data_dir, out), iteration_limit=100)
+    source, timings = _edge_lists(spark, data_dir, out), output_folder(spark, out, "timings")
+    return jobs.score_edge_list_hits(spark, source, iteration_limit=100, timings=timings)
 
 
 def edge_list_pagerank_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """PageRank of the edge lists after 10 iterations."""
-    return jobs.score_edge_list_pagerank(spark, _edge_lists(spark, data_dir, out), iterations=10)
+    source, timings = _edge_lists(spark, data_dir, out), output_folder(spark, out, "timings")
+    return jobs.score_edge_list_pagerank(spark, source, iterations=10, timings=timings)
 
 
 def edge_list_trustrank_job(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
     """TrustRank of the edge lists after 100 iterations from random priors."""
-    return jobs.score_edge_list_trustrank(spark, _edge_lists(spark, data_dir, out), iterations=100)
+    source, timings = _edge_lists(spark, data_dir, out), output_folder(spark, out, "timings")
+    return jobs.score_edge_list_trustrank(spark, source, iterations=100, timings=timings)
 
 
 def in_degree_report_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -111,6 +114,12 @@ def tagged_graph_load_job(spark: SparkSession, data_dir: str, out: str | None =
     return stored.vertices.join(stored.degrees(), "id")
 
 
+def write_graph_files_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Publish the page and link tables in both text formats, with pages numbered from 0."""
+    graph = Crawl(spark, data_dir).graph()
+    return jobs.write_graph_files(graph, output_folder(spark, out, "graph_files"))
+
+
 def graph_export_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Export the tagged files to a graph store and list what it holds."""
     source = _tagged_files(spark, data_dir, out)
@@ -122,7 +131,7 @@ def merge_store_nodes(spark: SparkSession, data_dir: str, out: str | None = None
     crawl, store = Crawl(spark, data_dir), GraphStore(spark, output_folder(spark, out, "store"))
     before = crawl.table("store_nodes")
     store.restore(before)
-    store.merge_nodes(text.declared_pages(text.parse_tagged(crawl.table("tagged_lines"))))
+    store.merge_nodes(read_tagged_vertices(spark, data_dir, out))
     kept = before.select("id", "title", F.lit(False).alias("inserted"))
     return store.nodes().join(kept, ["id", "title"], "left").fillna({"inserted": True})
 
@@ -130,10 +139,11 @@ def merge_store_nodes(spark: SparkSession, data_dir: str, out: str | None = None
 def merge_store_links(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Merge the tagged links into the older store: each is kept, inserted or rejected."""
     crawl, store = Crawl(spark, data_dir), GraphStore(spark, output_folder(spark, out, "store"))
-    before, parsed = crawl.table("store_links"), text.parse_tagged(crawl.table("tagged_lines"))
+    before = crawl.table("store_links")
+    pages, links = text.read_tagged(spark, _tagged_files(spark, data_dir, out))
     store.restore(crawl.table("store_nodes"), before)
-    store.merge_nodes(text.declared_pages(parsed))
-    rejected = store.merge_links(text.declared_links(parsed))
+    store.merge_nodes(pages)
+    rejected = store.merge_links(links)
     kept = before.select("src", "dst", F.lit("kept").alias("status"))
     stored = store.links().select("src", "dst").join(kept, ["src", "dst"], "left")
     return stored.fillna({"status": "inserted"}).unionByName(

@@ -5,9 +5,11 @@ from linkrank.plans.common_sql import (
     EDGE_LIST_GRAPH,
     EDGE_LIST_LINES,
     IN_DEGREE_HISTOGRAM,
+    PAGE_NAMES,
     RANDOM_PRIORS,
     TAGGED_GRAPH,
     TOP_TEN,
+    WEB_GRAPH,
     buckets,
     ranks,
     root_scores,
@@ -94,3 +96,15 @@ FROM (SELECT src, dst, true AS was_stored FROM store_links
       UNION ALL SELECT src::VARCHAR, dst::VARCHAR, false FROM edges)
 GROUP BY src, dst""",
 )
+
+WRITE_GRAPH_FILES_JOB = statement(
+    WEB_GRAPH,
+    PAGE_NAMES,
+    "numbers AS (SELECT id, row_number() OVER (ORDER BY id) - 1 AS number FROM vertices)",
+    select="""
+SELECT concat_ws(' ', 'n', number, nullif(translate(name, chr(13) || chr(10), '  '), '')) AS line
+FROM numbers LEFT JOIN names USING (id)
+UNION ALL
+SELECT concat_ws(' ', 'e', s.number, d.number)
+FROM edges JOIN numbers s ON s.id = src JOIN numbers d ON d.id = dst""",
+)
