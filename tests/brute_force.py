@@ -104,11 +104,27 @@ class SmallGraph:
             remaining, layer = remaining - removed, layer + 1
         return layers
 
-    def walk(self, restart: dict[int, float], iterations: int = 300) -> dict[int, float]:
-        """Iterate ``x = restart + 0.85 * in(x)`` from ``x = restart``."""
+    def core_numbers(self) -> dict[int, int]:
+        """Peel off the pages with at most k neighbours, for k = 1, 2, ..."""
+        left = {page: near - {page} for page, near in self.neighbors.items() if near - {page}}
+        cores, k = {}, 0
+        while left:
+            k += 1
+            queue = [page for page, near in left.items() if len(near) <= k]
+            for page in queue:
+                cores[page] = k
+                for other in left.pop(page):
+                    left[other].remove(page)
+                    if len(left[other]) == k:
+                        queue.append(other)
+        return cores
+
+    def walk(self, restart: dict, iterations: int = 300, start_factor: float = 1) -> dict:
+        """Iterate ``x = restart + 0.85 * in(x)`` from ``x = start_factor * restart``."""
         src, dst = np.searchsorted(self.ids, np.array(self.edges, dtype=np.int64).reshape(-1, 2)).T
         share = 0.85 / np.bincount(src)[src]
-        scores = base = np.array([restart.get(page, 0.0) for page in self.ids])
+        base = np.array([restart.get(page, 0.0) for page in self.ids])
+        scores = start_factor * base
         for _ in range(iterations):
             scores = base + np.bincount(dst, scores[src] * share, len(self.ids))
         return dict(zip(self.ids, scores.tolist()))

@@ -32,6 +32,11 @@ def pytest_addoption(parser):
     )
 
 
+def pytest_configure():
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1")
+
+
 def pytest_generate_tests(metafunc):
     if "crawl" in metafunc.fixturenames:
         metafunc.parametrize("crawl", metafunc.config.getoption("crawl") or DEFAULT_CRAWLS)
@@ -43,8 +48,9 @@ def pytest_collection_modifyitems(items):
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
         "spark.log.level": "ERROR",
@@ -67,6 +73,15 @@ def salting(spark):
         yield
 
 
+@pytest.fixture
+def plan_of(capsys):
+    def explain(rows):
+        rows.explain()
+        return capsys.readouterr().out
+
+    return explain
+
+
 @pytest.fixture(scope="session")
 def crawl_folder(tmp_path_factory):
     built = {

@@ -3,11 +3,13 @@
 import pytest
 
 from linkrank import cli
+from linkrank.scratch import scratch_scope
 from linkrank.sources.graph_store import GraphStore
 from linkrank.sources.reports import read_report
 from linkrank.sources.snapshots import SnapshotTable
 from linkrank.streaming.ingest import EdgeListIngest
 from tests.comparison import assert_rows
+from tests.crawls import write_crawl
 
 
 @pytest.fixture
@@ -25,11 +27,10 @@ def run(spark, tmp_path):
     return run_command
 
 
-def test_score_publishes_ranks_and_logs_the_time(spark, run, caplog):
-    caplog.set_level("INFO", "linkrank")
+def test_score_publishes_ranks_and_shows_the_time(spark, run, capsys):
     out = run("score pagerank", "1\t2\n", "--iterations", "1", "--reset-prob", "0.5")
     assert_rows(SnapshotTable(spark, out).read(), [(1, 0.5), (2, 0.75)])
-    assert "pagerank took" in caplog.text
+    assert "pagerank took" in capsys.readouterr().err
 
 
 def test_report_appends(spark, run):
@@ -60,6 +61,18 @@ def test_query_writes_its_tables_beside_the_result(spark, crawl_folder, tmp_path
     assert pages.columns == ["id", "name"] and pages.count() == result.count() > 0
 
 
+def test_stream_query_keeps_its_quarantine_and_can_be_run_again(spark, tmp_path):
+    # The second line is made up to be malformed.
+    lines = [("a b.tsv", 1, "1\t2"), ("a b.tsv", 2, "oops"), ("c.tsv", 1, "1\t2")]
+    crawl, out = write_crawl(tmp_path, {"edge_list_lines": lines}), tmp_path / "out"
+    args = cli.build_parser().parse_args(["query", "stream_edge_list_ingest", crawl, str(out)])
+    for _ in range(2):
+        with scratch_scope(spark):
+            args.run(spark, args)
+        assert_rows(SnapshotTable(spark, f"{out}/result").read(), [(1, 2, 2)])
+        assert_rows(EdgeListIngest(spark, f"{out}/stream").quarantine.read(), [("a b.tsv", "oops")])
+
+
 def test_options_that_do_not_fit_the_job_are_refused(run):
     with pytest.raises(cli.UsageError, match="--iteration-limit"):
         run("score hits", "1\t2\n", "--iterations", "3")

@@ -89,6 +89,34 @@ def test_prune_dead_ends(result, data_dir):
     assert by_id(result, "removed_in_round") == SmallGraph.load(data_dir).dead_end_layers()
 
 
+@for_query(structure.core_numbers)
+def test_core_numbers(result, data_dir):
+    graph = SmallGraph.load(data_dir, common_sql.SIMPLE_GRAPH)
+    cores = graph.core_numbers()
+    assert_rows(result, [(page, len(graph.neighbors[page]), cores[page]) for page in graph.ids])
+
+
+@for_query(rank_reports.spam_demotion_job)
+def test_spam_demotion(result, data_dir):
+    graph = SmallGraph.load(data_dir)
+    spam, good = verdict_ids(data_dir, "spam"), verdict_ids(data_dir, "trusted")
+    kinds = [(1, p % 5 == 0 and p in spam, p % 5 == 0 and p in good) for p in graph.ids]
+    kinds, rows = np.array(kinds, int).reshape(-1, 3), sorted(tuples(result))
+    seeds = {"pagerank": graph.ids, "trustrank": [page for page in good if page % 5]}
+    assert [row[:2] for row in rows] == [(name, tier) for name in seeds for tier in range(1, 21)]
+    for name, pages in seeds.items():
+        scores = np.array(list(graph.walk(dict.fromkeys(pages, 0.15), 20, 1 / 0.15).values()))
+        # Rounding may split a tie, so a page's tier is known only to lie between two.
+        best, worst = (
+            1 + 20 * (np.searchsorted(np.sort(-scores), -scores * factor)) // max(len(scores), 1)
+            for factor in (1 + 1e-12, 1 - 1e-12)
+        )
+        found = np.cumsum([row[2:] for row in rows if row[0] == name], axis=0)
+        for tier, so_far in enumerate(found, 1):
+            assert (kinds[np.minimum(worst, 20) <= tier].sum(axis=0) <= so_far).all()
+            assert (so_far <= kinds[best <= tier].sum(axis=0)).all()
+
+
 @for_query(rankings.pagerank_converged)
 def test_pagerank_converged(result, data_dir):
     assert by_id(result, "rank") == pytest.approx(SmallGraph.load(data_dir).pagerank(), rel=1e-4)

@@ -38,3 +38,18 @@ def test_communities_report_their_modularity(spark, tmp_path):
     models.link_communities(spark, data_dir, str(tmp_path))
     quality = read_report(spark, str(tmp_path / "quality"), METRICS_SCHEMA)
     assert_rows(quality, [("modularity", 0.5)])
+
+
+def test_scoring_job_shows_and_records_its_time(spark, tmp_path, capsys):
+    data_dir = write_crawl(tmp_path, {"edge_list_lines": [("links.tsv", 1, "1\t2")]})
+    text_files.edge_list_pagerank_job(spark, data_dir, str(tmp_path))
+    ((metric, seconds),) = tuples(read_report(spark, str(tmp_path / "timings"), METRICS_SCHEMA))
+    assert metric == "pagerank_seconds"
+    assert f"pagerank took {seconds:.3f} s" in capsys.readouterr().err
+
+
+def test_merging_quarantines_bad_lines_under_their_own_file_name(spark, tmp_path):
+    # The second line is made up to be malformed.
+    data_dir = write_crawl(tmp_path, {"tagged_lines": [("g.txt", 1, "n 1"), ("g.txt", 2, "n x")]})
+    text_files.merge_store_nodes(spark, data_dir, str(tmp_path))
+    assert_rows(SnapshotTable(spark, str(tmp_path / "quarantine")).read(), [("g.txt", "n x")])

@@ -1,5 +1,6 @@
 """The scorers on graphs small enough to work out by hand."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,10 +16,11 @@ from linkrank.operators.pagerank import (
     resumable_pagerank,
 )
 from linkrank.operators.score_reports import rank_correlations, score_distribution
+from linkrank.operators.score_table import score_table
 from linkrank.operators.trust import random_scores, seeded_trustrank, trustrank
 from linkrank.sources.snapshots import SnapshotTable
 from tests.brute_force import SmallGraph
-from tests.comparison import assert_rows, by_id, keyed
+from tests.comparison import assert_rows, by_id, keyed, tuples
 from tests.graphs import MIXED_EDGES, graph_of, ids_of, mixed_graph, table
 
 CYCLE = [(1, 2), (2, 3), (3, 1)]
@@ -118,6 +120,13 @@ def test_rank_correlation_with_ties_and_a_constant_score(spark):
     assert_rows(rank_correlations(scores, ["flat", "b", "a"]), expected)
 
 
+def test_a_constant_score_has_no_correlation_however_partitions_round(spark):
+    sources = np.random.default_rng(1).integers(0, 26_078, 26_078).tolist()
+    scores = score_table(graph_of(spark, zip(sources, range(26_078))), iterations=10)
+    found = tuples(rank_correlations(scores, ["in_degree", "rank", "authority", "hub"]))
+    assert [value for *pair, value in found if "in_degree" in pair] == [None] * 3
+
+
 def test_iteration_limit_before_convergence_warns(spark):
     with pytest.warns(NotConvergedWarning, match="3 iterations"):
         ranks = converged_pagerank(graph_of(spark, CYCLE), max_iterations=3)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from linkrank import Graph
 from linkrank.operators import skew
+from linkrank.operators.hosts import edges_with_hosts
+from linkrank.operators.neighborhoods import own_sketches, widening_step
 from linkrank.operators.ordering import (
     top_per_group,
     with_group_positions,
@@ -15,9 +17,10 @@ from linkrank.operators.ordering import (
     with_running_totals,
 )
 from linkrank.operators.pagerank import next_rank, pagerank
+from linkrank.operators.personalized import backward_step
 from linkrank.operators.routes import LOOP_SETTINGS, iterate, open_routes, repeat
 from linkrank.operators.skew import HOT_KEY_SETTING, find_hot_keys, salted_join
-from linkrank.scratch import checkpoint_root, scratch_scope, stage
+from linkrank.scratch import checkpoint, checkpoint_root, scratch_scope, stage
 from linkrank.session import temporary_settings
 from linkrank.sources import files
 from linkrank.sources.crawl import Crawl
@@ -26,15 +29,6 @@ from tests.comparison import assert_rows, by_id, tuples
 from tests.graphs import MIXED_EDGES, graph_of, table
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(rows):
-        rows.explain()
-        return capsys.readouterr().out
-
-    return explain
-
-
 @pytest.fixture
 def many_ranges(spark):
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
@@ -96,12 +90,37 @@ def test_salted_join_equals_the_plain_join(spark, salting, how):
     assert_rows(salted_join(rows, partners, "key", how), tuples(rows.join(partners, "key", how)))
 
 
-def test_keys_beyond_the_broadcast_bound_are_still_joined(spark, salting, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
-    rows = spark.range(100).withColumn("key", F.col("id") % 10)
+def test_keys_beyond_the_broadcast_bound_are_split_too(spark, salting, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_KEYS", 2)
+    rows = spark.range(201).selectExpr("id", "id div 20 AS key")
     plan = find_hot_keys(rows, "key")
-    assert plan.hot_keys.count() == 2
-    assert plan.join(rows, spark.range(10).toDF("key")).count() == 100
+    shards = plan.split(rows, "id").groupBy("key").agg(F.count_distinct("_shard") > 1)
+    assert_rows(shards, [(key, key < 10) for key in range(11)])
+    assert (plan.hot(rows).count(), plan.cold(rows).count()) == (200, 1)
+    assert plan.join(rows, spark.range(11).toDF("key")).count() == 201
+
+
+def test_personalized_pagerank_leaves_the_edges_in_place(spark, plan_of):
+    scores = table(spark, "start_id long, id long, score double", [(3, 3, 0.15)])
+    with backward_step(graph_of(spark, MIXED_EDGES), 0.15) as step:
+        join = plan_of(step(scores)).partition("ShuffledHashJoin")[2]
+    edge_side, scan, _ = join.partition("InMemoryTableScan")
+    assert scan and "Exchange" not in edge_side
+
+
+def test_harmonic_centrality_moves_only_the_sketches_that_grew(spark, plan_of):
+    with open_routes(graph_of(spark, [(1, 2), (2, 3), (3, 4), (7, 8)])) as routes:
+        resting = checkpoint(own_sketches(routes, seed=1))
+        moved = widening_step(routes, resting)(resting.where("id = 1"))
+        assert by_id(moved, "grew") == {2: True}
+        assert plan_of(moved).count("ENSURE_REQUIREMENTS") == 1
+
+
+def test_copies_of_one_link_are_collapsed_before_they_meet_their_hosts(spark):
+    links = spark.range(6000).selectExpr("greatest(id, 1999) AS src").withColumn("dst", F.lit(1))
+    hosts = spark.range(6000).selectExpr("id", "string(id % 3) AS host")
+    joined = edges_with_hosts(Graph.from_edges(links), hosts)
+    assert tuples(joined.agg(F.count("*"), F.sum("copies"))) == [(4001, 6000)]
 
 
 def test_positions_and_running_totals_span_partitions(spark, many_ranges, plan_of):

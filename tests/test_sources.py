@@ -12,6 +12,7 @@ from linkrank.session import temporary_settings
 from linkrank.sources.audit import audit_lines, read_numbered_lines
 from linkrank.sources.graph_store import GraphStore, UnknownNodeError
 from linkrank.sources.reports import append_report, read_report
+from linkrank.sources.segments import SegmentedTable
 from linkrank.sources.snapshots import SnapshotTable
 from linkrank.sources.text import (
     MalformedInputError,
@@ -23,6 +24,7 @@ from linkrank.sources.text import (
     read_edge_list,
 )
 from tests.comparison import assert_rows, by_id, tuples
+from tests.crashes import uncommit
 from tests.graphs import MIXED_EDGES, MIXED_PAGES, ids_of, mixed_graph, table
 
 MIXED_FILE = """# skipped, as is the blank line
@@ -58,7 +60,8 @@ def text_file(tmp_path):
 
 
 def report_lines(folder: Path) -> list[str]:
-    return [line for part in sorted(folder.glob("*.csv")) for line in part.read_text().splitlines()]
+    parts = sorted(folder.glob("*/*.csv"))
+    return [line for part in parts for line in part.read_text().splitlines()]
 
 
 def test_tagged_file_loads_as_a_graph(spark, text_file):
@@ -170,6 +173,52 @@ def test_export_finishes_after_a_stop_and_can_be_repeated(spark, text_file, tmp_
         assert_rows(store.rejected_links().read(), [("4", "7")])
 
 
+@pytest.mark.parametrize("killed_in", [["links"], ["nodes", "links"]])
+def test_export_after_a_killed_write_has_each_row_once(spark, text_file, tmp_path, killed_in):
+    source, path = TextInput(text_file(MIXED_FILE)), tmp_path / "store"
+    jobs.export_tagged_files(spark, source, str(path))
+    for name in killed_in:
+        uncommit(*(path / name).iterdir())
+    store = jobs.export_tagged_files(spark, source, str(path))
+    assert_rows(store.nodes(), [(str(page), name, "Page") for page, name in MIXED_PAGES])
+    assert_rows(store.links(), STORED_LINKS)
+
+
+def test_the_report_of_a_killed_run_is_never_published(spark, tmp_path):
+    append_report(ids_of(spark, 1, 2), str(tmp_path))
+    uncommit(*tmp_path.iterdir())
+    append_report(ids_of(spark, 1, 2), str(tmp_path))
+    assert_rows(read_report(spark, str(tmp_path), "id long"), [(1,), (2,)])
+
+
+def test_only_a_page_without_any_name_gets_the_empty_title(spark, tmp_path):
+    store = GraphStore(spark, str(tmp_path))
+    for pages in ([(1, "a"), (1, None), (2, None), (2, None), (None, None)], [(1, None)]):
+        store.merge_nodes(table(spark, "id long, name string", pages))
+    assert_rows(store.nodes().drop("label"), [("1", "a"), ("2", "")])
+
+
+def test_stored_segments_join_without_a_shuffle_also_on_further_keys(spark, tmp_path, plan_of):
+    schema = "id long, name string"
+    stored = SegmentedTable(spark, str(tmp_path), schema, ["id"], buckets=3)
+    pages = table(spark, schema, MIXED_PAGES)
+    for part in ("id < 3", "id > 3"):
+        stored.append(pages.where(part))
+    with stored.bucketed() as known:
+        missing = pages.join(known.hint("merge"), ["id", "name"], "left_anti")
+        assert plan_of(missing).count("Exchange") == 1
+        assert tuples(missing) == [(3, "")]
+
+
+def test_written_graph_files_load_as_the_same_graph(spark, tmp_path):
+    jobs.write_graph_files(mixed_graph(spark), str(tmp_path))
+    numbers = by_id(SnapshotTable(spark, str(tmp_path / "numbers")).read(), "number")
+    assert numbers == {page: page - 1 for page in range(1, 8)}
+    edges = [(numbers[src], numbers[dst], "link") for src, dst in MIXED_EDGES]
+    assert_rows(read_edge_list(spark, TextInput(f"{tmp_path}/edge_list/version-*")), edges)
+    assert_rows(load_tagged_graph(spark, TextInput(f"{tmp_path}/tagged/version-*")).edges, edges)
+
+
 def test_strict_export_fails_before_writing_any_link(spark, text_file, tmp_path):
     path = str(tmp_path / "store")
     with pytest.raises(UnknownNodeError, match="4 -> 7"):

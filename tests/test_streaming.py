@@ -1,5 +1,7 @@
 """Streaming jobs that are killed in mid-batch, and that get their input out of order."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,6 +11,7 @@ from linkrank.streaming import ingest, live_graph, monitors
 from linkrank.streaming.sinks import UpsertTable
 from tests.brute_force import SmallGraph
 from tests.comparison import assert_rows, tuples
+from tests.crashes import uncommit
 from tests.crawls import arrow_table, at
 from tests.graphs import ids_of, table
 
@@ -80,6 +83,24 @@ def test_links_wait_for_their_pages(run_with_a_crash):
     assert tuples(job.quarantine.read().select("line")) == [("e 1",)]
 
 
+def test_export_that_is_killed_while_it_writes_links_stores_each_once(spark, tmp_path):
+    class Killed(ingest.GraphExport):
+        def write_batch(self, batch, batch_id):
+            super().write_batch(batch, batch_id)
+            for written in ("store/links", "waiting"):
+                uncommit(*(tmp_path / "job" / written).iterdir())
+            raise ConnectionError("made-up outage")
+
+    (tmp_path / "inbox").mkdir()
+    write_lines(tmp_path / "inbox", 0, ["n 1", "n 2", "e 1 2", "e 2 1", "e 2 3"])
+    stream, path = Killed.source(spark, str(tmp_path / "inbox")), str(tmp_path / "job")
+    with pytest.raises(StreamingQueryException, match="made-up outage"):
+        Killed(spark, path).catch_up(stream)
+    job = ingest.GraphExport(spark, path)
+    job.catch_up(stream)
+    assert_rows(job.result(), [("1", "2", "stored"), ("2", "1", "stored"), ("2", "3", "waiting")])
+
+
 def test_late_event_does_not_override_a_newer_one(run_with_a_crash):
     states = run_with_a_crash(live_graph.LinkState).result().where("src = 1")
     assert_rows(states, [(1, 9, True, at(hours=100), 2), (1, 2, True, at(hours=110), 2)])
@@ -98,6 +119,7 @@ def test_ranks_are_published_after_every_batch(spark, run_with_a_crash):
     final = SmallGraph(BASE_LINKS[:3] + [(1, 9), (9, 1), (3, 9), (4, 9)], [50])
     assert_rows(job.result(), final.pagerank(2).items())
     assert list(job.ranks.versions()) == [0, 1, 2]
+    assert sorted(os.listdir(job.path)) == ["base_pairs", "checkpoint", "links", "ranks"]
 
 
 def test_churn_counts_events_that_are_days_late(run_with_a_crash):

@@ -1,5 +1,6 @@
 """Path searches and similarity joins on shapes that are hard for them."""
 
+import random
 from collections import Counter
 from itertools import combinations, pairwise
 
@@ -10,12 +11,16 @@ from linkrank import Graph
 from linkrank.functions.sketches import BitmapSketch
 from linkrank.operators import cocitation, reachability
 from linkrank.operators.components import strong_components, weak_components
+from linkrank.operators.cores import core_numbers
 from linkrank.operators.link_sets import similar_link_sets
 from linkrank.operators.web_structure import bow_tie
+from linkrank.scratch import stage
 from tests.brute_force import SmallGraph, component_rows
 from tests.comparison import assert_rows, by_id, tuples
 from tests.graphs import graph_of, ids_of, random_edges
 
+LONG_CHAIN = random.Random(0).sample(range(1000, 10**6), 5000)
+
 
 def test_weak_components_of_a_long_sorted_chain(spark):
     edges = [*pairwise(range(3000)), (5000, 5001)]
@@ -41,23 +46,71 @@ def test_core_without_outside_links_and_with_an_equal_rival(spark):
     assert regions == {2: "core", 9: "core", 3: "disconnected", 4: "disconnected"}
 
 
-def test_search_that_moves_on_to_smaller_graphs(spark, monkeypatch, salting):
-    monkeypatch.setattr(reachability, "MIN_EDGES_TO_SHRINK", 0)
-    edges = random_edges(2, 60, 200) + list(pairwise([9, *range(100, 116), 3])) + [(200, 110)]
+@pytest.fixture
+def stages_run(spark, request):
+    """The number of stages that the test has run so far."""
+    context, group = spark.sparkContext, request.node.nodeid
+    context.setJobGroup(group, "counted")
+    tracker = context.statusTracker()
+
+    def count():
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+        return sum(stage.numCompletedTasks > 0 for stage in stages)
+
+    yield count
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+
+def assert_nearest(spark, edges, *origins):
     graph = SmallGraph(edges)
-    expected = [(page, *found) for page, found in graph.nearest([4, 9], graph.targets).items()]
-    origins = ids_of(spark, 9, 4, 9, 999)
-    assert_rows(reachability.click_distances(graph_of(spark, edges), origins), expected)
+    nearest = graph.nearest(set(origins) & set(graph.ids), graph.targets)
+    found = reachability.click_distances(graph_of(spark, edges), ids_of(spark, *origins))
+    assert_rows(found, [(page, *values) for page, values in nearest.items()])
+
+
+def test_leaps_that_miss_a_shorter_way_are_put_right(spark, salting):
+    tails = [[9, *range(100, 140), 3], [112, 300, 125], [4, *range(400, 419), 130], [200, 110]]
+    edges = random_edges(2, 60, 200) + [edge for tail in tails for edge in pairwise(tail)]
+    assert_nearest(spark, edges, 9, 4, 9, 999)
+
+
+def test_a_long_archive_with_side_pages_is_searched_in_few_stages(spark, stages_run):
+    there_and_back = [*pairwise(LONG_CHAIN), *pairwise(reversed(LONG_CHAIN))]
+    assert_nearest(spark, there_and_back + [(page, -page) for page in LONG_CHAIN], LONG_CHAIN[40])
+    assert stages_run() < len(LONG_CHAIN) / 20
 
 
-def test_stripping_that_moves_on_without_the_sure_survivors(spark, monkeypatch):
-    monkeypatch.setattr(reachability, "PASSES_BEFORE_SHRINKING", 2)
-    paths = [[1, 2, 1, *range(10, 18)], [20, 21, 22, 20, 12], [30, 13], [30, 1], [31, 31, 14]]
-    edges = [edge for path in paths for edge in pairwise(path)] + [(40, 17), (40, 11), (40, 11)]
+def test_a_long_chain_is_stripped_in_few_stages(spark, stages_run):
+    edges = [*pairwise(LONG_CHAIN), *((page, -1) for page in LONG_CHAIN)]
+    layers = by_id(reachability.dead_end_layers(graph_of(spark, edges)), "layer")
+    assert layers == {page: layer for layer, page in enumerate([-1, *reversed(LONG_CHAIN)], 1)}
+    assert stages_run() < len(LONG_CHAIN) / 20
+
+
+def test_the_bow_tie_of_a_long_chain_takes_few_stages(spark, stages_run):
+    edges = [*pairwise(LONG_CHAIN), (LONG_CHAIN[2001], LONG_CHAIN[2000])]
+    regions = by_id(bow_tie(graph_of(spark, edges)), "region")
+    assert [regions[page] for page in LONG_CHAIN] == ["in"] * 2000 + ["core"] * 2 + ["out"] * 2998
+    assert stages_run() < len(LONG_CHAIN) / 5
+
+
+def test_chains_that_fork_and_meet_beside_sure_survivors(spark):
+    paths = [[1, 2, 1, *range(100, 180)], [20, 21, 22, 20, 112], [30, 113], [30, 1], [31, 31, 114]]
+    paths += [[130, *range(200, 250), 150], [40, 177], [40, 111], [40, 111]]
+    edges = [edge for path in paths for edge in pairwise(path)]
     layers = reachability.dead_end_layers(graph_of(spark, edges))
     assert by_id(layers, "layer") == SmallGraph(edges).dead_end_layers()
 
 
+def test_cores_of_a_long_chain_a_ring_and_a_tangle(spark, stages_run):
+    ring = pairwise([*range(-200, -100), -200])
+    edges = [*pairwise([0, *LONG_CHAIN]), *ring, *random_edges(1, 60, 300)]
+    found = by_id(core_numbers(graph_of(spark, edges)), "core_number")
+    assert found == SmallGraph(edges).core_numbers()
+    assert stages_run() < len(LONG_CHAIN) / 20
+
+
 def test_pruned_graph_keeps_the_edges_between_survivors(spark):
     surviving = [(1, 2), (1, 2), (2, 1), (0, 1), (7, 7)]
     graph = graph_of(spark, surviving + [(2, 3), (3, 4), (3, 4), (3, 5), (4, 5)])
@@ -66,9 +119,8 @@ def test_pruned_graph_keeps_the_edges_between_survivors(spark):
     assert_rows(reachability.without_dead_ends(graph, layers).edges, surviving)
 
 
-@pytest.mark.parametrize(("hub_degree", "max_hubs"), [(0, 4096), (6, 4096), (0, 5)])
-def test_cocitation_is_exact_whichever_sources_are_hubs(spark, monkeypatch, hub_degree, max_hubs):
-    monkeypatch.setattr(cocitation, "MAX_HUBS", max_hubs)
+@pytest.mark.parametrize(("hub_degree", "listed_hubs"), [(0, 32), (6, 32), (0, 3)])
+def test_cocitation_is_exact_whichever_sources_are_hubs(spark, hub_degree, listed_hubs):
     directories = [(100 + step, page) for step in (1, 2, 3) for page in range(0, 90, step)]
     graph, expected = SmallGraph(random_edges(3, 50, 280) + directories), []
     for page in graph.ids:
@@ -76,7 +128,16 @@ def test_cocitation_is_exact_whichever_sources_are_hubs(spark, monkeypatch, hub_
         shared = Counter(o for source in sources for o in graph.targets[source] - {source, page})
         best = sorted((-n, other) for other, n in shared.items() if n >= 2)[:3]
         expected += [(page, other, -n, place) for place, (n, other) in enumerate(best, 1)]
-    assert_rows(cocitation.cocited_pages(graph_of(spark, graph.edges), 3, hub_degree), expected)
+    related = cocitation.cocited_pages(graph_of(spark, graph.edges), 3, hub_degree, listed_hubs)
+    assert_rows(related, expected)
+
+
+def test_thousands_of_hubs_that_overlap_by_chance_cause_few_comparisons(spark):
+    n_hubs, degree = 5000, 80
+    links = spark.range(n_hubs * degree)
+    links = links.selectExpr(f"id div {degree} AS src", "pmod(xxhash64(id), 200000) AS id")
+    members = stage(cocitation.class_members(cocitation.hub_lists(links.distinct(), 64, 32)))
+    assert cocitation.class_meetings(members, members, k=5).count() < 2 * n_hubs * degree
 
 
 def test_cocitation_under_mirrored_directories_does_not_pair_their_targets(spark):
