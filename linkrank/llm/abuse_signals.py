@@ -33,6 +33,10 @@ STRENGTHS = (0.4, 0.6, 0.8, 0.95)
 
 NEARBY_WORDS = 5
 
+# Damped densities treat shorter texts as this long, so that one stray word weighs little. Plain
+# counts are no features: chance hits add up in a long text until it would pass for abusive.
+DAMPING_WORDS = 200
+
 WORD_SIGNALS = (
     "strength",
     *(f"strength_{level}" for level in STRENGTHS),
@@ -42,8 +46,7 @@ WORD_SIGNALS = (
     "obfuscated",
 )
 NAMES = (
-    "strongest_word",
-    *(f"{signal}_{measure}" for measure in ("count", "density") for signal in WORD_SIGNALS),
+    *(f"{signal}_{kind}" for kind in ("density", "damped_density") for signal in WORD_SIGNALS),
     "capitals",
     "exclamations",
     "masking_symbols",
@@ -119,9 +122,8 @@ def features(texts: Ragged, lexicon: Lexicon, versions: np.ndarray) -> np.ndarra
     )
     return np.column_stack(
         [
-            rows.reduce(np.maximum, strength),
-            counts,
             counts / np.maximum(rows.lengths, 1)[:, None],
+            counts / np.maximum(rows.lengths, DAMPING_WORDS)[:, None],
             byte_counts / np.maximum(texts.lengths, 1)[:, None],
         ]
     )
