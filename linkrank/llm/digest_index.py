@@ -5,11 +5,7 @@ New documents are checked with a sort-merge anti-join in which the index is neve
 what is new is appended as a segment. Only digests move; texts stay where they are.
 """
 
-import re
 import string
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,8 +15,7 @@ from linkrank.functions.columns import or_else
 from linkrank.llm.corpus import whole_text
 from linkrank.operators.skew import Salting
 from linkrank.scratch import stage, stage_measuring
-from linkrank.session import parallelism
-from linkrank.sources import files
+from linkrank.sources.segments import SegmentedTable
 
 
 def text_digest() -> Column:
@@ -41,49 +36,18 @@ class DigestIndex:
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
-        self.spark = spark
-        self.path = path
-        stored = {int(re.findall(r"-of-(\d+)-buckets$", s)[0]) for s in self._segments()}
-        self.buckets = min(stored, default=buckets or parallelism(spark))
-
-    @contextmanager
-    def entries(self) -> Iterator[DataFrame]:
-        """All segments as one bucketed table, which is in the catalog while the block lasts."""
-        with self._table_name() as table:
-            self.spark.sql(
-                f"CREATE TABLE {table} (digest binary, keep_id long, segment int) USING parquet"
-                " PARTITIONED BY (segment) CLUSTERED BY (digest) SORTED BY (digest)"
-                f" INTO {self.buckets} BUCKETS LOCATION {{path}}",
-                path=self.path,
-            )
-            for number, folder in enumerate(self._segments()):
-                self.spark.sql(
-                    f"ALTER TABLE {table} ADD PARTITION (segment = {number}) LOCATION {{folder}}",
-                    folder=folder,
-                )
-            yield self.spark.table(table).drop("segment").hint("merge")
+        self.table = SegmentedTable(spark, path, "digest binary, keep_id long", ["digest"], buckets)
 
     def add(self, digests: DataFrame) -> None:
         """Admit the unseen texts among ``doc_id, digest``, each under its largest id."""
         candidates = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))
-        folder = f"{self.path}/segment-{uuid.uuid4().hex}-of-{self.buckets}-buckets"
-        with self.entries() as known, self._table_name() as segment:
-            unseen = candidates.join(known, "digest", "left_anti")
-            writer = files.marking_writer(unseen.repartition(self.buckets, "digest"))
-            writer = writer.bucketBy(self.buckets, "digest").sortBy("digest")
-            writer.saveAsTable(segment, format="parquet", path=folder)
-
-    def _segments(self) -> list[str]:
-        return files.complete_folders(self.spark, f"{self.path}/segment-*-buckets")
-
-    @contextmanager
-    def _table_name(self) -> Iterator[str]:
-        """Spark knows buckets only through the catalog. Dropping an external table keeps its files."""
-        name = f"digest_index_{uuid.uuid4().hex}"
-        try:
-            yield name
-        finally:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        with self.table.bucketed() as known:
+            self.table.append(candidates.join(known.hint("merge"), "digest", "left_anti"))
+
+    def with_holders(self, digests: DataFrame) -> DataFrame:
+        """Add ``keep_id`` to rows with distinct digests, leaving out the unknown ones."""
+        with self.table.bucketed() as known:
+            return stage(digests.join(known.hint("merge"), "digest"))
 
 
 def exact_duplicates(docs: DataFrame, index: DigestIndex, increments: int = 1) -> DataFrame:
@@ -111,9 +75,7 @@ def exact_duplicates(docs: DataFrame, index: DigestIndex, increments: int = 1) -
     for above, first in pairwise(sorted(bounds, reverse=True)):
         index.add(digests.where(or_else("doc_id", low).between(first, above - 1)))
 
-    with index.entries() as known:
-        sizes = digests.groupBy("digest").agg(F.count("*").alias("group_size"))
-        groups = stage(sizes.join(known, "digest"))
+    groups = index.with_holders(digests.groupBy("digest").agg(F.count("*").alias("group_size")))
     judged = Salting.from_sizes(groups, ["digest"], F.col("group_size")).join(digests, groups)
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
     return judged.select("doc_id", "digest", "keep_id", "group_size", kept.alias("kept"))

@@ -40,7 +40,8 @@ def merge(vocabulary: Vocabulary, sequences: Ragged) -> Ragged:
     result = vocabulary.byte_ids[sequences.values]
     survives = np.ones(len(result), bool)
 
-    symbols, places, lengths = result.copy(), np.arange(len(result), dtype=np.int32), sequences.lengths
+    symbols, lengths = result.copy(), sequences.lengths
+    places = np.arange(len(result), dtype=np.int32)
     ranks = vocabulary.ranks(symbols, np.roll(symbols, -1))
     while len(lengths):
         offsets = offsets_of(lengths)

@@ -21,7 +21,8 @@ words AS (
 ),
 shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id,
-           unnest([array_to_string(w[i:i + 1], ' ') FOR i IN range(1, greatest(len(w), 2))]) AS shingle
+           unnest([array_to_string(w[i:i + 1], ' ') FOR i IN range(1, greatest(len(w), 2))])
+               AS shingle
     FROM words WHERE len(w) > 0
 ),
 sizes AS (SELECT doc_id, count(*) AS n FROM shingles GROUP BY doc_id),

@@ -28,7 +28,7 @@ def threads_from_turns(turns: DataFrame) -> DataFrame:
     """
     order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
     number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    messages = turns.select(F.col("conv_id").alias("tree_id"), number.alias("message_id"), "role", "text")
+    messages = turns.select("conv_id", number, "role", "text").toDF(*MESSAGE, "role", "text")
     parent = F.nullif(F.col("message_id") - 1, F.lit(0))
     return messages.withColumns({"parent_id": parent, "score": F.lit(0.0)})
 

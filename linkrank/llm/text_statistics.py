@@ -38,7 +38,7 @@ NAMES = (
 
 
 def measure(texts: Ragged) -> np.ndarray:
-    """One row of ``NAMES`` per text: shares from 0 to 1, then logarithms. Empty texts give zeros."""
+    """One row of ``NAMES`` per text: shares from 0 to 1, then logarithms. Zeros if it is empty."""
     table = np.full(256, SYMBOLS, np.uint8)
     for kind, members in enumerate(BYTE_CLASSES.values()):
         table[list(members)] = kind

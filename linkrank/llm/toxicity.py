@@ -5,6 +5,7 @@ too much on the very texts that it was learned from, so the examples are dealt i
 is described by the lexicon of the other folds. Two folds are kept from the trees for calibration.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -107,14 +108,15 @@ def fit(
     return ToxicityModel(base_rate, lexicon, trees, calibration)
 
 
-def _examples(docs: DataFrame, verdicts: DataFrame, sizes: tuple[int, int], limit: int) -> DataFrame:
-    """``text, label, weight, fold`` of the sampled distinct texts. Folds share each class evenly."""
-    chosen = stacked(
-        top_rows(verdicts.where(F.col("label") == label), [F.xxhash64("doc_id")], limit).withColumns(
-            {"weight": F.lit(max(1.0, size / limit)), "fold": F.col("position") % FOLDS}
-        )
-        for label, size in enumerate(sizes)
-    )
+def _examples(docs: DataFrame, verdicts: DataFrame, sizes: Sequence[int], limit: int) -> DataFrame:
+    """``text, label, weight, fold`` of the sampled distinct texts. Folds share a class evenly."""
+
+    def sample(label: int, size: int) -> DataFrame:
+        first = top_rows(verdicts.where(F.col("label") == label), [F.xxhash64("doc_id")], limit)
+        weight = F.lit(max(1.0, size / limit))
+        return first.withColumns({"weight": weight, "fold": F.col("position") % FOLDS})
+
+    chosen = stacked(sample(label, size) for label, size in enumerate(sizes))
     example = F.max(F.struct("label", "doc_id", "weight", "fold")).alias("example")
     distinct = docs.join(F.broadcast(chosen), "doc_id").groupBy("text").agg(example)
     return stage(distinct.select("text", "example.*"))
@@ -125,7 +127,7 @@ def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
 
     def gather(chunk: pa.RecordBatch) -> pa.RecordBatch:
         terms, densities = Words.of(Ragged.from_arrow(chunk["text"])).densities()
-        folds, labels = (column[terms.row_numbers] for column in numpy_columns(chunk, "fold", "label"))
+        folds, labels = (each[terms.row_numbers] for each in numpy_columns(chunk, "fold", "label"))
         evidence = np.minimum(densities / FULL_DENSITY, 1)
         columns = {"term": terms.values.view(np.int64), "fold": folds}
         return pa.record_batch(columns | {"toxic": evidence * labels, "seen": evidence})

@@ -94,5 +94,6 @@ def shingles(words: Ragged, width: int) -> Ragged:
     available = np.repeat(n_words, counts)
     hashes = np.zeros(len(first), np.uint64)
     for place in range(width):
-        hashes = scramble(hashes + words.values.take(first + place, mode="clip") * (place < available))
+        word = words.values.take(first + place, mode="clip")
+        hashes = scramble(hashes + word * (place < available))
     return Ragged(hashes, offsets_of(counts))
