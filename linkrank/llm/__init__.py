@@ -1,5 +1,6 @@
 """Preparing crawled text for language-model training.
 
-Operators take a DataFrame of documents with an integer ``doc_id`` and a ``text``. A null text
-counts as empty everywhere. Nothing else in the library depends on this package.
+Operators take a DataFrame of documents with an integer ``doc_id`` and a ``text``. In all of them a
+null text counts as empty, a text of any length is processed whole, and an empty table gives an
+empty result. Nothing else in the library depends on this package.
 """

@@ -56,7 +56,7 @@ def exact_duplicates(docs: DataFrame, index: DigestIndex, increments: int = 1) -
     Texts are equal if identical after lower-casing A-Z; null equals empty. A text that the index
     knows keeps its earlier holder. Otherwise the largest ``doc_id`` stays, a null id counting as
     the smallest. Rows that repeat both id and text get the same verdict, and so does a second run
-    over the same documents. Other columns are ignored.
+    over the same documents. Other columns are ignored, and an empty table adds and gives no rows.
 
     Args:
         increments: Load the index in this many ranges of ids, highest first. The result is the

@@ -27,6 +27,7 @@ def fingerprint(text: Column | str, n_samples: int = 64, term_words: int = 2) ->
 
     Terms are runs of ``term_words`` words, with A-Z in lower case; a shorter text is one term.
     Equal texts have equal fingerprints. Null, empty and blank texts share the one of all zeros.
+    No other column and no other row has any effect.
     """
     if n_samples < 1 or term_words < 1:
         raise ValueError("a fingerprint needs a sample, and a term needs a word")

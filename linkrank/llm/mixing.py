@@ -68,7 +68,7 @@ def mix(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     The result has the columns of ``docs``, whatever their names. Its rows and their order depend
     on the seed and the documents, not on partitioning. Null ids and null or empty texts are drawn
     like any others, and rows that repeat id and text get the same count. A source with no rate, or
-    a rate of 0, yields no rows.
+    a rate of 0, yields no rows, and neither does an empty table.
     """
     distributions = stage(_distributions(rates))
     rows = docs.select(

@@ -82,7 +82,8 @@ def near_duplicate_groups(
     probability below 1e-5, and more similar pairs far less often.
 
     A row without words or without an id is linked with nothing and kept. Rows that share an id
-    are one member of a group, with the links of all their texts. Other columns are ignored.
+    are one member of a group, with the links of all their texts. Other columns are ignored, and
+    an empty table gives no rows.
     """
     sketches, roots = _group(docs, resemblance, block_documents)
     grouped = sketches.join(roots, F.col("doc_id") == F.col("node"), "left")

@@ -87,7 +87,7 @@ def measure_documents(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """Per row ``doc_id, statistics, trusted``, stored; ``trusted`` lists the ids of good documents.
 
     Null texts are measured as empty, rows without an id are unlabelled, and repeated rows count
-    each time. Other columns are ignored.
+    each time. Other columns are ignored, and an empty table gives no rows.
     """
 
     def measure(chunk: pa.RecordBatch) -> pa.RecordBatch:

@@ -39,7 +39,7 @@ def format_conversations(
     """Format the ``best_paths`` of every tree, each as one conversation.
 
     A null role or text counts as empty. Of rows that share a message id, the smallest role and
-    text is used. Other columns are ignored.
+    text is used. Other columns are ignored, and an empty table gives no rows.
 
     Returns:
         ``tree_id``, ``branch`` (1 is the best), ``leaf_id``, ``score``, ``n_turns``, ``text`` and

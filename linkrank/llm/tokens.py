@@ -25,28 +25,39 @@ LEAF_BYTES = 16_384
 def with_token_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``n_tokens`` to every row, replacing a column of that name. Nothing is shuffled.
 
-    A null or empty text has 0 tokens. Other columns, null or repeated, pass through.
+    A null or empty text has 0 tokens, and a long one is counted whole. Other columns, nulls and
+    repeated rows pass through, and an empty table stays empty.
     """
     count = chunked_udf(lambda texts: pa.array(count_chunk(vocabulary, texts)), "long", CHUNK_BYTES)
     return docs.withColumn("n_tokens", count(whole_text()))
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, leaf_bytes: int = LEAF_BYTES) -> DataFrame:
+def encode(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    leaf_bytes: int = LEAF_BYTES,
+    spread_above: int | None = None,
+) -> DataFrame:
     """``doc_id, token_ids`` for every row, by tree concatenation.
 
-    A text is halved, at any byte, until its parts fit ``leaf_bytes``. These leaves are spread
-    over the cluster and encoded in parallel, then brought together and joined. A text that is a
-    single leaf has no join and is encoded where it is read. The ids do not depend on the leaf size.
+    A text is halved, at any byte, until its parts fit ``leaf_bytes``. These leaves are encoded in
+    parallel and then joined. The ids depend on neither size.
 
     A null or empty text has no ids. Null and repeated ids and repeated rows each get their own
-    row. Other columns are ignored.
+    row, and an empty table gives none. Other columns are ignored.
+
+    Args:
+        spread_above: The leaves of texts with more bytes, by default of all that have several, are
+            spread over the cluster. Other rows stay in their task and keep their order.
     """
     if leaf_bytes < 1:
         raise ValueError("leaf_bytes must be positive")
+    margin = CONTEXT_BYTES + max(map(len, vocabulary.special_ids), default=0)
+    joiner = Concatenator(vocabulary, partial(encode_chunk, vocabulary), margin)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
-    fits = F.octet_length("text") <= leaf_bytes
-    leaves = _encode_texts(_spread_leaves(texts.where(~fits), leaf_bytes), vocabulary)
-    return _encode_texts(texts.where(fits), vocabulary).union(_join_leaves(leaves, vocabulary))
+    stays = F.octet_length("text") <= (leaf_bytes if spread_above is None else spread_above)
+    leaves = _encode_texts(_spread_leaves(texts.where(~stays), leaf_bytes), joiner, leaf_bytes)
+    return _encode_texts(texts.where(stays), joiner, leaf_bytes).union(_join_leaves(leaves, joiner))
 
 
 def decoded_text(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -60,11 +71,12 @@ def decoded_text(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     return F.make_valid_utf8(spell(known).cast("string"))
 
 
-def _encode_texts(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def _encode_texts(rows: DataFrame, joiner: Concatenator, leaf_bytes: int) -> DataFrame:
     """Replace ``text`` by ``token_ids``."""
 
     def encode_rows(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        ids = encode_chunk(vocabulary, Ragged.from_arrow(chunk["text"]))
+        leaves, counts = halve(Ragged.from_arrow(chunk["text"]), leaf_bytes)
+        ids = joiner.join_trees(joiner.encode(leaves), counts)
         return chunk.drop_columns("text").append_column("token_ids", ids.to_lists())
 
     others = ", ".join(f"{name} {kind}" for name, kind in rows.drop("text").dtypes)
@@ -85,15 +97,11 @@ def _spread_leaves(texts: DataFrame, leaf_bytes: int) -> DataFrame:
     return leaves.groupBy(*leaves.columns).agg(F.count("*").alias("copies"))
 
 
-def _join_leaves(leaves: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    margin = CONTEXT_BYTES + max(map(len, vocabulary.special_ids), default=0)
-    concatenator = Concatenator(vocabulary, partial(encode_chunk, vocabulary), margin)
-
+def _join_leaves(leaves: DataFrame, joiner: Concatenator) -> DataFrame:
     def join(batch: pa.RecordBatch) -> pa.RecordBatch:
         trees = batch["leaves"]
-        ids = concatenator.join_trees(
-            Ragged.from_arrow(trees.flatten()), trees.value_lengths().to_numpy()
-        )
+        counts = trees.value_lengths().to_numpy()
+        ids = joiner.join_trees(Ragged.from_arrow(trees.flatten()), counts)
         return batch.drop_columns("leaves").append_column("token_ids", ids.to_lists())
 
     in_order = F.sort_array(F.collect_list(F.struct("leaf", "token_ids")))["token_ids"]

@@ -51,7 +51,8 @@ class ToxicityModel:
     def with_scores(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the chance that the whole text is toxic, replacing a column of that name.
 
-        Null is scored as the empty text. Other columns pass through, and nothing is shuffled.
+        Null is scored as the empty text. Other columns, nulls and repeated rows pass through, an
+        empty table stays empty, and nothing is shuffled.
         """
         if self.trees is None:
             return docs.withColumn("score", F.lit(self.base_rate))
