@@ -2,6 +2,9 @@
 
 Run it as ``spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER``. Every stage is written
 as Parquet to the shared checkpoint folder before the next one reads it.
+
+All stages but the last pass further columns through, whatever their names. Every stage takes null
+ids, null sources, repeated rows and texts of any length, and leaves an empty table empty.
 """
 
 import argparse
@@ -18,34 +21,51 @@ from linkrank.llm.queries import MIN_QUALITY, standard_vocabulary, trusted_docum
 from linkrank.scratch import scratch_path, scratch_scope, stage
 from linkrank.session import freeing_shuffles
 
+LONGEST_TEXT_PER_TASK = 4 << 20
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Fit the quality classifier to the documents and drop those that it rejects."""
+    """Fit the quality classifier to the documents and drop those that it rejects.
+
+    Those include all null and blank texts. Without trusted documents, no others are dropped.
+    """
     model = quality.fit(quality.measure_documents(docs, trusted_documents(spark, sf_dir)))
     # Measuring the texts again is cheaper than shuffling them to their stored statistics.
     return docs.where(model.score() >= MIN_QUALITY)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the largest id of each text, starting from an empty digest index."""
+    """Keep the largest id of each text, starting from an empty digest index.
+
+    Null and empty texts are equal. Of repeated rows, one stays.
+    """
     return drop_exact_duplicates(docs, DigestIndex(spark, scratch_path(spark, "digest_index")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group that shares 80% of its five-word shingles."""
+    """Keep the smallest id of each group that shares 80% of its five-word shingles.
+
+    Rows without words or without an id resemble nothing and stay. Of repeated rows, one stays.
+    """
     return drop_near_duplicates(docs, Resemblance(shingle_words=5, min_percent=80))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Weight the sources by the root of their size and shuffle. Copies keep their ``doc_id``."""
+    """Weight the sources by the root of their size and shuffle. Copies keep their ``doc_id``.
+
+    Rows without a source are one source. A source that has no text at all is left out.
+    """
     return mixing.mix(docs, mixing.repetition_rates(docs))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id, token_ids, n_tokens``, and ``decoded_sha256`` to check against the source text."""
+    """``doc_id, token_ids, n_tokens``, and ``decoded_sha256`` to check against the source text.
+
+    Every row gets a row, in the order of the mix; only the very longest texts move to the end.
+    """
     vocabulary = standard_vocabulary()
     decoded = tokens.decoded_text("token_ids", vocabulary)
-    return tokens.encode(docs, vocabulary).withColumns(
+    return tokens.encode(docs, vocabulary, spread_above=LONGEST_TEXT_PER_TASK).withColumns(
         {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2(decoded, 256)}
     )
 
