@@ -85,7 +85,9 @@ def map_text_groups(rows: DataFrame, keys: Sequence[str], kernel: Kernel, schema
                     yield kernel(chunk[:last_group])
         yield from map(kernel, waiting)
 
-    return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys), in_groups, schema)
+    # A total order lets a retried task form the very chunks that the lost one did.
+    ordered = rows.repartition(*keys).sortWithinPartitions(*keys, *rows.drop(*keys).columns)
+    return map_batches(ordered, in_groups, schema)
 
 
 def numpy_columns(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:

@@ -36,7 +36,7 @@ FULL_DENSITY = 0.01
 DOUBT = 1.0
 
 # Boosting runs many short jobs over the examples, which go faster in few tasks.
-EXAMPLES_PER_TASK = 5000
+EXAMPLES_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -129,7 +129,8 @@ def _learn_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
     def gather(chunk: pa.RecordBatch) -> pa.RecordBatch:
         terms, densities = Words.of(Ragged.from_arrow(chunk["text"])).densities()
         folds, labels = (each[terms.row_numbers] for each in numpy_columns(chunk, "fold", "label"))
-        evidence = np.minimum(densities / FULL_DENSITY, 1)
+        # Multiples of 2^-16 add up exactly in any order, so every run learns the same lexicon.
+        evidence = np.rint(np.minimum(densities / FULL_DENSITY, 1) * 2**16) / 2**16
         columns = {"term": terms.values.view(np.int64), "fold": folds}
         return pa.record_batch(columns | {"toxic": evidence * labels, "seen": evidence})
 
@@ -162,7 +163,8 @@ def _describe(examples: DataFrame, lexicon: Lexicon) -> tuple[DataFrame, DataFra
         size=F.count("*"),
         cases=F.size(F.collect_set(F.struct("label", calibrates))),
     )
-    described = described.repartition(found["size"] // EXAMPLES_PER_TASK + 1)
+    n_tasks = found["size"] // EXAMPLES_PER_TASK + 1
+    described = described.repartition(n_tasks).sortWithinPartitions(*described.columns)
     described = described.withColumn("features", array_to_vector(F.col("features")))
     if found["cases"] < 4:
         return described, described
