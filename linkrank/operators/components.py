@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.columns import or_else, stacked
 from linkrank.graph import Graph
+from linkrank.operators.reachability import dead_end_layers, without_dead_ends
 from linkrank.operators.routes import Routes, Way, blocks, going, iterate, open_routes, own, repeat
 from linkrank.operators.skew import Salting, salted_join
 from linkrank.scratch import checkpoint_measuring, stage, stage_counting
@@ -36,11 +37,13 @@ class _Phase(NamedTuple):
         groups: ``id, group`` and the columns that ``matters`` needs.
         matters: Whether an edge, with those columns at both ends, can still join two groups.
         stalled: The labels were still creeping along long one-way paths.
+        trimming: Long chains that lie on no cycle were still being trimmed from their ends.
     """
 
     groups: DataFrame
     matters: Column
     stalled: bool = False
+    trimming: bool = False
 
 
 def weak_components(graph: Graph) -> DataFrame:
@@ -107,7 +110,9 @@ def _strong_phase(routes: Routes) -> _Phase:
         for side in ("upstream", "downstream"):
             matters &= F.col(f"src_{side}") == F.col(f"dst_{side}")
     groups = state.withColumn("group", F.when(merged, F.col("upstream")).otherwise(label))
-    return _Phase(groups, matters, stalled=not (stable or mostly_settled))
+    if mostly_settled:
+        return _Phase(groups, matters)
+    return _Phase(groups, matters, stalled=not stable, trimming=found["trimmed"] > 0)
 
 
 def _label_favoring(degrees: DataFrame) -> Column:
@@ -121,14 +126,25 @@ def _components(graph: Graph, run_phase: Callable[[Routes], _Phase]) -> DataFram
     merges = []
     while True:
         with open_routes(graph, both_ways=True) as routes:
-            groups, matters, stalled = run_phase(routes)
+            groups, matters, stalled, trimming = run_phase(routes)
             between = routes.triplets(groups).where(matters)
             ends = [F.col(f"{end}_group").alias(end) for end in ("src", "dst")]
             edges, n_edges = stage_counting(Graph.from_edges(between.select(*ends)).simple_links())
         merges.append((groups.select("id", "group"), routes.n_vertices))
+        if trimming and n_edges:
+            edges, n_edges = stage_counting(_between_cycles(Graph.from_edges(edges)))
         if not n_edges:
             return _name_by_smallest_member(_final_groups(merges))
-        graph = Graph.from_edges(_with_shortcuts(edges, routes.n_vertices) if stalled else edges)
+        n_sources = min(routes.n_vertices, n_edges)
+        graph = Graph.from_edges(_with_shortcuts(edges, n_sources) if stalled else edges)
+
+
+def _between_cycles(graph: Graph) -> DataFrame:
+    """The edges that are left when dead ends are stripped in both directions."""
+    for _ in range(2):
+        remaining = without_dead_ends(graph, dead_end_layers(graph))
+        graph = Graph.from_edges(stage(remaining.edges)).reversed()
+    return graph.edges
 
 
 def _with_shortcuts(edges: DataFrame, n_vertices: int) -> DataFrame:

@@ -54,6 +54,9 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
         "spark.log.level": "ERROR",
+        # Some tests count their stages while many other queries are running.
+        "spark.ui.retainedJobs": "5000",
+        "spark.ui.retainedStages": "10000",
         # Tiny jobs are over before the optimising compiler would pay off.
         "spark.driver.extraJavaOptions": (
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
