@@ -2,8 +2,8 @@
 
 The corpus is parsed into phrases, for whose terms see ``prefix_free``. Its suffixes are dealt out
 by their anchors, so equal windows meet in one task, which puts its share into suffix order. Text
-is shuffled for this only once per distinct context, and not at all where an anchor is unique: the
-more repetitive the corpus, the less there is to sort.
+is shuffled for this only once per distinct context, and only where an anchor has a context that
+comes once beside others: the more repetitive the corpus, the less there is to sort.
 """
 
 from functools import partial
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.functions.columns import or_else
+from linkrank.functions.columns import or_else, stacked
 from linkrank.llm import prefix_free
 from linkrank.llm.batches import map_text_groups, map_texts, numpy_columns
 from linkrank.llm.corpus import whole_text
@@ -22,22 +22,24 @@ from linkrank.operators.skew import Salting
 from linkrank.scratch import stage, stage_measuring
 from linkrank.session import freeing_shuffles, parallelism
 
-# An anchor is hot if it has more phrases than the average partition, within these bounds.
-HOT_ANCHOR_PHRASES = (256, 10_000)
+# An anchor is hot if it has more contexts than the average partition, within these bounds.
+HOT_ANCHOR_CONTEXTS = (256, 10_000)
 
 # Rows that agree in these have the same text, even if ids are null or come twice.
 TEXT_KEY = ["doc", "version"]
+PLACE = [*TEXT_KEY, "start"]
 
 PHRASES = (
     "doc long, version long, start long, windows long, reach long, repeats long, anchor long,"
     " context binary"
 )
-CONTEXTS = "anchor long, context binary, reach long, copies long, text binary"
+CONTEXTS = "doc long, version long, start long, anchor long, reach long, copies long, text binary"
+SPANS = "doc long, version long, start long, end long"
 RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 200, hot_anchor_phrases: int | None = None
+    docs: DataFrame, min_bytes: int = 200, hot_anchor_contexts: int | None = None
 ) -> DataFrame:
     """Cut out each byte that lies in a string of ``min_bytes`` that also starts anywhere else.
 
@@ -45,11 +47,12 @@ def remove_repeats(
     and never cross documents. Whole contexts are told apart by 128-bit digests.
 
     Null, empty and short texts lose nothing. Repeated rows are copies of each other like any
-    others; rows with a null or repeated id each get their own result. Other columns are ignored.
+    others; rows with a null or repeated id each get their own result. Other columns are ignored,
+    and an empty table gives no rows.
 
     Args:
-        hot_anchor_phrases: The most phrases of one anchor that a task sorts. The windows of larger
-            anchors are counted across the cluster instead, with the same result.
+        hot_anchor_contexts: The most contexts of one anchor that a task sorts. The windows of
+            larger anchors are counted across the cluster instead, with the same result.
 
     Returns:
         Per row ``doc_id``, ``n_bytes``, ``removed`` (the maximal byte ranges, ascending, each
@@ -63,20 +66,20 @@ def remove_repeats(
     with freeing_shuffles(docs.sparkSession):
         chunk_size = prefix_free.BLOCK_BYTES // 2
         parsed = stage(map_texts(texts, partial(_parse, min_bytes), PHRASES, chunk_size))
-        phrases = stage(_with_shared_anchor(parsed, hot_anchor_phrases))
+        phrases = stage(_with_shared_anchor(parsed))
         contexts = stage(_distinct_contexts(phrases))
-        frequent = Salting.from_sizes(contexts, ["context"], F.col("copies"))
+        copied = stage(_spans_of_copies(phrases, contexts, min_bytes))
+        undecided = stage(_undecided(contexts, hot_anchor_contexts))
 
-    ordinary = _with_bytes(contexts.where(~F.col("hot")), texts, min_bytes)
-    repeated = map_text_groups(
-        ordinary, ["anchor"], partial(_sort, min_bytes), "context binary, first long, last long"
-    ).union(_count_windows(contexts.where("hot"), texts, min_bytes))
-
-    last_window = F.col("start") + F.col("windows") * (F.col("repeats") - 1) + F.col("last")
-    span = F.struct(F.col("start") + F.col("first"), last_window + min_bytes)
-    spans = frequent.join(phrases, repeated).groupBy(*TEXT_KEY)
-    spans = spans.agg(F.sort_array(F.collect_set(span)).alias("spans"))
-    return map_texts(texts.join(spans, TEXT_KEY, "left"), _cut, RESULT)
+    ordinary = _with_bytes(undecided.where(~F.col("hot")), texts, min_bytes)
+    spans = [
+        copied,
+        map_text_groups(ordinary, ["anchor"], partial(_sort, min_bytes), SPANS),
+        _count_windows(undecided.where("hot"), texts, min_bytes),
+    ]
+    in_order = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
+    marked = texts.join(stacked(spans).groupBy(*TEXT_KEY).agg(in_order), TEXT_KEY, "left")
+    return map_texts(marked, _cut, RESULT)
 
 
 def _parse(window: int, chunk: pa.RecordBatch) -> pa.RecordBatch:
@@ -86,23 +89,42 @@ def _parse(window: int, chunk: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({name: chunk[name].take(rows) for name in TEXT_KEY} | columns)
 
 
-def _with_shared_anchor(phrases: DataFrame, hot_above: int | None) -> DataFrame:
-    """The phrases whose anchor comes more than once, and whether it is ``hot``."""
-    anchors = phrases.groupBy("anchor").agg(F.sum("repeats").alias("size")).where("size > 1")
-    anchors, total = stage_measuring(anchors, size=or_else(F.sum("size"), 0))
-    if hot_above is None:
-        fewest, most = HOT_ANCHOR_PHRASES
-        hot_above = max(fewest, min(most, total["size"] // parallelism(phrases.sparkSession)))
-    marked = anchors.select("anchor", (F.col("size") > hot_above).alias("hot"))
-    return Salting.from_sizes(anchors, ["anchor"], F.col("size")).join(phrases, marked)
+def _with_shared_anchor(phrases: DataFrame) -> DataFrame:
+    """The phrases whose anchor comes more than once. No other has a repeated window."""
+    sizes = F.count("*").alias("rows"), F.sum("repeats").alias("copies")
+    shared = stage(phrases.groupBy("anchor").agg(*sizes).where("copies > 1"))
+    return Salting.from_sizes(shared, ["anchor"], F.col("rows")).join(phrases, shared, "left_semi")
 
 
 def _distinct_contexts(phrases: DataFrame) -> DataFrame:
-    """Every context with its number of ``copies`` and one place where its bytes can be read."""
-    described = ["anchor", "context", "windows", "reach", "hot"]
-    place = F.min(F.struct(*TEXT_KEY, "start")).alias("place")
-    contexts = phrases.groupBy(*described).agg(F.sum("repeats").alias("copies"), place)
-    return contexts.select(*described, "copies", "place.*")
+    """Every context with its ``copies``, its ``rows`` and one place where its bytes can be read."""
+    contexts = phrases.groupBy("anchor", "context", "windows", "reach").agg(
+        F.sum("repeats").alias("copies"),
+        F.count("*").alias("rows"),
+        F.min(F.struct(*PLACE)).alias("place"),
+    )
+    return contexts.select("*", "place.*").drop("place")
+
+
+def _spans_of_copies(phrases: DataFrame, contexts: DataFrame, window: int) -> DataFrame:
+    """A context that comes twice is repeated from end to end, wherever it stands."""
+    copied = contexts.where("copies > 1")
+    frequent = Salting.from_sizes(copied, ["context"], F.col("rows"))
+    end = F.col("start") + F.col("windows") * F.col("repeats") + window - 1
+    return frequent.join(phrases, copied, "left_semi").select(*PLACE, end.alias("end"))
+
+
+def _undecided(contexts: DataFrame, hot_above: int | None) -> DataFrame:
+    """All contexts of each anchor that has one with a single copy, and whether it is ``hot``."""
+    sizes = F.count("*").alias("size"), F.min("copies").alias("rarest")
+    anchors = contexts.groupBy("anchor").agg(*sizes).where("rarest = 1")
+    anchors, total = stage_measuring(anchors, size=or_else(F.sum("size"), 0))
+    if hot_above is None:
+        fewest, most = HOT_ANCHOR_CONTEXTS
+        hot_above = max(fewest, min(most, total["size"] // parallelism(contexts.sparkSession)))
+    marks = anchors.select("anchor", (F.col("size") > hot_above).alias("hot"))
+    crowded = Salting.from_sizes(anchors, ["anchor"], F.col("size"))
+    return crowded.join(contexts.drop("context", "rows"), marks)
 
 
 def _with_bytes(contexts: DataFrame, texts: DataFrame, window: int) -> DataFrame:
@@ -114,55 +136,52 @@ def _with_bytes(contexts: DataFrame, texts: DataFrame, window: int) -> DataFrame
         starts, windows = numpy_columns(wanted, "start", "windows")
         starts = starts + np.repeat(documents.offsets[:-1], chunk["wanted"].value_lengths())
         content = Ragged.from_slices(documents.values, starts, windows + window - 1)
-        return wanted.drop_columns(["start", "windows"]).append_column("text", content.to_binary())
+        return wanted.drop_columns("windows").append_column("text", content.to_binary())
 
-    request = F.struct("anchor", "context", "reach", "copies", "start", "windows")
+    request = F.struct(*PLACE, "anchor", "reach", "copies", "windows")
     requests = contexts.groupBy(*TEXT_KEY).agg(F.collect_list(request).alias("wanted"))
     return map_texts(texts.join(requests, TEXT_KEY), read, CONTEXTS)
 
 
 def _sort(window: int, chunk: pa.RecordBatch) -> pa.RecordBatch:
-    """The first and last repeated window of each context that has any.
+    """For each context with a single copy, the span from its first to its last repeated window.
 
-    The windows of a phrase all overlap, so those two bound one unbroken range of bytes.
+    The windows of a phrase all overlap, so that is one unbroken range of bytes.
     """
-    reach, copies = numpy_columns(chunk, "reach", "copies")
+    starts, reach, copies = numpy_columns(chunk, "start", "reach", "copies")
     marks = prefix_free.repeated_windows(Ragged.from_arrow(chunk["text"]), reach, window)
-    repeated = marks.values | np.repeat(copies > 1, marks.lengths)
-    places = Ragged(ranges(0, marks.lengths), marks.offsets).where(repeated)
-    rows = np.flatnonzero(places.lengths)
+    places = Ragged(ranges(starts, marks.lengths), marks.offsets).where(marks.values)
+    rows = np.flatnonzero((places.lengths > 0) & (copies == 1))
     first, last = places.values[places.offsets[rows]], places.values[places.offsets[rows + 1] - 1]
-    return pa.record_batch({"context": chunk["context"].take(rows), "first": first, "last": last})
+    owners = {name: chunk[name].take(rows) for name in TEXT_KEY}
+    return pa.record_batch(owners | {"start": first, "end": last + window})
 
 
 def _count_windows(contexts: DataFrame, texts: DataFrame, window: int) -> DataFrame:
-    """What ``_sort`` finds, for anchors too large for a task: equal windows are counted by digest."""
-    place = F.explode(F.sequence(F.lit(0), F.length("text") - window))
-    content = F.substring("text", F.col("place") + 1, window)
-    digest = F.xxhash64(content), F.xxhash64(F.lit(1), content)
+    """What ``_sort`` finds, for anchors too large for a task: windows are counted by digest."""
+    content = F.substring("text", F.col("shift") + 1, window)
     unique = (
         _with_bytes(contexts, texts, window)
-        .withColumn("place", place)
-        .groupBy(*digest)
-        .agg(F.sum("copies").alias("copies"), *(F.min(c).alias(c) for c in ("context", "place")))
+        .withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("text") - window)))
+        .groupBy(F.xxhash64(content), F.xxhash64(F.lit(1), content))
+        .agg(F.sum("copies").alias("copies"), *(F.min(c).alias(c) for c in (*PLACE, "shift")))
         .where("copies = 1")
-        .groupBy("context")
-        .agg(F.collect_list(F.col("place").cast("long")).alias("unique"))
-    )
-    places = F.sequence(F.lit(0), F.col("windows") - 1)
-    repeated = F.coalesce(F.array_except(places, "unique"), places)
-    return (
-        contexts.join(unique, "context", "left")
-        .select("context", F.array_min(repeated).alias("first"), F.array_max(repeated).alias("last"))
-        .dropna()
+        .groupBy(*PLACE)
+        .agg(F.collect_list(F.col("shift").cast("long")).alias("unique"))
     )
+    shifts = F.sequence(F.lit(0), F.col("windows") - 1)
+    repeated = F.coalesce(F.array_except(shifts, "unique"), shifts)
+    first, last = (F.col("start") + pick(repeated) for pick in (F.array_min, F.array_max))
+    single = contexts.where("copies = 1").join(unique, PLACE, "left")
+    return single.select(*TEXT_KEY, first.alias("start"), (last + window).alias("end")).dropna()
 
 
 def _cut(chunk: pa.RecordBatch) -> pa.RecordBatch:
     """Merge the sorted spans of each text where they touch, and take them out."""
     texts = Ragged.from_arrow(chunk["text"])
     rows = np.repeat(np.arange(len(texts)), chunk["spans"].value_lengths().fill_null(0))
-    starts, ends = (end.to_numpy() + texts.offsets[rows] for end in chunk["spans"].flatten().flatten())
+    spans = pa.RecordBatch.from_struct_array(chunk["spans"].flatten())
+    starts, ends = (at + texts.offsets[rows] for at in numpy_columns(spans, "start", "end"))
     ends = np.maximum.accumulate(ends)
     apart = np.ones(len(rows) + 1, bool)
     apart[1:-1] = (starts[1:] > ends[:-1]) | (rows[1:] != rows[:-1])
