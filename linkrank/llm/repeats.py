@@ -135,8 +135,9 @@ def _with_bytes(contexts: DataFrame, texts: DataFrame, window: int) -> DataFrame
         wanted = pa.RecordBatch.from_struct_array(chunk["wanted"].flatten())
         starts, windows = numpy_columns(wanted, "start", "windows")
         starts = starts + np.repeat(documents.offsets[:-1], chunk["wanted"].value_lengths())
-        content = Ragged.from_slices(documents.values, starts, windows + window - 1)
-        return wanted.drop_columns("windows").append_column("text", content.to_binary())
+        bounds = zip(starts.tolist(), (starts + windows + window - 1).tolist())
+        content = pa.array((documents.values[a:b].tobytes() for a, b in bounds), pa.binary())
+        return wanted.drop_columns("windows").append_column("text", content)
 
     request = F.struct(*PLACE, "anchor", "reach", "copies", "windows")
     requests = contexts.groupBy(*TEXT_KEY).agg(F.collect_list(request).alias("wanted"))

@@ -74,10 +74,10 @@ def test_every_odd_row_is_counted(spark, vocabulary, tokenizer):
     assert_rows(counted.select("doc_id", "n_tokens"), expected)
 
 
-@pytest.mark.parametrize("leaf_bytes", [400, tokens.LEAF_BYTES])
-def test_odd_rows_survive_the_round_trip(spark, vocabulary, tokenizer, leaf_bytes):
+@pytest.mark.parametrize("sizes", [(), (400,), (400, 100_000)])
+def test_odd_rows_survive_the_round_trip(spark, vocabulary, tokenizer, sizes):
     rows = [*odd_rows(), (1, f"é{SPECIAL} 'll" * 300), (1, "other text of that id " * 90)]
-    encoded = tokens.encode(documents(spark, rows), vocabulary, leaf_bytes)
+    encoded = tokens.encode(documents(spark, rows), vocabulary, *sizes)
     decoded = encoded.withColumn("text", tokens.decoded_text("token_ids", vocabulary))
     assert_rows(decoded, [(i, library_ids(tokenizer, text), text or "") for i, text in rows])
 
