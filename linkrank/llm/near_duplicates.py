@@ -114,7 +114,9 @@ def _group(
         sketches = stage(_sketch(texts, resemblance))
         originals, copies = _collapse_equal_sets(sketches.where("n_shingles > 0").dropna())
         members = stage(_neighborhoods(originals))
-        texts = stage(texts.join(members.select("doc_id"), "doc_id", "left_semi").distinct())
+        # Candidates grow with the corpus, so they are never broadcast, whatever their size.
+        candidates = members.select("doc_id").hint("merge")
+        texts = stage(texts.join(candidates, "doc_id", "left_semi").distinct())
 
         sizes = members.groupBy("pivot").agg(F.sum("size").alias("total"))
         sizes, found = stage_measuring(sizes, largest=or_else(F.max("total"), 0))
