@@ -37,7 +37,8 @@ def find_roots(links: DataFrame) -> DataFrame:
     paths by a self-join. Links are never gathered by parent, so a huge group stays spread out.
     """
     while True:
-        by_node = links.repartition("node").sortWithinPartitions("node")
+        # Every task that has met a popular node reports the same link for it.
+        by_node = links.distinct().repartition("node").sortWithinPartitions("node")
         forest, n_links = stage_counting(map_batches(by_node, _unite_batches, LINKS))
         upward = forest.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
         upward, n_nodes = stage_counting(upward)
