@@ -52,8 +52,13 @@ def likeness(one: Column | str, other: Column | str) -> Column:
 
 
 def weighted_samples(terms: Ragged, weights: np.ndarray, n_samples: int) -> np.ndarray:
-    """For each row of distinct 64-bit terms with positive weights, the hashes of its samples."""
-    seeds = scramble(np.arange(n_samples, dtype=np.uint64))
+    """For each row of distinct 64-bit terms with positive weights, the hashes of its samples.
+
+    The random bits of a term in a sample are the product of an odd number of each. For any one
+    sample that permutes the terms' own random bits, so they stay uniform and independent.
+    """
+    of_terms = _odd_numbers(terms.values)
+    of_samples = _odd_numbers(np.arange(n_samples, dtype=np.uint64))
     log_weights, owners = np.log(weights, dtype=np.float32), terms.row_numbers
 
     # Positive floats order as their bits do, so a cost and a term's number make one integer.
@@ -61,8 +66,9 @@ def weighted_samples(terms: Ragged, weights: np.ndarray, n_samples: int) -> np.n
     step = max(1, CELLS_AT_A_TIME // n_samples)
     for first in range(0, len(owners), step):
         part = slice(first, first + step)
-        costs, _ = _draw(terms.values[part] ^ seeds[:, None], log_weights[part])
-        bids = costs.view(np.uint32).astype(np.uint64) << 32
+        costs, _ = _draw(of_terms[:, part], of_samples[:, :, None], log_weights[part])
+        bids = costs.view(np.uint32).astype(np.uint64)
+        bids <<= 32
         bids |= np.arange(first, first + costs.shape[1], dtype=np.uint64)
         starts = run_offsets(owners[part])[:-1]
         rows = owners[part][starts]
@@ -70,25 +76,31 @@ def weighted_samples(terms: Ragged, weights: np.ndarray, n_samples: int) -> np.n
 
     samples = np.zeros_like(winners)
     chosen = winners[terms.lengths > 0] & 0xFFFFFFFF
-    _, levels = _draw(terms.values[chosen] ^ seeds, log_weights[chosen])
+    _, levels = _draw(of_terms[:, chosen], of_samples, log_weights[chosen])
     levels = levels.astype(np.int64).view(np.uint64)
     samples[terms.lengths > 0] = scramble(terms.values[chosen] ^ scramble(levels))
     return samples
 
 
-def _draw(keys: np.ndarray, log_weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The cost and the level for each key of a term and a sample. The lowest cost wins."""
-    first = scramble(keys)
-    second = scramble(first)
+def _odd_numbers(keys: np.ndarray) -> np.ndarray:
+    """Five rows of random odd 32-bit numbers, one for each uniform variate of a draw."""
+    streams = scramble(np.arange(5, dtype=np.uint64))[:, None]
+    return scramble(keys ^ streams).astype(np.uint32) | 1
+
+
+def _draw(
+    of_terms: np.ndarray, of_samples: np.ndarray, log_weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The cost and the level of each term in each sample. The lowest cost wins."""
+    a, b, c, d, phase = (_uniform(ours * theirs) for ours, theirs in zip(of_terms, of_samples))
     # Minus the logarithm of a product of two uniforms is Gamma(2, 1).
-    spacing = -np.log(_uniform(first, 0) * _uniform(first, 21))
-    scale = -np.log(_uniform(second, 0) * _uniform(second, 21))
-    phase = _uniform(first, 42)
+    spacing, scale = -np.log(a * b), -np.log(c * d)
     levels = np.floor(log_weights / spacing + phase)
     return scale * np.exp(spacing * (phase - levels - 1)), levels
 
 
-def _uniform(bits: np.ndarray, shift: int) -> np.ndarray:
-    """A number strictly between 0 and 1 from the 21 bits above ``shift``."""
-    field = (bits >> shift if shift else bits).astype(np.int32) & 0x1FFFFF
-    return (field.astype(np.float32) + 0.5) * 2.0**-21
+def _uniform(odd_bits: np.ndarray) -> np.ndarray:
+    """Numbers strictly between 0 and 1, even where single precision rounds up."""
+    numbers = odd_bits.astype(np.float32)
+    numbers *= (1 - 2.0**-23) / 2**32
+    return numbers
