@@ -92,7 +92,7 @@ def _kinds(data: np.ndarray) -> np.ndarray:
 
 @cache
 def _kind(code_point: int) -> int:
-    """Ask the tokenizers library, whose Unicode version differs from Python's."""
+    """Ask the tokenizers library, whose Unicode version need not be Python's."""
     if code_point > 0x10FFFF or 0xD800 <= code_point <= 0xDFFF:
         return OTHER
     splitter = ByteLevel(add_prefix_space=False)
