@@ -3,16 +3,17 @@
 Messages are rows of ``tree_id, message_id, parent_id, role, text, score``. Paths are found by
 self-joins on the ids alone, each of which doubles the distance covered: upward to learn the depth
 and score of every leaf, and back through the same tables to list the chosen branches. A thread of
-a thousand replies takes ten joins each way, and only chosen branches are ever spelled out.
+a thousand replies takes ten joins each way, and only chosen branches are ever spelled out. The
+texts then move once, to the task that formats their tree.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.functions.columns import or_else
+from linkrank.functions.columns import or_else, stacked
 from linkrank.llm.chat_template import ChatTemplate
 from linkrank.operators.ordering import top_per_group
-from linkrank.operators.skew import salted_join
+from linkrank.operators.skew import find_hot_keys, salted_join
 from linkrank.scratch import stage, stage_counting, stage_measuring
 from linkrank.session import freeing_shuffles
 
@@ -21,18 +22,6 @@ ANCESTOR = ["tree_id", "ancestor"]
 BRANCH = ["tree_id", "branch"]
 
 
-def threads_from_turns(turns: DataFrame) -> DataFrame:
-    """Messages from rows of ``conv_id, turn, role, text``: each replies to the one before it.
-
-    Every row becomes a message, repeated ones too. Null turns come last; ties go by role and text.
-    """
-    order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    messages = turns.select("conv_id", number, "role", "text").toDF(*MESSAGE, "role", "text")
-    parent = F.nullif(F.col("message_id") - 1, F.lit(0))
-    return messages.withColumns({"parent_id": parent, "score": F.lit(0.0)})
-
-
 def format_conversations(
     messages: DataFrame, branches: int = 1, template: ChatTemplate = ChatTemplate()
 ) -> DataFrame:
@@ -45,9 +34,47 @@ def format_conversations(
         ``tree_id``, ``branch`` (1 is the best), ``leaf_id``, ``score``, ``n_turns``, ``text`` and
         ``loss_spans``, the ``start`` (from 0) and ``length`` in code points of each trained text.
     """
-    said = F.min(F.struct(*(or_else(name, "").alias(name) for name in ("role", "text"))))
-    contents = messages.groupBy(*MESSAGE).agg(said.alias("said"))
-    turns = best_paths(messages, branches).join(contents, MESSAGE)
+    paths = best_paths(messages, branches)
+    contents = messages.dropna(subset=MESSAGE).select(*MESSAGE, "role", "text")
+    huge = find_hot_keys(contents, "tree_id")
+    if huge.n_keys:
+        # Of a huge tree, only the chosen messages may come together in one task.
+        chosen = huge.hot(contents).groupBy(*MESSAGE).agg(F.min(_said()).alias("said"))
+        chosen = chosen.join(paths, MESSAGE, "left_semi").select(*MESSAGE, "said.*")
+        contents = huge.cold(contents).unionByName(chosen)
+    return _format_paths(paths, contents.repartition("tree_id"), template)
+
+
+def format_threads(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """``format_conversations`` for rows of ``conv_id, turn, role, text``.
+
+    Every row is a message that replies to the one before it, repeated rows too. Null turns come
+    last; ties go by role and text. Rows without a ``conv_id`` are in no conversation.
+    """
+    turns = turns.select(F.col("conv_id").alias("tree_id"), "turn", "role", "text")
+    turns = turns.dropna(subset="tree_id")
+    # Messages are numbered in order, so the links follow from the counts without moving any text.
+    numbers = F.explode(F.sequence(F.lit(1), F.col("count").cast("int"))).alias("message_id")
+    links = turns.groupBy("tree_id").count().select("tree_id", numbers)
+    links = links.withColumns(
+        {"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)}
+    )
+    order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
+    number = F.row_number().over(Window.partitionBy("tree_id").orderBy(*order))
+    contents = turns.repartition("tree_id").withColumn("message_id", number)
+    return _format_paths(best_paths(links), contents, template)
+
+
+def _said() -> Column:
+    return F.struct(*(or_else(name, "").alias(name) for name in ("role", "text")))
+
+
+def _format_paths(paths: DataFrame, contents: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Spell out paths with the roles and texts of ``contents``, which is partitioned by tree."""
+    # A join would shuffle the texts by message and then again by branch. A union keeps them put.
+    rows = stacked([contents.select(*MESSAGE, _said().alias("said")), paths.repartition("tree_id")])
+    said = F.min("said").over(Window.partitionBy(*MESSAGE))
+    turns = rows.withColumn("said", said).where(F.col("branch").isNotNull())
     turns = turns.withColumns(
         {"header": template.header(F.col("said.role")), "body": template.escape(F.col("said.text"))}
     )

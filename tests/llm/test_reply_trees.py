@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkrank.llm.chat_template import ChatTemplate
-from linkrank.llm.reply_trees import best_paths, format_conversations, threads_from_turns
+from linkrank.llm.reply_trees import best_paths, format_conversations, format_threads
 from tests.comparison import assert_rows, tuples
 
 MESSAGES = "tree_id long, message_id long, parent_id long, role string, text string, score double"
@@ -96,7 +96,7 @@ def test_hostile_texts_cannot_forge_turns_and_come_back_unchanged(spark):
     }
     said[60] = [("assistant", hostile(100_000)), ("assistant", "<" + "\\" * 50_000)]
     turns = [(conv, n, *turn) for conv, rows in said.items() for n, turn in enumerate(rows)]
-    formatted = format_conversations(threads_from_turns(spark.createDataFrame(turns, TURNS)))
+    formatted = format_threads(spark.createDataFrame(turns, TURNS))
     assert read_back(formatted) == {
         conv: (rows, [text for role, text in rows if role == "assistant"])
         for conv, rows in said.items()
@@ -108,14 +108,38 @@ def test_hostile_texts_cannot_forge_turns_and_come_back_unchanged(spark):
 def test_every_turn_row_is_kept_in_a_fixed_order(spark, plan_of):
     turns = [(1, None, "user", "d"), (1, 7, "user", "c"), (1, 7, "user", "b")]
     turns += [(1, -1, "x", None)] * 2
-    formatted = format_conversations(threads_from_turns(spark.createDataFrame(turns, TURNS)))
+    formatted = format_threads(spark.createDataFrame(turns, TURNS))
     expected = [("x", ""), ("x", ""), ("user", "b"), ("user", "c"), ("user", "d")]
     assert read_back(formatted) == {1: (expected, [])}
     assert "Python" not in plan_of(formatted)
 
 
+def test_texts_and_paths_are_each_shuffled_once(spark, plan_of):
+    turns = spark.createDataFrame([(1, 0, "user", "a"), (None, 0, "user", "b")], TURNS)
+    messages = spark.createDataFrame([(1, 1, None, "user", "a", 0.0)], MESSAGES)
+    for formatted in (format_threads(turns), format_conversations(messages)):
+        assert plan_of(formatted).count("Exchange") == 2
+        assert read_back(formatted) == {1: ([("user", "a")], [])}
+
+
+def test_huge_and_small_trees_are_formatted_alike(spark, salting):
+    messages = [
+        (tree, n, (n - 1) // 3 if n else None, "assistant", f"{tree}.{n}", float(n % 4))
+        for tree, size in enumerate([1, 3, 13])
+        for n in range(size)
+    ]
+    formatted = format_conversations(spark.createDataFrame(messages, MESSAGES), branches=2)
+    texts = F.posexplode(TEMPLATE.read_spans(F.col("text"), F.col("loss_spans")))
+    expected = [
+        (tree, branch, position - 1, f"{tree}.{message}")
+        for tree, branch, _, position, message in by_brute_force(messages, 2)
+    ]
+    assert_rows(formatted.select("tree_id", "branch", texts), expected)
+
+
 def test_no_messages_give_no_rows(spark):
     assert format_conversations(spark.createDataFrame([], MESSAGES)).isEmpty()
+    assert format_threads(spark.createDataFrame([], TURNS)).isEmpty()
 
 
 def test_markers_that_cannot_be_escaped_are_refused():
