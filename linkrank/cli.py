@@ -24,6 +24,7 @@ from linkrank.scratch import scratch_scope
 from linkrank.session import build_session
 from linkrank.sources.audit import audit_lines, read_numbered_lines
 from linkrank.sources.crawl import Crawl
+from linkrank.sources.graph_store import GraphStore
 from linkrank.sources.snapshots import SnapshotTable
 from linkrank.sources.text import TextInput, load_edge_list_graph, load_tagged_graph
 from linkrank.streaming import ingest, live_graph, monitors
@@ -142,6 +143,7 @@ def build_parser() -> argparse.ArgumentParser:
             options.add_argument(_flag(name), type=kind, help=meaning)
     _add_text_options(command(_load), list(LOADERS))
     _add_text_options(command(_export), ["tagged"])
+    command(_compact).add_argument("store", help="folder of a graph store that no job is writing")
 
     options = command(_audit)
     options.add_argument("input", help="text file, folder or glob")
@@ -199,6 +201,12 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     jobs.export_tagged_files(spark, _text_input(args), args.output)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fold a graph store's segments together, and print the folders that can then be deleted."""
+    for folder in GraphStore(spark, args.store).compact():
+        print(folder)
+
+
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count per file the lines that would load, be skipped or fail."""
     inputs = {args.format: read_numbered_lines(spark, args.input)}

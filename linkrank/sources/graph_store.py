@@ -101,6 +101,10 @@ class GraphStore:
         self._links.append(accepted)
         return unknown
 
+    def compact(self) -> list[str]:
+        """Fold the segments of each table into one, and return the folders no longer read."""
+        return self._nodes.compact() + self._links.compact()
+
     def contents(self) -> DataFrame:
         """``kind, id, title, dst``: nodes and links together; a link's ``id`` is its source."""
         nodes = self.nodes().select(F.col("label").alias("kind"), "id", "title")

@@ -1,5 +1,6 @@
 """Append-only Parquet tables, bucketed by a key so that lookups never shuffle what is stored."""
 
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -17,7 +18,8 @@ class SegmentedTable:
     """One folder per append under ``path``, bucketed and sorted by ``key``. One writer at a time.
 
     A segment counts only once Spark has marked it complete, and no later write touches its folder.
-    So whatever a killed job leaves behind is never read or published.
+    So whatever a killed job leaves behind is never read or published. ``compact`` starts a new
+    generation of segments, and only the latest generation is read.
 
     Args:
         buckets: For a new table, how many buckets it has for life; by default one per shuffle
@@ -40,8 +42,10 @@ class SegmentedTable:
         self.buckets = next(stored, buckets or parallelism(spark))
 
     def segments(self) -> list[str]:
-        """The folders of all complete appends."""
-        return files.complete_folders(self.spark, f"{self.path}/segment-*-buckets")
+        """The complete folders of the latest generation, which together hold all rows."""
+        folders = files.complete_folders(self.spark, f"{self.path}/segment-*-buckets")
+        latest = max(map(_generation, folders), default=0)
+        return [folder for folder in folders if _generation(folder) == latest]
 
     def read(self) -> DataFrame:
         """All rows, as plain Parquet."""
@@ -67,7 +71,22 @@ class SegmentedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add a segment with at most one file per bucket."""
-        folder = f"{self.path}/segment-{uuid.uuid4().hex}-of-{self.buckets}-buckets"
+        self._write(rows, max(map(_generation, self.segments()), default=0))
+
+    def compact(self) -> list[str]:
+        """Rewrite all segments as one, so that a lookup opens a single file per bucket again.
+
+        Returns the folders that this supersedes. They stay in place for jobs that are still
+        reading them, and can be deleted afterwards.
+        """
+        folders = self.segments()
+        if len(folders) < 2:
+            return []
+        self._write(self.read(), _generation(folders[0]) + 1)
+        return folders
+
+    def _write(self, rows: DataFrame, generation: int) -> None:
+        folder = f"{self.path}/segment-g{generation}-{uuid.uuid4().hex}-of-{self.buckets}-buckets"
         writer = files.marking_writer(rows.repartition(self.buckets, *self._key))
         writer = writer.bucketBy(self.buckets, self._key).sortBy(self._key)
         with self._catalog_name() as table:
@@ -81,3 +100,9 @@ class SegmentedTable:
             yield name
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _generation(folder: str) -> int:
+    """The number of compactions that a segment comes after; 0 if its name does not say."""
+    numbered = re.search(r"/segment-g(\d+)-[^/]*$", folder)
+    return int(numbered[1]) if numbered else 0

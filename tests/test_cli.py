@@ -48,6 +48,16 @@ def test_load_export_and_audit_tagged_files(spark, run):
     assert_rows(summary.drop("format", "file_name"), [("vertex", 1, 1), ("edge", 2, 2)])
 
 
+def test_compact_lists_the_superseded_segments(spark, tmp_path, capsys):
+    store = GraphStore(spark, str(tmp_path))
+    for page in (1, 2):
+        store.restore(spark.createDataFrame([(str(page), "", "Page")], store.nodes().schema))
+    args = cli.build_parser().parse_args(["compact", store.path])
+    args.run(spark, args)
+    assert len(capsys.readouterr().out.splitlines()) == 2
+    assert_rows(store.nodes().select("id"), [("1",), ("2",)])
+
+
 def test_stream_stops_when_caught_up(spark, run):
     out = run("stream edge-lists", "1\t2\n")
     assert_rows(EdgeListIngest(spark, out).result(), [(1, 2, "link")])

@@ -210,6 +210,24 @@ def test_stored_segments_join_without_a_shuffle_also_on_further_keys(spark, tmp_
         assert tuples(missing) == [(3, "")]
 
 
+def test_compaction_keeps_every_row_once_even_if_it_is_killed(spark, tmp_path):
+    stored = SegmentedTable(spark, str(tmp_path), "id long", ["id"], buckets=3)
+    assert stored.compact() == []
+    for page in (1, 2):
+        stored.append(ids_of(spark, page))
+    appended = stored.segments()
+    stored.compact()
+    uncommit(*tmp_path.glob("segment-g1-*"))
+    assert stored.segments() == appended
+
+    assert stored.compact() == appended and stored.compact() == []
+    reopened = SegmentedTable(spark, str(tmp_path), "id long", ["id"])
+    reopened.append(ids_of(spark, 3))
+    assert reopened.buckets == 3 and len(reopened.segments()) == 2
+    with reopened.bucketed() as known:
+        assert_rows(known, [(1,), (2,), (3,)])
+
+
 def test_written_graph_files_load_as_the_same_graph(spark, tmp_path):
     jobs.write_graph_files(mixed_graph(spark), str(tmp_path))
     numbers = by_id(SnapshotTable(spark, str(tmp_path / "numbers")).read(), "number")
