@@ -44,6 +44,10 @@ class DigestIndex:
         with self.table.bucketed() as known:
             self.table.append(candidates.join(known.hint("merge"), "digest", "left_anti"))
 
+    def compact(self) -> list[str]:
+        """Merge all segments into one sorted file per bucket; return the folders no longer read."""
+        return self.table.compact()
+
     def with_holders(self, digests: DataFrame) -> DataFrame:
         """Add ``keep_id`` to rows with distinct digests, leaving out the unknown ones."""
         with self.table.bucketed() as known:

@@ -44,6 +44,13 @@ def test_a_reopened_index_knows_earlier_texts_and_a_rerun_adds_nothing(spark, in
     assert_rows(reopened.table.read().select("keep_id"), [(1,), (2,), (9,)])
 
 
+def test_a_compacted_index_knows_the_same_holders(spark, index):
+    verdicts(spark, [(1, "old"), (2, "older")], index, increments=2)
+    assert len(index.compact()) == 2 and len(index.table.segments()) == 1
+    found = verdicts(spark, [(7, "older"), (8, "OLD"), (9, "new")], index)
+    assert_rows(found.select("doc_id", "keep_id"), [(7, 2), (8, 1), (9, 9)])
+
+
 def test_a_segment_of_a_killed_job_does_not_count(spark, index):
     verdicts(spark, [(1, "text")], index)
     next(Path(index.table.path).glob("*/_SUCCESS")).unlink()
