@@ -1,8 +1,9 @@
 """What keeps the jobs fast and safe on a cluster: plan shapes, salting and lineage."""
 
-from itertools import accumulate
+from itertools import accumulate, product
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from linkrank.operators.ordering import (
     with_running_totals,
 )
 from linkrank.operators.pagerank import next_rank, pagerank
-from linkrank.operators.personalized import backward_step
+from linkrank.operators.personalized import backward_step, personalized_pagerank
 from linkrank.operators.routes import LOOP_SETTINGS, iterate, open_routes, repeat
 from linkrank.operators.skew import HOT_KEY_SETTING, find_hot_keys, salted_join
 from linkrank.scratch import checkpoint, checkpoint_root, scratch_scope, stage
@@ -108,6 +109,19 @@ def test_personalized_pagerank_leaves_the_edges_in_place(spark, plan_of):
     assert scan and "Exchange" not in edge_side
 
 
+def test_personalized_pagerank_keeps_its_error_bound_across_a_wide_fan(spark, salting):
+    fan = range(10, 40)
+    edges = [(0, 1), (2, 0), (2, 2), *((1, page) for page in fan), *((page, 2) for page in fan)]
+    estimates = personalized_pagerank(graph_of(spark, edges), 0.05, min_score=0, reset_prob=0.3)
+    found = {(start, page): score for start, page, score in tuples(estimates)}
+    moves = np.zeros((40, 40))
+    moves[tuple(zip(*edges))] = 1
+    moves /= np.maximum(moves.sum(axis=1, keepdims=True), 1)
+    true = 0.3 * np.linalg.inv(np.eye(40) - 0.7 * moves)
+    for pair in product([0, 1, 2, *fan], repeat=2):
+        assert -1e-9 <= true[pair] - found.get(pair, 0) <= 0.05
+
+
 def test_harmonic_centrality_moves_only_the_sketches_that_grew(spark, plan_of):
     with open_routes(graph_of(spark, [(1, 2), (2, 3), (3, 4), (7, 8)])) as routes:
         resting = checkpoint(own_sketches(routes, seed=1))
