@@ -1,11 +1,15 @@
 """The text format of a conversation, as column expressions that write it and read it back."""
 
+import codecs
 import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The decoder drops one leading mark. It is given this one, so that a text keeps its own.
+BYTE_ORDER_MARK = codecs.BOM_UTF32_BE
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -55,10 +59,19 @@ class ChatTemplate:
         return F.transform(F.array_remove(F.split(formatted, re.escape(self.opening)), ""), read)
 
     def read_spans(self, formatted: Column, spans: Column) -> Column:
-        """The unescaped texts at an array of ``start, length``, in code points from 0."""
-        return F.transform(
-            spans, lambda at: self.unescape(F.substring(formatted, at["start"] + 1, at["length"]))
-        )
+        """The unescaped texts at an array of ``start, length``, in code points from 0.
+
+        In UTF-8, every span would be found by counting from the start of the conversation. It is
+        encoded once in UTF-32 instead, so the time is linear however many turns there are.
+        """
+
+        def read(wide: Column, at: Column) -> Column:
+            part = F.substring(wide, 4 * at["start"] + 1, 4 * at["length"])
+            return self.unescape(F.decode(F.concat(F.lit(BYTE_ORDER_MARK), part), "UTF-32"))
+
+        # As the element of an array, the encoding is evaluated once rather than for each span.
+        once = F.array(F.encode(formatted, "UTF-32"))
+        return F.transform(once, lambda wide: F.transform(spans, lambda at: read(wide, at)))[0]
 
     @property
     def _controls(self) -> tuple[str, ...]:

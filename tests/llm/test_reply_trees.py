@@ -105,6 +105,14 @@ def test_hostile_texts_cannot_forge_turns_and_come_back_unchanged(spark):
         assert [text.count(control) for control in controls] == [n_turns] * 3 + [0] * 5
 
 
+def test_a_conversation_of_very_many_turns_is_read_back(spark):
+    openings = ["\ufeff", "\ufffe", "\x00", "😀", "é", "</s>", ""]
+    said = [("assistant", f"{openings[n % len(openings)]}{n}" * (n % 9)) for n in range(4000)]
+    turns = [(1, n, *turn) for n, turn in enumerate(said)]
+    formatted = format_threads(spark.createDataFrame(turns, TURNS))
+    assert read_back(formatted) == {1: (said, [text for _, text in said])}
+
+
 def test_every_turn_row_is_kept_in_a_fixed_order(spark, plan_of):
     turns = [(1, None, "user", "d"), (1, 7, "user", "c"), (1, 7, "user", "b")]
     turns += [(1, -1, "x", None)] * 2
