@@ -26,7 +26,7 @@ from linkrank.llm.ragged import Ragged, matrix_rows, run_offsets
 from linkrank.llm.superminhash import Banding
 from linkrank.llm.union_find import LINKS, find_roots, unite
 from linkrank.llm.words import shingles, word_hashes
-from linkrank.operators.skew import Salting
+from linkrank.operators.skew import Salting, salted_join
 from linkrank.scratch import stage, stage_counting, stage_measuring
 from linkrank.session import freeing_shuffles
 
@@ -51,6 +51,10 @@ class Resemblance:
         if self.shingle_words < 1 or not 0 < self.min_percent <= 100:
             raise ValueError("shingles need a word, and the similarity must be 1 to 100 percent")
 
+    @property
+    def banding(self) -> Banding:
+        return Banding.for_similarity(self.min_percent / 100)
+
     def sets(self, texts: pa.Array) -> Ragged:
         """The sorted distinct shingles of each text, as 64-bit hashes."""
         return shingles(word_hashes(Ragged.from_arrow(texts)), self.shingle_words).tally()[0]
@@ -123,7 +127,9 @@ def _group(
         crowded = Salting.from_sizes(sizes, ["pivot"], F.col("total"))
         members = crowded.join(members, sizes)
         tiles = _blocks_with_pivot(members, block_documents)
-        roots = find_roots(_verify(tiles, texts, resemblance).union(copies))
+        # A document is in at most one neighbourhood per band, and there meets each block once.
+        most_tiles = resemblance.banding.bands * (found["largest"] // block_documents + 2)
+        roots = find_roots(_verify(tiles, texts, resemblance, most_tiles).union(copies))
         if found["largest"] <= block_documents:
             return sketches, roots
 
@@ -131,12 +137,12 @@ def _group(
         tiles = _tiles_for_stragglers(in_several_blocks, roots, crowded, block_documents)
         tiles, n_rows = stage_counting(tiles)
         if n_rows:
-            roots = find_roots(_verify(tiles, texts, resemblance).union(roots))
+            roots = find_roots(_verify(tiles, texts, resemblance, most_tiles).union(roots))
         return sketches, roots
 
 
 def _sketch(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
-    banding = Banding.for_similarity(resemblance.min_percent / 100)
+    banding = resemblance.banding
 
     def sketch(chunk: pa.RecordBatch) -> pa.RecordBatch:
         sets = resemblance.sets(chunk["text"])
@@ -216,8 +222,14 @@ def _block_among(n_blocks: Column) -> Column:
     return F.pmod(F.xxhash64("pivot", "doc_id"), n_blocks)
 
 
-def _verify(tiles: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """``node, parent``: links that span the groups of similar documents within each tile."""
+def _verify(
+    tiles: DataFrame, texts: DataFrame, resemblance: Resemblance, most_tiles: int
+) -> DataFrame:
+    """``node, parent``: links that span the groups of similar documents within each tile.
+
+    A document is in up to ``most_tiles`` tiles. The pivot of a huge neighbourhood is in all its
+    blocks, so the copies of its text are made by several tasks.
+    """
 
     def verify(chunk: pa.RecordBatch) -> pa.RecordBatch:
         ids, *tile = numpy_columns(chunk, "doc_id", *TILE)
@@ -228,4 +240,5 @@ def _verify(tiles: DataFrame, texts: DataFrame, resemblance: Resemblance) -> Dat
         ]
         return unite(*ids[np.concatenate(pairs).T])
 
-    return map_text_groups(tiles.select(*TILE, "doc_id").join(texts, "doc_id"), TILE, verify, LINKS)
+    filled = salted_join(tiles.select(*TILE, "doc_id"), texts, "doc_id", max_rows=most_tiles)
+    return map_text_groups(filled, TILE, verify, LINKS)
