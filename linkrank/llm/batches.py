@@ -4,12 +4,8 @@ Spark sizes Arrow batches for transfer. The working arrays of an operator are ma
 than its input, so batches are cut again, by bytes; only a single long row exceeds a chunk.
 """
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
-from pathlib import Path
-from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -18,20 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.llm.ragged import Ragged, offsets_of, run_offsets
-from linkrank.scratch import checkpoint_root
-from linkrank.sources import files
+from linkrank.shipping import ship_package
 
 CHUNK_SIZE = 1 << 20
 
 # What a row counts for besides its content, so that a chunk of empty rows is bounded too.
 ROW_SIZE = 128
 
-ARCHIVE_NAME = "linkrank-tasks.zip"
-
 Kernel = Callable[[pa.RecordBatch], pa.RecordBatch]
 
-_shipping = Lock()
-
 
 def chunked_udf(
     function: Callable[[Ragged], pa.Array], result_type: str, chunk_size: int = CHUNK_SIZE
@@ -94,25 +85,6 @@ def numpy_columns(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
     return [batch[name].to_numpy(zero_copy_only=False) for name in names]
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let executors import the library even if it is installed only where the job starts."""
-    context = spark.sparkContext
-    with _shipping:
-        if any(name.endswith(ARCHIVE_NAME) for name in context.listFiles):
-            return
-        package = Path(__file__).parents[1]
-        if not package.is_dir():
-            # Imported from an archive, which spark-submit has handed out already.
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-            for source in sorted(package.rglob("*.py")):
-                archive.write(source, source.relative_to(package.parent))
-        path = f"{checkpoint_root(spark)}/{ARCHIVE_NAME}"
-        files.create(spark, path, content.getvalue())
-        context.addPyFile(path)
-
-
 def _chunks(rows: pa.Array, chunk_size: int) -> list[slice]:
     sizes = rows.value_lengths() if pa.types.is_list(rows.type) else pc.binary_length(rows)
     starts = offsets_of(sizes.to_numpy() + ROW_SIZE)[:-1]
