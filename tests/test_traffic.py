@@ -5,6 +5,7 @@ import pytest
 
 from linkrank import Graph
 from linkrank.learning.embeddings import embed_pages
+from linkrank.operators.personalized import backward_step
 from linkrank.operators.routes import Way
 from linkrank.operators.tiles import Iteration, filled, only, open_tiles, read_parts
 from tests.comparison import by_id
@@ -36,3 +37,9 @@ def test_embeddings_are_the_same_when_few_axes_travel_at_once(spark, monkeypatch
     monkeypatch.setattr("linkrank.operators.tiles.MAX_COLUMNS", 4)
     apart = by_id(embed_pages(graph, 3, 2), "embedding")
     assert np.allclose([apart[page] for page in together], list(together.values()), atol=1e-6)
+
+
+def test_personalized_pagerank_yields_no_row_per_pair(spark):
+    scores = spark.range(N_PAGES).selectExpr("id AS start_id", "id", "0.15D AS score")
+    with backward_step(graph_of(spark, EDGES), 0.15) as step:
+        assert step(scores).count() < N_PAGES / 10
