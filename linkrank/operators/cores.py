@@ -1,13 +1,21 @@
 """How deep each page lies in the densely interlinked part of the web."""
 
-from pyspark.sql import DataFrame, Window
+import math
+from collections.abc import Iterable
+from functools import partial
+from typing import Any
+
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.functions.arrays import narrow, run_starts, starts_of
 from linkrank.graph import Graph
 from linkrank.operators.components import weak_components
-from linkrank.operators.routes import Routes, Step, Way, going, iterate_while, open_routes
+from linkrank.operators.routes import CHECKPOINT_INTERVAL, blocks
 from linkrank.operators.skew import join_both_ends, salted_join
-from linkrank.scratch import stage
+from linkrank.operators.tiles import Iteration, Pages, TileEnd, figures, open_tiles, repeated
+from linkrank.scratch import stage, stage_measuring
 
 ITERATIONS_BETWEEN_COLLAPSES = 30
 
@@ -20,60 +28,99 @@ def core_numbers(graph: Graph) -> DataFrame:
     fall to the largest k for which k neighbours have an estimate of k or more (Montresor, De
     Pellegrini and Miorandi, 2013). Where that creeps along a chain, the chain is lowered at once.
     """
-    links, state = Graph.from_edges(stage(graph.undirected_links())), None
-    while True:
-        with open_routes(links, load=2) as routes:
-            if state is None:
-                state = routes.degrees.select("id", F.col("out_degree").alias("estimate"))
-            falling = F.col("estimate") < F.col("previous")
-            step = _lowering(routes)
-            state, stable = iterate_while(state, step, falling, ITERATIONS_BETWEEN_COLLAPSES)
-        if stable:
-            core_number = F.col("estimate").cast("int").alias("core_number")
-            return state.select("id", "n_neighbors", core_number)
-        state = _collapse(stage(state), links.edges)
-
-
-def _lowering(routes: Routes) -> Step:
-    """The step to ``id, estimate, previous, n_neighbors`` and the ``support`` that the old had.
-
-    Neighbours are counted per estimate first. M links allow only about sqrt(4M) different ones,
-    which bounds the window of even the most popular page.
+    links = Graph.from_edges(stage(graph.neighbor_pairs()))
+    with open_tiles(links) as tiles:
+        # A k-core has more than k * k / 2 links.
+        start = partial(_first_estimates, math.isqrt(2 * tiles.n_edges))
+        state, patience = tiles.run([], start=start), ITERATIONS_BETWEEN_COLLAPSES
+        while True:
+            for length in blocks(patience, CHECKPOINT_INTERVAL):
+                state = tiles.run(repeated(_lowering(), length), state)
+                found = figures(state)
+                if not any(found["falling"]):
+                    return tiles.table(state, "n_neighbors long, core_number int", _cores)
+            estimates = tiles.table(state, "estimate long, previous long, support long")
+            lowered, n_lowered = _collapse(estimates, links.edges)
+            state = tiles.load(lowered)
+            # A collapse joins all links, so it waits longer while the iterations achieve more.
+            paid_off = n_lowered >= sum(found["fallen"])
+            patience = ITERATIONS_BETWEEN_COLLAPSES if paid_off else 4 * patience
+
+
+def _first_estimates(ceiling: int, pages: Pages) -> Pages:
+    return {"estimate": np.minimum(pages["out_degree"] + pages["in_degree"], ceiling)}
+
+
+def _cores(pages: Pages) -> Pages:
+    n_neighbors = pages["out_degree"] + pages["in_degree"]
+    return {"n_neighbors": n_neighbors, "core_number": pages["estimate"]}
+
+
+def _lowering() -> Iteration:
+    """The step to ``estimate``, ``previous`` and the ``support`` that the previous one had.
+
+    It counts the estimates that are ``falling`` now, and all that have ``fallen`` so far.
     """
-    count_by_estimate = routes.step(
-        F.count_if(going(Way.FORWARD)).alias("neighbors"),
-        F.bool_or(going(Way.STAY)).alias("own"),
-        per=["estimate"],
-    )
-    at_least = F.sum("neighbors").over(Window.partitionBy("id").orderBy(F.desc("estimate")))
-
-    def step(state: DataFrame) -> DataFrame:
-        counted = count_by_estimate(state.select("id", "estimate"))
-        return (
-            counted.withColumn("support", at_least)
-            .groupBy("id")
-            .agg(
-                F.max(F.least("estimate", "support")).alias("estimate"),
-                F.max_by("estimate", "own").alias("previous"),
-                F.max_by("support", "own").alias("support"),
-                F.sum("neighbors").alias("n_neighbors"),
-            )
-        )
-
-    return step
-
-
-def _collapse(state: DataFrame, edges: DataFrame) -> DataFrame:
+
+    def estimates(pages: Pages) -> Pages:
+        return {"estimate": narrow(pages["estimate"].astype(np.int64))}
+
+    def update(pages: Pages, lowered: Pages) -> Pages:
+        falling = np.sum(lowered["estimate"] < pages["estimate"])
+        counts = {"falling": falling, "fallen": pages.get("fallen", 0) + falling}
+        return {**lowered, "previous": pages["estimate"], **counts}
+
+    return Iteration(update, estimates, estimates, estimates, pack=_count_by_estimate, merge=_lower)
+
+
+def _count_by_estimate(end: TileEnd, estimates: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The estimates of the hubs on this side, and for each on the other a tally of its members'.
+
+    M links allow only about sqrt(2M) different estimates, which bounds even the largest tally.
+    """
+    bits = int(estimates.max(initial=0)).bit_length()
+    keys = np.repeat(np.arange(len(end.lengths)) << bits, end.lengths) | estimates[end.members]
+    keys = np.sort(narrow(keys)).astype(np.int64)
+    starts = run_starts(keys)
+    counts, keys = np.diff(starts, append=len(keys)), keys[starts]
+    tallies = np.bincount(keys >> bits), keys & ((1 << bits) - 1), counts
+    return estimates[end.hubs], *map(narrow, tallies)
+
+
+def _lower(pages: Pages, arrivals: Iterable[tuple[TileEnd, str, Any]]) -> Pages:
+    """Count each page's neighbours at every level up to its estimate, and find the highest held."""
+    own = pages["estimate"]
+    levels = own.astype(np.int64) + 1
+    first = starts_of(levels)
+    counts = np.zeros(levels.sum() + 1, np.int64)
+    for end, _, (of_hubs, sizes, tallied, tallies) in arrivals:
+        for receivers, estimates, n in (
+            (end.members, np.repeat(of_hubs, end.lengths), 1),
+            (np.repeat(end.hubs, sizes), tallied, tallies.astype(np.int64)),
+        ):
+            np.add.at(counts, first[receivers] + np.minimum(estimates, own[receivers]) + 1, n)
+    below = np.cumsum(counts, out=counts)
+    at_least = np.repeat(below[first + levels], levels) - below[:-1]
+    held = at_least >= np.arange(len(at_least)) - np.repeat(first, levels)
+    estimate = np.add.reduceat(held, first, dtype=np.int64) - 1
+    return {"estimate": narrow(estimate), "support": narrow(at_least[first + own])}
+
+
+def _collapse(state: DataFrame, edges: DataFrame) -> tuple[DataFrame, int]:
     """Lower whole groups of linked pages that had the same estimate and no support to spare.
 
     If one of them has fallen, its neighbours in the group must follow, and so on through it.
+    Returns ``id, estimate`` and the number of estimates that this has lowered.
     """
     fragile = state.where(F.col("support") <= F.col("previous"))
-    leaning = join_both_ends(edges.where("src < dst"), fragile.select("id", "previous"))
+    leaning = join_both_ends(edges, fragile.select("id", "previous"))
     leaning = stage(leaning.where("src_previous = dst_previous").select("src", "dst"))
     groups = stage(weak_components(Graph.from_edges(leaning)).join(fragile, "id"))
     fallen = groups.where("estimate < previous").select("component").distinct()
     doomed = salted_join(groups, fallen, "component", "left_semi")
     ceilings = doomed.select("id", (F.col("previous") - 1).alias("ceiling"))
     lowered = F.least("estimate", "ceiling").alias("estimate")
-    return stage(state.join(ceilings, "id", "left").select("id", lowered))
+    fell = (F.col("ceiling") < F.col("estimate")).alias("fell")
+    joined = state.join(ceilings, "id", "left").select("id", lowered, fell)
+    staged, found = stage_measuring(joined, lowered=F.count_if("fell"))
+    return staged.drop("fell"), found["lowered"]

@@ -5,6 +5,7 @@ import pytest
 
 from linkrank import Graph
 from linkrank.learning.embeddings import embed_pages
+from linkrank.operators.cores import core_numbers
 from linkrank.operators.personalized import backward_step
 from linkrank.operators.routes import Way
 from linkrank.operators.tiles import Iteration, filled, only, open_tiles, read_parts
@@ -15,6 +16,27 @@ N_PAGES = 2000
 EDGES = random_edges(5, N_PAGES, 8 * N_PAGES)
 
 
+@pytest.fixture
+def rows_shuffled(spark, monkeypatch):
+    """The number of rows in the largest shuffle that has led up to a checkpoint."""
+    frame, counts = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+
+    def record(node):
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        for child in range(node.children().size()):
+            record(node.children().apply(child))
+
+    def recording(rows):
+        kept = checkpoint(rows)
+        record(rows._jdf.queryExecution().executedPlan())
+        return kept
+
+    monkeypatch.setattr(frame, "checkpoint", recording)
+    return lambda: max(counts)
+
+
 def test_tiles_stay_in_place_and_spread_the_edges_of_a_portal(spark, plan_of):
     there = spark.range(1, 3000).selectExpr("id AS src", "0L AS dst")
     links = there.union(there.select("dst", "src"))
@@ -43,3 +65,10 @@ def test_personalized_pagerank_yields_no_row_per_pair(spark):
     scores = spark.range(N_PAGES).selectExpr("id AS start_id", "id", "0.15D AS score")
     with backward_step(graph_of(spark, EDGES), 0.15) as step:
         assert step(scores).count() < N_PAGES / 10
+
+
+def test_core_numbers_shuffle_no_row_per_link(spark, rows_shuffled):
+    edges = [(page, (page + n) % N_PAGES) for page in range(N_PAGES) for n in (1, 2, 3)]
+    found = by_id(core_numbers(graph_of(spark, [*edges, (0, -1)])), "core_number")
+    assert found == {-1: 1, **dict.fromkeys(range(N_PAGES), 6)}
+    assert rows_shuffled() < N_PAGES / 10
