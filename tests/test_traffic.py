@@ -5,11 +5,15 @@ import pytest
 
 from linkrank import Graph
 from linkrank.learning.embeddings import embed_pages
+from linkrank.learning.logistic import LogisticModel
+from linkrank.learning.suggestions import LinkTables, suggest_links
 from linkrank.operators.cores import core_numbers
 from linkrank.operators.personalized import backward_step
 from linkrank.operators.routes import Way
+from linkrank.operators.skew import HOT_KEY_SETTING
 from linkrank.operators.tiles import Iteration, filled, only, open_tiles, read_parts
-from tests.comparison import by_id
+from linkrank.session import temporary_settings
+from tests.comparison import assert_rows, by_id, tuples
 from tests.graphs import graph_of, random_edges
 
 N_PAGES = 2000
@@ -72,3 +76,13 @@ def test_core_numbers_shuffle_no_row_per_link(spark, rows_shuffled):
     found = by_id(core_numbers(graph_of(spark, [*edges, (0, -1)])), "core_number")
     assert found == {-1: 1, **dict.fromkeys(range(N_PAGES), 6)}
     assert rows_shuffled() < N_PAGES / 10
+
+
+def test_suggestions_are_chosen_where_the_lists_are_unpacked(spark, plan_of):
+    weights = {"blue_popularity": 0.7, "back": 0.9, "path": 2.0, "path_popularity": 0.3}
+    model = LogisticModel(-3.0, weights)
+    links = LinkTables.of(graph_of(spark, random_edges(4, 40, 160)))
+    in_lists = suggest_links(links, model, 4)
+    assert "Exchange" not in plan_of(in_lists).partition("Generate")[0]
+    with temporary_settings(spark, {HOT_KEY_SETTING: "4"}):
+        assert_rows(suggest_links(links, model, 4), tuples(in_lists))
