@@ -9,6 +9,7 @@ import math
 import warnings
 from collections.abc import Mapping
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ from linkrank.operators.routes import (
     repeat,
 )
 from linkrank.operators.skew import salted_join
+from linkrank.operators.tiles import Derive, Iteration, Pages, figures, only, open_tiles, repeated
 from linkrank.scratch import checkpoint, checkpoint_measuring
 from linkrank.sources.snapshots import SnapshotTable
 
@@ -52,6 +54,16 @@ def next_rank(reset_prob: float = RESET_PROB, column: str = "rank") -> Column:
     return (reset_prob + damped_inflow(column, reset_prob)).alias(column)
 
 
+def shares(*columns: str) -> Derive:
+    """A function that divides each vertex's values among its out-edges."""
+
+    def divide(pages: Pages) -> Pages:
+        share = 1.0 / np.maximum(pages["out_degree"], 1)
+        return {column: pages[column] * share for column in columns}
+
+    return divide
+
+
 def pagerank(graph: Graph, iterations: int = 10, reset_prob: float = RESET_PROB) -> DataFrame:
     """PageRank for a fixed number of iterations: ``id, rank``.
 
@@ -104,34 +116,54 @@ def converged_pagerank(
     """PageRank to within a relative ``tolerance`` of its fixed point: ``id, rank``.
 
     Only changes travel, and a vertex holds its change back until it is large enough to matter,
-    so settled parts of the graph cause no traffic. ``start_from`` (``id, rank``) may hold the
+    so settled parts of the graph send only zeros. ``start_from`` (``id, rank``) may hold the
     ranks of an earlier version of the graph. Warns if ``max_iterations`` ends the run first.
     """
     if tolerance <= 0 or reset_prob <= 0:
         raise ValueError("convergence needs a positive tolerance and reset probability")
-    first_rank = reset_prob + damped_inflow("rank", reset_prob)
-    gain = damped_inflow("unsent", reset_prob)
-    with open_routes(graph) as routes:
-        guess = routes.ids.withColumn("rank", F.lit(reset_prob))
-        if start_from is not None:
-            known = routes.ids.join(start_from.select("id", "rank"), "id", "left")
-            guess = known.fillna({"rank": reset_prob})
-        first = routes.step(first_rank.alias("rank"), (first_rank - own("rank")).alias("unsent"))
-
-        slack = tolerance / (1 + tolerance) / _error_growth(routes.n_vertices, reset_prob)
-        too_large = F.abs("unsent") > slack * F.col("rank")
+    follow = damping(reset_prob)
+
+    def guess(pages: Pages) -> Pages:
+        stored = pages.get("stored", np.full(len(pages["id"]), np.nan))
+        return {"rank": np.where(np.isnan(stored), reset_prob, stored)}
+
+    def first_update(pages: Pages, received: Pages) -> Pages:
+        rank = reset_prob + follow * received["rank"]
+        return {"rank": rank, "unsent": rank - pages["rank"]}
+
+    known = None if start_from is None else start_from.select("id", F.col("rank").alias("stored"))
+    with open_tiles(graph, known) as tiles:
+        slack = tolerance / (1 + tolerance) / _error_growth(tiles.n_vertices, reset_prob)
+        state = tiles.run([Iteration(first_update, shares("rank"), stay=only("rank"))], start=guess)
+        for length in blocks(max_iterations - 1, CHECKPOINT_INTERVAL):
+            state = tiles.run(repeated(_passing_changes(follow, slack), length), state)
+            if not any(figures(state)["too_large"]):
+                break
+        else:
+            message = f"PageRank is not within {tolerance} after {max_iterations} iterations"
+            warnings.warn(message, NotConvergedWarning, stacklevel=2)
+        return tiles.table(state, "rank double")
+
+
+def _passing_changes(follow: float, slack: float) -> Iteration:
+    """Pass on the ``unsent`` changes that matter, and count those that are still ``too_large``."""
+
+    def due(pages: Pages) -> np.ndarray:
         # Sending a little early keeps late trickles from tipping one vertex after another over.
-        due = F.abs("unsent") > slack / 4 * F.col("rank")
-        step = routes.step(
-            (own("rank") + gain).alias("rank"),
-            (own(F.when(due, 0.0).otherwise(F.col("unsent"))) + gain).alias("unsent"),
-            sending=due,
-        )
-        state, converged = iterate_while(first(guess), step, too_large, max_iterations - 1)
-    if not converged:
-        message = f"PageRank is not within {tolerance} after {max_iterations} iterations"
-        warnings.warn(message, NotConvergedWarning, stacklevel=2)
-    return state.select("id", "rank")
+        return np.abs(pages["unsent"]) > slack / 4 * pages["rank"]
+
+    def forward(pages: Pages) -> Pages:
+        return shares("unsent")({**pages, "unsent": np.where(due(pages), pages["unsent"], 0.0)})
+
+    def stay(pages: Pages) -> Pages:
+        return {"rank": pages["rank"], "unsent": np.where(due(pages), 0.0, pages["unsent"])}
+
+    def update(pages: Pages, received: Pages) -> Pages:
+        gain = follow * received["unsent"]
+        rank, unsent = pages["rank"] + gain, pages["unsent"] + gain
+        return {"rank": rank, "unsent": unsent, "too_large": np.sum(np.abs(unsent) > slack * rank)}
+
+    return Iteration(update, forward, stay=stay)
 
 
 def _error_growth(n_vertices: int, reset_prob: float) -> float:

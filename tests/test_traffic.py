@@ -8,13 +8,15 @@ from linkrank.learning.embeddings import embed_pages
 from linkrank.learning.logistic import LogisticModel
 from linkrank.learning.suggestions import LinkTables, suggest_links
 from linkrank.operators.cores import core_numbers
+from linkrank.operators.pagerank import converged_pagerank
 from linkrank.operators.personalized import backward_step
 from linkrank.operators.routes import Way
 from linkrank.operators.skew import HOT_KEY_SETTING
 from linkrank.operators.tiles import Iteration, filled, only, open_tiles, read_parts
 from linkrank.session import temporary_settings
+from tests.brute_force import SmallGraph
 from tests.comparison import assert_rows, by_id, tuples
-from tests.graphs import graph_of, random_edges
+from tests.graphs import graph_of, random_edges, table
 
 N_PAGES = 2000
 EDGES = random_edges(5, N_PAGES, 8 * N_PAGES)
@@ -86,3 +88,11 @@ def test_suggestions_are_chosen_where_the_lists_are_unpacked(spark, plan_of):
     assert "Exchange" not in plan_of(in_lists).partition("Generate")[0]
     with temporary_settings(spark, {HOT_KEY_SETTING: "4"}):
         assert_rows(suggest_links(links, model, 4), tuples(in_lists))
+
+
+def test_refreshed_ranks_shuffle_no_row_per_page(spark, rows_shuffled):
+    true = SmallGraph(EDGES).pagerank()
+    stored = table(spark, "id long, rank double", true.items())
+    ranks = converged_pagerank(graph_of(spark, EDGES), start_from=stored)
+    assert by_id(ranks, "rank") == pytest.approx(true, rel=1e-4)
+    assert rows_shuffled() < N_PAGES / 10
