@@ -8,7 +8,7 @@ from linkrank.learning.embeddings import embed_pages
 from linkrank.learning.logistic import LogisticModel
 from linkrank.learning.suggestions import LinkTables, suggest_links
 from linkrank.operators.cores import core_numbers
-from linkrank.operators.pagerank import converged_pagerank
+from linkrank.operators.pagerank import converged_pagerank, topic_pagerank
 from linkrank.operators.personalized import backward_step
 from linkrank.operators.routes import Way
 from linkrank.operators.skew import HOT_KEY_SETTING
@@ -96,3 +96,13 @@ def test_refreshed_ranks_shuffle_no_row_per_page(spark, rows_shuffled):
     ranks = converged_pagerank(graph_of(spark, EDGES), start_from=stored)
     assert by_id(ranks, "rank") == pytest.approx(true, rel=1e-4)
     assert rows_shuffled() < N_PAGES / 10
+
+
+def test_topics_travel_as_columns_a_few_at_a_time(spark, rows_shuffled, monkeypatch):
+    monkeypatch.setattr("linkrank.operators.tiles.MAX_COLUMNS", 2)
+    roots, graph = [("a", 1), ("b", 2), ("c", 3)], SmallGraph(EDGES)
+    listed = table(spark, "topic string, id long", [*roots, ("a", 1), ("d", -1)])
+    walks = {topic: graph.walk({root: 0.15}, 3, 1 / 0.15) for topic, root in roots}
+    expected = [(t, page, x) for t, walk in walks.items() for page, x in walk.items() if x > 0]
+    assert_rows(topic_pagerank(graph_of(spark, EDGES), listed, 3), expected)
+    assert rows_shuffled() < N_PAGES / 10
