@@ -13,6 +13,7 @@ from linkrank.operators.personalized import backward_step
 from linkrank.operators.routes import Way
 from linkrank.operators.skew import HOT_KEY_SETTING
 from linkrank.operators.tiles import Iteration, filled, only, open_tiles, read_parts
+from linkrank.operators.trust import trustrank
 from linkrank.session import temporary_settings
 from tests.brute_force import SmallGraph
 from tests.comparison import assert_rows, by_id, tuples
@@ -106,3 +107,8 @@ def test_topics_travel_as_columns_a_few_at_a_time(spark, rows_shuffled, monkeypa
     expected = [(t, page, x) for t, walk in walks.items() for page, x in walk.items() if x > 0]
     assert_rows(topic_pagerank(graph_of(spark, EDGES), listed, 3), expected)
     assert rows_shuffled() < N_PAGES / 10
+
+
+def test_trustrank_shuffles_no_row_per_page(spark, rows_shuffled):
+    assert trustrank(graph_of(spark, EDGES), 2).count() == N_PAGES
+    assert rows_shuffled() < N_PAGES / 10
