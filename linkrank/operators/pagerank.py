@@ -33,6 +33,7 @@ from linkrank.operators.tiles import (
     Pages,
     Tiles,
     figures,
+    filled,
     only,
     open_tiles,
     repeated,
@@ -74,15 +75,22 @@ def shares(*columns: str) -> Derive:
     return divide
 
 
+def rank_iteration(reset_prob: float = RESET_PROB) -> Iteration:
+    """``rank`` becomes ``p + (1 - p) * in(rank)``."""
+    follow = damping(reset_prob)
+    return Iteration(
+        lambda _, received: {"rank": reset_prob + follow * received["rank"]}, shares("rank")
+    )
+
+
 def pagerank(graph: Graph, iterations: int = 10, reset_prob: float = RESET_PROB) -> DataFrame:
     """PageRank for a fixed number of iterations: ``id, rank``.
 
     Ranks start at ``p`` and become ``p + (1 - p) * in(rank)``.
     """
-    update = next_rank(reset_prob)
-    with open_routes(graph) as routes:
-        start = routes.ids.withColumn("rank", F.lit(float(reset_prob)))
-        return iterate(start, routes.step(update), iterations)
+    steps = repeated(rank_iteration(reset_prob), iterations)
+    with open_tiles(graph) as tiles:
+        return tiles.table(tiles.run(steps, start=filled(rank=reset_prob)), "rank double")
 
 
 def cumulative_pagerank(
