@@ -1,7 +1,9 @@
 """Hub and authority scores."""
 
 from collections.abc import Callable
+from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from linkrank.operators.routes import (
     repeat,
 )
 from linkrank.operators.skew import salted_join
+from linkrank.operators.tiles import Iteration, Pages, filled, only, open_tiles
 from linkrank.scratch import checkpoint, checkpoint_measuring, stage
 
 # Scaling commutes with the sums of HITS, so it can wait for the next checkpoint. Scores grow by
@@ -28,23 +31,21 @@ from linkrank.scratch import checkpoint, checkpoint_measuring, stage
 ITERATIONS_BETWEEN_SCALINGS = 5
 
 
-def starting_root_scores(n_edges: int) -> dict[str, Column]:
-    """The columns before the first iteration of ``square_root_hits``."""
-    return {"authority": F.lit(1.0), "hub": F.lit(1.0), "divisor": F.lit(n_edges + 1.0)}
-
-
-def next_root_scores() -> list[Column]:
-    """Aggregates: the columns after one more iteration of ``square_root_hits``."""
-    return [_next_root("authority", Way.BACKWARD), _next_root("hub", Way.FORWARD), _next_divisor()]
-
+def root_iterations(n_edges: int, iteration_limit: int, with_hubs: bool = True) -> list[Iteration]:
+    """The iterations of ``square_root_hits``."""
+    degrees = {"authority": "out_degree", **({"hub": "in_degree"} if with_hubs else {})}
 
-def _next_root(score: str, way: Way) -> Column:
-    return F.sqrt(or_else(neighbor_sum(score, way), 1.0) / own("divisor")).alias(score)
+    def update(divisor: float, pages: Pages, received: Pages) -> Pages:
+        return {
+            score: np.sqrt(np.where(pages[degree] > 0, received[score], 1.0) / divisor)
+            for score, degree in degrees.items()
+        }
 
-
-def _next_divisor() -> Column:
-    """The divisor is a column: a new constant per iteration would mean new code to compile."""
-    return (own("divisor") + 1).alias("divisor")
+    forward = only("hub") if with_hubs else only()
+    return [
+        Iteration(partial(update, n_edges + 1.0 + i), forward, only("authority"))
+        for i in range(_below(iteration_limit))
+    ]
 
 
 def square_root_hits(graph: Graph, iteration_limit: int = 10) -> DataFrame:
@@ -57,18 +58,17 @@ def square_root_hits(graph: Graph, iteration_limit: int = 10) -> DataFrame:
 
     An empty sum counts as 1. For Kleinberg's algorithm see ``mutual_hits``.
     """
-    with open_routes(graph, both_ways=True) as routes:
-        start = routes.ids.withColumns(starting_root_scores(routes.n_edges))
-        scores = iterate(start, routes.step(*next_root_scores()), _below(iteration_limit))
-    return scores.select("id", "authority", "hub")
+    with open_tiles(graph) as tiles:
+        steps = root_iterations(tiles.n_edges, iteration_limit)
+        state = tiles.run(steps, start=filled(authority=1, hub=1))
+        return tiles.table(state, "authority double, hub double")
 
 
 def square_root_authority(graph: Graph, iteration_limit: int = 10) -> DataFrame:
     """``id, authority`` as from ``square_root_hits``, at half the cost."""
-    with open_routes(graph.reversed()) as routes:
-        start = routes.ids.withColumns(starting_root_scores(routes.n_edges))
-        step = routes.step(_next_root("authority", Way.FORWARD), _next_divisor())
-        return iterate(start, step, _below(iteration_limit)).select("id", "authority")
+    with open_tiles(graph) as tiles:
+        steps = root_iterations(tiles.n_edges, iteration_limit, with_hubs=False)
+        return tiles.table(tiles.run(steps, start=filled(authority=1)), "authority double")
 
 
 def _below(iteration_limit: int) -> int:
@@ -153,3 +153,22 @@ def _alternating_step(
 
 def _norms() -> dict[str, Column]:
     return {score: F.sqrt(F.sum(F.col(score) * F.col(score))) for score in ("authority", "hub")}
+
+
+def starting_root_scores(n_edges: int) -> dict[str, Column]:
+    """The columns before the first iteration of ``square_root_hits``."""
+    return {"authority": F.lit(1.0), "hub": F.lit(1.0), "divisor": F.lit(n_edges + 1.0)}
+
+
+def next_root_scores() -> list[Column]:
+    """Aggregates: the columns after one more iteration of ``square_root_hits``."""
+    return [_next_root("authority", Way.BACKWARD), _next_root("hub", Way.FORWARD), _next_divisor()]
+
+
+def _next_root(score: str, way: Way) -> Column:
+    return F.sqrt(or_else(neighbor_sum(score, way), 1.0) / own("divisor")).alias(score)
+
+
+def _next_divisor() -> Column:
+    """The divisor is a column: a new constant per iteration would mean new code to compile."""
+    return (own("divisor") + 1).alias("divisor")

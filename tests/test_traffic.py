@@ -8,6 +8,7 @@ from linkrank.learning.embeddings import embed_pages
 from linkrank.learning.logistic import LogisticModel
 from linkrank.learning.suggestions import LinkTables, suggest_links
 from linkrank.operators.cores import core_numbers
+from linkrank.operators.hits import square_root_hits
 from linkrank.operators.pagerank import converged_pagerank, pagerank, topic_pagerank
 from linkrank.operators.personalized import backward_step
 from linkrank.operators.routes import Way
@@ -117,3 +118,8 @@ def test_trustrank_shuffles_no_row_per_page(spark, rows_shuffled):
 def test_pagerank_shuffles_no_row_per_page(spark, rows_shuffled):
     assert_rows(pagerank(graph_of(spark, EDGES), 2), SmallGraph(EDGES).pagerank(2).items())
     assert rows_shuffled() < N_PAGES / 10
+
+
+def test_square_root_hits_shuffle_no_row_per_page(spark, rows_shuffled):
+    assert square_root_hits(graph_of(spark, EDGES), 2).count() == N_PAGES
+    assert rows_shuffled() < N_PAGES / 10
