@@ -1,6 +1,8 @@
 """Hub and authority scores."""
 
+import math
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -23,8 +25,8 @@ from linkrank.operators.routes import (
     repeat,
 )
 from linkrank.operators.skew import salted_join
-from linkrank.operators.tiles import Iteration, Pages, filled, only, open_tiles
-from linkrank.scratch import checkpoint, checkpoint_measuring, stage
+from linkrank.operators.tiles import Iteration, Pages, figures, filled, only, open_tiles
+from linkrank.scratch import checkpoint, stage
 
 # Scaling commutes with the sums of HITS, so it can wait for the next checkpoint. Scores grow by
 # at most E^2 per iteration; after five their squares still fit a double for E up to 10^14.
@@ -83,13 +85,25 @@ def mutual_hits(graph: Graph, iterations: int = 20) -> DataFrame:
     Authority sums the hubs that link to a page, hub sums the new authorities that it links to,
     and both are scaled to unit length.
     """
-    with open_routes(graph, both_ways=True) as routes:
-        step = _alternating_step(routes, neighbor_sum, "authority", "hub", Way.FORWARD)
-        scores = routes.ids.withColumns({"authority": F.lit(1.0), "hub": F.lit(1.0)})
+    there = Iteration(lambda _, received: {"authority": received["hub"]}, forward=only("hub"))
+    back = Iteration(lambda _, received: {"hub": received["authority"]}, backward=only("authority"))
+
+    def with_squares(pages: Pages, received: Pages) -> Pages:
+        scores = {"authority": pages["authority"], "hub": received["authority"]}
+        return {**scores, **{f"{name}_squares": np.sum(x * x) for name, x in scores.items()}}
+
+    def scaled(norms: dict[str, float], pages: Pages) -> Pages:
+        return {score: pages[score] / (norm or 1.0) for score, norm in norms.items()}
+
+    last = replace(back, update=with_squares, stay=only("authority"))
+    with open_tiles(graph) as tiles:
+        state, scores = tiles.run([]), filled(authority=1, hub=1)
         for length in blocks(iterations, ITERATIONS_BETWEEN_SCALINGS):
-            scores, norms = checkpoint_measuring(repeat(scores, step, length), **_norms())
-            scores = scores.withColumns({s: F.col(s) / (norm or 1.0) for s, norm in norms.items()})
-    return scores
+            state = tiles.run([there, back] * (length - 1) + [there, last], state, start=scores)
+            found = figures(state)
+            norms = {s: math.sqrt(sum(found[f"{s}_squares"])) for s in ("authority", "hub")}
+            scores = partial(scaled, norms)
+        return tiles.table(state, "authority double, hub double", scores)
 
 
 def topic_hits(graph: Graph, roots: DataFrame, iterations: int = 10) -> DataFrame:

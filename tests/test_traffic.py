@@ -8,7 +8,7 @@ from linkrank.learning.embeddings import embed_pages
 from linkrank.learning.logistic import LogisticModel
 from linkrank.learning.suggestions import LinkTables, suggest_links
 from linkrank.operators.cores import core_numbers
-from linkrank.operators.hits import square_root_hits
+from linkrank.operators.hits import mutual_hits, square_root_hits
 from linkrank.operators.pagerank import converged_pagerank, pagerank, topic_pagerank
 from linkrank.operators.personalized import backward_step
 from linkrank.operators.routes import Way
@@ -123,3 +123,9 @@ def test_pagerank_shuffles_no_row_per_page(spark, rows_shuffled):
 def test_square_root_hits_shuffle_no_row_per_page(spark, rows_shuffled):
     assert square_root_hits(graph_of(spark, EDGES), 2).count() == N_PAGES
     assert rows_shuffled() < N_PAGES / 10
+
+
+def test_mutual_hits_shuffle_no_row_per_page(spark, rows_shuffled):
+    hubs = by_id(mutual_hits(graph_of(spark, EDGES), 1), "hub")
+    assert np.linalg.norm(list(hubs.values())) == pytest.approx(1)
+    assert rows_shuffled() < N_PAGES / 10
