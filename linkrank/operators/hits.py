@@ -167,22 +167,3 @@ def _alternating_step(
 
 def _norms() -> dict[str, Column]:
     return {score: F.sqrt(F.sum(F.col(score) * F.col(score))) for score in ("authority", "hub")}
-
-
-def starting_root_scores(n_edges: int) -> dict[str, Column]:
-    """The columns before the first iteration of ``square_root_hits``."""
-    return {"authority": F.lit(1.0), "hub": F.lit(1.0), "divisor": F.lit(n_edges + 1.0)}
-
-
-def next_root_scores() -> list[Column]:
-    """Aggregates: the columns after one more iteration of ``square_root_hits``."""
-    return [_next_root("authority", Way.BACKWARD), _next_root("hub", Way.FORWARD), _next_divisor()]
-
-
-def _next_root(score: str, way: Way) -> Column:
-    return F.sqrt(or_else(neighbor_sum(score, way), 1.0) / own("divisor")).alias(score)
-
-
-def _next_divisor() -> Column:
-    """The divisor is a column: a new constant per iteration would mean new code to compile."""
-    return (own("divisor") + 1).alias("divisor")

@@ -1,14 +1,14 @@
 """All standard scores of a graph from one layout of its edges."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from linkrank.graph import Graph
-from linkrank.operators.hits import next_root_scores, starting_root_scores
-from linkrank.operators.pagerank import RESET_PROB, next_rank
-from linkrank.operators.routes import Way, going, iterate, open_routes, own
-from linkrank.operators.trust import next_trust, starting_trust
-from linkrank.scratch import checkpoint
+from linkrank.operators.hits import root_iterations
+from linkrank.operators.pagerank import RESET_PROB, rank_iteration
+from linkrank.operators.tiles import Iteration, Pages, filled, only, open_tiles
+from linkrank.operators.trust import known_priors, trust_iteration
 
 
 def score_table(graph: Graph, priors: DataFrame | None = None, iterations: int = 10) -> DataFrame:
@@ -19,13 +19,27 @@ def score_table(graph: Graph, priors: DataFrame | None = None, iterations: int =
     """
     if iterations < 1:
         raise ValueError("a score table needs at least one iteration")
-    forward = [next_rank()] if priors is None else [next_rank(), *next_trust()]
-    with open_routes(graph, both_ways=True) as routes:
-        start = routes.ids if priors is None else starting_trust(routes.ids, priors)
-        start = start.withColumn("rank", F.lit(RESET_PROB))
-        start = start.withColumns(starting_root_scores(routes.n_edges))
-        scores = iterate(start, routes.step(*forward, *next_root_scores()), iterations - 1)
-
+    forward, columns, finish = [rank_iteration()], "rank double", only()
+    if priors is not None:
+        forward.append(trust_iteration())
+        columns, finish = f"{columns}, prior double, trust double", known_priors
+        priors = priors.select("id", "prior")
+    with open_tiles(graph, priors) as tiles:
+        steps = [_together([*forward, step]) for step in root_iterations(tiles.n_edges, iterations)]
         # Authority and hub stop one short of the limit, so they sit out the last iteration.
-        finished = [own(name).alias(name) for name in ("in_degree", "authority", "hub")]
-        return checkpoint(routes.step(*forward, *finished, sending=going(Way.FORWARD))(scores))
+        finished = only("authority", "hub")
+        resting = Iteration(lambda pages, _: finished(pages), stay=finished)
+        start = filled(rank=RESET_PROB, trust=RESET_PROB, authority=1, hub=1)
+        state = tiles.run([*steps, _together([*forward, resting])], start=start)
+        columns += ", in_degree long, authority double, hub double"
+        return tiles.table(state, columns, finish)
+
+
+def _together(iterations: Sequence[Iteration]) -> Iteration:
+    """One iteration that does the work of several on different columns."""
+
+    def merged(field: str) -> Callable[..., Pages]:
+        functions = [getattr(iteration, field) for iteration in iterations]
+        return lambda *given: {name: x for f in functions for name, x in f(*given).items()}
+
+    return Iteration(*map(merged, ("update", "forward", "backward", "stay")))

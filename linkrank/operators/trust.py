@@ -1,7 +1,7 @@
 """Trust and distrust that spread along links. The notation is that of ``pagerank``."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.numeric import portable_uniform
@@ -14,7 +14,7 @@ from linkrank.operators.pagerank import (
     pagerank,
     shares,
 )
-from linkrank.operators.routes import inflow, iterate, open_routes, own
+from linkrank.operators.routes import iterate, open_routes, own
 from linkrank.operators.tiles import Iteration, Pages, filled, open_tiles, repeated
 from linkrank.scratch import checkpoint_measuring
 
@@ -160,18 +160,3 @@ def review_candidates(
 def _mark(ids: DataFrame, members: DataFrame, flag: str) -> DataFrame:
     marks = members.select("id").distinct().withColumn(flag, F.lit(True))
     return ids.join(marks, "id", "left").fillna({flag: False})
-
-
-def starting_trust(ids: DataFrame, priors: DataFrame | None, seed: int = DEFAULT_SEED) -> DataFrame:
-    """``id, prior, trust`` before the first iteration of ``trustrank``."""
-    if priors is None:
-        start = random_scores(ids, seed).withColumnRenamed("score", "prior")
-    else:
-        start = ids.join(priors.select("id", "prior"), "id", "left").fillna({"prior": 0.0})
-    return start.withColumn("trust", F.lit(RESET_PROB))
-
-
-def next_trust() -> list[Column]:
-    """Aggregates: ``prior`` and ``trust`` after one more iteration of ``trustrank``."""
-    carried = F.coalesce(damping(RESET_PROB) * inflow("trust"), own("trust"))
-    return [own("prior").alias("prior"), (carried + RESET_PROB * own("prior")).alias("trust")]

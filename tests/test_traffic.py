@@ -12,6 +12,7 @@ from linkrank.operators.hits import mutual_hits, square_root_hits
 from linkrank.operators.pagerank import converged_pagerank, pagerank, topic_pagerank
 from linkrank.operators.personalized import backward_step
 from linkrank.operators.routes import Way
+from linkrank.operators.score_table import score_table
 from linkrank.operators.skew import HOT_KEY_SETTING
 from linkrank.operators.tiles import Iteration, filled, only, open_tiles, read_parts
 from linkrank.operators.trust import trustrank
@@ -129,3 +130,9 @@ def test_mutual_hits_shuffle_no_row_per_page(spark, rows_shuffled):
     hubs = by_id(mutual_hits(graph_of(spark, EDGES), 1), "hub")
     assert np.linalg.norm(list(hubs.values())) == pytest.approx(1)
     assert rows_shuffled() < N_PAGES / 10
+
+
+def test_the_score_table_shuffles_no_row_per_page(spark, rows_shuffled):
+    ranks = score_table(graph_of(spark, EDGES), iterations=2).select("id", "rank")
+    assert_rows(ranks, SmallGraph(EDGES).pagerank(2).items())
+    assert rows_shuffled() < N_PAGES / 10
