@@ -8,6 +8,7 @@ Unless stated otherwise ranks are not normalised, and rank that reaches a dead e
 import math
 import warnings
 from collections.abc import Mapping
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -238,25 +239,28 @@ def convergence_trace(
     """
     if iterations < 1:
         raise ValueError("a trace needs at least one iteration")
-    change = F.abs(F.col("rank") - F.col("previous"))
-    metrics = {
-        "total_rank": F.sum("rank"),
-        "dead_end_rank": F.sum(F.when(F.col("dead_end"), F.col("rank"))),
-        "total_change": F.sum(change),
-        "max_change": F.max(change),
-    }
-    trace = []
-    with open_routes(graph) as routes:
-        state = routes.ids.withColumn("rank", F.lit(float(reset_prob)))
-        step = routes.step(
-            next_rank(reset_prob),
-            own("rank").alias("previous"),
-            (own("out_degree") == 0).alias("dead_end"),
-        )
-        for number in range(1, iterations + 1):
-            state, measured = checkpoint_measuring(step(state), **metrics)
-            trace.append({"round_no": number, **{name: measured[name] or 0.0 for name in metrics}})
-    return state.sparkSession.range(1).select(fan_out(*trace))
+    follow, numbers = damping(reset_prob), range(1, iterations + 1)
+
+    def update(number: int, pages: Pages, received: Pages) -> Pages:
+        rank = reset_prob + follow * received["rank"]
+        change = np.abs(rank - pages["rank"])
+        return {
+            "rank": rank,
+            f"total_rank_{number}": rank.sum(),
+            f"dead_end_rank_{number}": rank[pages["out_degree"] == 0].sum(),
+            f"total_change_{number}": change.sum(),
+            f"max_change_{number}": change.max(initial=0.0),
+        }
+
+    steps = [Iteration(partial(update, n), shares("rank"), stay=only("rank")) for n in numbers]
+    with open_tiles(graph) as tiles:
+        found = figures(tiles.run(steps, start=filled(rank=reset_prob)))
+    totals = {"total_rank": sum, "dead_end_rank": sum, "total_change": sum, "max_change": max}
+    trace = [
+        {"round_no": n, **{name: of([0.0, *found[f"{name}_{n}"]]) for name, of in totals.items()}}
+        for n in numbers
+    ]
+    return graph.edges.sparkSession.range(1).select(fan_out(*trace))
 
 
 def resumable_pagerank(

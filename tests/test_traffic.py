@@ -9,7 +9,12 @@ from linkrank.learning.logistic import LogisticModel
 from linkrank.learning.suggestions import LinkTables, suggest_links
 from linkrank.operators.cores import core_numbers
 from linkrank.operators.hits import mutual_hits, square_root_hits
-from linkrank.operators.pagerank import converged_pagerank, pagerank, topic_pagerank
+from linkrank.operators.pagerank import (
+    converged_pagerank,
+    convergence_trace,
+    pagerank,
+    topic_pagerank,
+)
 from linkrank.operators.personalized import backward_step
 from linkrank.operators.routes import Way
 from linkrank.operators.score_table import score_table
@@ -136,3 +141,9 @@ def test_the_score_table_shuffles_no_row_per_page(spark, rows_shuffled):
     ranks = score_table(graph_of(spark, EDGES), iterations=2).select("id", "rank")
     assert_rows(ranks, SmallGraph(EDGES).pagerank(2).items())
     assert rows_shuffled() < N_PAGES / 10
+
+
+def test_the_convergence_trace_shuffles_no_row_per_page(spark, rows_shuffled):
+    (row,) = convergence_trace(graph_of(spark, EDGES), 1).collect()
+    assert row.total_rank == pytest.approx(sum(SmallGraph(EDGES).pagerank(1).values()))
+    assert rows_shuffled() < N_PAGES / 10
