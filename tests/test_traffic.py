@@ -6,6 +6,7 @@ import pytest
 from linkrank import Graph
 from linkrank.learning.embeddings import embed_pages
 from linkrank.learning.logistic import LogisticModel
+from linkrank.learning.spam import page_features
 from linkrank.learning.suggestions import LinkTables, suggest_links
 from linkrank.operators.cores import core_numbers
 from linkrank.operators.hits import mutual_hits, square_root_hits
@@ -147,3 +148,10 @@ def test_the_convergence_trace_shuffles_no_row_per_page(spark, rows_shuffled):
     (row,) = convergence_trace(graph_of(spark, EDGES), 1).collect()
     assert row.total_rank == pytest.approx(sum(SmallGraph(EDGES).pagerank(1).values()))
     assert rows_shuffled() < N_PAGES / 10
+
+
+def test_spam_walks_shuffle_no_row_per_page(spark, rows_shuffled):
+    labels = table(spark, "id long, is_spam boolean", [(1, True)])
+    beside_spam = page_features(graph_of(spark, EDGES), labels).where("spam_in_1 > 0")
+    assert by_id(beside_spam, "spam_in_1").keys() == SmallGraph(EDGES).neighbors[1] - {1}
+    assert rows_shuffled() < N_PAGES / 10
