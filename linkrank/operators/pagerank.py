@@ -25,7 +25,6 @@ from linkrank.operators.routes import (
     iterate_while,
     open_routes,
     own,
-    repeat,
 )
 from linkrank.operators.skew import salted_join
 from linkrank.operators.tiles import (
@@ -276,17 +275,20 @@ def resumable_pagerank(
     new run continues from the last complete save for the same graph and reset probability.
     ``stop_after`` ends the run at that iteration; an unfinished run returns None.
     """
-    update = next_rank(reset_prob)
+    step = rank_iteration(reset_prob)
     folder = f"{progress_path}/graph-{graph.fingerprint()}-reset-{reset_prob}"
     progress = SnapshotTable(graph.edges.sparkSession, folder)
     goal = iterations if stop_after is None else min(stop_after, iterations)
     done = max((saved for saved in progress.versions() if saved <= goal), default=0)
-    with open_routes(graph) as routes:
-        start = routes.ids.withColumn("rank", F.lit(float(reset_prob)))
-        ranks = progress.read(done) if done else start
+    with open_tiles(graph) as tiles:
+        ranks = progress.read(done) if done else None
+        state = tiles.load(ranks) if done else tiles.run([], start=filled(rank=reset_prob))
         for length in blocks(goal - done, CHECKPOINT_INTERVAL):
             done += length
-            ranks = progress.publish(repeat(ranks, routes.step(update), length), version=done)
+            state = tiles.run(repeated(step, length), state)
+            ranks = progress.publish(tiles.table(state, "rank double"), version=done)
+        if ranks is None:
+            ranks = tiles.table(state, "rank double")
     return ranks if done == iterations else None
 
 

@@ -14,6 +14,7 @@ from linkrank.operators.pagerank import (
     converged_pagerank,
     convergence_trace,
     pagerank,
+    resumable_pagerank,
     topic_pagerank,
 )
 from linkrank.operators.personalized import backward_step
@@ -155,3 +156,9 @@ def test_spam_walks_shuffle_no_row_per_page(spark, rows_shuffled):
     beside_spam = page_features(graph_of(spark, EDGES), labels).where("spam_in_1 > 0")
     assert by_id(beside_spam, "spam_in_1").keys() == SmallGraph(EDGES).neighbors[1] - {1}
     assert rows_shuffled() < N_PAGES / 10
+
+
+def test_resumable_pagerank_shuffles_no_row_per_page(spark, rows_shuffled, tmp_path):
+    ranks = resumable_pagerank(graph_of(spark, EDGES), str(tmp_path), 2)
+    assert_rows(ranks, SmallGraph(EDGES).pagerank(2).items())
+    assert rows_shuffled() < N_PAGES / 10
