@@ -38,7 +38,7 @@ from linkrank.operators.tiles import (
     open_tiles,
     repeated,
 )
-from linkrank.scratch import checkpoint_measuring, stage, stage_counting
+from linkrank.scratch import stage, stage_counting
 from linkrank.sources.snapshots import SnapshotTable
 
 RESET_PROB = 0.15
@@ -198,20 +198,23 @@ def normalized_pagerank(
     graph: Graph, iterations: int = 30, reset_prob: float = RESET_PROB
 ) -> DataFrame:
     """PageRank that sums to 1, as dead ends hand their rank to all vertices: ``id, rank``."""
-    dead_end = (own("out_degree") == 0).alias("dead_end")
-    stranded = or_else(F.sum(F.when(F.col("dead_end"), F.col("rank"))), 0.0)
-    received = damped_inflow("rank", reset_prob)
-    with open_routes(graph) as routes:
-        n = max(routes.n_vertices, 1)
-        start = routes.degrees.select(
-            "id", F.lit(1 / n).alias("rank"), (F.col("out_degree") == 0).alias("dead_end")
-        )
-        state, totals = checkpoint_measuring(start, stranded=stranded)
-        for _ in blocks(iterations, 1):
-            base = (reset_prob + damping(reset_prob) * totals["stranded"]) / n
-            step = routes.step((base + received).alias("rank"), dead_end)
-            state, totals = checkpoint_measuring(step(state), stranded=stranded)
-    return state.select("id", "rank")
+    follow = damping(reset_prob)
+
+    def with_stranded(pages: Pages, rank: np.ndarray) -> Pages:
+        return {"rank": rank, "stranded": rank[pages["out_degree"] == 0].sum()}
+
+    with open_tiles(graph) as tiles:
+        n = max(tiles.n_vertices, 1)
+
+        def start(pages: Pages) -> Pages:
+            return with_stranded(pages, np.full(len(pages["id"]), 1 / n))
+
+        def update(pages: Pages, received: Pages) -> Pages:
+            base = (reset_prob + follow * pages["stranded"]) / n
+            return with_stranded(pages, base + follow * received["rank"])
+
+        steps = repeated(Iteration(update, shares("rank"), pooled=["stranded"]), iterations)
+        return tiles.table(tiles.run(steps, start=start), "rank double")
 
 
 def pagerank_sweep(

@@ -13,6 +13,7 @@ from linkrank.operators.hits import mutual_hits, square_root_hits
 from linkrank.operators.pagerank import (
     converged_pagerank,
     convergence_trace,
+    normalized_pagerank,
     pagerank,
     resumable_pagerank,
     topic_pagerank,
@@ -162,3 +163,9 @@ def test_resumable_pagerank_shuffles_no_row_per_page(spark, rows_shuffled, tmp_p
     ranks = resumable_pagerank(graph_of(spark, EDGES), str(tmp_path), 2)
     assert_rows(ranks, SmallGraph(EDGES).pagerank(2).items())
     assert rows_shuffled() < N_PAGES / 10
+
+
+def test_normalized_pagerank_shuffles_no_row_per_page(spark, rows_shuffled):
+    ranks = by_id(normalized_pagerank(graph_of(spark, [*EDGES, (0, -1), (1, -2)]), 2), "rank")
+    assert sum(ranks.values()) == pytest.approx(1, rel=1e-12)
+    assert rows_shuffled() < N_PAGES / 10
