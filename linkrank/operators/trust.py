@@ -132,17 +132,17 @@ def rank_and_trust(
     graph: Graph, seeds: DataFrame, iterations: int = 20, reset_prob: float = RESET_PROB
 ) -> DataFrame:
     """``id, pagerank, trustrank``: one walk from 1 on every page, one from 1 on the ``seeds``."""
-    trust = reset_prob * own("is_seed").cast("double") + damped_inflow("trustrank", reset_prob)
-    with open_routes(graph) as routes:
-        start = _mark(routes.ids, seeds, "is_seed").withColumns(
-            {"pagerank": F.lit(1.0), "trustrank": F.col("is_seed").cast("double")}
-        )
-        step = routes.step(
-            own("is_seed").alias("is_seed"),
-            next_rank(reset_prob, "pagerank"),
-            trust.alias("trustrank"),
-        )
-        return iterate(start, step, iterations).drop("is_seed")
+    follow = damping(reset_prob)
+
+    def start(pages: Pages) -> Pages:
+        return {"pagerank": np.ones(len(pages["id"])), "trustrank": np.nan_to_num(pages["seed"])}
+
+    def update(pages: Pages, received: Pages) -> Pages:
+        return {name: reset_prob * x + follow * received[name] for name, x in start(pages).items()}
+
+    steps = repeated(Iteration(update, shares("pagerank", "trustrank")), iterations)
+    with open_tiles(graph, seeds.select("id").distinct().withColumn("seed", F.lit(1.0))) as tiles:
+        return tiles.table(tiles.run(steps, start=start), "pagerank double, trustrank double")
 
 
 def review_candidates(

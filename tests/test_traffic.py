@@ -23,11 +23,11 @@ from linkrank.operators.routes import Way
 from linkrank.operators.score_table import score_table
 from linkrank.operators.skew import HOT_KEY_SETTING
 from linkrank.operators.tiles import Iteration, filled, only, open_tiles, read_parts
-from linkrank.operators.trust import trustrank
+from linkrank.operators.trust import rank_and_trust, trustrank
 from linkrank.session import temporary_settings
 from tests.brute_force import SmallGraph
 from tests.comparison import assert_rows, by_id, tuples
-from tests.graphs import graph_of, random_edges, table
+from tests.graphs import graph_of, ids_of, random_edges, table
 
 N_PAGES = 2000
 EDGES = random_edges(5, N_PAGES, 8 * N_PAGES)
@@ -169,3 +169,10 @@ def test_normalized_pagerank_shuffles_no_row_per_page(spark, rows_shuffled):
     ranks = by_id(normalized_pagerank(graph_of(spark, [*EDGES, (0, -1), (1, -2)]), 2), "rank")
     assert sum(ranks.values()) == pytest.approx(1, rel=1e-12)
     assert rows_shuffled() < N_PAGES / 10
+
+
+def test_rank_and_trust_shuffle_no_row_per_page(spark, rows_shuffled):
+    scores = rank_and_trust(graph_of(spark, EDGES), ids_of(spark, 1, 1, -1), 2)
+    trust = SmallGraph(EDGES).walk({1: 0.15}, 2, 1 / 0.15)
+    assert_rows(scores.select("id", "trustrank"), trust.items())
+    assert rows_shuffled() < N_PAGES / 10
