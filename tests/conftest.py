@@ -43,8 +43,16 @@ def pytest_generate_tests(metafunc):
 
 
 def pytest_collection_modifyitems(items):
-    """Unit tests go first, while the queries run. Those that patch the library wait for them."""
-    items.sort(key=lambda test: ("monkeypatch" in test.fixturenames, "result" in test.fixturenames))
+    """Unit tests go first, while the queries run. Those that patch the library wait for them.
+
+    Those that count their stages lead, as Spark forgets stages once it has seen very many.
+    """
+
+    def turn(test):
+        used = test.fixturenames
+        return "monkeypatch" in used, "result" in used, "stages_run" not in used
+
+    items.sort(key=turn)
 
 
 @pytest.fixture(scope="session")
@@ -55,8 +63,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "8g",
         "spark.log.level": "ERROR",
         # Some tests count their stages while many other queries are running.
-        "spark.ui.retainedJobs": "5000",
-        "spark.ui.retainedStages": "10000",
+        "spark.ui.retainedJobs": "15000",
+        "spark.ui.retainedStages": "30000",
         # Tiny jobs are over before the optimising compiler would pay off.
         "spark.driver.extraJavaOptions": (
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
