@@ -10,6 +10,7 @@ from linkrank.learning.spam import page_features
 from linkrank.learning.suggestions import LinkTables, suggest_links
 from linkrank.operators.cores import core_numbers
 from linkrank.operators.hits import mutual_hits, square_root_hits
+from linkrank.operators.neighborhoods import harmonic_centrality
 from linkrank.operators.pagerank import (
     converged_pagerank,
     convergence_trace,
@@ -22,7 +23,7 @@ from linkrank.operators.personalized import backward_step
 from linkrank.operators.routes import Way
 from linkrank.operators.score_table import score_table
 from linkrank.operators.skew import HOT_KEY_SETTING
-from linkrank.operators.tiles import Iteration, filled, only, open_tiles, read_parts
+from linkrank.operators.tiles import Iteration, TileEnd, filled, only, open_tiles, read_parts
 from linkrank.operators.trust import rank_and_trust, trustrank
 from linkrank.session import temporary_settings
 from tests.brute_force import SmallGraph
@@ -34,8 +35,8 @@ EDGES = random_edges(5, N_PAGES, 8 * N_PAGES)
 
 
 @pytest.fixture
-def rows_shuffled(spark, monkeypatch):
-    """The number of rows in the largest shuffle that has led up to a checkpoint."""
+def shuffle_sizes(spark, monkeypatch):
+    """The number of rows in each shuffle that has led up to a checkpoint."""
     frame, counts = type(spark.range(0)), []
     checkpoint = frame.checkpoint
 
@@ -51,7 +52,13 @@ def rows_shuffled(spark, monkeypatch):
         return kept
 
     monkeypatch.setattr(frame, "checkpoint", recording)
-    return lambda: max(counts)
+    return counts
+
+
+@pytest.fixture
+def rows_shuffled(shuffle_sizes):
+    """The number of rows in the largest shuffle that has led up to a checkpoint."""
+    return lambda: max(shuffle_sizes)
 
 
 def test_tiles_stay_in_place_and_spread_the_edges_of_a_portal(spark, plan_of):
@@ -176,3 +183,12 @@ def test_rank_and_trust_shuffle_no_row_per_page(spark, rows_shuffled):
     trust = SmallGraph(EDGES).walk({1: 0.15}, 2, 1 / 0.15)
     assert_rows(scores.select("id", "trustrank"), trust.items())
     assert rows_shuffled() < N_PAGES / 10
+
+
+def test_harmonic_centrality_shuffles_rows_only_along_long_paths(spark, shuffle_sizes, monkeypatch):
+    graph = graph_of(spark, [*EDGES, (-1, -2), (0, -3)])
+    over_tiles = by_id(harmonic_centrality(graph), "centrality")
+    assert [n_rows for n_rows in shuffle_sizes if n_rows > N_PAGES / 10] == [len(over_tiles)]
+    assert over_tiles[-1] == 0 and over_tiles[-2] == pytest.approx(1, rel=0.01)
+    monkeypatch.setattr("linkrank.operators.neighborhoods.HOPS_OVER_ALL_VERTICES", 4)
+    assert by_id(harmonic_centrality(graph), "centrality") == over_tiles
