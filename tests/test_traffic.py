@@ -10,7 +10,7 @@ from linkrank.learning.spam import page_features
 from linkrank.learning.suggestions import LinkTables, suggest_links
 from linkrank.operators.cores import core_numbers
 from linkrank.operators.hits import mutual_hits, square_root_hits
-from linkrank.operators.neighborhoods import harmonic_centrality
+from linkrank.operators.neighborhoods import harmonic_centrality, reach_curve
 from linkrank.operators.pagerank import (
     converged_pagerank,
     convergence_trace,
@@ -192,3 +192,11 @@ def test_harmonic_centrality_shuffles_rows_only_along_long_paths(spark, shuffle_
     assert over_tiles[-1] == 0 and over_tiles[-2] == pytest.approx(1, rel=0.01)
     monkeypatch.setattr("linkrank.operators.neighborhoods.HOPS_OVER_ALL_VERTICES", 4)
     assert by_id(harmonic_centrality(graph), "centrality") == over_tiles
+
+
+def test_the_reach_curve_shuffles_a_row_per_page_only_to_start(spark, shuffle_sizes):
+    threes = [(page, page + 1) for page in range(1800) if page % 3 < 2]
+    curve = reach_curve(graph_of(spark, threes), 6).collect()
+    assert [row.reachable_pairs for row in curve] == pytest.approx([1200, *[1800] * 5], rel=0.01)
+    assert {row.effective_diameter for row in curve} == {2}
+    assert [n_rows for n_rows in shuffle_sizes if n_rows > N_PAGES / 10] == [1800]
