@@ -7,7 +7,7 @@ chain cannot slow it down. Vertex ids must be integers.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.columns import or_else, stacked
 from linkrank.graph import Graph
+from linkrank.operators.giant import contract_giant
 from linkrank.operators.reachability import dead_end_layers, without_dead_ends
 from linkrank.operators.routes import Routes, Way, blocks, going, iterate, open_routes, own, repeat
 from linkrank.operators.skew import Salting, salted_join
@@ -56,7 +57,10 @@ def weak_components(graph: Graph) -> DataFrame:
 
 def strong_components(graph: Graph) -> DataFrame:
     """``id, component, component_size`` of the groups whose vertices all reach each other."""
-    return _components(graph, _strong_phase)
+    giant = contract_giant(graph)
+    if giant is None:
+        return _components(graph, _strong_phase)
+    return _components(giant.graph, _strong_phase, [(giant.groups, giant.n_vertices)])
 
 
 def _label(vertex: Column) -> Column:
@@ -122,8 +126,12 @@ def _label_favoring(degrees: DataFrame) -> Column:
     return _label(F.col("id")).bitwiseXOR(F.lit(mask).cast("long"))
 
 
-def _components(graph: Graph, run_phase: Callable[[Routes], _Phase]) -> DataFrame:
-    merges = []
+def _components(
+    graph: Graph,
+    run_phase: Callable[[Routes], _Phase],
+    merged: Sequence[tuple[DataFrame, int]] = (),
+) -> DataFrame:
+    merges = list(merged)
     while True:
         with open_routes(graph, both_ways=True) as routes:
             groups, matters, stalled, trimming = run_phase(routes)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.functions.columns import fan_out, or_else, stacked
+from linkrank.functions.columns import or_else, stacked
 from linkrank.graph import Graph
 from linkrank.operators.components import strong_components, weak_components
 from linkrank.operators.reachability import click_distances
-from linkrank.operators.skew import join_both_ends, salted_join
+from linkrank.operators.skew import Salting, as_end, join_both_ends, salted_join
 from linkrank.scratch import stage
 
 
@@ -42,28 +42,32 @@ def bow_tie(graph: Graph) -> DataFrame:
 def rank_sinks(graph: Graph, ranks: DataFrame) -> DataFrame:
     """``sink, n_vertices, n_entering_edges, total_rank`` of the groups that trap rank.
 
-    A sink is a strong component with an edge inside and none leaving.
+    A sink is a strong component with an edge inside and none leaving. All its out-edges are then
+    among its in-edges, and the others enter it.
     """
-    members = stage(strong_components(graph))
-    source, target = F.col("src_component"), F.col("dst_component")
-    crossing = F.when(source != target, F.col("copies")).otherwise(0)
-    ends = _edges_with_components(graph, members).select(
-        fan_out(
-            {"component": source, "inside": source == target, "leaving": crossing, "entering": 0},
-            {"component": target, "inside": False, "leaving": 0, "entering": crossing},
-        )
+    members = stage(strong_components(graph).select("id", "component"))
+    degrees = stage(graph.degrees())
+    popular = Salting.from_sizes(as_end(degrees, "dst"), ["dst"], F.col("dst_in_degree"))
+    exits = (
+        popular.join(graph.edges.select("src", "dst"), as_end(members, "dst"))
+        .groupBy(F.col("src").alias("id"))
+        .agg(F.min("dst_component").alias("lowest"), F.max("dst_component").alias("highest"))
     )
-    closed = F.bool_or("inside") & (F.sum("leaving") == 0)
-    traffic = ends.groupBy("component").agg(
-        closed.alias("closed"), F.sum("entering").alias("n_entering_edges")
-    )
-    held = (
-        members.join(ranks, "id")
-        .groupBy("component")
-        .agg(F.count("*").alias("n_vertices"), F.sum("rank").alias("total_rank"))
+    # Null for a vertex without out-edges, which is a component of its own and no sink.
+    stays = (F.col("lowest") == F.col("component")) & (F.col("highest") == F.col("component"))
+    components = (
+        members.join(degrees, "id")
+        .join(exits, "id", "left")
+        .join(ranks.select("id", "rank", F.lit(True).alias("ranked")), "id", "left")
+        .groupBy(F.col("component").alias("sink"))
+        .agg(
+            F.count("ranked").alias("n_vertices"),
+            F.sum(F.col("in_degree") - F.col("out_degree")).alias("n_entering_edges"),
+            F.sum("rank").alias("total_rank"),
+            F.bool_and(stays).alias("closed"),
+        )
     )
-    sinks = traffic.where("closed").join(held, "component").withColumnRenamed("component", "sink")
-    return sinks.select("sink", "n_vertices", "n_entering_edges", "total_rank")
+    return components.where("closed AND n_vertices > 0").drop("closed")
 
 
 def _edges_with_components(graph: Graph, members: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """How much the iterative operators shuffle: arrays per block, rather than rows per page or link."""
 
+from itertools import pairwise
+
 import numpy as np
 import pytest
 
@@ -25,6 +27,7 @@ from linkrank.operators.score_table import score_table
 from linkrank.operators.skew import HOT_KEY_SETTING
 from linkrank.operators.tiles import Iteration, TileEnd, filled, only, open_tiles, read_parts
 from linkrank.operators.trust import rank_and_trust, trustrank
+from linkrank.operators.web_structure import rank_sinks
 from linkrank.session import temporary_settings
 from tests.brute_force import SmallGraph
 from tests.comparison import assert_rows, by_id, tuples
@@ -200,3 +203,12 @@ def test_the_reach_curve_shuffles_a_row_per_page_only_to_start(spark, shuffle_si
     assert [row.reachable_pairs for row in curve] == pytest.approx([1200, *[1800] * 5], rel=0.01)
     assert {row.effective_diameter for row in curve} == {2}
     assert [n_rows for n_rows in shuffle_sizes if n_rows > N_PAGES / 10] == [1800]
+
+
+def test_rank_sinks_send_no_labels_through_the_giant_component(spark, rows_shuffled):
+    detour = pairwise([1, *range(-40, -20), 2])
+    traps = [(0, -1), (0, -1), (-1, -2), (-2, -1), (-3, -3), (3, -4), (-5, -5), (-5, -4)]
+    edges = [*EDGES, *detour, *traps]
+    ranks = table(spark, "id long, rank double", [(page, 0.5) for page in SmallGraph(edges).ids])
+    assert_rows(rank_sinks(graph_of(spark, edges), ranks), [(-2, 2, 2, 1.0), (-3, 1, 0, 0.5)])
+    assert rows_shuffled() < N_PAGES / 10
