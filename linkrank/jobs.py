@@ -166,7 +166,7 @@ def refresh_ranks(
     The run starts from the latest version of ``ranks``, whose pages all stay vertices.
     """
     stored = ranks.read()
-    edges = stage(apply_link_states(graph.pairs(), link_states(events)))
+    edges = apply_link_states(graph.pairs(), link_states(events))
     changed = Graph.from_tables(stored.select("id"), edges)
     return ranks.publish(converged_pagerank(changed, tolerance, start_from=stored))
 

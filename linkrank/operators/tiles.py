@@ -25,6 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructField, StructType
 
 from linkrank.functions.arrays import (
+    Compressed,
     arrays_of,
     locate,
     narrow,
@@ -324,7 +325,7 @@ def _tile_ends(graph: Graph, id_type: DataType, n_blocks: int) -> DataFrame:
             pairs = alike.aggregate([("copies", "sum")])
             tiles, *columns = arrays_of(pairs, "tile", "src", "dst", "copies_sum")
             yield from parts_table(
-                part(*divmod(number, n_blocks), "edges", [column[rows] for column in columns])
+                part(*divmod(number, n_blocks), "edges", _squeezed(x[rows] for x in columns))
                 for number, rows in positions_by_key(tiles)
             ).to_batches()
 
@@ -335,9 +336,17 @@ def _tile_ends(graph: Graph, id_type: DataType, n_blocks: int) -> DataFrame:
     return tiles.applyInArrow(_split_tile, PARTS)
 
 
+def _squeezed(columns: Iterable[np.ndarray]) -> list[np.ndarray | Compressed]:
+    return [column if column.dtype == object else Compressed.of(column) for column in columns]
+
+
+def _restored(columns: Iterable[np.ndarray | Compressed]) -> list[np.ndarray]:
+    return [column.array() if isinstance(column, Compressed) else column for column in columns]
+
+
 def _split_tile(pieces: pa.Table) -> pa.Table:
     block, peer = pieces["block"][0].as_py(), pieces["peer"][0].as_py()
-    src, dst, copies = map(np.concatenate, zip(*(value for *_, value in read_parts(pieces))))
+    src, dst, copies = map(np.concatenate, zip(*(_restored(x) for *_, x in read_parts(pieces))))
     (sources, src), (targets, dst) = (np.unique(end, return_inverse=True) for end in (src, dst))
     order = np.argsort(src * len(targets) + dst)
     starts = run_starts(src[order], dst[order])
@@ -359,14 +368,17 @@ def _split_tile(pieces: pa.Table) -> pa.Table:
     far = TileEnd(targets[dst_hubs], targets[dst[spread]], src_lengths, narrow(copies[spread]))
     return parts_table(
         [
-            part(block, peer, "out_degree", (near, out_degrees), Way.FORWARD),
-            part(peer, block, "in_degree", (far, in_degrees), Way.BACKWARD),
+            part(block, peer, "out_degree", _squeezed([*near, out_degrees]), Way.FORWARD),
+            part(peer, block, "in_degree", _squeezed([*far, in_degrees]), Way.BACKWARD),
         ]
     )
 
 
 def _lay_out_block(key: tuple[pa.Scalar, ...], parts: pa.Table, rows: pa.Table) -> pa.Table:
-    block, ends = key[0].as_py(), list(read_parts(parts))
+    block, ends = key[0].as_py(), []
+    for *label, columns in read_parts(parts):
+        *end, hub_degrees = _restored(columns)
+        ends.append((*label, (TileEnd(*end), hub_degrees)))
     ids, listed = arrays_of(rows, "id", "_listed")
     mentions = [ids[listed], *(side for *_, (end, _) in ends for side in (end.hubs, end.members))]
     ids = pa.chunked_array(mentions, rows["id"].type).unique()

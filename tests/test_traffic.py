@@ -27,6 +27,7 @@ from linkrank.operators.score_table import score_table
 from linkrank.operators.skew import HOT_KEY_SETTING
 from linkrank.operators.tiles import Iteration, TileEnd, filled, only, open_tiles, read_parts
 from linkrank.operators.trust import rank_and_trust, trustrank
+from linkrank.operators.updates import apply_link_states
 from linkrank.operators.web_structure import rank_sinks
 from linkrank.session import temporary_settings
 from tests.brute_force import SmallGraph
@@ -212,3 +213,11 @@ def test_rank_sinks_send_no_labels_through_the_giant_component(spark, rows_shuff
     ranks = table(spark, "id long, rank double", [(page, 0.5) for page in SmallGraph(edges).ids])
     assert_rows(rank_sinks(graph_of(spark, edges), ranks), [(-2, 2, 2, 1.0), (-3, 1, 0, 0.5)])
     assert rows_shuffled() < N_PAGES / 10
+
+
+def test_changed_links_are_joined_once_however_often_they_are_read(spark, plan_of):
+    pairs = graph_of(spark, [(1, 2), (1, 2), (2, 3), (2, 3), (3, 4), (3, 4)]).pairs()
+    states = [(1, 2, True), (2, 3, False), (5, 6, True), (6, 7, False)]
+    changed = apply_link_states(pairs, table(spark, "src long, dst long, live boolean", states))
+    assert "Join" not in plan_of(changed)
+    assert_rows(changed, [(1, 2, 2), (3, 4, 2), (5, 6, 1)])
