@@ -5,7 +5,8 @@ neighbouring community that raises modularity most, then communities become the
 next level. Direction, repeats and self-loops of the links are ignored.
 
 The volume of a vertex or community is its number of ends of neighbour pairs. The edges of a
-level are ``src, src_volume, dst, dst_volume`` and the number of ``pairs`` that each stands for.
+level are ``src, dst`` and, as ``copies``, the number of pairs that each stands for. They are laid
+out once per level, so a sweep shuffles only the offers that the vertices make to their neighbours.
 """
 
 from typing import NamedTuple
@@ -13,14 +14,18 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.functions.columns import or_else
+from linkrank.functions.columns import or_else, stacked
 from linkrank.functions.numeric import fast_uniform
 from linkrank.graph import Graph
-from linkrank.operators.skew import Salting, as_end, find_hot_keys, join_both_ends, salted_join
+from linkrank.operators.routes import Routes, open_routes
+from linkrank.operators.skew import Salting, as_end, salted_join
 from linkrank.scratch import checkpoint, stage, stage_counting, stage_measuring
 
 MOVING_SHARE = 0.7
 
+# An offer weighs about as much as this many single-number messages.
+OFFER_LOAD = 4
+
 # Gains are counted in pairs. This much decides ties: for staying, else by a hash.
 TIE_BREAK = 1e-6
 
@@ -42,17 +47,20 @@ def find_communities(
     """
     if sweeps < 1 or min_gain <= 0:
         raise ValueError("communities need at least one sweep and a positive minimum gain")
-    ends, n_ends = stage_counting(graph.undirected_links().withColumn("pairs", F.lit(1)))
+    ends, n_ends = stage_counting(graph.undirected_links())
     volumes, found = stage_measuring(
         ends.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("volume")),
         by_chance=or_else(F.sum((F.col("volume") / max(n_ends, 1)) ** 2), 0.0),
     )
-    edges = stage(join_both_ends(ends, volumes))
+    edges, vertices = ends, volumes
 
     levels, modularity, n_between, gain = [], 0.0 - found["by_chance"], n_ends, min_gain
     while n_between and gain >= min_gain:
-        placed, by_chance = _place(edges, n_ends, sweeps, seed + sweeps * len(levels))
-        edges, n_left = _edges_between(edges, placed)
+        with open_routes(Graph.from_edges(edges), load=OFFER_LOAD) as routes:
+            level_seed = seed + sweeps * len(levels)
+            placed, by_chance = _place(routes, vertices, n_ends, sweeps, level_seed)
+            edges, n_left = _edges_between(routes, placed)
+        vertices = placed.select("community", "total").distinct().toDF("id", "volume")
         gain, n_between = (n_between - n_left) / n_ends - by_chance, n_left
         if gain > 0:
             levels.append(placed.select("id", "community"))
@@ -62,22 +70,23 @@ def find_communities(
     return Communities(_top_level_members(levels or [alone]), modularity)
 
 
-def _place(edges: DataFrame, n_ends: int, sweeps: int, seed: int) -> tuple[DataFrame, float]:
-    """Move vertices from singletons into communities.
+def _place(
+    routes: Routes, vertices: DataFrame, n_ends: int, sweeps: int, seed: int
+) -> tuple[DataFrame, float]:
+    """Move the ``vertices`` that have edges from singletons into communities.
 
     Returns ``id, volume, community`` with the community's ``total`` volume, and the share of
     pairs that these moves would bring inside communities by chance alone.
     """
-    popular = find_hot_keys(edges, "src")
-    vertices, n_vertices = stage_counting(edges.select("src", "src_volume").distinct())
-    volume = F.col("volume")
-    placed = vertices.toDF("id", "volume").withColumns({"community": F.col("id"), "total": volume})
+    popular, volume = routes.receivers(), F.col("volume")
+    vertices = stage(vertices.join(routes.ids, "id"))
+    placed = vertices.withColumns({"community": F.col("id"), "total": volume})
     for sweep in range(sweeps):
-        to_movers = edges.where(_may_follow(sweep, seed + sweep))
-        moved = checkpoint(_best_communities(to_movers, popular, placed, n_ends, seed + sweep))
+        offers = routes.out_edges(placed.drop("volume")).where(_may_follow(sweep, seed + sweep))
+        moved = checkpoint(_best_communities(offers, popular, placed, n_ends, seed + sweep))
         totals = moved.groupBy("community").agg(F.sum("volume").alias("total"))
         placed, found = stage_measuring(
-            salted_join(moved, totals, "community", max_rows=n_vertices),
+            salted_join(moved, totals, "community", max_rows=routes.n_vertices),
             by_chance=F.sum(volume / n_ends * (F.col("total") - volume) / n_ends),
         )
     return placed, found["by_chance"]
@@ -94,35 +103,40 @@ def _may_follow(sweep: int, seed: int) -> Column:
 
 
 def _best_communities(
-    edges: DataFrame, popular: Salting, placed: DataFrame, n_ends: int, seed: int
+    offers: DataFrame, popular: Salting, placed: DataFrame, n_ends: int, seed: int
 ) -> DataFrame:
-    offers = (
-        popular.join(edges, as_end(placed.drop("volume"), "src"))
-        .select("dst", "dst_volume", "src_community", "src_total", "pairs", F.lit(False))
-        .toDF("id", "volume", "community", "total", "pairs", "at_home")
-    )
+    option, pairs = ["dst", "community", "total"], F.sum("pairs").alias("pairs")
+    offers = offers.select("dst", "src_community", "src_total", "copies").toDF(*option, "pairs")
+    if popular.n_keys:
+        # A popular vertex is split by the community on offer, so like offers are summed first.
+        offers = stacked([popular.cold(offers), popular.hot(offers).groupBy(*option).agg(pairs)])
+    staying = placed.select("id", "community", "total", F.lit(0)).toDF(*option, "pairs")
+    homes = popular.replicate(as_end(placed.drop("total"), "dst"))
     options = (
-        offers.unionByName(placed.withColumns({"pairs": F.lit(0), "at_home": F.lit(True)}))
-        .groupBy("id", "volume", "community", "total")
-        .agg(F.sum("pairs").alias("pairs"), F.bool_or("at_home").alias("at_home"))
+        popular.split(stacked([offers, staying]), "community")
+        .repartition(*popular.join_keys)
+        .groupBy(*popular.join_keys, "community", "total")
+        .agg(pairs)
+        .join(homes.hint("shuffle_hash"), popular.join_keys)
+        .withColumnsRenamed({"dst": "id", "dst_volume": "volume"})
     )
-    volume, at_home = F.col("volume"), F.col("at_home")
+    volume, at_home = F.col("volume"), F.col("community") == F.col("dst_community")
     others = F.col("total") - F.when(at_home, volume).otherwise(0.0)
     liking = F.when(at_home, 1.0).otherwise(fast_uniform("community", seed=seed))
     gain = F.col("pairs") - volume * others / n_ends + TIE_BREAK * liking
     return options.groupBy("id", "volume").agg(F.max_by("community", gain).alias("community"))
 
 
-def _edges_between(edges: DataFrame, placed: DataFrame) -> tuple[DataFrame, int]:
-    """The edges of the next level, and the sum of their ``pairs``."""
+def _edges_between(routes: Routes, placed: DataFrame) -> tuple[DataFrame, int]:
+    """The edges of the next level, and the sum of their ``copies``."""
     between = (
-        join_both_ends(edges, placed.drop("volume"))
+        routes.triplets(placed.select("id", "community"))
         .where(F.col("src_community") != F.col("dst_community"))
-        .groupBy("src_community", "src_total", "dst_community", "dst_total")
-        .sum("pairs")
-        .toDF("src", "src_volume", "dst", "dst_volume", "pairs")
+        .groupBy("src_community", "dst_community")
+        .sum("copies")
+        .toDF("src", "dst", "copies")
     )
-    staged, found = stage_measuring(between, pairs=or_else(F.sum("pairs"), 0))
+    staged, found = stage_measuring(between, pairs=or_else(F.sum("copies"), 0))
     return staged, found["pairs"]
 
 

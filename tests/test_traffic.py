@@ -10,6 +10,7 @@ from linkrank.learning.embeddings import embed_pages
 from linkrank.learning.logistic import LogisticModel
 from linkrank.learning.spam import page_features
 from linkrank.learning.suggestions import LinkTables, suggest_links
+from linkrank.operators.communities import find_communities
 from linkrank.operators.cores import core_numbers
 from linkrank.operators.hits import mutual_hits, square_root_hits
 from linkrank.operators.neighborhoods import harmonic_centrality, reach_curve
@@ -221,3 +222,13 @@ def test_changed_links_are_joined_once_however_often_they_are_read(spark, plan_o
     changed = apply_link_states(pairs, table(spark, "src long, dst long, live boolean", states))
     assert "Join" not in plan_of(changed)
     assert_rows(changed, [(1, 2, 2), (3, 4, 2), (5, 6, 1)])
+
+
+def test_a_sweep_shuffles_a_row_per_link_only_once(spark, shuffle_sizes):
+    found = find_communities(graph_of(spark, EDGES), sweeps=1, min_gain=1)
+    communities = by_id(found.members, "community")
+    assert found.modularity == pytest.approx(SmallGraph(EDGES).modularity(communities))
+    assert sum(n_rows > 2 * N_PAGES for n_rows in shuffle_sizes) == 1
+    with temporary_settings(spark, {HOT_KEY_SETTING: "15"}):
+        salted = find_communities(graph_of(spark, EDGES), sweeps=1, min_gain=1)
+    assert by_id(salted.members, "community") == communities
