@@ -1,7 +1,7 @@
 """Hub and authority scores."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import replace
 from functools import partial
 
@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.functions.arrays import Compressed
 from linkrank.functions.columns import fan_out, or_else
 from linkrank.graph import Graph
 from linkrank.operators.routes import (
@@ -25,16 +26,36 @@ from linkrank.operators.routes import (
     repeat,
 )
 from linkrank.operators.skew import salted_join
-from linkrank.operators.tiles import Iteration, Pages, figures, filled, only, open_tiles
+from linkrank.operators.tiles import (
+    Iteration,
+    Pages,
+    TileEnd,
+    figures,
+    filled,
+    only,
+    open_tiles,
+    partial_sums,
+    total_sums,
+)
 from linkrank.scratch import checkpoint, stage
 
 # Scaling commutes with the sums of HITS, so it can wait for the next checkpoint. Scores grow by
 # at most E^2 per iteration; after five their squares still fit a double for E up to 10^14.
 ITERATIONS_BETWEEN_SCALINGS = 5
 
+# A double spends these bits on its sign and exponent.
+EXPONENT_BITS = 12
+
+# The digits that one iteration leaves unsent change a final score by under 2^-64 of it.
+EXACT_BITS = 64
+
 
 def root_iterations(n_edges: int, iteration_limit: int, with_hubs: bool = True) -> list[Iteration]:
-    """The iterations of ``square_root_hits``."""
+    """The iterations of ``square_root_hits``.
+
+    Sums of positive scores keep a relative error, and every root halves it. So the last digits of
+    early scores cannot reach the result, and only the bytes that can are shuffled.
+    """
     degrees = {"authority": "out_degree", **({"hub": "in_degree"} if with_hubs else {})}
 
     def update(divisor: float, pages: Pages, received: Pages) -> Pages:
@@ -44,12 +65,43 @@ def root_iterations(n_edges: int, iteration_limit: int, with_hubs: bool = True)
         }
 
     forward = only("hub") if with_hubs else only()
+    n_iterations = _below(iteration_limit)
     return [
-        Iteration(partial(update, n_edges + 1.0 + i), forward, only("authority"))
-        for i in range(_below(iteration_limit))
+        Iteration(
+            partial(update, n_edges + 1.0 + i),
+            forward,
+            only("authority"),
+            **_transport(roots_ahead=n_iterations - i),
+        )
+        for i in range(n_iterations)
     ]
 
 
+def _transport(roots_ahead: int) -> dict[str, Callable]:
+    """The ``pack`` and ``merge`` of an iteration, unless it needs whole doubles."""
+    n_bytes = math.ceil((EXPONENT_BITS + max(EXACT_BITS - roots_ahead, 0)) / 8)
+    if n_bytes >= 8:
+        return {}
+
+    def leading_bytes(values: np.ndarray) -> list[Compressed]:
+        digits = values.astype("<f8", copy=False).view(np.uint8).reshape(-1, 8)
+        return [Compressed.of(column) for column in digits.T[-n_bytes:]]
+
+    def doubles(columns: list[Compressed]) -> np.ndarray:
+        digits = np.zeros((*columns[0].shape, 8), np.uint8)
+        for place, column in enumerate(columns, 8 - n_bytes):
+            digits[:, place] = column.array()
+        return digits.ravel().view("<f8")
+
+    def pack(end: TileEnd, values: np.ndarray) -> list[list[Compressed]]:
+        return [leading_bytes(numbers) for numbers in partial_sums(end, values)]
+
+    def merge(pages: Pages, arrivals: Iterable[tuple[TileEnd, str, list]]) -> Pages:
+        return total_sums(pages, ((end, name, map(doubles, sent)) for end, name, sent in arrivals))
+
+    return {"pack": pack, "merge": merge}
+
+
 def square_root_hits(graph: Graph, iteration_limit: int = 10) -> DataFrame:
     """``id, authority, hub``: two independent scores, damped by a square root.
 

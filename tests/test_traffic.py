@@ -1,5 +1,6 @@
 """How much the iterative operators shuffle: arrays per block, rather than rows per page or link."""
 
+import pickle
 from itertools import pairwise
 
 import numpy as np
@@ -12,7 +13,7 @@ from linkrank.learning.spam import page_features
 from linkrank.learning.suggestions import LinkTables, suggest_links
 from linkrank.operators.communities import find_communities
 from linkrank.operators.cores import core_numbers
-from linkrank.operators.hits import mutual_hits, square_root_hits
+from linkrank.operators.hits import mutual_hits, root_iterations, square_root_hits
 from linkrank.operators.neighborhoods import harmonic_centrality, reach_curve
 from linkrank.operators.pagerank import (
     converged_pagerank,
@@ -232,3 +233,21 @@ def test_a_sweep_shuffles_a_row_per_link_only_once(spark, shuffle_sizes):
     with temporary_settings(spark, {HOT_KEY_SETTING: "15"}):
         salted = find_communities(graph_of(spark, EDGES), sweeps=1, min_gain=1)
     assert by_id(salted.members, "community") == communities
+
+
+def test_early_roots_send_few_bytes_and_give_the_same_scores():
+    src, dst = np.array(sorted(EDGES)).T
+    hubs, lengths = np.unique(src, return_counts=True)
+    nothing, pages = src[:0], {"id": np.arange(N_PAGES), "out_degree": np.bincount(src)}
+    sender = TileEnd(nothing, dst, lengths, np.ones(len(dst)))
+    receiver = TileEnd(hubs, nothing, nothing, nothing)
+    found, true, n_bytes = np.ones(N_PAGES), np.ones(N_PAGES), 0
+    for number, step in enumerate(root_iterations(len(EDGES), 100, with_hubs=False), 1):
+        message = step.pack(sender, found)
+        n_bytes += len(pickle.dumps(message))
+        received = step.merge(pages, [(receiver, "authority", message)])
+        found = step.update(pages, received)["authority"]
+        sums = np.where(pages["out_degree"] > 0, np.bincount(src, true[dst]), 1)
+        true = np.sqrt(sums / (len(EDGES) + number))
+    assert np.allclose(found, true, rtol=2e-15, atol=0)
+    assert n_bytes < 99 * N_PAGES * 8 / 2
