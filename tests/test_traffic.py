@@ -14,7 +14,7 @@ from linkrank.learning.suggestions import LinkTables, suggest_links
 from linkrank.operators.communities import find_communities
 from linkrank.operators.cores import core_numbers
 from linkrank.operators.hits import mutual_hits, root_iterations, square_root_hits
-from linkrank.operators.neighborhoods import harmonic_centrality, reach_curve
+from linkrank.operators.neighborhoods import harmonic_centrality, reach_curve, supporters
 from linkrank.operators.pagerank import (
     converged_pagerank,
     convergence_trace,
@@ -251,3 +251,11 @@ def test_early_roots_send_few_bytes_and_give_the_same_scores():
         true = np.sqrt(sums / (len(EDGES) + number))
     assert np.allclose(found, true, rtol=2e-15, atol=0)
     assert n_bytes < 99 * N_PAGES * 8 / 2
+
+
+def test_supporters_shuffle_a_row_per_page_only_to_start(spark, shuffle_sizes):
+    edges = [(0, -1), (-1, -1), *((page, 0) for page in range(1, N_PAGES))]
+    found = {(page, hops): n for page, hops, n in tuples(supporters(graph_of(spark, edges), 2))}
+    true = {(0, 1): N_PAGES - 1, (0, 2): N_PAGES - 1, (-1, 1): 1, (-1, 2): N_PAGES}
+    assert found == pytest.approx(true, rel=0.15)
+    assert [n_rows for n_rows in shuffle_sizes if n_rows > N_PAGES / 10] == [N_PAGES + 1]
