@@ -5,6 +5,7 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from linkrank import Graph
 from linkrank.learning.embeddings import embed_pages
@@ -40,15 +41,14 @@ N_PAGES = 2000
 EDGES = random_edges(5, N_PAGES, 8 * N_PAGES)
 
 
-@pytest.fixture
-def shuffle_sizes(spark, monkeypatch):
-    """The number of rows in each shuffle that has led up to a checkpoint."""
+def watch_shuffles(spark, monkeypatch, metric, size_of):
+    """The ``metric`` of each shuffle before a checkpoint, and the size of each shuffled RDD."""
     frame, counts = type(spark.range(0)), []
-    checkpoint = frame.checkpoint
+    checkpoint, partition_by = frame.checkpoint, RDD.partitionBy
 
     def record(node):
         if node.nodeName() == "Exchange":
-            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+            counts.append(node.metrics().apply(metric).value())
         for child in range(node.children().size()):
             record(node.children().apply(child))
 
@@ -57,13 +57,30 @@ def shuffle_sizes(spark, monkeypatch):
         record(rows._jdf.queryExecution().executedPlan())
         return kept
 
+    def partitioning(rows, *arguments):
+        counts.append(rows.map(size_of).sum())
+        return partition_by(rows, *arguments)
+
     monkeypatch.setattr(frame, "checkpoint", recording)
+    monkeypatch.setattr(RDD, "partitionBy", partitioning)
     return counts
 
 
+@pytest.fixture
+def shuffle_sizes(spark, monkeypatch):
+    """The number of rows in each shuffle of a loop."""
+    return watch_shuffles(spark, monkeypatch, "shuffleRecordsWritten", lambda _: 1)
+
+
+@pytest.fixture
+def shuffle_bytes(spark, monkeypatch):
+    """The number of bytes in each shuffle of a loop."""
+    return watch_shuffles(spark, monkeypatch, "dataSize", lambda row: len(pickle.dumps(row)))
+
+
 @pytest.fixture
 def rows_shuffled(shuffle_sizes):
-    """The number of rows in the largest shuffle that has led up to a checkpoint."""
+    """The number of rows in the largest shuffle of a loop."""
     return lambda: max(shuffle_sizes)
 
 
@@ -259,3 +276,11 @@ def test_supporters_shuffle_a_row_per_page_only_to_start(spark, shuffle_sizes):
     true = {(0, 1): N_PAGES - 1, (0, 2): N_PAGES - 1, (-1, 1): 1, (-1, 2): N_PAGES}
     assert found == pytest.approx(true, rel=0.15)
     assert [n_rows for n_rows in shuffle_sizes if n_rows > N_PAGES / 10] == [N_PAGES + 1]
+
+
+def test_trust_that_stays_in_its_block_is_not_shuffled(spark, shuffle_bytes):
+    graph = graph_of(spark, [(page, page) for page in range(N_PAGES)])
+    priors = graph.vertices.selectExpr("id", f"id / {N_PAGES} AS prior")
+    true = {page: 0.15 * 0.85**3 + page / N_PAGES * (1 - 0.85**3) for page in range(N_PAGES)}
+    assert_rows(trustrank(graph, 3, priors).select("id", "trust"), true.items())
+    assert max(shuffle_bytes[-3:]) < N_PAGES
