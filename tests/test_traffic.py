@@ -15,6 +15,7 @@ from linkrank.learning.suggestions import LinkTables, suggest_links
 from linkrank.operators.communities import find_communities
 from linkrank.operators.cores import core_numbers
 from linkrank.operators.hits import mutual_hits, root_iterations, square_root_hits
+from linkrank.operators.messages import Wholes
 from linkrank.operators.neighborhoods import harmonic_centrality, reach_curve, supporters
 from linkrank.operators.pagerank import (
     converged_pagerank,
@@ -284,3 +285,18 @@ def test_trust_that_stays_in_its_block_is_not_shuffled(spark, shuffle_bytes):
     true = {page: 0.15 * 0.85**3 + page / N_PAGES * (1 - 0.85**3) for page in range(N_PAGES)}
     assert_rows(trustrank(graph, 3, priors).select("id", "trust"), true.items())
     assert max(shuffle_bytes[-3:]) < N_PAGES
+
+
+def test_converging_ranks_travel_as_short_numbers(spark, shuffle_bytes):
+    directory = [(0, -page) for page in range(1, 1100)]
+    ranks = by_id(converged_pagerank(graph_of(spark, EDGES + directory)), "rank")
+    assert ranks == pytest.approx(SmallGraph(EDGES + directory).pagerank(), rel=1e-4)
+    assert np.median(shuffle_bytes) < 4 * len(ranks)
+
+
+@pytest.mark.parametrize(
+    "values", [[], [0, 0], [-128, 127, 128, 2**61, -(2**61)], [3, 0.1, 2.0**62, np.inf, np.nan]]
+)
+def test_short_numbers_lose_nothing(values):
+    values = np.array(values, np.float64)
+    assert np.array_equal(Wholes.of(values).array(), values, equal_nan=True)
