@@ -300,3 +300,23 @@ def test_converging_ranks_travel_as_short_numbers(spark, shuffle_bytes):
 def test_short_numbers_lose_nothing(values):
     values = np.array(values, np.float64)
     assert np.array_equal(Wholes.of(values).array(), values, equal_nan=True)
+
+
+def test_forecast_trust_takes_few_bytes_and_keeps_its_digits(spark, shuffle_bytes):
+    chain = pairwise([0, *range(-200, -100)])
+    fading = [(-1, -2), (-2, -1), (-3, -3), (-3, -4), (-3, 5)]
+    edges = [*EDGES, *chain, *fading, *((1, page) for page in range(N_PAGES))]
+    ids, ends = np.unique(edges, return_inverse=True)
+    src, dst = ends.reshape(-1, 2).T
+    prior = np.where(ids >= 0, np.random.default_rng(1).random(len(ids)), 0.0)
+    true, linked = np.full(len(ids), 0.15), np.bincount(dst, minlength=len(ids)) > 0
+    for _ in range(100):
+        inflow = np.bincount(dst, true[src] / np.bincount(src)[src], len(ids))
+        true = 0.15 * prior + np.where(linked, 0.85 * inflow, true)
+
+    priors = table(spark, "id long, prior double", zip(ids.tolist(), prior.tolist()))
+    trust = by_id(trustrank(graph_of(spark, edges), 100, priors), "trust")
+    found = np.array([trust[page] for page in ids])
+    assert np.allclose(found, true, rtol=1e-10, atol=0)
+    assert np.allclose(found[ids > -100], true[ids > -100], rtol=1e-13, atol=0)
+    assert np.median(shuffle_bytes) < 3 * N_PAGES
