@@ -320,3 +320,12 @@ def test_forecast_trust_takes_few_bytes_and_keeps_its_digits(spark, shuffle_byte
     assert np.allclose(found, true, rtol=1e-10, atol=0)
     assert np.allclose(found[ids > -100], true[ids > -100], rtol=1e-13, atol=0)
     assert np.median(shuffle_bytes) < 3 * N_PAGES
+
+
+def test_round_trust_stays_on_its_side_of_a_bucket_edge(spark):
+    edges = [(1, 3), (2, 3), (3, 4), (5, 6), (5, 7), (5, 8)]
+    priors = table(spark, "id long, prior double", [(1, 0.0)])
+    trust = by_id(trustrank(graph_of(spark, edges), 5, priors), "trust")
+    third = 0.85 * (0.15 * (1 / 3))
+    sources = dict.fromkeys([1, 2, 5], 0.15)
+    assert trust == {**sources, 3: 0.85 * 0.3, 4: 0.85 * (0.85 * 0.3), 6: third, 7: third, 8: third}
