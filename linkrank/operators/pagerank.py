@@ -46,7 +46,7 @@ from linkrank.sources.snapshots import SnapshotTable
 RESET_PROB = 0.15
 
 # The smallest change that keeps a run from converging is sent as at least so many units.
-UNITS_PER_SLACK = 2**14
+UNITS_PER_SLACK = 2**26
 
 
 class NotConvergedWarning(RuntimeWarning):
