@@ -26,17 +26,27 @@ from linkrank.operators.pagerank import (
     topic_pagerank,
 )
 from linkrank.operators.personalized import backward_step
+from linkrank.operators.placement import by_site
 from linkrank.operators.routes import Way
 from linkrank.operators.score_table import score_table
 from linkrank.operators.skew import HOT_KEY_SETTING
-from linkrank.operators.tiles import Iteration, TileEnd, filled, only, open_tiles, read_parts
+from linkrank.operators.tiles import (
+    Iteration,
+    TileEnd,
+    figures,
+    filled,
+    only,
+    open_tiles,
+    read_parts,
+    staged_tiles,
+)
 from linkrank.operators.trust import rank_and_trust, trustrank
 from linkrank.operators.updates import apply_link_states
 from linkrank.operators.web_structure import rank_sinks
 from linkrank.session import temporary_settings
 from tests.brute_force import SmallGraph
 from tests.comparison import assert_rows, by_id, tuples
-from tests.graphs import graph_of, ids_of, random_edges, table
+from tests.graphs import clustered_edges, graph_of, ids_of, random_edges, table
 
 N_PAGES = 2000
 EDGES = random_edges(5, N_PAGES, 8 * N_PAGES)
@@ -329,3 +339,62 @@ def test_round_trust_stays_on_its_side_of_a_bucket_edge(spark):
     third = 0.85 * (0.15 * (1 / 3))
     sources = dict.fromkeys([1, 2, 5], 0.15)
     assert trust == {**sources, 3: 0.85 * 0.3, 4: 0.85 * (0.85 * 0.3), 6: third, 7: third, 8: third}
+
+
+def named_graph(spark, names, edges, id_type="long"):
+    pages = table(spark, "id long, name string", names)
+    links = table(spark, "src long, dst long", edges)
+    return Graph.from_tables(
+        pages.withColumn("id", pages.id.cast(id_type)),
+        links.select(links.src.cast(id_type), links.dst.cast(id_type)),
+    )
+
+
+def plain_trust(pages, edges, priors, iterations):
+    ids = np.unique([*pages, *(end for edge in edges for end in edge)])
+    src, dst = np.searchsorted(ids, edges).T
+    prior = np.array([priors.get(page, 0.0) for page in ids])
+    trust, linked = np.full(len(ids), 0.15), np.bincount(dst, minlength=len(ids)) > 0
+    for _ in range(iterations):
+        inflow = np.bincount(dst, trust[src] / np.bincount(src)[src], len(ids))
+        trust = 0.15 * prior + np.where(linked, 0.85 * inflow, trust)
+    return dict(zip(ids.tolist(), trust.tolist()))
+
+
+def test_trust_that_stays_within_a_site_is_not_shuffled(spark, shuffle_bytes):
+    n_sites, size = 800, 25
+    ids = np.random.default_rng(2).permutation(n_sites * size).tolist()
+    names = [(page, f"http://site{n // size}.example/{n}") for n, page in enumerate(ids)]
+    edges = [(ids[src], ids[dst]) for src, dst in clustered_edges(n_sites, size, 4)]
+    priors = {page: page / len(ids) for page in ids}
+    given = table(spark, "id long, prior double", priors.items())
+    trust = by_id(trustrank(named_graph(spark, names, edges), 4, given), "trust")
+    assert trust == pytest.approx(plain_trust(ids, edges, priors, 4), rel=1e-12, abs=0)
+    assert max(shuffle_bytes[-3:]) < 2 * len(ids)
+
+
+@pytest.mark.parametrize("id_type", ["int", "long", "string"])
+def test_sites_change_neither_vertices_nor_trust(spark, monkeypatch, id_type):
+    monkeypatch.setattr("linkrank.operators.placement.PAGES_PER_RUN", 3)
+    monkeypatch.setattr("linkrank.operators.routes.DEFAULT_MAX_MESSAGES_PER_TASK", 60)
+    names = [(page, f"https://site{page % 7}.example/") for page in range(30)]
+    names += [(page, "http://moved.example/") for page in range(0, 30, 4)]
+    names += [(1, None), (31, None), (32, "a title"), (90, "http://alone.example/"), names[2]]
+    edges = [*random_edges(6, 60, 200), (3, 3), (4, 50), (4, 50)]
+    priors = {page: page / 100 for page in [*range(0, 60, 2), 90, 99]}
+    graph = named_graph(spark, names, [*edges, (5, None)], id_type)
+    trust = trustrank(graph, 4, table(spark, "id long, prior double", priors.items()))
+    true = plain_trust(dict(names), edges, priors, 4)
+    assert_rows(trust.select(trust.id.cast("long"), "trust"), true.items())
+
+
+def test_a_large_site_and_its_portal_are_spread_over_the_blocks(spark, monkeypatch):
+    monkeypatch.setattr("linkrank.operators.placement.PAGES_PER_RUN", 8)
+    names = [(page, f"http://large.example/{page}") for page in range(3000)]
+    edges = [edge for page in range(1, 3000) for edge in ((page, 0), (0, page))]
+    with staged_tiles(named_graph(spark, names, edges), place=by_site) as tiles:
+        n_pages = figures(tiles.layout)["n_pages"]
+        ends = read_parts(tiles.layout.where("block = 0").toArrow(), Way.FORWARD, Way.BACKWARD)
+    n_edges = sum(len(end.members) for *_, end in ends)
+    assert n_pages == pytest.approx([3000 / tiles.n_blocks] * tiles.n_blocks, rel=0.2)
+    assert n_edges == pytest.approx(len(edges) / tiles.n_blocks, rel=0.2)
